@@ -1,0 +1,19 @@
+"""A Spark session set up for these jobs. Any other session works too."""
+
+from pyspark.sql import SparkSession
+
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column costs more than a small micro-batch's work.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every micro-batch runs the same few hundred generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+    """Start a session. Without `master`, it runs wherever `spark-submit` says."""
+    builder = SparkSession.builder.appName("cloakroom").config(map=_SETTINGS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -1,0 +1,51 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import secrets
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the file system that its path names: HDFS, an object store or a local disk."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def create(self) -> None:
+        self._system.mkdirs(self._at(""))
+
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it does not exist."""
+        if not self.has(""):
+            return []
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._at(""))]
+
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._at(name))
+
+    def size_of(self, name: str) -> int:
+        return self._system.getContentSummary(self._at(name)).getLength()
+
+    def touch(self, name: str) -> None:
+        self._system.create(self._at(name), False).close()
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+
+class OwnFolder(Folder):
+    """A folder that this run has just made. No other kind can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}{secrets.token_hex(8)}")
+        if self.has(""):
+            raise FileExistsError(self.path)
+        self.create()
+
+    def remove(self) -> None:
+        self._system.delete(self._at(""), True)
+
+    def remove_on_exit(self) -> None:
+        self._system.deleteOnExit(self._at(""))

@@ -1,0 +1,69 @@
+"""What a job needs while it runs: shared working folders, kept results and concurrent actions."""
+
+import tempfile
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from cloakroom.sources.files import OwnFolder
+
+_SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the cluster names in `spark.checkpoint.dir`.
+
+    Only a session that runs on one machine may leave it unset and get a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="cloakroom-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Make an empty shared folder that lasts until the application ends.
+
+    Working folders can hold names and birth dates, so they are not left behind.
+    """
+    folder = OwnFolder(spark, shared_root(spark), f"cloakroom-{purpose}-")
+    folder.remove_on_exit()
+    return folder.path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a shared table and read them from there.
+
+    This cuts the lineage, survives the loss of executors, and tells the optimizer the true size.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "stage")
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the block. Lost partitions are recomputed from the lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once and return their results. Any failure is raised."""
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
