@@ -1,0 +1 @@
+"""Making, sending and judging test loads."""

@@ -1,0 +1,135 @@
+"""Load tests that send records through the real ingest stream: one for results, one for speed."""
+
+import math
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cloakroom.functions.times import instant, seconds_between, utc_now
+from cloakroom.operators.identity import issue_ids
+from cloakroom.operators.records import STORE_RULES
+from cloakroom.operators.skew import lookup_join
+from cloakroom.plans.loadtest.loads import choose_half
+from cloakroom.plans.registry.loading import insert_if_absent
+from cloakroom.schemas import IDENTITY
+from cloakroom.sources.inputs import read_table
+from cloakroom.sources.stores import Stores, working_stores
+from cloakroom.sources.topics import FolderTopic, Topic, as_messages
+from cloakroom.sources.workspace import materialize, new_folder
+from cloakroom.streaming.ingest.job import ingest_job, start_ingest
+from cloakroom.streaming.runner import deliveries
+from cloakroom.targets import (
+    ACCEPTANCE_SECONDS,
+    LATENCY_SECONDS,
+    LOAD_SECONDS,
+    RECORD_BYTES,
+    RECORDS_PER_MINUTE,
+)
+
+# A full load is sent in waves of two seconds' traffic each.
+_MAX_WAVES = LOAD_SECONDS // LATENCY_SECONDS
+_WAVE_RECORDS = RECORDS_PER_MINUTE / _MAX_WAVES
+
+
+def preregister_half(sent: DataFrame, stores: Stores) -> DataFrame:
+    """Register the people of about half the valid records, so that both ingest paths get traffic."""
+    chosen = choose_half(sent).where(STORE_RULES.record_fits() & F.col("chosen"))
+    entries = materialize(issue_ids(chosen))
+    insert_if_absent(stores.registry, entries)
+    return entries
+
+
+def verify_load(sent: DataFrame, preregistered: DataFrame, stores: Stores) -> DataFrame:
+    """For everyone who was validly sent: are they registered once, under their ID, and public?"""
+    people = sent.where(STORE_RULES.record_fits()).groupBy(*IDENTITY).agg(F.count("*").alias("n_sent"))
+    entries = (
+        stores.registry.read()
+        .groupBy(*IDENTITY)
+        .agg(F.count("*").alias("n_entries"), F.min("uuid").alias("uuid"))
+    )
+    found = people.join(entries, IDENTITY, "left").join(
+        preregistered.withColumnRenamed("uuid", "given_uuid"), IDENTITY, "left"
+    )
+    public = stores.public.read().withColumn("is_public", F.lit(True))
+    given = F.col("given_uuid")
+    return lookup_join(found, public, ["uuid"], costly_rows=True).select(
+        *IDENTITY,
+        "n_sent",
+        given.isNotNull().alias("preregistered"),
+        F.col("n_entries").eqNullSafe(1).alias("registered"),
+        (given.isNull() | given.eqNullSafe(F.col("uuid"))).alias("id_kept"),
+        F.col("is_public").isNotNull().alias("in_public"),
+        "favorite_color",
+    )
+
+
+def load_test_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preregister half, publish and ingest all sent records, and verify each person's outcome."""
+    sent = read_table(spark, data_dir, "sent_records")
+    stores = working_stores(spark, data_dir)
+    preregistered = preregister_half(sent, stores)
+    topic = FolderTopic(spark, new_folder(spark, "topic"))
+    topic.publish(as_messages(sent, F.col("sent_id"), F.col("sent_ts")))
+    ingest_job(topic.stream(), stores).catch_up()
+    return verify_load(sent, preregistered, stores)
+
+
+def time_load(
+    sent: DataFrame,
+    topic: Topic,
+    stores: Stores,
+    padding_bytes: int = RECORD_BYTES,
+    interval: str = "100 milliseconds",
+) -> DataFrame:
+    """Publish records as fast as possible to a running ingest, and measure it in one row.
+
+    Each message carries a note of `padding_bytes`, which the ingest has to read past. A record's
+    delay runs from the start of its wave's sending until the public store shows it.
+    """
+    spark = sent.sparkSession
+    n_sent = sent.count()
+    n_waves = min(max(math.ceil(n_sent / _WAVE_RECORDS), 1), _MAX_WAVES)
+    digest = F.sha2(F.col("msg_id").cast("string"), 512)
+    note = F.rpad(F.lit(""), padding_bytes, digest)
+
+    query = start_ingest(topic.stream(), stores, interval)
+    try:
+        first_send = datetime.now(UTC)
+        for wave in deliveries(sent.withColumnRenamed("sent_id", "msg_id"), n_waves):
+            spread_out = wave.repartition(spark.sparkContext.defaultParallelism, "msg_id")
+            topic.publish(as_messages(spread_out, F.col("msg_id"), utc_now(), notes=note))
+        last_send = datetime.now(UTC)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    delay = seconds_between(F.col("ingest_ts"), F.col("stored_ts"))
+    total_seconds = seconds_between(instant(first_send), F.max("stored_ts"))
+    settle_seconds = seconds_between(instant(last_send), F.max("stored_ts"))
+    per_minute = F.try_divide(F.lit(60.0 * n_sent), total_seconds)
+    return (
+        stores.master.read()
+        .where(~F.col("imported") & (F.col("stored_ts") >= instant(first_send)))
+        .agg(
+            F.lit(n_sent).cast("bigint").alias("n_sent"),
+            F.count("*").alias("n_stored"),
+            F.lit(padding_bytes).alias("padding_bytes"),
+            (F.max("batch_id") - F.min("batch_id") + 1).alias("n_batches"),
+            F.lit((last_send - first_send).total_seconds()).alias("send_seconds"),
+            settle_seconds.alias("settle_seconds"),
+            per_minute.alias("records_per_minute"),
+            F.percentile_approx(delay, 0.5).alias("p50_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
+            (per_minute >= RECORDS_PER_MINUTE).alias("throughput_met"),
+            (F.max(delay) <= LATENCY_SECONDS).alias("latency_met"),
+            (settle_seconds <= ACCEPTANCE_SECONDS).alias("settled_in_time"),
+        )
+    )
+
+
+def load_test_timed(spark: SparkSession, data_dir: str, padding_bytes: int = RECORD_BYTES) -> DataFrame:
+    """Send all logged records again at 20 KB each, and measure throughput and delay."""
+    stores = working_stores(spark, data_dir, "identity_registry")
+    topic = FolderTopic(spark, new_folder(spark, "topic"))
+    return time_load(read_table(spark, data_dir, "sent_records"), topic, stores, padding_bytes)

@@ -1,0 +1,41 @@
+"""Preparing and sending a load."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cloakroom.functions.draws import is_drawn
+from cloakroom.functions.payloads import payload_text
+from cloakroom.operators.records import decode
+from cloakroom.schemas import CONTENT
+from cloakroom.sources.inputs import read_table
+from cloakroom.sources.synthetic import synthetic_patients
+from cloakroom.sources.topics import FolderTopic, Topic, as_messages
+from cloakroom.sources.workspace import new_folder
+
+
+def generate_load_records(
+    spark: SparkSession, data_dir: str, today: date = date(2024, 1, 31), seed: int = 42
+) -> DataFrame:
+    """As many invented records as senders have logged, with colours from the catalog."""
+    n_records = read_table(spark, data_dir, "sent_records").count()
+    return synthetic_patients(read_table(spark, data_dir, "color_catalog"), n_records, today, seed)
+
+
+def choose_half(sent: DataFrame, seed: int = 42) -> DataFrame:
+    """Add `chosen`, a fair coin for each `sent_id` that falls the same way on every run."""
+    return sent.withColumn("chosen", is_drawn(F.col("sent_id"), 0.5, seed))
+
+
+def split_records_in_half(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Choose about half of the sent records for preregistration and hold back the rest."""
+    return choose_half(read_table(spark, data_dir, "sent_records").select("sent_id", *CONTENT), seed)
+
+
+def publish_records(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
+    """Publish every sent record as a JSON message, and return the messages as read back."""
+    topic = topic or FolderTopic(spark, new_folder(spark, "topic"))
+    sent = read_table(spark, data_dir, "sent_records")
+    topic.publish(as_messages(sent, F.col("sent_id"), F.col("sent_ts")))
+    return decode(topic.read()).select(payload_text(F.col("payload")).alias("payload"), *CONTENT)
