@@ -1,6 +1,7 @@
 """Patient IDs and keyed pseudonyms."""
 
 import hashlib
+import secrets
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -55,13 +56,14 @@ def hmac_sha256(message: Column, key: bytes) -> Column:
 
 
 def new_uuid(secret_key: bytes | None = None) -> Column:
-    """An ID for each row's `name` and `dob`.
+    """An ID for each row's `name` and `dob`: the identity's HMAC, laid out as a UUID.
 
-    Without a key the ID is random, so write it before using it: a recomputed plan draws again.
-    With a key it is the identity's HMAC laid out as a version-8 UUID, the same on every run. There
-    is no unkeyed hash, because names and birth dates are easy to enumerate.
+    With a key, the ID is the same on every run (version 8). Without one, a key is drawn for this
+    call and then forgotten, which makes the ID random (version 4). Unlike Spark's `uuid()`, it is
+    still equal for all rows of one person and does not change when a lost partition is recomputed.
+    There is no unkeyed hash, because names and birth dates are easy to enumerate.
     """
-    if secret_key is None:
-        return F.expr("uuid()")
-    digest = hmac_sha256(identity_text(F.col("name"), F.col("dob")), secret_key)
-    return F.regexp_replace(digest, r"^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "$1-$2-8$3-8$4-$5")
+    version, key = (4, secrets.token_bytes(32)) if secret_key is None else (8, secret_key)
+    digest = hmac_sha256(identity_text(F.col("name"), F.col("dob")), key)
+    groups = r"^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*"
+    return F.regexp_replace(digest, groups, f"$1-$2-{version}$3-8$4-$5")

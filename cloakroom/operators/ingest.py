@@ -1,10 +1,10 @@
 """Taking one batch of messages into the stores, for the stream and for batch runs alike.
 
-No transaction spans the stores, so the order of the writes carries the guarantee:
+No transaction spans the stores, so the order in which writes take effect carries the guarantee:
 
-1. New people go to the registry, and only the IDs read back from it are used.
+1. New people go to the registry before their IDs show anywhere else.
 2. The public store takes each patient's latest colour.
-3. The master store is written last. A message's master row, or its quarantine row, is its receipt.
+3. The master store comes last. A message's master row, or its quarantine row, is its receipt.
 
 A message with a receipt is skipped, and for one without it the first two steps can be repeated
 safely. So a batch that failed anywhere can be run again, and a redelivery changes nothing, even
@@ -20,13 +20,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cloakroom.functions.ids import new_uuid
 from cloakroom.functions.times import instant, utc_now
-from cloakroom.operators.identity import anonymize, attach_ids, issue_ids
+from cloakroom.operators.identity import anonymize, attach_ids, identity_links
 from cloakroom.operators.latest import latest_per
-from cloakroom.operators.records import RECORD_COLUMNS, STORE_RULES, Rules, rejected, triage
+from cloakroom.operators.records import STORE_RULES, Rules, rejected, triage
 from cloakroom.operators.skew import broadcast_limit, fits_broadcast
 from cloakroom.schemas import IDENTITY, RECORD_ORDER
 from cloakroom.sources.stores import Stores
+from cloakroom.sources.tables import PendingWrite
 from cloakroom.sources.workspace import cached, side_by_side
 
 log = logging.getLogger(__name__)
@@ -34,23 +36,19 @@ log = logging.getLogger(__name__)
 # An upper bound for a broadcast row's message number, birth date and ID, without the name.
 _KEY_BYTES = 80
 
-_MIN_ROWS_PER_FILE = 50_000
+_MIN_ROWS_PER_FILE = 25_000
 
 
 @dataclass(frozen=True)
 class BatchReport:
-    """What one batch did. It holds counts only, so it is safe to log."""
+    """What one batch did with its distinct messages. It holds counts only, so it is safe to log."""
 
     batch_id: int
     seconds: float
-    n_messages: int = 0
-    n_rejected: int = 0
-    n_known: int = 0
-    n_unknown: int = 0
-
-    @property
-    def n_accepted(self) -> int:
-        return self.n_known + self.n_unknown
+    n_messages: int
+    n_rejected: int
+    n_accepted: int
+    n_from_new_people: int
 
     @property
     def n_stored_before(self) -> int:
@@ -59,7 +57,7 @@ class BatchReport:
 
 @dataclass(frozen=True)
 class _Extent:
-    """A batch's size, which picks the join strategy, and its ranges, which prune the store scans."""
+    """A batch's size, which picks the join strategy, and its ranges, which prune store scans."""
 
     n_messages: int
     first_id: int
@@ -68,6 +66,13 @@ class _Extent:
     fits_broadcast: bool
 
 
+@dataclass(frozen=True)
+class _Counts:
+    n_rejected: int = 0
+    n_accepted: int = 0
+    n_from_new_people: int = 0
+
+
 def ingest_batch(
     messages: DataFrame,
     stores: Stores,
@@ -80,15 +85,25 @@ def ingest_batch(
     New people get random IDs, or repeatable ones if `secret_key` is given. A batch with nothing
     new writes nothing.
     """
+    return ingest_triaged(triage(messages, rules), stores, batch_id, secret_key)
+
+
+def ingest_triaged(
+    triaged: DataFrame, stores: Stores, batch_id: int, secret_key: bytes | None = None
+) -> BatchReport:
+    """`ingest_batch` for messages that have been through `triage`, as a stream's have."""
     started = time.perf_counter()
-    counts = {}
-    with cached(triage(messages, rules).distinct()) as checked:
-        extent = _measure(checked)
+    counts = _Counts()
+    with cached(triaged.distinct()) as batch:
+        extent, master, quarantine = side_by_side(
+            batch.sparkSession, lambda: _measure(batch), stores.master.read, stores.quarantine.read
+        )
         if extent.n_messages:
-            fresh = _without_receipt(checked, stores, extent)
-            with cached(_with_known_ids(fresh, checked, stores, extent)) as matched:
-                counts = _write(matched, stores, extent, batch_id, secret_key)
-    report = BatchReport(batch_id, time.perf_counter() - started, extent.n_messages, **counts)
+            fresh = _without_receipt(batch, master, quarantine, extent)
+            with cached(_identify(fresh, batch, stores, extent, secret_key)) as identified:
+                counts = _count(identified)
+                _write(identified, stores, master, extent, counts, batch_id)
+    report = BatchReport(batch_id, time.perf_counter() - started, extent.n_messages, **vars(counts))
     log.info(
         "batch %d took %.3f s: %d accepted, %d rejected, %d stored before",
         report.batch_id,
@@ -100,81 +115,101 @@ def ingest_batch(
     return report
 
 
-def _measure(checked: DataFrame) -> _Extent:
+def _measure(batch: DataFrame) -> _Extent:
     key_bytes = F.count("*") * _KEY_BYTES + F.zeroifnull(F.sum(F.octet_length("name")))
-    [extent] = checked.agg(
+    [extent] = batch.agg(
         F.count("*"),
         F.min("msg_id"),
         F.max("msg_id"),
         F.min("ingest_ts"),
-        key_bytes <= broadcast_limit(checked.sparkSession),
+        key_bytes <= broadcast_limit(batch.sparkSession),
     ).collect()
     return _Extent(*extent)
 
 
-def _without_receipt(checked: DataFrame, stores: Stores, extent: _Extent) -> DataFrame:
+def _without_receipt(
+    batch: DataFrame, master: DataFrame, quarantine: DataFrame, extent: _Extent
+) -> DataFrame:
     """Drop the messages that are stored already.
 
     A quarantine row holds back only a message that is rejected again, so wider rules can admit it.
     """
     receipts = (
-        stores.master.read()
-        .select("msg_id", F.lit(True).alias("was_accepted"))
-        .union(stores.quarantine.read().select("msg_id", F.lit(False)))
+        master.select("msg_id", F.lit(True).alias("was_accepted"))
+        .union(quarantine.select("msg_id", F.lit(False)))
         .where(F.col("msg_id").between(extent.first_id, extent.last_id))
     )
     if extent.fits_broadcast:
-        in_batch = receipts.join(F.broadcast(checked.select("msg_id")), "msg_id", "left_semi")
+        in_batch = receipts.join(F.broadcast(batch.select("msg_id")), "msg_id", "left_semi")
         receipts = F.broadcast(in_batch.distinct())
+    else:
+        receipts = receipts.distinct()
     settles_it = (F.col("msg_id") == F.col("stored_id")) & (
         F.col("was_accepted") | F.col("reason").isNotNull()
     )
-    return checked.join(receipts.withColumnRenamed("msg_id", "stored_id"), settles_it, "left_anti")
+    return batch.join(receipts.withColumnRenamed("msg_id", "stored_id"), settles_it, "left_anti")
 
 
-def _with_known_ids(
-    fresh: DataFrame, checked: DataFrame, stores: Stores, extent: _Extent
+def _identify(
+    fresh: DataFrame, batch: DataFrame, stores: Stores, extent: _Extent, secret_key: bytes | None
 ) -> DataFrame:
-    """Add the registered `uuid`. For a small batch the registry is scanned but never shuffled."""
-    people = checked.select(*IDENTITY)
+    """Add `uuid` and `is_new`. For a small batch the registry is scanned but never shuffled."""
+    people = batch.select(*IDENTITY)
     entries = stores.registry.entries_for(people)
     if extent.fits_broadcast and not fits_broadcast(entries):
         in_batch = entries.join(F.broadcast(people), IDENTITY, "left_semi")
-        return fresh.join(F.broadcast(in_batch), IDENTITY, "left")
-    return attach_ids(fresh, entries)
+        matched = fresh.join(F.broadcast(in_batch), IDENTITY, "left")
+    else:
+        matched = attach_ids(fresh, entries)
+    is_new = F.col("reason").isNull() & F.col("uuid").isNull()
+    return matched.withColumns({"is_new": is_new, "uuid": F.coalesce("uuid", new_uuid(secret_key))})
 
 
-def _write(
-    matched: DataFrame, stores: Stores, extent: _Extent, batch_id: int, secret_key: bytes | None
-) -> dict[str, int]:
-    is_accepted, is_known = F.col("reason").isNull(), F.col("uuid").isNotNull()
-    [counts] = matched.agg(
-        F.count_if(~is_accepted).alias("n_rejected"),
-        F.count_if(is_accepted & is_known).alias("n_known"),
-        F.count_if(is_accepted & ~is_known).alias("n_unknown"),
+def _count(identified: DataFrame) -> _Counts:
+    [counts] = identified.agg(
+        F.count("reason"), F.count_if(F.col("reason").isNull()), F.count_if("is_new")
     ).collect()
+    return _Counts(*counts)
+
 
-    def store_rejected() -> None:
+def _write(
+    identified: DataFrame,
+    stores: Stores,
+    master: DataFrame,
+    extent: _Extent,
+    counts: _Counts,
+    batch_id: int,
+) -> None:
+    """Do the work for all stores at once, but let it take effect in order."""
+    records = identified.where(F.col("reason").isNull())
+
+    def quarantine() -> None:
         if counts.n_rejected:
-            stores.quarantine.append(_in_few_files(rejected(matched), counts.n_rejected))
-
-    def store_accepted() -> None:
-        records = matched.where(is_accepted & is_known).select(*RECORD_COLUMNS, "uuid")
-        if counts.n_unknown:
-            unknown = matched.where(is_accepted & ~is_known).select(*RECORD_COLUMNS)
-            issued = _in_few_files(issue_ids(unknown, secret_key), counts.n_unknown)
-            records = records.unionByName(attach_ids(unknown, stores.registry.append(issued)))
-        if n_records := counts.n_known + counts.n_unknown:
-            stores.public.upsert(_public_changes(records, stores.master.read(), extent))
-            receipt = {
-                "stored_ts": utc_now(),
-                "batch_id": F.lit(batch_id).cast("bigint"),
-                "imported": F.lit(False),
-            }
-            stores.master.append(_in_few_files(records.withColumns(receipt), n_records))
-
-    side_by_side(stores.master.spark, store_accepted, store_rejected)
-    return counts.asDict()
+            stores.quarantine.append(_in_few_files(rejected(identified), counts.n_rejected))
+
+    def register() -> None:
+        if counts.n_from_new_people:
+            stores.registry.append(identity_links(records.where("is_new")))
+
+    def prepare_receipts() -> PendingWrite:
+        stamp = {
+            "stored_ts": utc_now(),
+            "batch_id": F.lit(batch_id).cast("bigint"),
+            "imported": F.lit(False),
+        }
+        return stores.master.prepare(_in_few_files(records.withColumns(stamp), counts.n_accepted))
+
+    def register_then_publish() -> None:
+        with cached(_public_changes(records, master, extent)) as changes:
+            side_by_side(spark, register, changes.count)
+            stores.public.upsert(_in_few_files(changes, counts.n_accepted))
+
+    spark = identified.sparkSession
+    if counts.n_accepted:
+        receipts, *_ = side_by_side(spark, prepare_receipts, register_then_publish, quarantine)
+        receipts.commit()
+    else:
+        quarantine()
 
 
 def _public_changes(records: DataFrame, master: DataFrame, extent: _Extent) -> DataFrame:
@@ -183,9 +218,8 @@ def _public_changes(records: DataFrame, master: DataFrame, extent: _Extent) -> D
     if extent.fits_broadcast:
         rivals = rivals.join(F.broadcast(records.select("uuid")), "uuid", "left_semi")
     position = ["uuid", *RECORD_ORDER]
-    contest = records.select(*position, "favorite_color", F.lit(True).alias("in_batch")).unionByName(
-        rivals.select(*position), allowMissingColumns=True
-    )
+    own = records.select(*position, "favorite_color", F.lit(True).alias("in_batch"))
+    contest = own.unionByName(rivals.select(*position), allowMissingColumns=True)
     return anonymize(latest_per(contest, ["uuid"]).where("in_batch"))
 
 

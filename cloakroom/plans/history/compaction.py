@@ -19,18 +19,18 @@ def compact_by_day(records: DataFrame, target: Table) -> DataFrame:
     Files cover narrow ranges of time and message number, so a busy day is spread over many tasks
     and snapshots and redelivery checks can skip most of the store.
     """
-
-    def check_nothing_lost(written: DataFrame) -> None:
-        if n_lost := records.select("msg_id").distinct().join(written, "msg_id", "left_anti").count():
-            raise RecordsLost(f"{n_lost} records are missing from the rewritten store")
-
     in_day_order = (
         records.distinct()
         .withColumn("ingest_date", F.col("ingest_ts").cast("date"))
         .repartitionByRange("ingest_date", "msg_id")
         .sortWithinPartitions("ingest_date", "msg_id")
     )
-    return target.replace(in_day_order, partition_by=["ingest_date"], check=check_nothing_lost)
+    pending = target.prepare_replacement(in_day_order, partition_by=["ingest_date"])
+    written = pending.read()
+    if n_lost := records.select("msg_id").distinct().join(written, "msg_id", "left_anti").count():
+        raise RecordsLost(f"{n_lost} records are missing from the rewritten store")
+    pending.commit()
+    return written
 
 
 def compact_master_store(

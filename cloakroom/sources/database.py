@@ -233,22 +233,22 @@ class DatabaseRegistry:
             matches = self._database.query(select, [f"part = {n}" for n in range(n_parts)])
             return materialize(self._entries(matches).distinct())
 
-    def append(self, entries: DataFrame) -> DataFrame:
-        """Insert entries, one per identity, and return them as they are stored.
+    def append(self, entries: DataFrame) -> None:
+        """Insert entries, one per identity, in one transaction.
 
-        An identity that is already there keeps its ID, so a replay breaks no key.
+        An entry that is already there is passed over, so a replay breaks no key. One that would give
+        a registered person another ID does break the key, and nothing is inserted.
         """
-        entries = materialize(entries)
         rows = entries.select("name", F.col("dob").cast("string"), "uuid")
         columns = f"{self._staged_identity}, uuid {self._database.dialect.uuid_type}"
         with self._database.staged(rows, columns) as stage:
-            n_inserted = self._database.execute(
+            self._database.execute(
                 f"INSERT INTO {self._table} (name, dob, uuid) "
                 "SELECT s.name, CAST(s.dob AS DATE), s.uuid "
                 f"FROM (SELECT DISTINCT name, LENGTH(name) AS name_length, dob, uuid FROM {stage}) s "
-                f"WHERE NOT EXISTS (SELECT 1 FROM {self._table} r WHERE {_SAME_IDENTITY})"
+                f"WHERE NOT EXISTS (SELECT 1 FROM {self._table} r "
+                f"WHERE {_SAME_IDENTITY} AND r.uuid = s.uuid)"
             )
-        return entries if n_inserted == entries.count() else self.entries_for(entries)
 
     @staticmethod
     def _entries(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from pyspark.sql.types import StructType
 from cloakroom.operators.latest import latest_per
 from cloakroom.sources.files import Folder, OwnFolder
 
-_MARKER = "_COMPLETE"
+_MARKER = "_SUCCESS"
+_LEAVE_MARKER_TO_US = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _FOLDER_NAME = re.compile(r"(\d+)-from-(\d+)-(\w*)-[0-9a-f]+")
 
 
@@ -29,6 +31,20 @@ class _Write(NamedTuple):
     name: str
 
 
+@dataclass(frozen=True)
+class PendingWrite:
+    """Rows that are written but that no reader of the table sees yet."""
+
+    table: "Table"
+    folder: OwnFolder
+
+    def read(self) -> DataFrame:
+        return self.table._scan([self.folder.path])
+
+    def commit(self) -> None:
+        self.folder.touch(_MARKER)
+
+
 class Table:
     """A table that rows are appended to."""
 
@@ -56,28 +72,30 @@ class Table:
         writes = self._current_writes()
         return writes[-1].tag if writes else None
 
-    def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Add rows, and return them as they were stored."""
+    def append(self, rows: DataFrame, tag: str = "") -> None:
+        self.prepare(rows, tag).commit()
+
+    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
+        """Make `rows` the whole table, and return them as stored. They may derive from it."""
+        pending = self.prepare_replacement(rows, tag)
+        pending.commit()
+        return pending.read()
+
+    def prepare(self, rows: DataFrame, tag: str = "") -> PendingWrite:
+        """The first half of `append`, for a caller that has to choose when it takes effect."""
         writes = self._current_writes()
         if len(writes) >= self.max_folders:
             writes = self._merge_small_writes(writes)
         number = writes[-1].number + 1 if writes else 0
         return self._write(rows, number, since=number, tag=tag)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        tag: str = "",
-        partition_by: Sequence[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
-        """Make `rows` the whole table; they may derive from its present content.
-
-        `check` sees the written rows before any reader does, and vetoes them by raising.
-        """
+    def prepare_replacement(
+        self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()
+    ) -> PendingWrite:
+        """The first half of `replace`, for a caller that checks the result before it counts."""
         writes = self._current_writes()
         number = writes[-1].number + 1 if writes else 0
-        return self._write(rows, number, 0, tag, partition_by, check)
+        return self._write(rows, number, since=0, tag=tag, partition_by=partition_by)
 
     def compact(self) -> None:
         """Rewrite the table as a single folder, which any Parquet reader can use as it is."""
@@ -122,25 +140,15 @@ class Table:
         return self._scan([f"{self.path}/{write.name}" for write in writes])
 
     def _write(
-        self,
-        rows: DataFrame,
-        number: int,
-        since: int,
-        tag: str,
-        partition_by: Sequence[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
+        self, rows: DataFrame, number: int, since: int, tag: str, partition_by: Sequence[str] = ()
+    ) -> PendingWrite:
         if not re.fullmatch(r"\w*", tag):
             raise ValueError(f"a tag holds only letters, digits and underscores: {tag!r}")
         folder = OwnFolder(self.spark, self.path, f"{number:010d}-from-{since}-{tag}-")
         self._own_folders[folder.path] = folder
-        declared = rows.select(*self.schema.names, *partition_by)
-        declared.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
-        stored = self._scan([folder.path])
-        if check:
-            check(stored)
-        folder.touch(_MARKER)
-        return stored
+        writer = rows.select(*self.schema.names, *partition_by).write.partitionBy(*partition_by)
+        writer.options(**_LEAVE_MARKER_TO_US).mode("append").parquet(folder.path)
+        return PendingWrite(self, folder)
 
     def _merge_small_writes(self, writes: list[_Write]) -> list[_Write]:
         """Fold the newest writes into one, sparing each folder that outweighs all after it.
@@ -152,8 +160,8 @@ class Table:
         start = 0
         while start < len(writes) - 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
-        newest = writes[-1]
-        self._write(self._combine(writes[start:]), newest.number + 1, writes[start].since, newest.tag)
+        rows, newest = self._combine(writes[start:]), writes[-1]
+        self._write(rows, newest.number + 1, writes[start].since, newest.tag).commit()
         return self._current_writes()
 
 
