@@ -20,17 +20,21 @@ from cloakroom.sources.workspace import materialize
 
 EDGES_PER_TASK = 1_000_000
 
+# What is left after a pass is not spread thinner than this, since fewer tasks need fewer passes.
+_MIN_EDGES_PER_TASK = 10_000
+
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label every `node` of an undirected graph with its `component`, one of that one's nodes.
 
     `edges` has two string columns without nulls. Loops and repeated edges are allowed.
     """
-    min_tasks = edges.sparkSession.sparkContext.defaultParallelism
+    n_cores = edges.sparkSession.sparkContext.defaultParallelism
     edges = materialize(edges.toDF("a", "b").distinct())
     layers: list[DataFrame] = []
     while n_edges := edges.count():
-        n_tasks = max(math.ceil(n_edges / edges_per_task), 1 if layers else min_tasks)
+        n_busy = min(math.ceil(n_edges / _MIN_EDGES_PER_TASK), n_cores) if layers else n_cores
+        n_tasks = max(math.ceil(n_edges / edges_per_task), n_busy)
         # A node is seen at most once per task, which bounds its set of representatives.
         layer = materialize(
             _local_pieces(edges, n_tasks, seed=len(layers))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cloakroom.operators.identity import issue_ids
-from cloakroom.operators.latest import current_colors, latest_per
+from cloakroom.functions.ids import new_uuid
+from cloakroom.operators.identity import anonymize
+from cloakroom.operators.latest import latest_per
 from cloakroom.operators.records import RECORD_COLUMNS, accepted_records
 from cloakroom.plans.intake.backfill import TRIAL_KEY, backfill
 from cloakroom.plans.steps.matching import assign_uuid
@@ -26,10 +27,10 @@ def sink_public_new(spark: SparkSession, data_dir: str, secret_key: bytes = TRIA
     """The public store after a row has been added for each new person, registered just before."""
     stores = working_stores(spark, data_dir, "identity_registry", "public_records")
     records = accepted_records(read_table(spark, data_dir, "patient_messages"))
-    latest = latest_per(records, IDENTITY)
-    with cached(latest.join(stores.registry.read(), IDENTITY, "left_anti")) as newcomers:
-        entries = stores.registry.append(issue_ids(newcomers, secret_key))
-        stores.public.upsert(current_colors(newcomers.join(entries, IDENTITY)))
+    newcomers = latest_per(records, IDENTITY).join(stores.registry.read(), IDENTITY, "left_anti")
+    with cached(newcomers.withColumn("uuid", new_uuid(secret_key))) as identified:
+        stores.registry.append(identified)
+        stores.public.upsert(anonymize(identified))
     return stores.public.read()
 
 

@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloakroom.functions.times import MICROS_PER_SECOND, instant, micros_between, seconds
+from cloakroom.functions.times import (
+    MICROS_PER_SECOND,
+    instant,
+    micros_between,
+    period_start,
+    seconds,
+)
 from cloakroom.operators.asof import next_stored
-from cloakroom.operators.latest import earliest_per
+from cloakroom.operators.skew import lookup_join
 from cloakroom.schemas import CONTENT
 from cloakroom.sources.inputs import stream_table
 from cloakroom.sources.tables import KeyedTable, Table
-from cloakroom.sources.workspace import new_folder
+from cloakroom.sources.workspace import materialize, new_folder
 from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag, skip_empty
 from cloakroom.targets import ACCEPTANCE_SECONDS, LATENCY_SECONDS
 
@@ -18,8 +24,8 @@ def delivery_check(sent: DataFrame, stored: DataFrame, folder: str) -> LiveTable
     """A verdict for every sent record: `on_time`, `slow` or `missing`.
 
     A record is `missing` from the moment it is reported and is upgraded when its stored twin turns
-    up, however late. Both streams are logged, and each batch judges again only the sent records in
-    its own stretch of time. A stream-to-stream join would instead pair every send of a placeholder
+    up, however late. Both streams are logged, and each batch judges again only the sent records
+    within seconds of its own rows. A stream-to-stream join would instead pair every send of a placeholder
     identity with every store of it, and hold back the last verdicts for a watermark.
     """
     spark = sent.sparkSession
@@ -39,17 +45,31 @@ def delivery_check(sent: DataFrame, stored: DataFrame, folder: str) -> LiveTable
     def handle(batch: DataFrame, batch_id: int) -> None:
         if event_log.last_tag() != batch_tag(batch_id):
             event_log.append(batch, batch_tag(batch_id))
-        [(earliest, latest)] = batch.agg(F.min("ts"), F.max("ts")).collect()
-        limit = seconds(ACCEPTANCE_SECONDS)
-        in_reach = F.col("ts").between(instant(earliest) - limit, instant(latest) + limit)
-        nearby = event_log.read().where(in_reach)
-        # A later send could have its twin beyond this stretch, and this batch cannot affect it.
-        sends = nearby.where(F.col("is_sent") & (F.col("ts") <= instant(latest)))
-        verdicts.upsert(_judge(sends, nearby.where(~F.col("is_sent"))))
+        verdicts.upsert(_judge(*_affected(batch, event_log.read())))
 
     return LiveTable(verdicts, StreamJob(events, skip_empty(handle), f"{folder}/progress"))
 
 
+def _affected(batch: DataFrame, event_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The logged sends whose verdict the batch can change, and the stores that could match them.
+
+    Time is cut into slots as long as the limit, so a send's twin is in its own slot or the next.
+    """
+    limit = seconds(ACCEPTANCE_SECONDS)
+    slot = period_start(F.col("ts"), ACCEPTANCE_SECONDS)
+    [(first_slot, last_slot)] = batch.agg(F.min(slot), F.max(slot)).collect()
+    in_reach = F.col("ts").between(instant(first_slot) - limit, instant(last_slot) + 2 * limit)
+    needs = [(True, -1), (True, 0), (False, -1), (False, 0), (False, 1)]
+    wanted = [
+        F.struct(F.lit(is_sent).alias("is_sent"), (F.col("slot") + step * limit).alias("slot"))
+        for is_sent, step in needs
+    ]
+    slots = batch.select(slot.alias("slot")).distinct().select(F.inline(F.array(*wanted))).distinct()
+    logged = event_log.where(in_reach).withColumn("slot", slot)
+    nearby = materialize(lookup_join(logged, slots, ["is_sent", "slot"], "left_semi").drop("slot"))
+    return nearby.where(F.col("is_sent")), nearby.where(~F.col("is_sent"))
+
+
 def _judge(sends: DataFrame, stores: DataFrame) -> DataFrame:
     matched = next_stored(
         sends.withColumnsRenamed({"event_id": "sent_id", "ts": "sent_ts"}),
