@@ -1,13 +1,15 @@
 """Load tests that send records through the real ingest stream: one for results, one for speed."""
 
 import math
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.functions.times import instant, seconds_between, utc_now
 from cloakroom.operators.identity import issue_ids
+from cloakroom.operators.ingest import BatchReport
 from cloakroom.operators.records import STORE_RULES
 from cloakroom.operators.skew import lookup_join
 from cloakroom.plans.loadtest.loads import choose_half
@@ -15,9 +17,10 @@ from cloakroom.plans.registry.loading import insert_if_absent
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import Stores, working_stores
+from cloakroom.sources.synthetic import synthetic_patients
 from cloakroom.sources.topics import FolderTopic, Topic, as_messages
 from cloakroom.sources.workspace import materialize, new_folder
-from cloakroom.streaming.ingest.job import ingest_job, start_ingest
+from cloakroom.streaming.ingest.job import ingest_job
 from cloakroom.streaming.runner import deliveries
 from cloakroom.targets import (
     ACCEPTANCE_SECONDS,
@@ -85,49 +88,81 @@ def time_load(
     """Publish records as fast as possible to a running ingest, and measure it in one row.
 
     Each message carries a note of `padding_bytes`, which the ingest has to read past. A record's
-    delay runs from the start of its wave's sending until the public store shows it.
+    delay runs from the start of its wave's sending to the end of the batch that stored it, when
+    every store shows it.
     """
     spark = sent.sparkSession
     n_sent = sent.count()
-    n_waves = min(max(math.ceil(n_sent / _WAVE_RECORDS), 1), _MAX_WAVES)
-    digest = F.sha2(F.col("msg_id").cast("string"), 512)
-    note = F.rpad(F.lit(""), padding_bytes, digest)
+    batch_ends: dict[int, datetime] = {}
+
+    def note_end(report: BatchReport) -> None:
+        batch_ends[report.batch_id] = datetime.now(UTC).replace(tzinfo=None)
 
-    query = start_ingest(topic.stream(), stores, interval)
+    query = ingest_job(topic.stream(), stores, on_batch=note_end).start(interval)
     try:
         first_send = datetime.now(UTC)
-        for wave in deliveries(sent.withColumnRenamed("sent_id", "msg_id"), n_waves):
-            spread_out = wave.repartition(spark.sparkContext.defaultParallelism, "msg_id")
-            topic.publish(as_messages(spread_out, F.col("msg_id"), utc_now(), notes=note))
+        _send_in_waves(sent, n_sent, topic, padding_bytes)
         last_send = datetime.now(UTC)
         query.processAllAvailable()
     finally:
         query.stop()
 
-    delay = seconds_between(F.col("ingest_ts"), F.col("stored_ts"))
-    total_seconds = seconds_between(instant(first_send), F.max("stored_ts"))
-    settle_seconds = seconds_between(instant(last_send), F.max("stored_ts"))
+    ends = pa.table(
+        {
+            "batch_id": pa.array(batch_ends.keys(), pa.int64()),
+            "visible_ts": pa.array(batch_ends.values(), pa.timestamp("us")),
+        }
+    )
+    stored = stores.master.read().where(F.col("stored_ts") >= instant(first_send))
+    visible = lookup_join(
+        stored.select("msg_id", "batch_id", "ingest_ts"),
+        spark.createDataFrame(ends, "batch_id bigint, visible_ts timestamp_ntz"),
+        ["batch_id"],
+    )
+    delay = seconds_between(F.col("ingest_ts"), F.col("visible_ts"))
+    total_seconds = seconds_between(instant(first_send), F.max("visible_ts"))
+    settle_seconds = seconds_between(instant(last_send), F.max("visible_ts"))
     per_minute = F.try_divide(F.lit(60.0 * n_sent), total_seconds)
-    return (
-        stores.master.read()
-        .where(~F.col("imported") & (F.col("stored_ts") >= instant(first_send)))
-        .agg(
-            F.lit(n_sent).cast("bigint").alias("n_sent"),
-            F.count("*").alias("n_stored"),
-            F.lit(padding_bytes).alias("padding_bytes"),
-            (F.max("batch_id") - F.min("batch_id") + 1).alias("n_batches"),
-            F.lit((last_send - first_send).total_seconds()).alias("send_seconds"),
-            settle_seconds.alias("settle_seconds"),
-            per_minute.alias("records_per_minute"),
-            F.percentile_approx(delay, 0.5).alias("p50_delay_seconds"),
-            F.max(delay).alias("max_delay_seconds"),
-            (per_minute >= RECORDS_PER_MINUTE).alias("throughput_met"),
-            (F.max(delay) <= LATENCY_SECONDS).alias("latency_met"),
-            (settle_seconds <= ACCEPTANCE_SECONDS).alias("settled_in_time"),
-        )
+    return visible.agg(
+        F.lit(n_sent).cast("bigint").alias("n_sent"),
+        F.count("*").alias("n_stored"),
+        F.lit(padding_bytes).alias("padding_bytes"),
+        F.lit(len(batch_ends)).alias("n_batches"),
+        F.lit((last_send - first_send).total_seconds()).alias("send_seconds"),
+        settle_seconds.alias("settle_seconds"),
+        per_minute.alias("records_per_minute"),
+        F.percentile_approx(delay, 0.5).alias("p50_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+        (per_minute >= RECORDS_PER_MINUTE).alias("throughput_met"),
+        (F.max(delay) <= LATENCY_SECONDS).alias("latency_met"),
+        (settle_seconds <= ACCEPTANCE_SECONDS).alias("settled_in_time"),
     )
 
 
+def _send_in_waves(sent: DataFrame, n_sent: int, topic: Topic, padding_bytes: int) -> None:
+    n_waves = min(max(math.ceil(n_sent / _WAVE_RECORDS), 1), _MAX_WAVES)
+    n_senders = sent.sparkSession.sparkContext.defaultParallelism
+    note = F.rpad(F.lit(""), padding_bytes, F.sha2(F.col("msg_id").cast("string"), 512))
+    for wave in deliveries(sent.withColumnRenamed("sent_id", "msg_id"), n_waves):
+        spread_out = wave.repartition(n_senders, "msg_id")
+        topic.publish(as_messages(spread_out, F.col("msg_id"), utc_now(), notes=note))
+
+
+def time_invented_load(
+    colors: DataFrame,
+    topic: Topic,
+    stores: Stores,
+    n_records: int = RECORDS_PER_MINUTE,
+    padding_bytes: int = RECORD_BYTES,
+    seed: int = 42,
+) -> DataFrame:
+    """The acceptance test in full: invent records, preregister half of them, and time them all."""
+    records = synthetic_patients(colors, n_records, date.today(), seed)
+    sent = materialize(records.withColumnRenamed("record_no", "sent_id"))
+    preregister_half(sent, stores)
+    return time_load(sent, topic, stores, padding_bytes)
+
+
 def load_test_timed(spark: SparkSession, data_dir: str, padding_bytes: int = RECORD_BYTES) -> DataFrame:
     """Send all logged records again at 20 KB each, and measure throughput and delay."""
     stores = working_stores(spark, data_dir, "identity_registry")
