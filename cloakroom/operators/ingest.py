@@ -25,7 +25,7 @@ from cloakroom.functions.times import instant, utc_now
 from cloakroom.operators.identity import anonymize, attach_ids, identity_links
 from cloakroom.operators.latest import latest_per
 from cloakroom.operators.records import STORE_RULES, Rules, rejected, triage
-from cloakroom.operators.skew import broadcast_limit, fits_broadcast
+from cloakroom.operators.sizes import broadcast_limit, fits_broadcast
 from cloakroom.schemas import IDENTITY, RECORD_ORDER
 from cloakroom.sources.stores import Stores
 from cloakroom.sources.tables import PendingWrite

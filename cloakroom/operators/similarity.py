@@ -10,11 +10,12 @@ import math
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.names import edit_distance, jaccard, trigrams
-from cloakroom.operators.skew import lookup_join, shuffle_partitions
+from cloakroom.operators.sizes import shuffle_partitions
+from cloakroom.operators.skew import lookup_join
 from cloakroom.sources.workspace import materialize, side_by_side
 
 MAX_BLOCK_ENTRIES = 128

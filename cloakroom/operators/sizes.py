@@ -1,0 +1,41 @@
+"""How large inputs and the cluster are, for choosing between plans without running a job."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Parquet's usual row group, the least that a scan can hand to one task.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
+
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which the optimizer itself decides on broadcasts."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def leaves_cores_idle(table: DataFrame) -> bool:
+    """Whether a table has too few files and row groups for its scan to occupy the cluster."""
+    is_small = estimated_bytes(table) <= _ROW_GROUP_BYTES
+    return is_small and len(table.inputFiles()) < core_count(table.sparkSession)
+
+
+def spread(table: DataFrame, *keys: str) -> DataFrame:
+    """Share a small table out over all cores before costly work. A large one is not shuffled."""
+    if leaves_cores_idle(table):
+        return table.repartition(core_count(table.sparkSession), *keys)
+    return table

@@ -3,9 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cloakroom.operators.sizes import fits_broadcast, shuffle_partitions
 from cloakroom.sources.workspace import materialize
 
 # Counters per sketch. An estimate is off by at most 0.022% of all rows.
@@ -17,21 +18,6 @@ _MERGE_GROUPS = 256
 _MAX_HOT_KEYS = 1_000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if switched off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate for the rows is within the broadcast limit."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= broadcast_limit(rows.sparkSession)
-
-
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
     """The values that make up at least `min_share` of the rows: `value`, `approx_rows`.
 

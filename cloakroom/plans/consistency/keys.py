@@ -7,7 +7,7 @@ from cloakroom.functions.ids import identity_text
 from cloakroom.operators.records import accepted_records
 from cloakroom.operators.skew import lookup_join
 from cloakroom.schemas import IDENTITY
-from cloakroom.sources.inputs import read_table
+from cloakroom.sources.inputs import read_messages, read_table
 from cloakroom.sources.workspace import materialize
 
 
@@ -19,7 +19,7 @@ def repeated_keys(rows: DataFrame, keys: list[str], count_as: str = "n_rows") ->
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that would break if the waiting messages were appended instead of merged."""
     per_person = (
-        accepted_records(read_table(spark, data_dir, "patient_messages"))
+        accepted_records(read_messages(spark, data_dir))
         .groupBy(*IDENTITY)
         .agg(F.count_distinct("msg_id").alias("n_rows"))
         .join(read_table(spark, data_dir, "identity_registry"), IDENTITY, "left")

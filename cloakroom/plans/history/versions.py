@@ -11,7 +11,7 @@ from cloakroom.operators.records import accepted_records
 from cloakroom.operators.running import Running, rows_before, with_running
 from cloakroom.operators.skew import lookup_join
 from cloakroom.schemas import CONTENT, RECORD_ORDER
-from cloakroom.sources.inputs import read_table
+from cloakroom.sources.inputs import read_messages, read_table
 from cloakroom.sources.tables import KeyedTable
 from cloakroom.sources.workspace import materialize, new_folder
 
@@ -96,7 +96,7 @@ def history_incremental_merge(
     if not history.is_written():
         history.replace(build_versions(read_table(spark, data_dir, "master_records")))
     records = attach_ids(
-        accepted_records(read_table(spark, data_dir, "patient_messages")),
+        accepted_records(read_messages(spark, data_dir)),
         read_table(spark, data_dir, "identity_registry"),
         "inner",
         costly_rows=True,

@@ -8,7 +8,7 @@ from cloakroom.operators.identity import attach_ids
 from cloakroom.operators.ingest import BatchReport, ingest_batch
 from cloakroom.operators.records import Rules, rejected, validate
 from cloakroom.schemas import CONTENT
-from cloakroom.sources.inputs import read_table
+from cloakroom.sources.inputs import read_messages, read_table
 from cloakroom.sources.stores import Stores, working_stores
 
 # For trial runs only: anyone who reads this file can recompute the IDs made with it.
@@ -31,7 +31,7 @@ def backfill_public_store(
 ) -> DataFrame:
     """Each patient's current colour under a repeatable pseudonym, built from the message archive."""
     stores = working_stores(spark, data_dir, "identity_registry")
-    backfill(read_table(spark, data_dir, "patient_messages"), stores, secret_key)
+    backfill(read_messages(spark, data_dir), stores, secret_key)
     return stores.public.read()
 
 
@@ -49,7 +49,7 @@ def recover_quarantined(stores: Stores, rules: Rules = WIDER_RULES) -> BatchRepo
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unfit messages, replay them under wider rules, and report on each."""
     stores = working_stores(spark, data_dir, "identity_registry")
-    messages = read_table(spark, data_dir, "patient_messages")
+    messages = read_messages(spark, data_dir)
     stores.quarantine.append(rejected(validate(messages)).distinct())
     recover_quarantined(stores)
 

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from cloakroom.functions.payloads import WIRE_KEYS, payload_bytes, payload_text
 from cloakroom.operators.records import accepted, decode, rejected, triage
 from cloakroom.schemas import QUARANTINE
-from cloakroom.sources.inputs import read_table
+from cloakroom.sources.inputs import read_messages
 from cloakroom.sources.tables import Table, write_table
 from cloakroom.sources.workspace import cached, new_folder, side_by_side
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery's name, birth date and colour. Damaged payloads are flagged, never fatal."""
-    return decode(read_table(spark, data_dir, "patient_messages")).select(
+    return decode(read_messages(spark, data_dir)).select(
         "msg_id", "malformed", "name", "dob_text", "dob", "favorite_color"
     )
 
@@ -35,7 +35,7 @@ def quarantine_invalid_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Set aside the messages that the stores would refuse, and list them with the reason."""
-    messages = read_table(spark, data_dir, "patient_messages")
+    messages = read_messages(spark, data_dir)
     _, quarantined = sort_out_messages(messages, output_dir or new_folder(spark, "triage"))
     size = payload_bytes(F.col("payload")).alias("payload_bytes")
     return quarantined.select("msg_id", "ingest_ts", size, "reason")
@@ -55,7 +55,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("number")
     )
     return (
-        read_table(spark, data_dir, "patient_messages")
+        read_messages(spark, data_dir)
         .select("msg_id", "ingest_ts", F.explode(members).alias("field_name", "value"))
         .groupBy("field_name", json_type.alias("json_type"))
         .agg(

@@ -7,14 +7,14 @@ from cloakroom.operators.identity import attach_ids
 from cloakroom.operators.latest import current_colors, latest_per
 from cloakroom.operators.records import accepted_records
 from cloakroom.schemas import IDENTITY
-from cloakroom.sources.inputs import read_table
+from cloakroom.sources.inputs import read_messages, read_table
 from cloakroom.sources.stores import working_stores
 from cloakroom.sources.tables import KeyedTable
 
 
 def resolve_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted message with its person's registered ID, if any. No store is changed."""
-    records = accepted_records(read_table(spark, data_dir, "patient_messages"))
+    records = accepted_records(read_messages(spark, data_dir))
     registry = read_table(spark, data_dir, "identity_registry")
     return attach_ids(records.drop("ingest_ts").distinct(), registry, costly_rows=True).select(
         "msg_id", *IDENTITY, "favorite_color", "uuid", F.col("uuid").isNotNull().alias("is_known")
@@ -36,7 +36,7 @@ def upsert_known_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge returning patients into a copy of the public store, and say what became of each row."""
     stores = working_stores(spark, data_dir, "public_records")
     merge_known_patients(
-        read_table(spark, data_dir, "patient_messages"),
+        read_messages(spark, data_dir),
         read_table(spark, data_dir, "identity_registry"),
         stores.public,
     )

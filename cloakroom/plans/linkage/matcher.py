@@ -12,7 +12,7 @@ from cloakroom.functions.agreement import (
     word_edits,
 )
 from cloakroom.functions.names import edit_distance, name_words
-from cloakroom.operators.skew import shuffle_partitions
+from cloakroom.operators.sizes import shuffle_partitions
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.workspace import materialize, new_folder
 

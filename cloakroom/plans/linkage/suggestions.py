@@ -9,7 +9,7 @@ from cloakroom.operators.similarity import edit_distance_join, nearest_by_trigra
 from cloakroom.operators.skew import lookup_join
 from cloakroom.plans.linkage.duplicates import MAX_TYPOS
 from cloakroom.schemas import IDENTITY
-from cloakroom.sources.inputs import read_table
+from cloakroom.sources.inputs import read_messages, read_table
 from cloakroom.sources.workspace import materialize
 
 
@@ -43,7 +43,7 @@ def suggest_matches(people: DataFrame, registry: DataFrame) -> DataFrame:
 def suggest_matches_for_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before new IDs are issued, suggest a registered person for each unknown identity."""
     registry = read_table(spark, data_dir, "identity_registry")
-    records = accepted_records(read_table(spark, data_dir, "patient_messages"))
+    records = accepted_records(read_messages(spark, data_dir))
     return suggest_matches(unregistered_among(records, registry), registry)
 
 

@@ -23,7 +23,8 @@ from cloakroom.functions.ids import identity_text
 from cloakroom.functions.names import name_words, plain_name
 from cloakroom.operators.components import connected_components
 from cloakroom.operators.similarity import edit_distance_join
-from cloakroom.operators.skew import lookup_join, shuffle_partitions
+from cloakroom.operators.sizes import shuffle_partitions
+from cloakroom.operators.skew import lookup_join
 from cloakroom.plans.linkage.duplicates import MAX_TYPOS
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_table

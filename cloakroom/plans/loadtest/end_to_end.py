@@ -18,10 +18,9 @@ from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import Stores, working_stores
 from cloakroom.sources.synthetic import synthetic_patients
-from cloakroom.sources.topics import FolderTopic, Topic, as_messages
+from cloakroom.sources.topics import FolderTopic, Topic, as_messages, deliveries
 from cloakroom.sources.workspace import materialize, new_folder
 from cloakroom.streaming.ingest.job import ingest_job
-from cloakroom.streaming.runner import deliveries
 from cloakroom.targets import (
     ACCEPTANCE_SECONDS,
     LATENCY_SECONDS,

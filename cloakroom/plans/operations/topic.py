@@ -8,7 +8,7 @@ from cloakroom.functions.times import seconds
 from cloakroom.operators.records import accepted_records
 from cloakroom.operators.running import Running, with_running
 from cloakroom.operators.skew import frequent_values
-from cloakroom.sources.inputs import read_table
+from cloakroom.sources.inputs import read_messages, read_table
 from cloakroom.targets import LATENCY_SECONDS
 
 
@@ -46,6 +46,6 @@ def approx_heavy_identities(
 
     These are usually placeholders, under which many real patients get mixed up.
     """
-    records = accepted_records(read_table(spark, data_dir, "patient_messages"))
+    records = accepted_records(read_messages(spark, data_dir))
     heavy = frequent_values(records, identity_text(F.col("name"), F.col("dob")), min_share)
     return heavy.select(*identity_columns(F.col("value")), "approx_rows")

@@ -9,7 +9,7 @@ from cloakroom.functions.draws import is_drawn, laplace_noise
 from cloakroom.functions.ids import hmac_sha256
 from cloakroom.operators.identity import anonymize
 from cloakroom.operators.latest import current_colors
-from cloakroom.operators.skew import fits_broadcast
+from cloakroom.operators.sizes import fits_broadcast
 from cloakroom.schemas import PUBLIC_COLUMNS
 from cloakroom.sources.exports import read_csv, write_csv
 from cloakroom.sources.inputs import read_table

@@ -8,7 +8,7 @@ from cloakroom.operators.identity import distinct_identities
 from cloakroom.operators.membership import block_count, bloom_filter, with_membership
 from cloakroom.operators.records import accepted_records
 from cloakroom.schemas import IDENTITY
-from cloakroom.sources.inputs import read_table
+from cloakroom.sources.inputs import read_messages, read_table
 from cloakroom.sources.tables import write_table
 from cloakroom.sources.workspace import new_folder
 
@@ -28,5 +28,5 @@ def approx_registry_membership(
     """Screen the people in the waiting messages. `maybe_known` is true for all registered ones."""
     registry = read_table(spark, data_dir, "identity_registry")
     summary = write_registry_summary(registry, output_dir or new_folder(spark, "summary"))
-    people = distinct_identities(accepted_records(read_table(spark, data_dir, "patient_messages")))
+    people = distinct_identities(accepted_records(read_messages(spark, data_dir)))
     return with_membership(people, IDENTITY, summary, "maybe_known")

@@ -6,25 +6,25 @@ from pyspark.sql import functions as F
 from cloakroom.functions.payloads import encode_payload, parse_date, payload_text
 from cloakroom.operators.records import extract_fields, validate
 from cloakroom.schemas import CONTENT
-from cloakroom.sources.inputs import read_table
+from cloakroom.sources.inputs import read_messages, read_table
 
 
 def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery's payload as text, or null where it is not UTF-8."""
-    messages = read_table(spark, data_dir, "patient_messages")
+    messages = read_messages(spark, data_dir)
     return messages.select("msg_id", payload_text(F.col("payload")).alias("text"))
 
 
 def extract_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery's three fields as the sender wrote them."""
-    messages = read_table(spark, data_dir, "patient_messages")
+    messages = read_messages(spark, data_dir)
     return extract_fields(messages).select("msg_id", "name", "dob_text", "favorite_color")
 
 
 def parse_dob(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each way in which a birth date was written, how often, and the date it is read as."""
     return (
-        extract_fields(read_table(spark, data_dir, "patient_messages"))
+        extract_fields(read_messages(spark, data_dir))
         .groupBy("dob_text")
         .agg(F.count("*").alias("n_rows"))
         .withColumn("dob", parse_date(F.col("dob_text")))
@@ -33,7 +33,7 @@ def parse_dob(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with the first rule that it breaks, or null if it is accepted."""
-    messages = read_table(spark, data_dir, "patient_messages")
+    messages = read_messages(spark, data_dir)
     return validate(messages).select("msg_id", "reason").distinct()
 
 

@@ -14,17 +14,17 @@ from cloakroom.operators.identity import (
 from cloakroom.operators.records import accepted_records
 from cloakroom.plans.intake.backfill import TRIAL_KEY
 from cloakroom.schemas import CONTENT, PUBLIC_COLUMNS
-from cloakroom.sources.inputs import read_table
+from cloakroom.sources.inputs import read_messages, read_table
 
 
 def _records_and_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    records = accepted_records(read_table(spark, data_dir, "patient_messages"))
+    records = accepted_records(read_messages(spark, data_dir))
     return records.select("msg_id", *CONTENT), read_table(spark, data_dir, "identity_registry")
 
 
 def distinct_identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people in the accepted messages, once each."""
-    return distinct_identities(accepted_records(read_table(spark, data_dir, "patient_messages")))
+    return distinct_identities(accepted_records(read_messages(spark, data_dir)))
 
 
 def join_semi_registry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from cloakroom.operators.records import RECORD_COLUMNS, accepted_records
 from cloakroom.plans.intake.backfill import TRIAL_KEY, backfill
 from cloakroom.plans.steps.matching import assign_uuid
 from cloakroom.schemas import IDENTITY
-from cloakroom.sources.inputs import read_table
+from cloakroom.sources.inputs import read_messages
 from cloakroom.sources.stores import working_stores
 from cloakroom.sources.workspace import cached
 
@@ -26,7 +26,7 @@ def sink_registry_append(
 def sink_public_new(spark: SparkSession, data_dir: str, secret_key: bytes = TRIAL_KEY) -> DataFrame:
     """The public store after a row has been added for each new person, registered just before."""
     stores = working_stores(spark, data_dir, "identity_registry", "public_records")
-    records = accepted_records(read_table(spark, data_dir, "patient_messages"))
+    records = accepted_records(read_messages(spark, data_dir))
     newcomers = latest_per(records, IDENTITY).join(stores.registry.read(), IDENTITY, "left_anti")
     with cached(newcomers.withColumn("uuid", new_uuid(secret_key))) as identified:
         stores.registry.append(identified)
@@ -37,5 +37,5 @@ def sink_public_new(spark: SparkSession, data_dir: str, secret_key: bytes = TRIA
 def sink_master_audit(spark: SparkSession, data_dir: str, secret_key: bytes = TRIAL_KEY) -> DataFrame:
     """The audit records that the waiting messages leave in an empty master store."""
     stores = working_stores(spark, data_dir, "identity_registry")
-    backfill(read_table(spark, data_dir, "patient_messages"), stores, secret_key)
+    backfill(read_messages(spark, data_dir), stores, secret_key)
     return stores.master.read().select(*RECORD_COLUMNS, "uuid")

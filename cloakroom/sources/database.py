@@ -142,8 +142,12 @@ class Database:
         return [f"{low} AND {high}" for low, high in zip(lower, upper, strict=True)]
 
     @contextmanager
-    def staged(self, rows: DataFrame, columns: str) -> Iterator[str]:
-        """Load rows into a table that lasts for the block. A retried task may repeat some rows."""
+    def staged(self, rows: DataFrame, columns: str, joined_on: str = "") -> Iterator[str]:
+        """Load rows into a table that lasts for the block. A retried task may repeat some rows.
+
+        The database has no statistics on so new a table and may make it the inner side of a nested
+        loop. An index on the columns it is `joined_on` keeps that from taking quadratic time.
+        """
         table = f"stage_{secrets.token_hex(8)}"
         self.execute(f"CREATE TABLE {table} ({columns})")
         try:
@@ -151,6 +155,8 @@ class Database:
                 batchsize=_ROWS_PER_TRANSFER, numPartitions=self.max_connections
             )
             writer.jdbc(self._url, table, mode="append", properties=self._properties)
+            if joined_on:
+                self.execute(f"CREATE INDEX {table}_key ON {table} ({joined_on})")
             yield table
         finally:
             self.execute(f"DROP TABLE {table}")
@@ -225,7 +231,8 @@ class DatabaseRegistry:
             F.col("dob").cast("string"),
             F.pmod(F.hash(*IDENTITY), F.lit(n_parts)).alias("part"),
         )
-        with self._database.staged(wanted, f"{self._staged_identity}, part INT") as stage:
+        columns = f"{self._staged_identity}, part INT"
+        with self._database.staged(wanted, columns, joined_on="part, name") as stage:
             select = (
                 f"SELECT {_REGISTRY_COLUMNS}, s.part "
                 f"FROM {stage} s JOIN {self._table} r ON {_SAME_IDENTITY}"
@@ -279,7 +286,8 @@ class DatabasePublicStore:
             F.coalesce(color, F.lit("")).alias("favorite_color"),
             color.isNotNull().alias("has_color"),
         )
-        with self._database.staged(flagged, f"{self._columns}, has_color BOOLEAN") as stage:
+        columns = f"{self._columns}, has_color BOOLEAN"
+        with self._database.staged(flagged, columns, joined_on="uuid") as stage:
             self._database.execute(
                 f"DELETE FROM {self._table} WHERE uuid IN (SELECT uuid FROM {stage})",
                 f"INSERT INTO {self._table} (uuid, favorite_color) "

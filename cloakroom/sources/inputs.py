@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cloakroom.operators.sizes import core_count, leaves_cores_idle, spread
 from cloakroom.schemas import TABLES
 
 # How much of a backlog one micro-batch takes on, per core of the cluster.
@@ -13,12 +14,25 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting messages, laid out so that all cores share in decoding them."""
+    return spread(read_table(spark, data_dir, "patient_messages"), "msg_id")
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table as a stream, in place and from its first file on."""
     # A file stream refuses the plain path of a single file but follows a pattern that matches it.
     return stream_files(spark, f"{data_dir}/{{{table}.parquet}}", TABLES[table])
 
 
+def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`read_messages` as a stream."""
+    messages = stream_table(spark, data_dir, "patient_messages")
+    if leaves_cores_idle(read_table(spark, data_dir, "patient_messages")):
+        return messages.repartition(core_count(spark), "msg_id")
+    return messages
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -26,5 +40,5 @@ def stream_files(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = _BATCH_BYTES_PER_CORE * core_count(spark)
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)

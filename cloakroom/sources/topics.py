@@ -7,8 +7,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakroom.functions.draws import draw_below
 from cloakroom.functions.payloads import encode_payload
 from cloakroom.functions.times import instant
+from cloakroom.operators.sizes import core_count
 from cloakroom.schemas import MESSAGES
 from cloakroom.sources.inputs import stream_files
 
@@ -33,14 +35,20 @@ def as_messages(
     )
 
 
-def from_kafka(deliveries: DataFrame) -> DataFrame:
+def deliveries(rows: DataFrame, n_deliveries: int) -> list[DataFrame]:
+    """Deal all rows out to several deliveries without regard to time, so that many arrive late."""
+    delivery = draw_below(n_deliveries, F.col("msg_id"), seed=0, purpose="delivery")
+    return [rows.where(delivery == number) for number in range(n_deliveries)]
+
+
+def from_kafka(received: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages. A redelivery gets the same `msg_id` again."""
-    since_epoch = F.unix_micros("timestamp")
-    return deliveries.select(
+    epoch = instant(datetime(1970, 1, 1))
+    return received.select(
         (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("msg_id"),
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
-        F.timestamp_add("MICROSECOND", since_epoch, instant(datetime(1970, 1, 1))).alias("ingest_ts"),
+        (epoch + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros("timestamp")).alias("ingest_ts"),
         F.col("value").alias("payload"),
     )
 
@@ -93,7 +101,7 @@ class KafkaTopic:
         return {
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(core_count(self.spark)),
             **self._connection(),
         }
 

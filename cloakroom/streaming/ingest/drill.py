@@ -10,10 +10,9 @@ from cloakroom.operators.skew import lookup_join
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import Stores, working_stores
-from cloakroom.sources.topics import FolderTopic, Topic
+from cloakroom.sources.topics import FolderTopic, Topic, deliveries
 from cloakroom.sources.workspace import new_folder
 from cloakroom.streaming.ingest.job import ingest_job
-from cloakroom.streaming.runner import deliveries
 
 
 class _PublicStoreOutage:

@@ -85,12 +85,10 @@ def _judge(sends: DataFrame, stores: DataFrame) -> DataFrame:
     return matched.select("sent_id", F.when(is_delivered, delay).alias("delay_us"), status.alias("status"))
 
 
-def stream_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the senders' log and the audit store, and return how fast each record was stored."""
-    live = delivery_check(
-        stream_table(spark, data_dir, "sent_records"),
-        stream_table(spark, data_dir, "master_records"),
-        new_folder(spark, "delivery"),
-    )
-    live.job.catch_up()
-    return live.table.read()
+    sent = stream_table(spark, data_dir, "sent_records")
+    stored = stream_table(spark, data_dir, "master_records")
+    return delivery_check(sent, stored, output_dir or new_folder(spark, "delivery")).refresh()

@@ -13,13 +13,7 @@ from cloakroom.schemas import RECORD_ORDER
 from cloakroom.sources.inputs import stream_table
 from cloakroom.sources.tables import KeyedTable
 from cloakroom.sources.workspace import cached, new_folder
-from cloakroom.streaming.runner import (
-    LiveTable,
-    StreamJob,
-    batch_tag,
-    replay_with_a_stop,
-    skip_empty,
-)
+from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag, skip_empty
 
 _PSEUDONYMOUS = ["uuid", *RECORD_ORDER, "favorite_color"]
 
@@ -92,14 +86,18 @@ def patient_sessions(records: DataFrame, folder: str, gap_minutes: int = 30) ->
     return LiveTable(table, StreamJob(once_each, skip_empty(handle), f"{folder}/progress"))
 
 
-def stream_live_color_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the audit store, across a restart, and return the patients per current colour."""
-    return replay_with_a_stop(spark, data_dir, "master_records", live_color_counts)
+def stream_live_color_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the audit store and return the patients per current colour."""
+    records = stream_table(spark, data_dir, "master_records")
+    return live_color_counts(records, output_dir or new_folder(spark, "colors")).refresh()
 
 
-def stream_patient_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_patient_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the audit store and return each patient's visits with the colour they ended on."""
     records = stream_table(spark, data_dir, "master_records")
-    live = patient_sessions(records, new_folder(spark, "sessions"))
-    live.job.catch_up()
-    return live.table.read().select("uuid", "first_ts", "last_ts", "n_records", "last_color")
+    sessions = patient_sessions(records, output_dir or new_folder(spark, "sessions")).refresh()
+    return sessions.select("uuid", "first_ts", "last_ts", "n_records", "last_color")

@@ -9,14 +9,10 @@ from cloakroom.operators.sessions import (
     SESSION_KEY,
     session_changes,
 )
+from cloakroom.sources.inputs import stream_messages
 from cloakroom.sources.tables import KeyedTable
-from cloakroom.streaming.runner import (
-    LiveTable,
-    StreamJob,
-    batch_tag,
-    replay_with_a_stop,
-    skip_empty,
-)
+from cloakroom.sources.workspace import new_folder
+from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag, skip_empty
 
 
 def drop_retries(messages: DataFrame, folder: str, retry_seconds: int = 5) -> LiveTable:
@@ -41,9 +37,13 @@ def drop_retries(messages: DataFrame, folder: str, retry_seconds: int = 5) -> Li
     return LiveTable(table, job)
 
 
-def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the waiting messages, across a restart, and return those that are not retries."""
-    return replay_with_a_stop(spark, data_dir, "patient_messages", drop_retries).select(
+def stream_drop_retries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the waiting messages and return those that are not retries."""
+    folder = output_dir or new_folder(spark, "retries")
+    kept = drop_retries(stream_messages(spark, data_dir), folder).refresh()
+    return kept.select(
         F.col("first_msg_id").alias("msg_id"),
         F.col("first_ts").alias("ingest_ts"),
         (F.col("n_records") - 1).alias("n_retries"),

@@ -8,10 +8,10 @@ from cloakroom.functions.times import period_start
 from cloakroom.operators.identity import registered_among
 from cloakroom.operators.records import accepted_records, validate
 from cloakroom.schemas import IDENTITY, RECORD_ORDER
-from cloakroom.sources.inputs import read_table, stream_table
+from cloakroom.sources.inputs import read_table, stream_messages
 from cloakroom.sources.tables import KeyedTable
 from cloakroom.sources.workspace import new_folder
-from cloakroom.streaming.runner import LiveTable, StreamJob, replay_with_a_stop, skip_empty
+from cloakroom.streaming.runner import LiveTable, StreamJob, skip_empty
 
 
 def minute_throughput(messages: DataFrame, folder: str) -> LiveTable:
@@ -96,28 +96,26 @@ def _table_for(rows: DataFrame, key: list[str], folder: str) -> KeyedTable:
     return KeyedTable(rows.sparkSession, f"{folder}/table", rows.schema.toDDL(), key)
 
 
-def stream_minute_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_throughput(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the waiting messages and return the traffic of each minute."""
-    messages = stream_table(spark, data_dir, "patient_messages")
-    live = minute_throughput(messages, new_folder(spark, "minutes"))
-    live.job.catch_up()
-    return live.table.read()
+    folder = output_dir or new_folder(spark, "minutes")
+    return minute_throughput(stream_messages(spark, data_dir), folder).refresh()
 
 
-def stream_reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_rate_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the waiting messages and return each window's rejects, flagged from a fifth on."""
-    messages = stream_table(spark, data_dir, "patient_messages")
-    live = reject_rate_alerts(messages, new_folder(spark, "alerts"))
-    live.job.catch_up()
-    return live.table.read()
+    folder = output_dir or new_folder(spark, "alerts")
+    return reject_rate_alerts(stream_messages(spark, data_dir), folder).refresh()
 
 
-def stream_first_seen_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the waiting messages, across a restart, and return the unregistered people."""
+def stream_first_seen_identities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the waiting messages and return the people whom the registry has never seen."""
+    folder = output_dir or new_folder(spark, "newcomers")
     registry = read_table(spark, data_dir, "identity_registry")
-    return replay_with_a_stop(
-        spark,
-        data_dir,
-        "patient_messages",
-        lambda messages, folder: first_seen_identities(messages, folder, registry),
-    )
+    return first_seen_identities(stream_messages(spark, data_dir), folder, registry).refresh()

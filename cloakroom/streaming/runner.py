@@ -1,18 +1,14 @@
-"""Starting streams, catching them up, and replaying tables through them."""
+"""Starting streams and catching them up."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cloakroom.functions.draws import draw_below
-from cloakroom.schemas import TABLES
-from cloakroom.sources.inputs import read_table, stream_files
 from cloakroom.sources.tables import KeyedTable
-from cloakroom.sources.workspace import cached, new_folder
+from cloakroom.sources.workspace import cached
 
 DEFAULT_INTERVAL = "2 seconds"
 
@@ -66,6 +62,11 @@ class LiveTable:
     table: KeyedTable
     job: StreamJob
 
+    def refresh(self) -> DataFrame:
+        """Take in what has arrived since the saved progress, and return the table."""
+        self.job.catch_up()
+        return self.table.read()
+
 
 def skip_empty(handler: BatchHandler) -> BatchHandler:
     """Compute each micro-batch once, and pass it on only if it has rows."""
@@ -84,24 +85,6 @@ def batch_tag(batch_id: int) -> str:
     return f"batch{batch_id}"
 
 
-def deliveries(rows: DataFrame, n_deliveries: int) -> list[DataFrame]:
-    """Deal all rows out to several deliveries without regard to time, so that many arrive late."""
-    delivery = draw_below(n_deliveries, F.col("msg_id"), seed=0, purpose="delivery")
-    return [rows.where(delivery == number) for number in range(n_deliveries)]
-
-
-def replay_with_a_stop(
-    spark: SparkSession, data_dir: str, table: str, build: Callable[[DataFrame, str], LiveTable]
-) -> DataFrame:
-    """Stream a whole table into a live table, stopping halfway and resuming from saved progress."""
-    inbox, folder = new_folder(spark, "inbox"), new_folder(spark, "live")
-    for delivery in deliveries(read_table(spark, data_dir, table), 2):
-        delivery.write.mode("append").parquet(inbox)
-        live = build(stream_files(spark, inbox, TABLES[table]), folder)
-        live.job.catch_up()
-    return live.table.read()
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
