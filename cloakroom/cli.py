@@ -15,7 +15,7 @@ from cloakroom.plans.consistency.public_store import repair_public
 from cloakroom.plans.history.compaction import compact_by_day
 from cloakroom.plans.intake.backfill import WIDER_RULES, backfill, recover_quarantined
 from cloakroom.plans.loadtest.end_to_end import time_invented_load
-from cloakroom.plans.privacy.requests import erase
+from cloakroom.plans.privacy.erasure import erase
 from cloakroom.plans.registry.loading import preregister, restore_lost_identities
 from cloakroom.session import build_session
 from cloakroom.sources.database import Database, MissingSettings
@@ -23,7 +23,7 @@ from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import Stores, working_stores
 from cloakroom.sources.topics import FolderTopic, KafkaTopic, Topic
 from cloakroom.sources.workspace import new_folder
-from cloakroom.streaming.ingest.job import ingest_job
+from cloakroom.streaming.ingest.job import ingest_job, log_batches
 from cloakroom.streaming.runner import DEFAULT_INTERVAL
 from cloakroom.targets import RECORD_BYTES, RECORDS_PER_MINUTE
 
@@ -40,7 +40,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take a stream of messages into the stores."""
-    job = ingest_job(_topic(spark, args).stream(), _stores(spark, args), args.checkpoint_dir)
+    stores = _stores(spark, args)
+    on_batch = log_batches(stores) if args.batch_log else None
+    job = ingest_job(_topic(spark, args).stream(), stores, args.checkpoint_dir, on_batch=on_batch)
     if args.catch_up:
         job.catch_up()
     else:
@@ -149,7 +151,7 @@ _CONVERTERS: dict[object, Callable[[str], object]] = {
 
 def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
-    data.add_argument("data_dir", help="folder that holds each table as <table>.parquet")
+    data.add_argument("data_dir", help="folders of tables or of stores, separated by commas")
 
     stores = argparse.ArgumentParser(add_help=False)
     stores.add_argument("--private-dir", required=True, help="registry, audit store, quarantine")
@@ -178,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--folder", help="folder in which Parquet files of messages arrive")
     ingest.add_argument("--interval", default=DEFAULT_INTERVAL)
     ingest.add_argument("--checkpoint-dir", help="default: with the private stores")
+    ingest.add_argument("--batch-log", action="store_true", help="keep stage times as a table")
     ingest.add_argument("--catch-up", action="store_true", help="stop when nothing is waiting")
 
     archive = command("backfill", _backfill, stores, database)

@@ -19,9 +19,9 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def utc_now() -> Column:
-    """The moment of this call, as a literal that stays the same when a task is retried."""
-    return instant(datetime.now(UTC))
+def utc_clock() -> datetime:
+    """The present moment in the form that all tables use: UTC without a time zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 def seconds(count: int) -> Column:

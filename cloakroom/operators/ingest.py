@@ -13,19 +13,18 @@ under a new checkpoint.
 
 import logging
 import math
-import time
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.ids import new_uuid
-from cloakroom.functions.times import instant, utc_now
+from cloakroom.functions.times import instant, utc_clock
 from cloakroom.operators.identity import anonymize, attach_ids, identity_links
 from cloakroom.operators.latest import latest_per
 from cloakroom.operators.records import STORE_RULES, Rules, rejected, triage
-from cloakroom.operators.sizes import broadcast_limit, fits_broadcast
+from cloakroom.operators.sizes import broadcast_limit
 from cloakroom.schemas import IDENTITY, RECORD_ORDER
 from cloakroom.sources.stores import Stores
 from cloakroom.sources.tables import PendingWrite
@@ -36,24 +35,33 @@ log = logging.getLogger(__name__)
 # An upper bound for a broadcast row's message number, birth date and ID, without the name.
 _KEY_BYTES = 80
 
-_MIN_ROWS_PER_FILE = 25_000
+_MIN_ROWS_PER_FILE = 20_000
 
 
-@dataclass(frozen=True)
+@dataclass
 class BatchReport:
-    """What one batch did with its distinct messages. It holds counts only, so it is safe to log."""
+    """What one batch did with its distinct messages. It names nobody, so it is safe to log."""
 
     batch_id: int
-    seconds: float
-    n_messages: int
-    n_rejected: int
-    n_accepted: int
-    n_from_new_people: int
+    start_ts: datetime = field(default_factory=utc_clock)
+    stage_ends: dict[str, datetime] = field(default_factory=dict)
+    n_messages: int = 0
+    n_rejected: int = 0
+    n_accepted: int = 0
+    n_from_new_people: int = 0
 
     @property
     def n_stored_before(self) -> int:
         return self.n_messages - self.n_rejected - self.n_accepted
 
+    @property
+    def seconds(self) -> float:
+        return (self.stage_ends["finish"] - self.start_ts).total_seconds()
+
+    def end(self, *stages: str) -> None:
+        """Note that stages of `schemas.BATCH_STAGES` are over. Spark runs several of them as one."""
+        self.stage_ends |= dict.fromkeys(stages, utc_clock())
+
 
 @dataclass(frozen=True)
 class _Extent:
@@ -66,13 +74,6 @@ class _Extent:
     fits_broadcast: bool
 
 
-@dataclass(frozen=True)
-class _Counts:
-    n_rejected: int = 0
-    n_accepted: int = 0
-    n_from_new_people: int = 0
-
-
 def ingest_batch(
     messages: DataFrame,
     stores: Stores,
@@ -92,18 +93,26 @@ def ingest_triaged(
     triaged: DataFrame, stores: Stores, batch_id: int, secret_key: bytes | None = None
 ) -> BatchReport:
     """`ingest_batch` for messages that have been through `triage`, as a stream's have."""
-    started = time.perf_counter()
-    counts = _Counts()
+    report = BatchReport(batch_id)
     with cached(triaged.distinct()) as batch:
-        extent, master, quarantine = side_by_side(
-            batch.sparkSession, lambda: _measure(batch), stores.master.read, stores.quarantine.read
+        extent, entries, master, other_receipts, new_id = side_by_side(
+            batch.sparkSession,
+            lambda: _measure(batch),
+            lambda: stores.registry.entries_for(batch),
+            stores.master.read,
+            lambda: _receipts_outside_master(stores),
+            lambda: new_uuid(secret_key),
         )
+        report.n_messages = extent.n_messages
+        report.end("keys")
         if extent.n_messages:
-            fresh = _without_receipt(batch, master, quarantine, extent)
-            with cached(_identify(fresh, batch, stores, extent, secret_key)) as identified:
-                counts = _count(identified)
-                _write(identified, stores, master, extent, counts, batch_id)
-    report = BatchReport(batch_id, time.perf_counter() - started, extent.n_messages, **vars(counts))
+            receipts = other_receipts.union(master.select("msg_id", F.lit(True)))
+            fresh = _without_receipt(batch, receipts, extent)
+            with cached(_identify(fresh, batch, entries, extent, new_id)) as identified:
+                _count(identified, report)
+                report.end("lookup", "join", "filter", "assign")
+                _write(identified, stores, master, extent, report)
+    report.end("finish")
     log.info(
         "batch %d took %.3f s: %d accepted, %d rejected, %d stored before",
         report.batch_id,
@@ -127,85 +136,75 @@ def _measure(batch: DataFrame) -> _Extent:
     return _Extent(*extent)
 
 
-def _without_receipt(
-    batch: DataFrame, master: DataFrame, quarantine: DataFrame, extent: _Extent
-) -> DataFrame:
-    """Drop the messages that are stored already.
+def _receipts_outside_master(stores: Stores) -> DataFrame:
+    """A quarantine row holds back only a message that is rejected again: wider rules admit it."""
+    quarantined = stores.quarantine.read().select("msg_id", F.lit(False).alias("is_final"))
+    return quarantined.union(stores.erased_messages.read().select("msg_id", F.lit(True)))
 
-    A quarantine row holds back only a message that is rejected again, so wider rules can admit it.
-    """
-    receipts = (
-        master.select("msg_id", F.lit(True).alias("was_accepted"))
-        .union(quarantine.select("msg_id", F.lit(False)))
-        .where(F.col("msg_id").between(extent.first_id, extent.last_id))
-    )
+
+def _without_receipt(batch: DataFrame, receipts: DataFrame, extent: _Extent) -> DataFrame:
+    receipts = receipts.where(F.col("msg_id").between(extent.first_id, extent.last_id))
     if extent.fits_broadcast:
-        in_batch = receipts.join(F.broadcast(batch.select("msg_id")), "msg_id", "left_semi")
+        in_batch = receipts.join(F.broadcast(batch.select("msg_id")), "msg_id")
         receipts = F.broadcast(in_batch.distinct())
     else:
         receipts = receipts.distinct()
     settles_it = (F.col("msg_id") == F.col("stored_id")) & (
-        F.col("was_accepted") | F.col("reason").isNotNull()
+        F.col("is_final") | F.col("reason").isNotNull()
     )
     return batch.join(receipts.withColumnRenamed("msg_id", "stored_id"), settles_it, "left_anti")
 
 
 def _identify(
-    fresh: DataFrame, batch: DataFrame, stores: Stores, extent: _Extent, secret_key: bytes | None
+    fresh: DataFrame, batch: DataFrame, entries: DataFrame, extent: _Extent, new_id: Column
 ) -> DataFrame:
     """Add `uuid` and `is_new`. For a small batch the registry is scanned but never shuffled."""
-    people = batch.select(*IDENTITY)
-    entries = stores.registry.entries_for(people)
     if extent.fits_broadcast and not fits_broadcast(entries):
-        in_batch = entries.join(F.broadcast(people), IDENTITY, "left_semi")
+        in_batch = entries.join(F.broadcast(batch.select(*IDENTITY)), IDENTITY, "left_semi")
         matched = fresh.join(F.broadcast(in_batch), IDENTITY, "left")
     else:
         matched = attach_ids(fresh, entries)
     is_new = F.col("reason").isNull() & F.col("uuid").isNull()
-    return matched.withColumns({"is_new": is_new, "uuid": F.coalesce("uuid", new_uuid(secret_key))})
+    return matched.withColumns({"is_new": is_new, "uuid": F.coalesce("uuid", new_id)})
 
 
-def _count(identified: DataFrame) -> _Counts:
-    [counts] = identified.agg(
+def _count(identified: DataFrame, report: BatchReport) -> None:
+    [(report.n_rejected, report.n_accepted, report.n_from_new_people)] = identified.agg(
         F.count("reason"), F.count_if(F.col("reason").isNull()), F.count_if("is_new")
     ).collect()
-    return _Counts(*counts)
 
 
 def _write(
-    identified: DataFrame,
-    stores: Stores,
-    master: DataFrame,
-    extent: _Extent,
-    counts: _Counts,
-    batch_id: int,
+    identified: DataFrame, stores: Stores, master: DataFrame, extent: _Extent, report: BatchReport
 ) -> None:
     """Do the work for all stores at once, but let it take effect in order."""
+    spark = identified.sparkSession
     records = identified.where(F.col("reason").isNull())
 
     def quarantine() -> None:
-        if counts.n_rejected:
-            stores.quarantine.append(_in_few_files(rejected(identified), counts.n_rejected))
+        if report.n_rejected:
+            stores.quarantine.append(_in_few_files(rejected(identified), extent))
 
     def register() -> None:
-        if counts.n_from_new_people:
+        if report.n_from_new_people:
             stores.registry.append(identity_links(records.where("is_new")))
+        report.end("registry_write")
+
+    def register_then_publish() -> None:
+        with cached(_public_changes(records, master, extent)) as changes:
+            side_by_side(spark, register, changes.count)
+            stores.public.upsert(_in_few_files(changes, extent))
+        report.end("new_write", "known_write")
 
     def prepare_receipts() -> PendingWrite:
         stamp = {
-            "stored_ts": utc_now(),
-            "batch_id": F.lit(batch_id).cast("bigint"),
+            "stored_ts": instant(utc_clock()),
+            "batch_id": F.lit(report.batch_id).cast("bigint"),
             "imported": F.lit(False),
         }
-        return stores.master.prepare(_in_few_files(records.withColumns(stamp), counts.n_accepted))
+        return stores.master.prepare(_in_few_files(records.withColumns(stamp), extent))
 
-    def register_then_publish() -> None:
-        with cached(_public_changes(records, master, extent)) as changes:
-            side_by_side(spark, register, changes.count)
-            stores.public.upsert(_in_few_files(changes, counts.n_accepted))
-
-    spark = identified.sparkSession
-    if counts.n_accepted:
+    if report.n_accepted:
         receipts, *_ = side_by_side(spark, prepare_receipts, register_then_publish, quarantine)
         receipts.commit()
     else:
@@ -223,5 +222,6 @@ def _public_changes(records: DataFrame, master: DataFrame, extent: _Extent) -> D
     return anonymize(latest_per(contest, ["uuid"]).where("in_batch"))
 
 
-def _in_few_files(rows: DataFrame, n_rows: int) -> DataFrame:
-    return rows.coalesce(math.ceil(n_rows / _MIN_ROWS_PER_FILE))
+def _in_few_files(rows: DataFrame, extent: _Extent) -> DataFrame:
+    """Go by the size of the whole batch, which the writing tasks have to read through."""
+    return rows.coalesce(math.ceil(extent.n_messages / _MIN_ROWS_PER_FILE))

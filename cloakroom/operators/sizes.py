@@ -34,8 +34,8 @@ def leaves_cores_idle(table: DataFrame) -> bool:
     return is_small and len(table.inputFiles()) < core_count(table.sparkSession)
 
 
-def spread(table: DataFrame, *keys: str) -> DataFrame:
+def spread(table: DataFrame) -> DataFrame:
     """Share a small table out over all cores before costly work. A large one is not shuffled."""
     if leaves_cores_idle(table):
-        return table.repartition(core_count(table.sparkSession), *keys)
+        return table.repartition(core_count(table.sparkSession))
     return table

@@ -71,7 +71,8 @@ def lookup_join(
         return rows.join(table, keys, how)
 
     is_hot = key_hash.isin(hot_hashes)
-    row_salt = F.pmod(F.hash(*rows.columns), F.lit(n_tasks))
+    # The partition number also splits exact copies, and unlike `rand` it survives a retried task.
+    row_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(n_tasks))
     last_salt = F.when(is_hot, n_tasks - 1).otherwise(0)
     salted_rows = rows.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -12,7 +12,7 @@ from cloakroom.functions.agreement import (
     word_edits,
 )
 from cloakroom.functions.names import edit_distance, name_words
-from cloakroom.operators.sizes import shuffle_partitions
+from cloakroom.operators.sizes import spread
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.workspace import materialize, new_folder
 
@@ -82,7 +82,7 @@ def learn_identity_matcher(
         .when(F.day(F.least("dob_a", "dob_b")) % 5 == 0, "test")
         .otherwise("train")
     )
-    pairs = read_table(spark, data_dir, "reviewed_pairs").repartition(shuffle_partitions(spark), "pair_id")
+    pairs = spread(read_table(spark, data_dir, "reviewed_pairs"))
     pairs = materialize(
         with_evidence(pairs).select("pair_id", role.alias("pair_role"), "evidence", "same_person")
     )

@@ -23,7 +23,7 @@ from cloakroom.functions.ids import identity_text
 from cloakroom.functions.names import name_words, plain_name
 from cloakroom.operators.components import connected_components
 from cloakroom.operators.similarity import edit_distance_join
-from cloakroom.operators.sizes import shuffle_partitions
+from cloakroom.operators.sizes import spread
 from cloakroom.operators.skew import lookup_join
 from cloakroom.plans.linkage.duplicates import MAX_TYPOS
 from cloakroom.schemas import IDENTITY
@@ -56,7 +56,7 @@ def _learn(registry: DataFrame) -> _Linkage:
     # A name without significant words resembles nothing, so it keeps a form of its own.
     spelling = F.when(F.size(words) > 0, F.array_join(words, " ")).otherwise(F.concat(F.lit("?"), "name"))
     entries = materialize(
-        registry.repartition(shuffle_partitions(spark), *IDENTITY)
+        spread(registry)
         .withColumn("words", name_words(plain_name(F.col("name"))))
         .withColumn("form", identity_text(spelling, F.col("dob")))
     )

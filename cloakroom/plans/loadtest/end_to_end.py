@@ -1,16 +1,17 @@
 """Load tests that send records through the real ingest stream: one for results, one for speed."""
 
 import math
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloakroom.functions.times import instant, seconds_between, utc_now
+from cloakroom.functions.times import instant, seconds_between, utc_clock
 from cloakroom.operators.identity import issue_ids
 from cloakroom.operators.ingest import BatchReport
 from cloakroom.operators.records import STORE_RULES
+from cloakroom.operators.sizes import core_count
 from cloakroom.operators.skew import lookup_join
 from cloakroom.plans.loadtest.loads import choose_half
 from cloakroom.plans.registry.loading import insert_if_absent
@@ -95,13 +96,13 @@ def time_load(
     batch_ends: dict[int, datetime] = {}
 
     def note_end(report: BatchReport) -> None:
-        batch_ends[report.batch_id] = datetime.now(UTC).replace(tzinfo=None)
+        batch_ends[report.batch_id] = report.stage_ends["finish"]
 
     query = ingest_job(topic.stream(), stores, on_batch=note_end).start(interval)
     try:
-        first_send = datetime.now(UTC)
+        first_send = utc_clock()
         _send_in_waves(sent, n_sent, topic, padding_bytes)
-        last_send = datetime.now(UTC)
+        last_send = utc_clock()
         query.processAllAvailable()
     finally:
         query.stop()
@@ -140,11 +141,11 @@ def time_load(
 
 def _send_in_waves(sent: DataFrame, n_sent: int, topic: Topic, padding_bytes: int) -> None:
     n_waves = min(max(math.ceil(n_sent / _WAVE_RECORDS), 1), _MAX_WAVES)
-    n_senders = sent.sparkSession.sparkContext.defaultParallelism
+    n_senders = core_count(sent.sparkSession)
     note = F.rpad(F.lit(""), padding_bytes, F.sha2(F.col("msg_id").cast("string"), 512))
     for wave in deliveries(sent.withColumnRenamed("sent_id", "msg_id"), n_waves):
         spread_out = wave.repartition(n_senders, "msg_id")
-        topic.publish(as_messages(spread_out, F.col("msg_id"), utc_now(), notes=note))
+        topic.publish(as_messages(spread_out, F.col("msg_id"), instant(utc_clock()), notes=note))
 
 
 def time_invented_load(

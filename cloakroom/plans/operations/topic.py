@@ -1,11 +1,11 @@
-"""The health of the ingest topic: its offsets, and the identities that flood it."""
+"""The health of the ingest topic: its offsets, its backlog, and the identities that flood it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.functions.ids import identity_columns, identity_text
 from cloakroom.functions.times import seconds
-from cloakroom.operators.records import accepted_records
+from cloakroom.operators.records import accepted_records, validate
 from cloakroom.operators.running import Running, with_running
 from cloakroom.operators.skew import frequent_values
 from cloakroom.sources.inputs import read_messages, read_table
@@ -39,6 +39,30 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.join(offsets, "topic_partition")
 
 
+def topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the audit store lags behind each partition, and from which offset to read again.
+
+    A message waits if it would be accepted but has no audit record. Rejected ones are counted apart.
+    """
+    stored = read_table(spark, data_dir, "master_records").select("msg_id").distinct()
+    is_stored = F.col("is_stored").isNotNull()
+    waits = ~is_stored & F.col("reason").isNull()
+    return (
+        validate(read_messages(spark, data_dir))
+        .select("msg_id", "topic_partition", "topic_offset", "ingest_ts", "reason")
+        .distinct()
+        .join(stored.withColumn("is_stored", F.lit(True)), "msg_id", "left")
+        .groupBy("topic_partition")
+        .agg(
+            F.count_if(is_stored).alias("n_stored"),
+            F.count_if(~is_stored & ~waits).alias("n_rejected"),
+            F.count_if(waits).alias("n_waiting"),
+            F.min(F.when(waits, F.col("topic_offset"))).alias("resume_offset"),
+            F.min(F.when(waits, F.col("ingest_ts"))).alias("waiting_since"),
+        )
+    )
+
+
 def approx_heavy_identities(
     spark: SparkSession, data_dir: str, min_share: float = 0.0045
 ) -> DataFrame:

@@ -1,0 +1,13 @@
+WITH requested AS (
+    SELECT name, dob FROM access_requests WHERE kind = 'erase'
+), links AS (
+    SELECT name, dob, uuid FROM identity_registry UNION SELECT name, dob, uuid FROM master_records
+), spellings AS (
+    SELECT name, dob FROM requested
+    UNION
+    SELECT name, dob FROM links
+    WHERE uuid IN (SELECT uuid FROM links SEMI JOIN requested USING (name, dob))
+)
+SELECT msg_id, ingest_ts, reason
+FROM checked_messages SEMI JOIN spellings USING (name, dob)
+WHERE reason IS NOT NULL

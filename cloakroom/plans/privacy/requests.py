@@ -1,4 +1,4 @@
-"""Requests that patients and staff make of the private stores: erasure, export and their audit."""
+"""Requests that patients and staff make of the private stores: exports, and who asked for what."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,58 +9,7 @@ from cloakroom.operators.skew import lookup_join
 from cloakroom.schemas import CONTENT, IDENTITY, RECORD_ORDER
 from cloakroom.sources.exports import read_json_lines, write_json_lines
 from cloakroom.sources.inputs import read_table
-from cloakroom.sources.stores import Stores, working_stores
-from cloakroom.sources.tables import Table
-from cloakroom.sources.workspace import materialize, new_folder, side_by_side
-
-
-def erasure_list(stores: Stores) -> Table:
-    """The private list of all IDs that have been erased. It names nobody."""
-    return Table(stores.master.spark, f"{stores.private_dir}/erased", "uuid string")
-
-
-def erase(stores: Stores, people: DataFrame) -> list[str]:
-    """Delete the people from Parquet stores, under every ID they were ever given.
-
-    The IDs are listed before any store changes, because erasing destroys the links by which they
-    were found; an interrupted run can then be finished by running it again.
-
-    Returns the superseded folders of earlier runs. They still hold the erased rows, and the erasure
-    is complete only once the owner of the storage has removed them.
-    """
-    erased = erasure_list(stores)
-    found = ids_ever_given(people, stores.registry.read(), stores.master.read())
-    erased.append(found.join(erased.read(), "uuid", "left_anti"))
-    ids = erased.read()
-
-    def delete_from(table: Table) -> list[str]:
-        rows = table.read()
-        if not lookup_join(rows, ids, ["uuid"], "left_semi").isEmpty():
-            table.replace(lookup_join(rows, ids, ["uuid"], "left_anti"))
-        return table.purge()
-
-    leftovers = side_by_side(
-        erased.spark,
-        lambda: delete_from(stores.registry),
-        lambda: delete_from(stores.master),
-        lambda: delete_from(stores.public),
-    )
-    return [folder for folders in leftovers for folder in folders]
-
-
-def erase_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry out the erasure requests on copies of the stores, and count each ID's remaining rows."""
-    stores = working_stores(spark, data_dir, "identity_registry", "master_records", "public_records")
-    erase(stores, requests_of_kind(read_table(spark, data_dir, "access_requests"), "erase"))
-
-    tables = {"n_registry": stores.registry, "n_master": stores.master, "n_public": stores.public}
-    rows = erasure_list(stores).read().withColumn("counts_as", F.lit("erased"))
-    for count, table in tables.items():
-        rows = rows.union(table.read().select("uuid", F.lit(count)))
-    return rows.groupBy("uuid").agg(
-        F.bool_or(F.col("counts_as") == "erased").alias("erased"),
-        *[F.count_if(F.col("counts_as") == count).alias(count) for count in tables],
-    )
+from cloakroom.sources.workspace import materialize, new_folder
 
 
 def audit_trails(people: DataFrame, registry: DataFrame, master: DataFrame) -> DataFrame:

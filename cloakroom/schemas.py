@@ -42,6 +42,8 @@ BATCH_LOG = (
     + "write_errors array<struct<target: string, message: string>>, previews array<string>"
 )
 
+STORE_TABLES = ["identity_registry", "master_records", "public_records"]
+
 TABLES = {
     "patient_messages": MESSAGES,
     "identity_registry": REGISTRY,

@@ -1,9 +1,15 @@
-"""Input tables: a data folder holds each as `<table>.parquet`, a file or a folder of files."""
+"""Input tables.
+
+A data folder holds each as `<table>.parquet`, a file or a folder of files. The folders of the
+ingest's own stores are data folders too, and several folders can be given with commas between them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cloakroom.operators.sizes import core_count, leaves_cores_idle, spread
 from cloakroom.schemas import TABLES
+from cloakroom.sources.files import Folder
+from cloakroom.sources.tables import KeyedTable, Table
 
 # How much of a backlog one micro-batch takes on, per core of the cluster.
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
@@ -11,25 +17,32 @@ _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+    folder, name = _locate(spark, data_dir, f"{table}.parquet", table)
+    path, schema = f"{folder}/{name}", TABLES[table]
+    if name != table:
+        return spark.read.schema(schema).parquet(path)
+    if table == "public_records":
+        return KeyedTable(spark, path, schema, key=["uuid"]).read()
+    return Table(spark, path, schema).read()
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting messages, laid out so that all cores share in decoding them."""
-    return spread(read_table(spark, data_dir, "patient_messages"), "msg_id")
+    return spread(read_table(spark, data_dir, "patient_messages"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table as a stream, in place and from its first file on."""
+    """Read a plain Parquet table as a stream, in place and from its first file on."""
+    folder, name = _locate(spark, data_dir, f"{table}.parquet")
     # A file stream refuses the plain path of a single file but follows a pattern that matches it.
-    return stream_files(spark, f"{data_dir}/{{{table}.parquet}}", TABLES[table])
+    return stream_files(spark, f"{folder}/{{{name}}}", TABLES[table])
 
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """`read_messages` as a stream."""
     messages = stream_table(spark, data_dir, "patient_messages")
     if leaves_cores_idle(read_table(spark, data_dir, "patient_messages")):
-        return messages.repartition(core_count(spark), "msg_id")
+        return messages.repartition(core_count(spark))
     return messages
 
 
@@ -42,3 +55,11 @@ def stream_files(
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
     batch_bytes = _BATCH_BYTES_PER_CORE * core_count(spark)
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def _locate(spark: SparkSession, data_dir: str, *names: str) -> tuple[str, str]:
+    for folder in data_dir.split(","):
+        for name in names:
+            if Folder(spark, folder).has(name):
+                return folder, name
+    raise FileNotFoundError(f"there is no {names[0]} in {data_dir}")

@@ -1,4 +1,4 @@
-"""The stores that the ingest keeps: three private ones and the public one."""
+"""The stores that the ingest keeps: the private ones and the public one."""
 
 from dataclasses import dataclass, replace
 
@@ -35,6 +35,7 @@ class Stores:
     - `master` (private) keeps every accepted record in full. Its `imported` column marks the rows
       that were taken over from elsewhere.
     - `quarantine` (private) keeps every rejected message as it arrived, with the reason.
+    - `erased_messages` (private) keeps only the numbers of messages that were erased on request.
     - `public` holds each patient ID with its current colour and nothing else.
     """
 
@@ -42,6 +43,7 @@ class Stores:
     registry: Registry
     master: Table
     quarantine: Table
+    erased_messages: Table
     public: PublicStore
 
     @classmethod
@@ -52,10 +54,11 @@ class Stores:
             raise ValueError("the private and the public folder must not contain each other")
         return cls(
             private_dir=private_dir,
-            registry=RegistryTable(spark, f"{private}registry"),
-            master=Table(spark, f"{private}master", f"{schemas.MASTER}, imported boolean"),
+            registry=RegistryTable(spark, f"{private}identity_registry"),
+            master=Table(spark, f"{private}master_records", f"{schemas.MASTER}, imported boolean"),
             quarantine=Table(spark, f"{private}quarantine", schemas.QUARANTINE),
-            public=KeyedTable(spark, f"{public}records", schemas.PUBLIC, key=["uuid"]),
+            erased_messages=Table(spark, f"{private}erased_messages", "msg_id bigint"),
+            public=KeyedTable(spark, f"{public}public_records", schemas.PUBLIC, key=["uuid"]),
         )
 
     def in_database(
@@ -82,7 +85,8 @@ class Stores:
         if identity_registry is not None:
             writes.append(lambda: self.registry.append(identity_registry))
         if master_records is not None:
-            writes.append(lambda: self.master.append(master_records.withColumn("imported", F.lit(True))))
+            imported = master_records.withColumn("imported", F.lit(True))
+            writes.append(lambda: self.master.append(imported))
         if public_records is not None:
             writes.append(lambda: self.public.upsert(public_records))
         side_by_side(self.master.spark, *writes)

@@ -13,15 +13,13 @@ from cloakroom.schemas import RECORD_ORDER
 from cloakroom.sources.inputs import stream_table
 from cloakroom.sources.tables import KeyedTable
 from cloakroom.sources.workspace import cached, new_folder
-from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag, skip_empty
-
-_PSEUDONYMOUS = ["uuid", *RECORD_ORDER, "favorite_color"]
+from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag, once_each, skip_empty
 
 
 def live_color_counts(records: DataFrame, folder: str) -> LiveTable:
     """Patients per current colour. A batch moves only the patients whose latest record changed."""
     spark = records.sparkSession
-    narrow = records.select(*_PSEUDONYMOUS)
+    narrow = records.select("uuid", *RECORD_ORDER, "favorite_color")
     latest = KeyedTable(spark, f"{folder}/latest", narrow.schema.toDDL(), ["uuid"])
     counts = KeyedTable(
         spark,
@@ -46,10 +44,11 @@ def _moves(batch: DataFrame, latest: DataFrame) -> DataFrame:
     """The latest record `before` and `after` the batch, for the patients where they differ."""
     stored = latest.join(batch.select("uuid").distinct(), "uuid", "left_semi")
     record = F.struct(*RECORD_ORDER, "favorite_color")
+    stored_record = F.when(F.col("is_stored"), record)
     return (
         batch.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
         .groupBy("uuid")
-        .agg(F.max(F.when(F.col("is_stored"), record)).alias("before"), F.max(record).alias("after"))
+        .agg(F.max(stored_record).alias("before"), F.max(record).alias("after"))
         .where(~F.col("after.msg_id").eqNullSafe(F.col("before.msg_id")))
     )
 
@@ -78,12 +77,9 @@ def patient_sessions(records: DataFrame, folder: str, gap_minutes: int = 30) ->
             changes = session_changes(batch, table.read(), "uuid", gap_minutes * 60, ["last_color"])
             table.upsert(changes, batch_tag(batch_id))
 
-    once_each = (
-        records.select(*_PSEUDONYMOUS)
-        .withColumnRenamed("favorite_color", "last_color")
-        .dropDuplicates(["msg_id"])
-    )
-    return LiveTable(table, StreamJob(once_each, skip_empty(handle), f"{folder}/progress"))
+    narrow = records.select("uuid", *RECORD_ORDER, F.col("favorite_color").alias("last_color"))
+    job = StreamJob(once_each(narrow, ["msg_id"]), skip_empty(handle), f"{folder}/progress")
+    return LiveTable(table, job)
 
 
 def stream_live_color_counts(

@@ -12,7 +12,7 @@ from cloakroom.operators.sessions import (
 from cloakroom.sources.inputs import stream_messages
 from cloakroom.sources.tables import KeyedTable
 from cloakroom.sources.workspace import new_folder
-from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag, skip_empty
+from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag, once_each, skip_empty
 
 
 def drop_retries(messages: DataFrame, folder: str, retry_seconds: int = 5) -> LiveTable:
@@ -21,8 +21,9 @@ def drop_retries(messages: DataFrame, folder: str, retry_seconds: int = 5) -> Li
     Such a run is a session of its payload. Runs are worked out on SHA-256 digests, and the payloads
     are joined back only to the kept messages.
     """
+    spark = messages.sparkSession
     schema = f"digest binary, {SESSION_COLUMNS}, payload binary"
-    table = KeyedTable(messages.sparkSession, f"{folder}/table", schema, SESSION_KEY, SESSION_EXISTS)
+    table = KeyedTable(spark, f"{folder}/table", schema, SESSION_KEY, SESSION_EXISTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.last_tag() != batch_tag(batch_id):
@@ -31,9 +32,10 @@ def drop_retries(messages: DataFrame, folder: str, retry_seconds: int = 5) -> Li
             table.upsert(runs.join(payloads, "digest", "left"), batch_tag(batch_id))
 
     # A message without a payload repeats nothing, so its own number is its digest.
-    digest = F.coalesce(F.unhex(F.sha2("payload", 256)), F.col("msg_id").cast("string").cast("binary"))
-    once_each = messages.select("msg_id", "ingest_ts", "payload").dropDuplicates(["msg_id"])
-    job = StreamJob(once_each.withColumn("digest", digest), skip_empty(handle), f"{folder}/progress")
+    own_number = F.col("msg_id").cast("string").cast("binary")
+    digest = F.coalesce(F.unhex(F.sha2("payload", 256)), own_number)
+    distinct = once_each(messages.select("msg_id", "ingest_ts", "payload"), ["msg_id"])
+    job = StreamJob(distinct.withColumn("digest", digest), skip_empty(handle), f"{folder}/progress")
     return LiveTable(table, job)
 
 

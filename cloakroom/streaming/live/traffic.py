@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakroom.functions.ids import identity_text
 from cloakroom.functions.payloads import payload_bytes
 from cloakroom.functions.times import period_start
 from cloakroom.operators.identity import registered_among
@@ -11,15 +12,15 @@ from cloakroom.schemas import IDENTITY, RECORD_ORDER
 from cloakroom.sources.inputs import read_table, stream_messages
 from cloakroom.sources.tables import KeyedTable
 from cloakroom.sources.workspace import new_folder
-from cloakroom.streaming.runner import LiveTable, StreamJob, skip_empty
+from cloakroom.streaming.runner import LiveTable, StreamJob, once_each, skip_empty
 
 
 def minute_throughput(messages: DataFrame, folder: str) -> LiveTable:
     """Messages, bytes, accepted messages and distinct people for every minute."""
     is_accepted = F.col("reason").isNull()
     as_person = F.col("as_person")
-    # A stream cannot count distinct values. So an accepted message also gives a row that stands for
-    # its person in that minute, and one deduplication serves both kinds of row.
+    # A stream cannot count distinct values. So an accepted message also gives a row that stands
+    # for its person in that minute, and one deduplication serves both kinds of row.
     roles = F.when(is_accepted, F.lit([False, True])).otherwise(F.lit([False]))
     sightings = (
         validate(messages)
@@ -27,13 +28,13 @@ def minute_throughput(messages: DataFrame, folder: str) -> LiveTable:
         .select(
             period_start(F.col("ingest_ts"), 60).alias("minute_start"),
             F.when(~as_person, F.col("msg_id")).alias("msg_id"),
-            F.when(as_person, F.struct(*IDENTITY)).alias("person"),
+            F.when(as_person, identity_text(F.col("name"), F.col("dob"))).alias("person"),
             F.when(~as_person, payload_bytes(F.col("payload"))).alias("n_bytes"),
             (~as_person & is_accepted).alias("accepted"),
         )
-        .dropDuplicates(["minute_start", "msg_id", "person"])
     )
-    minutes = sightings.groupBy("minute_start").agg(
+    distinct = once_each(sightings, ["minute_start", "msg_id", "person"])
+    minutes = distinct.groupBy("minute_start").agg(
         F.count("msg_id").alias("n_messages"),
         F.sum("n_bytes").alias("n_bytes"),
         F.count_if("accepted").alias("n_accepted"),
@@ -46,17 +47,15 @@ def reject_rate_alerts(
     messages: DataFrame, folder: str, min_messages: int = 10, alert_percent: int = 20
 ) -> LiveTable:
     """Rejected messages in sliding ten-minute windows, with an alert where their share is high."""
-    verdicts = (
-        validate(messages)
-        .select("msg_id", "ingest_ts", F.col("reason").isNotNull().alias("rejected"))
-        .dropDuplicates(["msg_id"])
-    )
+    is_rejected = F.col("reason").isNotNull().alias("rejected")
+    verdicts = once_each(validate(messages).select("msg_id", "ingest_ts", is_rejected), ["msg_id"])
     n_messages, n_rejected = F.col("n_messages"), F.col("n_rejected")
     alert = (n_messages >= min_messages) & (n_rejected * 100 >= n_messages * alert_percent)
     windows = (
         verdicts.groupBy(F.window("ingest_ts", "10 minutes", "5 minutes"))
         .agg(F.count("*").alias("n_messages"), F.count_if("rejected").alias("n_rejected"))
-        .select(F.col("window.start").alias("window_start"), n_messages, n_rejected, alert.alias("alert"))
+        .select(F.col("window.start").alias("window_start"), n_messages, n_rejected)
+        .withColumn("alert", alert)
     )
     return _live_aggregate(windows, ["window_start"], folder)
 
@@ -64,9 +63,7 @@ def reject_rate_alerts(
 def first_seen_identities(messages: DataFrame, folder: str, registry: DataFrame) -> LiveTable:
     """The people whom `registry` lacks, each with their first message and their message count."""
     people = (
-        accepted_records(messages)
-        .drop("favorite_color")
-        .dropDuplicates(["msg_id"])
+        once_each(accepted_records(messages).drop("favorite_color"), ["msg_id"])
         .groupBy(*IDENTITY)
         .agg(F.min(F.struct(*RECORD_ORDER)).alias("first"), F.count("*").alias("n_messages"))
         .select(

@@ -1,9 +1,10 @@
 """Starting streams and catching them up."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -68,6 +69,22 @@ class LiveTable:
         return self.table.read()
 
 
+def once_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on the first row with each key, however long ago it came. Later ones must be copies.
+
+    On a stream, `dropDuplicates` shuffles every row, so a flood of copies would all meet in one
+    task. Each task therefore thins out its own copies first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 def skip_empty(handler: BatchHandler) -> BatchHandler:
     """Compute each micro-batch once, and pass it on only if it has rows."""
 
