@@ -17,12 +17,12 @@ from cloakroom.plans.intake.backfill import WIDER_RULES, backfill, recover_quara
 from cloakroom.plans.loadtest.end_to_end import time_invented_load
 from cloakroom.plans.privacy.erasure import erase
 from cloakroom.plans.registry.loading import preregister, restore_lost_identities
-from cloakroom.session import build_session
+from cloakroom.runtime.session import build_session
+from cloakroom.runtime.workspace import new_folder
 from cloakroom.sources.database import Database, MissingSettings
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import Stores, working_stores
 from cloakroom.sources.topics import FolderTopic, KafkaTopic, Topic
-from cloakroom.sources.workspace import new_folder
 from cloakroom.streaming.ingest.job import ingest_job, log_batches
 from cloakroom.streaming.runner import DEFAULT_INTERVAL
 from cloakroom.targets import RECORD_BYTES, RECORDS_PER_MINUTE

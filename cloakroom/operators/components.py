@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.operators.skew import lookup_join
-from cloakroom.sources.workspace import materialize
+from cloakroom.runtime.workspace import materialize
 
 EDGES_PER_TASK = 1_000_000
 

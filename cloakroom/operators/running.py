@@ -16,7 +16,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloakroom.operators.sizes import shuffle_partitions
+from cloakroom.runtime.sizes import shuffle_partitions
 
 MIN_SLICE_ROWS = 5_000
 

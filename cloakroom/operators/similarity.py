@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.names import edit_distance, jaccard, trigrams
-from cloakroom.operators.sizes import shuffle_partitions
 from cloakroom.operators.skew import lookup_join
-from cloakroom.sources.workspace import materialize, side_by_side
+from cloakroom.runtime.sizes import shuffle_partitions
+from cloakroom.runtime.workspace import materialize, side_by_side
 
 MAX_BLOCK_ENTRIES = 128
 

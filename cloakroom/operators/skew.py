@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.operators.sizes import fits_broadcast, shuffle_partitions
-from cloakroom.sources.workspace import materialize
+from cloakroom.runtime.sizes import fits_broadcast, shuffle_partitions
+from cloakroom.runtime.workspace import materialize
 
 # Counters per sketch. An estimate is off by at most 0.022% of all rows.
 _SKETCH_COUNTERS = 10_000

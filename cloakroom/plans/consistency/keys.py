@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cloakroom.functions.ids import identity_text
 from cloakroom.operators.records import accepted_records
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.workspace import materialize
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_messages, read_table
-from cloakroom.sources.workspace import materialize
 
 
 def repeated_keys(rows: DataFrame, keys: list[str], count_as: str = "n_rows") -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.workspace import materialize
 from cloakroom.sources.inputs import read_table
-from cloakroom.sources.workspace import materialize
 
 WRITE_TARGETS = ["registry", "public_new", "public_known"]
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.operators.latest import current_colors
+from cloakroom.runtime.workspace import materialize
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import working_stores
 from cloakroom.sources.tables import KeyedTable
-from cloakroom.sources.workspace import materialize
 
 STATUSES = ["matched", "different", "missing", "orphan"]
 

@@ -13,10 +13,10 @@ from cloakroom.functions.times import instant
 from cloakroom.operators.latest import current_colors
 from cloakroom.operators.running import Running, with_running
 from cloakroom.plans.history.snapshots import MID_JANUARY
+from cloakroom.runtime.workspace import new_folder
 from cloakroom.schemas import RECORD_ORDER
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.tables import write_table
-from cloakroom.sources.workspace import new_folder
 
 
 def change_feed(master: DataFrame) -> DataFrame:

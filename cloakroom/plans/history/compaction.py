@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakroom.runtime.workspace import new_folder
 from cloakroom.schemas import MASTER
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.tables import Table
-from cloakroom.sources.workspace import new_folder
 
 
 class RecordsLost(RuntimeError):

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cloakroom.operators.latest import latest_per
+from cloakroom.runtime.workspace import new_folder
 from cloakroom.schemas import RECORD_ORDER
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.tables import write_table
-from cloakroom.sources.workspace import new_folder
 
 # 2^16 registers: at most 32 KB per day, with a standard error of 0.4%.
 _SKETCH_BITS = 16

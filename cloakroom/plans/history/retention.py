@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cloakroom.functions.times import instant
 from cloakroom.operators.latest import latest_per
 from cloakroom.plans.history.snapshots import MID_JANUARY
+from cloakroom.runtime.workspace import new_folder
 from cloakroom.schemas import MASTER
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.tables import Table
-from cloakroom.sources.workspace import new_folder
 
 
 def retained_records(master: DataFrame, cutoff: datetime) -> DataFrame:

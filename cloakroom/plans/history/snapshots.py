@@ -9,9 +9,9 @@ from cloakroom.functions.times import instant
 from cloakroom.operators.asof import as_of_join
 from cloakroom.operators.identity import attach_ids, requests_of_kind
 from cloakroom.operators.latest import latest_per
+from cloakroom.runtime.workspace import materialize
 from cloakroom.schemas import CONTENT, IDENTITY, RECORD_ORDER
 from cloakroom.sources.inputs import read_table
-from cloakroom.sources.workspace import materialize
 
 MID_JANUARY = datetime(2024, 1, 15)
 A_WEEK_LATER = datetime(2024, 1, 22)

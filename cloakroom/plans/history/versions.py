@@ -10,10 +10,10 @@ from cloakroom.operators.identity import attach_ids
 from cloakroom.operators.records import accepted_records
 from cloakroom.operators.running import Running, rows_before, with_running
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.workspace import materialize, new_folder
 from cloakroom.schemas import CONTENT, RECORD_ORDER
 from cloakroom.sources.inputs import read_messages, read_table
 from cloakroom.sources.tables import KeyedTable
-from cloakroom.sources.workspace import materialize, new_folder
 
 HISTORY = (
     "msg_id bigint, uuid string, name string, dob date, favorite_color string, "

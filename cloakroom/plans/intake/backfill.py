@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.payloads import ISO_DATE
 from cloakroom.operators.identity import attach_ids
-from cloakroom.operators.ingest import BatchReport, ingest_batch
 from cloakroom.operators.records import Rules, rejected, validate
+from cloakroom.plans.intake.ingest import BatchReport, ingest_batch
 from cloakroom.schemas import CONTENT
 from cloakroom.sources.inputs import read_messages, read_table
 from cloakroom.sources.stores import Stores, working_stores

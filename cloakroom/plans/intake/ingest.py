@@ -24,11 +24,11 @@ from cloakroom.functions.times import instant, utc_clock
 from cloakroom.operators.identity import anonymize, attach_ids, identity_links
 from cloakroom.operators.latest import latest_per
 from cloakroom.operators.records import STORE_RULES, Rules, rejected, triage
-from cloakroom.operators.sizes import broadcast_limit, fits_broadcast
+from cloakroom.runtime.sizes import broadcast_limit, fits_broadcast
+from cloakroom.runtime.workspace import cached, side_by_side
 from cloakroom.schemas import IDENTITY, RECORD_ORDER
 from cloakroom.sources.stores import Stores
 from cloakroom.sources.tables import PendingWrite
-from cloakroom.sources.workspace import cached, side_by_side
 
 log = logging.getLogger(__name__)
 

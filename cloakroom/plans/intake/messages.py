@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.payloads import WIRE_KEYS, payload_bytes, payload_text
 from cloakroom.operators.records import accepted, decode, rejected, triage
+from cloakroom.runtime.workspace import cached, new_folder, side_by_side
 from cloakroom.schemas import QUARANTINE
 from cloakroom.sources.inputs import read_messages
 from cloakroom.sources.tables import Table, write_table
-from cloakroom.sources.workspace import cached, new_folder, side_by_side
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

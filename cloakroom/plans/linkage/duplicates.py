@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cloakroom.functions.names import plain_name, swap_day_and_month
 from cloakroom.operators.similarity import edit_distance_join
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.workspace import materialize
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_table
-from cloakroom.sources.workspace import materialize
 
 # A name counts as mistyped if this many edits or fewer turn it into the other.
 MAX_TYPOS = 2

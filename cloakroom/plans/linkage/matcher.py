@@ -12,9 +12,9 @@ from cloakroom.functions.agreement import (
     word_edits,
 )
 from cloakroom.functions.names import edit_distance, name_words
-from cloakroom.operators.sizes import spread
+from cloakroom.runtime.sizes import spread
+from cloakroom.runtime.workspace import materialize, new_folder
 from cloakroom.sources.inputs import read_table
-from cloakroom.sources.workspace import materialize, new_folder
 
 # Declares both classes, even if the training verdicts happen to hold only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}

@@ -7,11 +7,11 @@ from cloakroom.functions.ids import identity_columns, identity_text
 from cloakroom.operators.components import connected_components
 from cloakroom.operators.latest import current_colors, latest_per
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.workspace import materialize
 from cloakroom.schemas import IDENTITY, RECORD_ORDER
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import Stores, working_stores
 from cloakroom.sources.tables import write_table
-from cloakroom.sources.workspace import materialize
 
 # Tells ID nodes from identity nodes, which start with a date.
 _ID_MARK = "id:"

@@ -8,9 +8,9 @@ from cloakroom.operators.records import accepted_records
 from cloakroom.operators.similarity import edit_distance_join, nearest_by_trigrams
 from cloakroom.operators.skew import lookup_join
 from cloakroom.plans.linkage.duplicates import MAX_TYPOS
+from cloakroom.runtime.workspace import materialize
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_messages, read_table
-from cloakroom.sources.workspace import materialize
 
 
 def suggest_matches(people: DataFrame, registry: DataFrame) -> DataFrame:

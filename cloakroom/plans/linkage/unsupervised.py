@@ -23,12 +23,12 @@ from cloakroom.functions.ids import identity_text
 from cloakroom.functions.names import name_words, plain_name
 from cloakroom.operators.components import connected_components
 from cloakroom.operators.similarity import edit_distance_join
-from cloakroom.operators.sizes import spread
 from cloakroom.operators.skew import lookup_join
 from cloakroom.plans.linkage.duplicates import MAX_TYPOS
+from cloakroom.runtime.sizes import spread
+from cloakroom.runtime.workspace import materialize
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_table
-from cloakroom.sources.workspace import materialize
 
 NAME_LEVELS = ["same", "one_edit", "two_edits", "contained"]
 DATE_LEVELS = ["same", "swapped", "century"]

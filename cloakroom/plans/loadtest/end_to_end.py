@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.times import instant, seconds_between, utc_clock
 from cloakroom.operators.identity import issue_ids
-from cloakroom.operators.ingest import BatchReport
 from cloakroom.operators.records import STORE_RULES
-from cloakroom.operators.sizes import core_count
 from cloakroom.operators.skew import lookup_join
+from cloakroom.plans.intake.ingest import BatchReport
 from cloakroom.plans.loadtest.loads import choose_half
 from cloakroom.plans.registry.loading import insert_if_absent
+from cloakroom.runtime.sizes import core_count
+from cloakroom.runtime.workspace import materialize, new_folder
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import Stores, working_stores
 from cloakroom.sources.synthetic import synthetic_patients
 from cloakroom.sources.topics import FolderTopic, Topic, as_messages, deliveries
-from cloakroom.sources.workspace import materialize, new_folder
 from cloakroom.streaming.ingest.job import ingest_job
 from cloakroom.targets import (
     ACCEPTANCE_SECONDS,

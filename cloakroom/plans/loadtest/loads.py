@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cloakroom.functions.draws import is_drawn
 from cloakroom.functions.payloads import payload_text
 from cloakroom.operators.records import decode
+from cloakroom.runtime.workspace import new_folder
 from cloakroom.schemas import CONTENT
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.synthetic import synthetic_patients
 from cloakroom.sources.topics import FolderTopic, Topic, as_messages
-from cloakroom.sources.workspace import new_folder
 
 
 def generate_load_records(

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cloakroom.functions.times import micros_between, seconds_between
 from cloakroom.operators.latest import earliest_per
 from cloakroom.operators.running import Running, rows_before, with_running
+from cloakroom.runtime.workspace import new_folder
 from cloakroom.schemas import BATCH_STAGES
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.tables import write_table
-from cloakroom.sources.workspace import new_folder
 
 
 def last_attempts(batch_log: DataFrame) -> DataFrame:

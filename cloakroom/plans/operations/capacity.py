@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.times import instant
 from cloakroom.plans.operations.batches import last_attempts
+from cloakroom.runtime.workspace import materialize
 from cloakroom.sources.inputs import read_table
-from cloakroom.sources.workspace import materialize
 
 # Size classes are a tenth apart, so even 64-bit sizes fall into fewer than 500 of them.
 _CLASS_RATIO = 1.1

@@ -13,11 +13,11 @@ from cloakroom.operators.identity import (
 )
 from cloakroom.operators.records import decode, rejected, validate
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.workspace import materialize, side_by_side
 from cloakroom.schemas import IDENTITY, STORE_TABLES
 from cloakroom.sources.inputs import read_messages, read_table
 from cloakroom.sources.stores import Stores, working_stores
 from cloakroom.sources.tables import Table
-from cloakroom.sources.workspace import materialize, side_by_side
 
 
 def erasure_list(stores: Stores) -> Table:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.payloads import is_malformed, object_field, parse_object
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.workspace import new_folder
 from cloakroom.schemas import PUBLIC, PUBLIC_COLUMNS
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.tables import write_table
-from cloakroom.sources.workspace import new_folder
 
 _MIN_WORD_LENGTH = 3
 

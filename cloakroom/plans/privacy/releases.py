@@ -9,12 +9,12 @@ from cloakroom.functions.draws import is_drawn, laplace_noise
 from cloakroom.functions.ids import hmac_sha256
 from cloakroom.operators.identity import anonymize
 from cloakroom.operators.latest import current_colors
-from cloakroom.operators.sizes import fits_broadcast
+from cloakroom.runtime.sizes import fits_broadcast
+from cloakroom.runtime.workspace import new_folder
 from cloakroom.schemas import PUBLIC_COLUMNS
 from cloakroom.sources.exports import read_csv, write_csv
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.tables import write_table
-from cloakroom.sources.workspace import new_folder
 
 # For trial runs only. Every real recipient needs a secret key of their own.
 TRIAL_RECIPIENT_KEY = b"\x02" * 64

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cloakroom.operators.identity import attach_ids, ids_ever_given, requests_of_kind
 from cloakroom.operators.running import rows_before, with_running
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.workspace import materialize, new_folder
 from cloakroom.schemas import CONTENT, IDENTITY, RECORD_ORDER
 from cloakroom.sources.exports import read_json_lines, write_json_lines
 from cloakroom.sources.inputs import read_table
-from cloakroom.sources.workspace import materialize, new_folder
 
 
 def audit_trails(people: DataFrame, registry: DataFrame, master: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cloakroom.functions.ids import is_uuid
 from cloakroom.operators.identity import attach_ids
 from cloakroom.operators.latest import earliest_per
+from cloakroom.runtime.workspace import cached
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import Registry, working_stores
-from cloakroom.sources.workspace import cached
 
 
 def insert_if_absent(registry: Registry, entries: DataFrame) -> int:

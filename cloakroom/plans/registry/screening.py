@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cloakroom.operators.identity import distinct_identities
 from cloakroom.operators.membership import block_count, bloom_filter, with_membership
 from cloakroom.operators.records import accepted_records
+from cloakroom.runtime.workspace import new_folder
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_messages, read_table
 from cloakroom.sources.tables import write_table
-from cloakroom.sources.workspace import new_folder
 
 _BLOCKS_PER_FILE = 2_000_000
 

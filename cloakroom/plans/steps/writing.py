@@ -8,10 +8,10 @@ from cloakroom.operators.latest import latest_per
 from cloakroom.operators.records import RECORD_COLUMNS, accepted_records
 from cloakroom.plans.intake.backfill import TRIAL_KEY, backfill
 from cloakroom.plans.steps.matching import assign_uuid
+from cloakroom.runtime.workspace import cached
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_messages
 from cloakroom.sources.stores import working_stores
-from cloakroom.sources.workspace import cached
 
 
 def sink_registry_append(

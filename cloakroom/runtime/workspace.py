@@ -9,7 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cloakroom.sources.files import OwnFolder
+from cloakroom.runtime.files import OwnFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.operators.identity import distinct_identities
+from cloakroom.runtime.workspace import materialize
 from cloakroom.schemas import IDENTITY, PUBLIC_COLUMNS
-from cloakroom.sources.workspace import materialize
 
 URL_VARIABLE = "CLOAKROOM_JDBC_URL"
 USER_VARIABLE = "CLOAKROOM_JDBC_USER"

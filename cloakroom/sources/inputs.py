@@ -6,9 +6,9 @@ ingest's own stores are data folders too, and several folders can be given with
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cloakroom.operators.sizes import core_count, leaves_cores_idle, spread
+from cloakroom.runtime.files import Folder
+from cloakroom.runtime.sizes import core_count, leaves_cores_idle, spread
 from cloakroom.schemas import TABLES
-from cloakroom.sources.files import Folder
 from cloakroom.sources.tables import KeyedTable, Table
 
 # How much of a backlog one micro-batch takes on, per core of the cluster.

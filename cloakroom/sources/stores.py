@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom import schemas
+from cloakroom.runtime.workspace import new_folder, side_by_side
 from cloakroom.sources.database import Database, DatabasePublicStore, DatabaseRegistry
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.tables import KeyedTable, Table
-from cloakroom.sources.workspace import new_folder, side_by_side
 
 
 class RegistryTable(Table):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cloakroom.operators.latest import latest_per
-from cloakroom.sources.files import Folder, OwnFolder
+from cloakroom.runtime.files import Folder, OwnFolder
 
 _MARKER = "_SUCCESS"
 _LEAVE_MARKER_TO_US = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}

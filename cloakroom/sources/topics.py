@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cloakroom.functions.draws import draw_below
 from cloakroom.functions.payloads import encode_payload
 from cloakroom.functions.times import instant
-from cloakroom.operators.sizes import core_count
+from cloakroom.runtime.sizes import core_count
 from cloakroom.schemas import MESSAGES
 from cloakroom.sources.inputs import stream_files
 

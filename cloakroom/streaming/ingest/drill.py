@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.workspace import new_folder
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import Stores, working_stores
 from cloakroom.sources.topics import FolderTopic, Topic, deliveries
-from cloakroom.sources.workspace import new_folder
 from cloakroom.streaming.ingest.job import ingest_job
 
 

@@ -12,10 +12,10 @@ from cloakroom.functions.times import (
 )
 from cloakroom.operators.asof import next_stored
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.workspace import materialize, new_folder
 from cloakroom.schemas import CONTENT
 from cloakroom.sources.inputs import stream_table
 from cloakroom.sources.tables import KeyedTable, Table
-from cloakroom.sources.workspace import materialize, new_folder
 from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag, skip_empty
 from cloakroom.targets import ACCEPTANCE_SECONDS, LATENCY_SECONDS
 

@@ -9,10 +9,10 @@ from cloakroom.operators.sessions import (
     SESSION_KEY,
     session_changes,
 )
+from cloakroom.runtime.workspace import cached, new_folder
 from cloakroom.schemas import RECORD_ORDER
 from cloakroom.sources.inputs import stream_table
 from cloakroom.sources.tables import KeyedTable
-from cloakroom.sources.workspace import cached, new_folder
 from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag, once_each, skip_empty
 
 

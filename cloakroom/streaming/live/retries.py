@@ -9,9 +9,9 @@ from cloakroom.operators.sessions import (
     SESSION_KEY,
     session_changes,
 )
+from cloakroom.runtime.workspace import new_folder
 from cloakroom.sources.inputs import stream_messages
 from cloakroom.sources.tables import KeyedTable
-from cloakroom.sources.workspace import new_folder
 from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag, once_each, skip_empty
 
 

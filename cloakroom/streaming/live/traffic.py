@@ -8,10 +8,10 @@ from cloakroom.functions.payloads import payload_bytes
 from cloakroom.functions.times import period_start
 from cloakroom.operators.identity import registered_among
 from cloakroom.operators.records import accepted_records, validate
+from cloakroom.runtime.workspace import new_folder
 from cloakroom.schemas import IDENTITY, RECORD_ORDER
 from cloakroom.sources.inputs import read_table, stream_messages
 from cloakroom.sources.tables import KeyedTable
-from cloakroom.sources.workspace import new_folder
 from cloakroom.streaming.runner import LiveTable, StreamJob, once_each, skip_empty
 
 

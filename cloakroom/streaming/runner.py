@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cloakroom.runtime.workspace import cached
 from cloakroom.sources.tables import KeyedTable
-from cloakroom.sources.workspace import cached
 
 DEFAULT_INTERVAL = "2 seconds"
 
