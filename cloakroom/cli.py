@@ -14,18 +14,21 @@ from cloakroom.operators.records import Rules
 from cloakroom.plans.consistency.public_store import repair_public
 from cloakroom.plans.history.compaction import compact_by_day
 from cloakroom.plans.intake.backfill import WIDER_RULES, backfill, recover_quarantined
-from cloakroom.plans.loadtest.end_to_end import time_invented_load
+from cloakroom.plans.loadtest.end_to_end import probe_ingest
+from cloakroom.plans.loadtest.timing import time_invented_load
 from cloakroom.plans.privacy.erasure import erase
 from cloakroom.plans.registry.loading import preregister, restore_lost_identities
 from cloakroom.runtime.session import build_session
-from cloakroom.runtime.workspace import new_folder
+from cloakroom.schemas import STORE_TABLES
 from cloakroom.sources.database import Database, MissingSettings
 from cloakroom.sources.inputs import read_table
-from cloakroom.sources.stores import Stores, working_stores
+from cloakroom.sources.stores import Stores, copy_missing_tables
 from cloakroom.sources.topics import FolderTopic, KafkaTopic, Topic
 from cloakroom.streaming.ingest.job import ingest_job, log_batches
 from cloakroom.streaming.runner import DEFAULT_INTERVAL
-from cloakroom.targets import RECORD_BYTES, RECORDS_PER_MINUTE
+from cloakroom.targets import ACCEPTANCE_SECONDS, LOAD_SECONDS, RECORD_BYTES, RECORDS_PER_MINUTE
+
+_DATABASE_HELP = "keep registry and public store in the database that CLOAKROOM_JDBC_URL names"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -60,6 +63,11 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     recover_quarantined(_stores(spark, args), rules)
 
 
+def _take_over(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start new stores from a data folder's registry, audit records and public rows."""
+    copy_missing_tables(_stores(spark, args), args.data_dir, STORE_TABLES)
+
+
 def _preregister(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a data folder's preregistrations into the registry."""
     entries = read_table(spark, args.data_dir, "preregistrations")
@@ -92,22 +100,32 @@ def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
         print("The erasure is complete once these folders are removed:", *leftovers, sep="\n")
 
 
+def _smoke_test(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send invented people to a running ingest and check that they all arrive."""
+    failed = probe_ingest(_topic(spark, args), _stores(spark, args), args.records, args.wait)
+    if n_failed := failed.count():
+        raise SystemExit(f"cloakroom: {n_failed} of {args.records} people did not arrive in time")
+    print(f"all {args.records} people arrived")
+
+
 def _load_test(spark: SparkSession, args: argparse.Namespace) -> None:
     """Time invented records through the ingest, into stores that are thrown away."""
-    topic = FolderTopic(spark, new_folder(spark, "topic"))
-    colors = read_table(spark, args.data_dir, "color_catalog")
-    stores = working_stores(spark, args.data_dir)
-    result = time_invented_load(colors, topic, stores, args.records, args.padding_bytes).first()
+    result = time_invented_load(spark, args.records, args.padding_bytes, args.paced).first()
     for measure, value in result.asDict().items():
         print(f"{measure:20} {value}")
-    if not (result.throughput_met and result.settled_in_time):
-        raise SystemExit("cloakroom: the load test missed its targets")
+    if result.n_stored < result.n_sent:
+        raise SystemExit("cloakroom: the load test lost records")
+    if result.send_seconds > LOAD_SECONDS or not result.settled_in_time:
+        raise SystemExit("cloakroom: the load was not stored in time")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job on the tables in a data folder."""
-    given = [option.name for option in catalog.options(args.job) if option.name in args]
-    result = args.job(spark, args.data_dir, **{name: getattr(args, name) for name in given})
+    names = [option.name for option in catalog.options(args.job)]
+    given = {name: getattr(args, name) for name in names if name in args}
+    if "database" in given:
+        given["database"] = Database.from_environment(spark)
+    result = args.job(spark, args.data_dir, **given)
     if args.save:
         result.write.parquet(args.save)
     elif args.show:
@@ -126,7 +144,9 @@ def _stores(spark: SparkSession, args: argparse.Namespace) -> Stores:
 
 
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
-    return KafkaTopic(spark, *args.kafka) if args.kafka else FolderTopic(spark, args.folder)
+    if args.kafka:
+        return KafkaTopic(spark, *args.kafka, options=dict(args.kafka_option))
+    return FolderTopic(spark, args.folder)
 
 
 def _key_from_environment(variable: str) -> bytes:
@@ -149,72 +169,90 @@ _CONVERTERS: dict[object, Callable[[str], object]] = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    data = argparse.ArgumentParser(add_help=False)
-    data.add_argument("data_dir", help="folders of tables or of stores, separated by commas")
-
-    stores = argparse.ArgumentParser(add_help=False)
-    stores.add_argument("--private-dir", required=True, help="registry, audit store, quarantine")
-    stores.add_argument("--public-dir", required=True, help="the store for analysts")
-
-    database = argparse.ArgumentParser(add_help=False)
-    database.add_argument(
-        "--database",
-        action="store_true",
-        help="keep registry and public store in the database that CLOAKROOM_JDBC_URL names",
+def _data_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("data_dir", help="folders of tables or of stores, separated by commas")
+
+
+def _store_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--private-dir", required=True, help="registry, audit store, quarantine")
+    parser.add_argument("--public-dir", required=True, help="the store for analysts")
+
+
+def _database_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--database", action="store_true", help=_DATABASE_HELP)
+    parser.add_argument("--registry-table", default="identity_registry")
+    parser.add_argument("--public-table", default="public_records")
+
+
+def _topic_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
+    source.add_argument("--folder", help="folder in which Parquet files of messages arrive")
+    parser.add_argument(
+        "--kafka-option", nargs=2, metavar=("KEY", "VALUE"), action="append", default=[]
     )
-    database.add_argument("--registry-table", default="identity_registry")
-    database.add_argument("--public-table", default="public_records")
 
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cloakroom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable, *shared: argparse.ArgumentParser):
-        added = commands.add_parser(name, help=action.__doc__, parents=shared)
+    def command(name: str, action: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__)
         added.set_defaults(command=action)
+        for add_options in option_groups:
+            add_options(added)
         return added
 
-    ingest = command("ingest", _ingest, stores, database)
-    source = ingest.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
-    source.add_argument("--folder", help="folder in which Parquet files of messages arrive")
+    ingest = command("ingest", _ingest, _topic_options, _store_options, _database_options)
     ingest.add_argument("--interval", default=DEFAULT_INTERVAL)
     ingest.add_argument("--checkpoint-dir", help="default: with the private stores")
     ingest.add_argument("--batch-log", action="store_true", help="keep stage times as a table")
     ingest.add_argument("--catch-up", action="store_true", help="stop when nothing is waiting")
 
-    archive = command("backfill", _backfill, stores, database)
+    archive = command("backfill", _backfill, _store_options, _database_options)
     archive.add_argument("archive")
     archive.add_argument(
         "--secret-key", required=True, type=_key_from_environment, metavar="VARIABLE"
     )
 
-    replay = command("replay", _replay, stores)
+    replay = command("replay", _replay, _store_options)
     replay.add_argument("--max-color-length", type=int, default=WIDER_RULES.max_color_length)
     replay.add_argument("--date-formats", nargs="+", default=WIDER_RULES.date_formats)
 
-    command("preregister", _preregister, data, stores, database)
-    command("repair", _repair, stores)
-    command("compact", _compact, stores)
-    command("erase", _erase, data, stores)
+    command("take-over", _take_over, _data_options, _store_options)
+    command("preregister", _preregister, _data_options, _store_options, _database_options)
+    command("repair", _repair, _store_options)
+    command("compact", _compact, _store_options)
+    command("erase", _erase, _data_options, _store_options)
+
+    smoke = command("smoke-test", _smoke_test, _topic_options, _store_options, _database_options)
+    smoke.add_argument("--records", type=int, default=10)
+    smoke.add_argument("--wait", type=float, default=ACCEPTANCE_SECONDS, metavar="SECONDS")
 
-    load_test = command("load-test", _load_test, data)
+    load_test = command("load-test", _load_test)
     load_test.add_argument("--records", type=int, default=RECORDS_PER_MINUTE)
     load_test.add_argument("--padding-bytes", type=int, default=RECORD_BYTES)
+    load_test.add_argument("--paced", action="store_true", help="send at the target rate")
 
     jobs = command("run", _run).add_subparsers(required=True, metavar="JOB")
     for name, job in catalog.all_jobs().items():
-        _add_job_options(jobs.add_parser(name, help=catalog.purpose(job), parents=[data]), job)
+        _add_job_options(jobs.add_parser(name, help=catalog.purpose(job)), job)
     return parser
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: catalog.Job) -> None:
     parser.set_defaults(job=job)
+    _data_options(parser)
     output = parser.add_mutually_exclusive_group()
     output.add_argument("--save", metavar="PATH", help="write the result as Parquet to a new path")
     output.add_argument("--show", type=int, metavar="ROWS", help="print this many result rows")
     for option in catalog.options(job):
-        if option.annotation in _CONVERTERS:
+        if option.name == "database":
+            parser.add_argument(
+                "--database", action="store_true", default=argparse.SUPPRESS, help=_DATABASE_HELP
+            )
+        elif option.annotation in _CONVERTERS:
             is_key = option.annotation is bytes
             parser.add_argument(
                 f"--{option.name.replace('_', '-')}",

@@ -50,5 +50,6 @@ def date_agreement(first: Column, second: Column) -> Column:
 def name_agreement(first: Column, second: Column) -> Column:
     """For two lists of name words: `same`, `one_edit`, `two_edits`, `contained` or `different`."""
     by_edits = F.get(F.lit(["same", "one_edit", "two_edits"]), word_edits(first, second))
-    is_contained = (unshared_words(first, second) == 0) & (F.least(F.size(first), F.size(second)) > 1)
+    are_full_names = F.least(F.size(first), F.size(second)) > 1
+    is_contained = are_full_names & (unshared_words(first, second) == 0)
     return F.coalesce(by_edits, F.when(is_contained, "contained").otherwise("different"))

@@ -14,8 +14,6 @@ _BLOCK_BYTES = 64
 _INNER_PAD = 0x36
 _OUTER_PAD = 0x5C
 
-_DATE_LENGTH = len("yyyy-MM-dd")
-
 
 def is_uuid(text: Column) -> Column:
     """Whether `text` is exactly 8-4-4-4-12 hex digits, in either case."""
@@ -23,15 +21,15 @@ def is_uuid(text: Column) -> Column:
 
 
 def identity_text(name: Column, dob: Column) -> Column:
-    """An identity as one string, `yyyy-MM-dd|name`. The fixed-width date makes it unambiguous."""
+    """An identity as one string, `yyyy-MM-dd|name`. No date holds a `|`, so it is unambiguous."""
     return F.concat(dob.cast("string"), F.lit("|"), name)
 
 
 def identity_columns(text: Column) -> list[Column]:
     """The `name` and `dob` that `identity_text` joined."""
     return [
-        F.substr(text, F.lit(_DATE_LENGTH + 2)).alias("name"),
-        F.substring(text, 1, _DATE_LENGTH).cast("date").alias("dob"),
+        F.substr(text, F.instr(text, "|") + 1).alias("name"),
+        F.substring_index(text, "|", 1).cast("date").alias("dob"),
     ]
 
 

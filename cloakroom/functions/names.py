@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 # Forms of address and generational suffixes, which say nothing about who is meant.
 TITLES = ["dr", "prof", "mr", "mrs", "ms", "miss", "mx", "jr", "sr", "ii", "iii", "md", "phd"]
 
+# Consuming one code point per match keeps the search from resuming inside a surrogate pair.
+_TRIGRAM = r"(?s)(?=(...))."
+
 
 def plain_name(name: Column) -> Column:
     """A name in lower case, without accents and with tidy spacing."""
@@ -27,18 +30,8 @@ def name_words(name: Column) -> Column:
 
 
 def trigrams(text: Column) -> Column:
-    """The distinct runs of three code points in a text, sorted."""
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(_TRIGRAM), 1)))
-
-
-# Consuming one code point per match keeps the search from resuming inside a surrogate pair.
-_TRIGRAM = r"(?s)(?=(...))."
-
-
-def jaccard(first: Column, second: Column) -> Column:
-    """Shared over total elements of two arrays without repeats; 0 if either is empty."""
-    shared = F.size(F.array_intersect(first, second))
-    return shared / F.greatest(F.size(first) + F.size(second) - shared, F.lit(1))
+    """The distinct runs of three code points in a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_TRIGRAM), 1))
 
 
 def edit_distance(first: Column, second: Column, limit: int) -> Column:

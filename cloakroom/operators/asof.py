@@ -31,8 +31,8 @@ def as_of_join(
     details = [column for column in events.columns if column not in (*keys, *event_order)]
 
     def on_timeline(rows: DataFrame, order: Sequence[str], turn: int, *columns) -> DataFrame:
-        time, row_id = order
-        position = [F.col(time).alias("_time"), F.lit(turn).alias("_turn"), F.col(row_id).alias("_id")]
+        time, row_id = map(F.col, order)
+        position = [time.alias("_time"), F.lit(turn).alias("_turn"), row_id.alias("_id")]
         return rows.select(*position, *columns)
 
     # Within one instant, events stand on the side that questions look to.

@@ -1,5 +1,7 @@
 """Matching people to the registry, and giving IDs to those it does not know."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,16 +39,14 @@ def issue_ids(records: DataFrame, secret_key: bytes | None = None) -> DataFrame:
 
 def identity_links(*stores: DataFrame) -> DataFrame:
     """Every pairing of an identity with an ID that any of the stores holds, once."""
-    first, *others = [store.select(*IDENTITY, "uuid") for store in stores]
-    for links in others:
-        first = first.unionByName(links)
-    return first.distinct()
+    links = [store.select(*IDENTITY, "uuid") for store in stores]
+    return reduce(DataFrame.union, links).distinct()
 
 
 def ids_ever_given(people: DataFrame, *stores: DataFrame) -> DataFrame:
     """Every `uuid` under which any of the stores has filed one of these people."""
-    named = distinct_identities(people)
-    return lookup_join(identity_links(*stores), named, IDENTITY, "left_semi").select("uuid").distinct()
+    links = lookup_join(identity_links(*stores), distinct_identities(people), IDENTITY, "left_semi")
+    return links.select("uuid").distinct()
 
 
 def anonymize(records: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ WITH message_texts AS (
     -- 0x5d and 0x37 are that key's bytes combined with the two HMAC pads.
     SELECT msg_id, ingest_ts, name, dob, favorite_color,
            r.uuid IS NULL AS is_new,
-           coalesce(r.uuid, concat_ws('-', h[1:8], h[9:12], '8' || h[14:16], '8' || h[18:20], h[21:32]))
-               AS uuid
+           coalesce(
+               r.uuid, concat_ws('-', h[1:8], h[9:12], '8' || h[14:16], '8' || h[18:20], h[21:32])
+           ) AS uuid
     FROM (
         SELECT *,
                sha256(unhex(repeat('5d', 64)) || unhex(sha256(

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cloakroom.functions.evaluation import evaluated_once
 from cloakroom.functions.payloads import (
     ISO_DATE,
     WIRE_KEYS,
@@ -42,11 +43,8 @@ STORE_RULES = Rules()
 def extract_fields(messages: DataFrame) -> DataFrame:
     """Add `malformed`, `name`, `dob_text` and `favorite_color`. No payload makes this fail."""
     parsed = parse_object(payload_text(F.col("payload")), WIRE_KEYS)
-    # Behind a generator the payload is parsed once. As a plain column, the parse would be copied
-    # into every filter that the optimizer pushes past it.
-    with_fields = messages.withColumn("_fields", F.explode(F.array(parsed)))
     fields = F.col("_fields")
-    return with_fields.select(
+    return messages.withColumn("_fields", evaluated_once(parsed)).select(
         *messages.columns,
         is_malformed(fields).alias("malformed"),
         object_field(fields, "name").alias("name"),

@@ -23,7 +23,7 @@ MIN_SLICE_ROWS = 5_000
 # Bounds both broadcasts below: the cut points and the slice totals.
 _MAX_SLICES = 16_384
 
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 16
 _SAMPLED_ROWS_PER_SLICE = 32
 
 
@@ -64,31 +64,32 @@ def with_running(
     order: Sequence[str],
     totals: dict[str, Running],
     min_slice_rows: int = MIN_SLICE_ROWS,
+    has_copies: bool = True,
 ) -> DataFrame:
     """The distinct rows, each with the named totals.
 
     `order` must tell a key's distinct rows apart and hold no nulls; keys may be null. The input is
-    read several times, so pass a table scan or materialized rows.
+    read several times, so pass a table scan or materialized rows. It is shuffled once, and once
+    more to drop repeated rows unless `has_copies` is false.
     """
+    distinct_rows = rows.distinct() if has_copies else rows
     n_rows = rows.count()
     if n_rows <= min_slice_rows:
-        return rows.distinct().withColumns(
+        return distinct_rows.withColumns(
             {name: total.along(total.value, keys, order) for name, total in totals.items()}
         )
 
     n_tasks = shuffle_partitions(rows.sparkSession)
     n_slices = min(math.ceil(n_rows / min_slice_rows), _SLICES_PER_TASK * n_tasks, _MAX_SLICES)
     cuts = _cut_points(rows, keys, order, slice_rows=math.ceil(n_rows / n_slices))
-    sliced = _with_slice(rows.distinct(), cuts, keys, order, n_slices)
+    sliced = _with_slice(distinct_rows, cuts, keys, order, n_slices)
     others = _totals_of_other_slices(sliced, totals)
+    whole_key = [
+        total.combine(total.along(total.value, [*keys, "_slice"], order), F.col(name)).alias(name)
+        for name, total in totals.items()
+    ]
     joined = sliced.join(F.broadcast(others), ["_key", "_slice"], "left")
-    return joined.select(
-        *rows.columns,
-        *[
-            total.combine(total.along(total.value, [*keys, "_slice"], order), F.col(name)).alias(name)
-            for name, total in totals.items()
-        ],
-    )
+    return joined.select(*rows.columns, *whole_key)
 
 
 def _cut_points(

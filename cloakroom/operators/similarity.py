@@ -13,7 +13,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.functions.names import edit_distance, jaccard, trigrams
+from cloakroom.functions.evaluation import evaluated_once
+from cloakroom.functions.names import edit_distance, trigrams
 from cloakroom.operators.skew import lookup_join
 from cloakroom.runtime.sizes import shuffle_partitions
 from cloakroom.runtime.workspace import materialize, side_by_side
@@ -109,9 +110,10 @@ def _split_by_segment(
         F.floor(entry_length * edge / n_segments).cast("int") + F.col("shift")
         for edge in (segment, segment + 1)
     )
+    segment_text = F.substr(rest, start + 1, end - start)
     return placed.where((entry_length >= 0) & (start >= 0) & (end <= F.col("length"))).select(
         "item",
-        F.xxhash64("block", entry_length, segment, F.substr(rest, start + 1, end - start)).alias("block"),
+        F.xxhash64("block", entry_length, segment, segment_text).alias("block"),
         F.concat(F.left(rest, start), F.substr(rest, end + 1)).alias("rest"),
         (entry_length - (end - start) >= n_segments).alias("can_split"),
     )
@@ -133,27 +135,40 @@ def nearest_by_trigrams(
     probes are also compared with its shortest entry, the best match for any that share with the
     entries only what those all have in common.
     """
+    n_tasks = shuffle_partitions(probes.sparkSession)
 
     def start(rows: DataFrame) -> DataFrame:
         texts = rows.where(F.length("text") >= 3).select("text").distinct()
         n_bands = F.when(F.col("size") <= _SMALL_SET, _BANDS + _SMALL_SET_BANDS).otherwise(_BANDS)
         return (
-            texts.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64("text"))
+            texts.repartition(n_tasks, F.xxhash64("text"))
             .withColumn("size", F.size(trigrams(F.col("text"))))
-            .select(F.struct("size", "text").alias("item"), F.sequence(F.lit(1), n_bands).alias("bands"))
+            .select(
+                F.struct("size", "text").alias("item"), F.sequence(F.lit(1), n_bands).alias("bands")
+            )
         )
 
     candidates = _blocked_pairs(
-        start(probes), start(entries), _split_by_band, _split_by_band, max_block_entries, True
+        start(probes),
+        start(entries),
+        _split_by_band,
+        _split_by_band,
+        max_block_entries,
+        also_least_entry=True,
     )
-    pairs = candidates.select(F.col("probe.text").alias("probe"), F.col("entry.text").alias("entry"))
-    similarity = jaccard(trigrams(F.col("probe")), trigrams(F.col("entry")))
+    sizes = F.col("probe.size"), F.col("entry.size")
+    shared = F.array_intersect(trigrams(F.col("probe.text")), trigrams(F.col("entry.text")))
     return (
-        pairs.distinct()
-        .groupBy("probe")
-        .agg(F.max(F.struct(similarity.alias("similarity"), "entry")).alias("best"))
-        .select("probe", "best.entry", "best.similarity")
+        candidates.where(F.least(*sizes) / F.greatest(*sizes) >= min_similarity)
+        .repartition(n_tasks, "probe")
+        .distinct()
+        .withColumn("n_shared", evaluated_once(F.size(shared)))
+        .withColumn("similarity", F.col("n_shared") / (sizes[0] + sizes[1] - F.col("n_shared")))
         .where(F.col("similarity") >= min_similarity)
+        .groupBy("probe")
+        .agg(F.max(F.struct("similarity", "entry.text")).alias("best"))
+        .select("probe.text", "best.text", "best.similarity")
+        .toDF("probe", "entry", "similarity")
     )
 
 
@@ -195,7 +210,9 @@ def _blocked_pairs(
 
         settled = lookup_join(entries, crowded, ["block"], "left_anti").select("block", "item")
         waiting_probes, entries = side_by_side(
-            probes.sparkSession, partial(_within, probes, crowded), partial(_within, entries, crowded)
+            probes.sparkSession,
+            partial(_within, probes, crowded),
+            partial(_within, entries, crowded),
         )
         if also_least_entry:
             settled = settled.union(entries.groupBy("block").agg(F.min("item")))

@@ -17,9 +17,12 @@ _MERGE_GROUPS = 256
 
 _MAX_HOT_KEYS = 1_000
 
+# Hot keys are cut into pieces this much smaller than a task, so that hashing evens them out.
+_PIECES_PER_TASK = 16
+
 
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
-    """The values that make up at least `min_share` of the rows: `value`, `approx_rows`.
+    """The values with at least `min_share` of the rows: `value`, `approx_rows`, `share`.
 
     This takes one pass and shuffles only fixed-size sketches, however many values there are.
     """
@@ -37,8 +40,9 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     total = sketches.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("n_rows").alias("n_rows"))
     return (
         total.select("n_rows", F.inline("top"))
-        .where(F.col("count") >= min_share * F.col("n_rows"))
-        .select(F.col("item").alias("value"), F.col("count").alias("approx_rows"))
+        .select("item", "count", F.col("count") / F.col("n_rows"))
+        .toDF("value", "approx_rows", "share")
+        .where(F.col("share") >= min_share)
     )
 
 
@@ -60,20 +64,26 @@ def lookup_join(
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    if fits_broadcast(rows):
+        # Too few to overfill a task, whatever their keys.
+        return rows.join(table, keys, how)
     if costly_rows:
         rows = materialize(rows)
 
     n_tasks = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
     min_share = max(0.25 / n_tasks, 1 / _MAX_HOT_KEYS)
-    hot_hashes = [row.value for row in frequent_values(rows, key_hash, min_share).collect()]
-    if not hot_hashes:
+    pieces = {
+        hot.value: math.ceil(hot.share * n_tasks * _PIECES_PER_TASK)
+        for hot in frequent_values(rows, key_hash, min_share).collect()
+    }
+    if not pieces:
         return rows.join(table, keys, how)
 
-    is_hot = key_hash.isin(hot_hashes)
+    pieces_by_hash = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
+    n_salts = F.when(key_hash.isin(*pieces), pieces_by_hash[key_hash]).otherwise(1)
     # The partition number also splits exact copies, and unlike `rand` it survives a retried task.
-    row_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(n_tasks))
-    last_salt = F.when(is_hot, n_tasks - 1).otherwise(0)
-    salted_rows = rows.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
+    row_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    joined = rows.withColumn("_salt", row_salt).join(salted_table, [*keys, "_salt"], how)
+    return joined.drop("_salt")

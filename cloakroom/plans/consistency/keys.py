@@ -29,9 +29,9 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("uuid", identity_text(F.col("name"), F.col("dob"))).alias("key_text"),
         "n_rows",
     )
-    present = read_table(spark, data_dir, "public_records").select(F.lit("public"), "uuid", F.lit(1))
+    public = read_table(spark, data_dir, "public_records")
     return (
-        appended.union(present)
+        appended.union(public.select(F.lit("public"), "uuid", F.lit(1)))
         .groupBy("store", "key_text")
         .agg(F.sum("n_rows").alias("n_rows"))
         .where(F.col("n_rows") > 1)

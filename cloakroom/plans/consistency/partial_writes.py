@@ -14,8 +14,8 @@ WRITE_TARGETS = ["registry", "public_new", "public_known"]
 
 def id_presence(**stores: DataFrame) -> DataFrame:
     """One row per `uuid` in any store, with a flag per store under its keyword."""
-    sightings = [rows.select("uuid", F.lit(i).alias("store")) for i, rows in enumerate(stores.values())]
-    flags = [F.bool_or(F.col("store") == i).alias(flag) for i, flag in enumerate(stores)]
+    sightings = [rows.select("uuid", F.lit(flag).alias("flag")) for flag, rows in stores.items()]
+    flags = [F.bool_or(F.col("flag") == flag).alias(flag) for flag in stores]
     return reduce(DataFrame.union, sightings).groupBy("uuid").agg(*flags)
 
 
@@ -57,7 +57,8 @@ def failed_write_impact(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if("in_public").alias("n_public"),
         )
     )
-    n_present = F.when(F.col("target") == "registry", F.col("n_registered")).otherwise(F.col("n_public"))
+    is_registry = F.col("target") == "registry"
+    n_present = F.when(is_registry, F.col("n_registered")).otherwise(F.col("n_public"))
     return (
         failures.join(per_batch, "batch_id", "left")
         .withColumn("n_still_missing", F.col("n_patients") - n_present)

@@ -62,10 +62,12 @@ def repair_public(public: KeyedTable, master: DataFrame, registry: DataFrame) ->
     return changes
 
 
-def repair_public_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_public_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Repair a copy of the public store and list every change."""
     return repair_public(
-        working_stores(spark, data_dir, "public_records").public,
+        working_stores(spark, data_dir, "public_records", output_dir=output_dir).public,
         read_table(spark, data_dir, "master_records"),
         read_table(spark, data_dir, "identity_registry"),
     )

@@ -49,12 +49,8 @@ def daily_color_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         levels.where(F.col("n_patients") > 0)
         .withColumn("until", F.coalesce("until", last_day))
-        .select(
-            F.explode(F.sequence(F.unix_date("day"), F.unix_date("until"))).alias("day_no"),
-            "favorite_color",
-            "n_patients",
-        )
-        .select(F.date_from_unix_date("day_no").alias("census_date"), "favorite_color", "n_patients")
+        .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.datediff("until", "day"))))
+        .select(F.date_add("day", "days_on").alias("census_date"), "favorite_color", "n_patients")
     )
 
 
@@ -73,16 +69,18 @@ def daily_new_and_returning(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(is_new).alias("n_new"),
         F.count_if(~is_new).alias("n_returning"),
     )
+    # This window has no partitions, but only one row per day.
     return days.withColumn("n_total", F.sum("n_new").over(Window.orderBy("ingest_date")))
 
 
 def daily_patient_sketches(master: DataFrame) -> DataFrame:
     """One row per day: its record count and a HyperLogLog sketch of its patient IDs."""
+    sketch = F.hll_sketch_agg("patient", _SKETCH_BITS)
     return (
         master.select(_ingest_date(), "msg_id", F.xxhash64("uuid").alias("patient"))
         .distinct()
         .groupBy("ingest_date")
-        .agg(F.count("*").alias("n_records"), F.hll_sketch_agg("patient", _SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("n_records"), sketch.alias("sketch"))
     )
 
 

@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT ingest_ts, lead(ingest_ts) OVER (PARTITION BY uuid ORDER BY ingest_ts, msg_id) AS valid_to
+    SELECT ingest_ts,
+           lead(ingest_ts) OVER (PARTITION BY uuid ORDER BY ingest_ts, msg_id) AS valid_to
     FROM (SELECT DISTINCT msg_id, uuid, ingest_ts FROM master_records)
 )
 SELECT ingest_ts::DATE AS ingest_date,

@@ -6,7 +6,8 @@ WITH marked AS (
     WINDOW patient AS (PARTITION BY uuid ORDER BY ingest_ts, msg_id)
 ), numbered AS (
     SELECT *,
-           count(*) FILTER (is_start) OVER (PARTITION BY uuid ORDER BY ingest_ts, msg_id) AS spell_no
+           count(*) FILTER (is_start) OVER (PARTITION BY uuid ORDER BY ingest_ts, msg_id)
+               AS spell_no
     FROM marked
 )
 SELECT uuid, spell_no, favorite_color,

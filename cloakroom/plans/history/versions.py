@@ -61,7 +61,7 @@ def merge_versions(history: KeyedTable, records: DataFrame) -> DataFrame:
         .when(F.col("version_no") != old_number, "unchanged")
     )
     changes = materialize(
-        with_running(tails, ["uuid"], _VERSION_ORDER, totals)
+        with_running(tails, ["uuid"], _VERSION_ORDER, totals, has_copies=False)
         .withColumn("version_no", first_number + F.col("n_earlier"))
         .select(*stored.columns, change_type.alias("change_type"))
         .where(F.col("change_type").isNotNull())
@@ -79,7 +79,9 @@ def _neighbours() -> dict[str, Running]:
     return {"n_earlier": rows_before(), "valid_to": Running("min", F.col("valid_from"), "after")}
 
 
-def history_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def history_versions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the version history of the audit store and return it."""
     history = open_history(spark, output_dir or new_folder(spark, "history"))
     return history.replace(build_versions(read_table(spark, data_dir, "master_records")))
@@ -130,7 +132,7 @@ def history_color_spells(spark: SparkSession, data_dir: str) -> DataFrame:
         "valid_to": Running("min", F.col("ingest_ts"), "after"),
         "n_beyond": Running("max", F.col("n_remaining"), "after"),
     }
-    return with_running(starts, ["uuid"], RECORD_ORDER, among_starts).select(
+    return with_running(starts, ["uuid"], RECORD_ORDER, among_starts, has_copies=False).select(
         "uuid",
         (F.col("n_earlier") + 1).alias("spell_no"),
         "favorite_color",

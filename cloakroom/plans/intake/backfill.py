@@ -27,10 +27,10 @@ def backfill(archive: DataFrame, stores: Stores, secret_key: bytes) -> BatchRepo
 
 
 def backfill_public_store(
-    spark: SparkSession, data_dir: str, secret_key: bytes = TRIAL_KEY
+    spark: SparkSession, data_dir: str, secret_key: bytes = TRIAL_KEY, output_dir: str | None = None
 ) -> DataFrame:
-    """Each patient's current colour under a repeatable pseudonym, built from the message archive."""
-    stores = working_stores(spark, data_dir, "identity_registry")
+    """Each patient's current colour under a repeatable pseudonym, from the message archive."""
+    stores = working_stores(spark, data_dir, "identity_registry", output_dir=output_dir)
     backfill(read_messages(spark, data_dir), stores, secret_key)
     return stores.public.read()
 
@@ -46,11 +46,13 @@ def recover_quarantined(stores: Stores, rules: Rules = WIDER_RULES) -> BatchRepo
     return report
 
 
-def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine the unfit messages, replay them under wider rules, and report on each."""
-    stores = working_stores(spark, data_dir, "identity_registry")
-    messages = read_messages(spark, data_dir)
-    stores.quarantine.append(rejected(validate(messages)).distinct())
+    stores = working_stores(spark, data_dir, "identity_registry", output_dir=output_dir)
+    if not stores.quarantine.is_written():
+        stores.quarantine.append(rejected(validate(read_messages(spark, data_dir))).distinct())
     recover_quarantined(stores)
 
     recovered = attach_ids(

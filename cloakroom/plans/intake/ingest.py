@@ -15,6 +15,7 @@ import logging
 import math
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ class BatchReport:
         return (self.stage_ends["finish"] - self.start_ts).total_seconds()
 
     def end(self, *stages: str) -> None:
-        """Note that stages of `schemas.BATCH_STAGES` are over. Spark runs several of them as one."""
+        """Note that stages of `schemas.BATCH_STAGES` are over. Spark runs several as one."""
         self.stage_ends |= dict.fromkeys(stages, utc_clock())
 
 
@@ -177,23 +178,21 @@ def _count(identified: DataFrame, report: BatchReport) -> None:
 def _write(
     identified: DataFrame, stores: Stores, master: DataFrame, extent: _Extent, report: BatchReport
 ) -> None:
-    """Do the work for all stores at once, but let it take effect in order."""
+    """Write two stores at a time: registry and quarantine, then public and master."""
     spark = identified.sparkSession
     records = identified.where(F.col("reason").isNull())
 
-    def quarantine() -> None:
-        if report.n_rejected:
-            stores.quarantine.append(_in_few_files(rejected(identified), extent))
-
     def register() -> None:
         if report.n_from_new_people:
             stores.registry.append(identity_links(records.where("is_new")))
         report.end("registry_write")
 
-    def register_then_publish() -> None:
-        with cached(_public_changes(records, master, extent)) as changes:
-            side_by_side(spark, register, changes.count)
-            stores.public.upsert(_in_few_files(changes, extent))
+    def quarantine() -> None:
+        if report.n_rejected:
+            stores.quarantine.append(_in_few_files(rejected(identified), extent))
+
+    def publish(changes: DataFrame) -> None:
+        stores.public.upsert(changes)
         report.end("new_write", "known_write")
 
     def prepare_receipts() -> PendingWrite:
@@ -204,11 +203,11 @@ def _write(
         }
         return stores.master.prepare(_in_few_files(records.withColumns(stamp), extent))
 
+    plan_changes = partial(_public_changes, records, master, extent)
+    changes, *_ = side_by_side(spark, plan_changes, register, quarantine)
     if report.n_accepted:
-        receipts, *_ = side_by_side(spark, prepare_receipts, register_then_publish, quarantine)
+        receipts, _ = side_by_side(spark, prepare_receipts, partial(publish, changes))
         receipts.commit()
-    else:
-        quarantine()
 
 
 def _public_changes(records: DataFrame, master: DataFrame, extent: _Extent) -> DataFrame:

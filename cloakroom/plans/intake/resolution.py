@@ -32,9 +32,11 @@ def merge_known_patients(messages: DataFrame, registry: DataFrame, public: Keyed
     public.compact()
 
 
-def upsert_known_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_known_patients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge returning patients into a copy of the public store, and say what became of each row."""
-    stores = working_stores(spark, data_dir, "public_records")
+    stores = working_stores(spark, data_dir, "public_records", output_dir=output_dir)
     merge_known_patients(
         read_messages(spark, data_dir),
         read_table(spark, data_dir, "identity_registry"),

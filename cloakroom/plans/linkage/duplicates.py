@@ -35,40 +35,48 @@ def near_duplicates(registry: DataFrame) -> DataFrame:
     Matching is done on distinct lower-case spellings, and only the matches are expanded to entries.
     """
     spelled = registry.select(
-        F.col("dob").alias("group"), F.lower("name").alias("text"), F.struct("uuid", *IDENTITY).alias("entry")
+        F.col("dob").alias("group"),
+        F.lower("name").alias("text"),
+        F.struct("uuid", *IDENTITY).alias("entry"),
     )
-    group, text = F.col("group"), F.col("text")
+    one, other = F.col("one"), F.col("other")
+    # A spelling that matches itself gives each of its pairs in both orders.
+    is_one_spelling = (F.col("distance") == 0) & (F.col("reason") == "name")
+    pairs = (
+        _matching_spellings(spelled)
+        .join(spelled.toDF("dob_2", "text_2", "other"), ["dob_2", "text_2"])
+        .join(spelled.toDF("dob_1", "text_1", "one"), ["dob_1", "text_1"])
+        .where((one["uuid"] != other["uuid"]) & (~is_one_spelling | (one < other)))
+    )
+    sides = {"a": F.least(one, other), "b": F.greatest(one, other)}
+    described = [
+        entry[column].alias(f"{column}_{side}")
+        for side, entry in sides.items()
+        for column in [*IDENTITY, "uuid"]
+    ]
+    return pairs.select(*described, "distance", "reason")
+
+
+def _matching_spellings(spelled: DataFrame) -> DataFrame:
+    """Each birth date and spelling with those that it could be a slip for, registered or not."""
+    dob, text = F.col("group"), F.col("text")
     mistyped = edit_distance_join(spelled, None, MAX_TYPOS).select(
-        group, "probe", group, "entry", "distance", F.lit("name")
+        dob, "probe", dob, "entry", "distance", F.lit("name")
     )
     recased = (
-        spelled.groupBy(group, text)
+        spelled.groupBy(dob, text)
         .agg(F.count_distinct("entry.uuid").alias("n_ids"))
         .where(F.col("n_ids") > 1)
-        .select(group, text, group, text, F.lit(0), F.lit("name"))
+        .select(dob, text, dob, text, F.lit(0), F.lit("name"))
     )
     swapped = (
-        spelled.where(group < swap_day_and_month(group))
-        .select(group, text)
+        spelled.where(dob < swap_day_and_month(dob))
+        .select(dob, text)
         .distinct()
-        .select(group, text, swap_day_and_month(group), text, F.lit(0), F.lit("dob"))
-    )
-    matches = mistyped.union(recased).union(swapped).toDF(
-        "dob_1", "text_1", "dob_2", "text_2", "distance", "reason"
-    )
-    one, other = F.col("one"), F.col("other")
-    is_one_spelling = (F.col("distance") == 0) & (F.col("reason") == "name")
-    pairs = (
-        matches.join(spelled.toDF("dob_2", "text_2", "other"), ["dob_2", "text_2"])
-        .join(spelled.toDF("dob_1", "text_1", "one"), ["dob_1", "text_1"])
-        .where(F.when(is_one_spelling, one["uuid"] < other["uuid"]).otherwise(one["uuid"] != other["uuid"]))
-    )
-    sides = {"a": F.least(one, other), "b": F.greatest(one, other)}
-    return pairs.select(
-        *[entry[column].alias(f"{column}_{side}") for side, entry in sides.items() for column in registry.columns],
-        "distance",
-        "reason",
+        .select(dob, text, swap_day_and_month(dob), text, F.lit(0), F.lit("dob"))
     )
+    matches = mistyped.union(recased).union(swapped)
+    return matches.toDF("dob_1", "text_1", "dob_2", "text_2", "distance", "reason")
 
 
 def near_duplicate_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 def with_evidence(pairs: DataFrame) -> DataFrame:
     """Add `evidence`: numbers that describe how the two names and dates differ, in either order."""
-    worded = pairs.withColumns({f"words_{side}": name_words(F.col(f"name_{side}")) for side in "ab"})
+    worded = pairs.withColumns(
+        {"words_a": name_words(F.col("name_a")), "words_b": name_words(F.col("name_b"))}
+    )
     words, dobs = (F.col("words_a"), F.col("words_b")), (F.col("dob_a"), F.col("dob_b"))
     own_a, own_b = differing_parts(*words)
 
@@ -93,4 +95,5 @@ def learn_identity_matcher(
         model_path = f"{output_dir or new_folder(spark, 'matcher')}/model"
         train_matcher(training, model_path)
         scored = match_score(model_path, pairs)
-    return scored.select("pair_id", "pair_role", "score", (F.col("score") >= 0.5).alias("predicted"))
+    predicted = F.col("score") >= 0.5
+    return scored.select("pair_id", "pair_role", "score", predicted.alias("predicted"))

@@ -23,4 +23,6 @@ WITH RECURSIVE filed AS (
     FROM mapping JOIN master_records USING (uuid)
     QUALIFY row_number() OVER (PARTITION BY survivor_uuid ORDER BY ingest_ts DESC, msg_id DESC) = 1
 )
-SELECT uuid, survivor_uuid, n_ids, favorite_color FROM mapping LEFT JOIN colors USING (survivor_uuid)
+SELECT uuid, survivor_uuid, n_ids, favorite_color
+FROM mapping
+LEFT JOIN colors USING (survivor_uuid)

@@ -7,7 +7,7 @@ from cloakroom.functions.ids import identity_columns, identity_text
 from cloakroom.operators.components import connected_components
 from cloakroom.operators.latest import current_colors, latest_per
 from cloakroom.operators.skew import lookup_join
-from cloakroom.runtime.workspace import materialize
+from cloakroom.runtime.workspace import materialize, side_by_side
 from cloakroom.schemas import IDENTITY, RECORD_ORDER
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import Stores, working_stores
@@ -34,11 +34,13 @@ def cluster_identities(pairs: DataFrame) -> DataFrame:
 
     denials = verdicts.where(~F.col("same_person")).groupBy("a", "b").count()
     for side in "ab":
-        denials = lookup_join(denials, labels.toDF(side, f"component_{side}"), [side], costly_rows=True)
+        of_side = labels.toDF(side, f"component_{side}")
+        denials = lookup_join(denials, of_side, [side], costly_rows=True)
     conflicts = denials.where(F.col("component_a") == F.col("component_b")).select(
         F.col("component_a").alias("component"), "count"
     )
-    members = labels.select("component", F.struct(*identity_columns(F.col("node"))).alias("identity"))
+    identity = F.struct(*identity_columns(F.col("node")))
+    members = labels.select("component", identity.alias("identity"))
     clusters = materialize(
         members.unionByName(conflicts, allowMissingColumns=True)
         .groupBy("component")
@@ -64,9 +66,8 @@ def cluster_reviewed_identities(spark: SparkSession, data_dir: str) -> DataFrame
 
 def surviving_ids(registry: DataFrame, master: DataFrame, pairs: DataFrame) -> DataFrame:
     """For every `uuid`, the smallest ID of its person as `survivor_uuid`, and their `n_ids`."""
-    filed_under = (
-        registry.unionByName(master.select(*registry.columns))
-        .select(identity_text(F.col("name"), F.col("dob")), F.concat(F.lit(_ID_MARK), "uuid"))
+    filed_under = registry.unionByName(master.select(*registry.columns)).select(
+        identity_text(F.col("name"), F.col("dob")), F.concat(F.lit(_ID_MARK), "uuid")
     )
     confirmed = pairs.where("same_person").select(_side("a"), _side("b"))
     ids = (
@@ -86,12 +87,15 @@ def surviving_ids(registry: DataFrame, master: DataFrame, pairs: DataFrame) -> D
     )
 
 
-def merge_ids(registry: DataFrame, master: DataFrame, pairs: DataFrame, target: Stores) -> DataFrame:
+def merge_ids(
+    registry: DataFrame, master: DataFrame, pairs: DataFrame, target: Stores
+) -> DataFrame:
     """Write the mapping to surviving IDs, then a registry and a public store that use it.
 
     Audit records keep the IDs they were stored under. The mapping, which is returned, leads there.
     """
-    mapping = write_table(surviving_ids(registry, master, pairs), f"{target.private_dir}/merged_ids")
+    survivors = surviving_ids(registry, master, pairs)
+    mapping = write_table(survivors, f"{target.private_dir}/merged_ids")
     retired = mapping.where(F.col("uuid") != F.col("survivor_uuid")).drop("n_ids")
 
     def under_survivors(rows: DataFrame) -> DataFrame:
@@ -99,15 +103,20 @@ def merge_ids(registry: DataFrame, master: DataFrame, pairs: DataFrame, target:
             "uuid", F.coalesce("survivor_uuid", "uuid")
         )
 
-    target.registry.replace(under_survivors(registry.select(*IDENTITY, "uuid")))
     latest = latest_per(master.select("uuid", *RECORD_ORDER, "favorite_color"), ["uuid"])
-    target.public.replace(current_colors(under_survivors(latest)))
+    side_by_side(
+        registry.sparkSession,
+        lambda: target.registry.replace(under_survivors(registry.select(*IDENTITY, "uuid"))),
+        lambda: target.public.replace(current_colors(under_survivors(latest))),
+    )
     return mapping
 
 
-def merge_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_duplicate_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fold each person's IDs into one, and list every ID with its survivor and their colour."""
-    stores = working_stores(spark, data_dir)
+    stores = working_stores(spark, data_dir, output_dir=output_dir)
     mapping = merge_ids(
         read_table(spark, data_dir, "identity_registry"),
         read_table(spark, data_dir, "master_records"),
@@ -115,4 +124,5 @@ def merge_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         stores,
     )
     colors = stores.public.read().withColumnRenamed("uuid", "survivor_uuid")
-    return lookup_join(mapping, colors, ["survivor_uuid"]).select(*mapping.columns, "favorite_color")
+    colored = lookup_join(mapping, colors, ["survivor_uuid"])
+    return colored.select(*mapping.columns, "favorite_color")

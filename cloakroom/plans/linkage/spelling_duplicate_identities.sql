@@ -1,7 +1,8 @@
 WITH plain AS (
-    -- DuckDB cannot decompose text. Its strip_accents agrees on alphabets such as Latin and Cyrillic.
+    -- DuckDB cannot decompose text. Its strip_accents agrees on Latin and Cyrillic letters.
     SELECT *,
-           trim(regexp_replace(strip_accents(lower(name)), '[ \t\n\r]+', ' ', 'g'), ' ') AS plain_name
+           trim(regexp_replace(strip_accents(lower(name)), '[ \t\n\r]+', ' ', 'g'), ' ')
+               AS plain_name
     FROM identity_registry
 )
 SELECT name, dob, uuid, plain_name,

@@ -47,7 +47,9 @@ def suggest_matches_for_new(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_matches(unregistered_among(records, registry), registry)
 
 
-def approx_nearest_name(spark: SparkSession, data_dir: str, min_similarity: float = 0.6) -> DataFrame:
+def approx_nearest_name(
+    spark: SparkSession, data_dir: str, min_similarity: float = 0.6
+) -> DataFrame:
     """For lookups that found nobody, the most similar registered name, whatever the birth date."""
     registry = read_table(spark, data_dir, "identity_registry")
     requests = requests_of_kind(read_table(spark, data_dir, "access_requests"), "lookup")

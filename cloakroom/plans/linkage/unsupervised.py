@@ -1,16 +1,18 @@
 """Linking the registry to itself without labels, after Fellegi and Sunter (1969).
 
-A pair of entries shows a pattern: how far the names agree and how far the birth dates do. Its weight
-is the evidence in bits, log2 of how much likelier the pattern is for one person (m) than for two (u).
+A pair of entries shows a pattern: how far the names agree and how far the birth dates do. Its
+weight is the evidence in bits: log2 of how much likelier it is for one person (m) than for two (u).
 
 - u for dates follows exactly from how many entries have each birth date.
-- u for names is measured on decoys: the same search with every birth date moved, so that whatever
-  it finds is chance.
-- m, and the number of true pairs, are fitted to the surplus over chance by expectation maximization.
+- u for names is measured on decoys: the same search, run within random groups of entries instead
+  of birth dates, so that whatever it finds is chance.
+- m, and the number of true pairs, are fitted to the surplus over chance by expectation
+  maximization.
 
-Spark finds and counts the pairs. Only the counts of the twelve patterns are collected for the fit.
+Spark finds and counts the pairs. Only the counts of the sixteen patterns are collected for the fit.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,23 +21,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.functions.agreement import date_agreement, date_slip_key, name_agreement
-from cloakroom.functions.ids import identity_text
+from cloakroom.functions.ids import identity_columns, identity_text
 from cloakroom.functions.names import name_words, plain_name
 from cloakroom.operators.components import connected_components
 from cloakroom.operators.similarity import edit_distance_join
 from cloakroom.operators.skew import lookup_join
 from cloakroom.plans.linkage.duplicates import MAX_TYPOS
 from cloakroom.runtime.sizes import spread
-from cloakroom.runtime.workspace import materialize
+from cloakroom.runtime.workspace import materialize, side_by_side
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_table
 
 NAME_LEVELS = ["same", "one_edit", "two_edits", "contained"]
-DATE_LEVELS = ["same", "swapped", "century"]
+DATE_LEVELS = ["same", "swapped", "century", "placeholder"]
 
 _PATTERN = ["name_agreement", "dob_agreement"]
-_DECOY = "decoy"
-_DECOY_SHIFT_DAYS = 400
+
+# A date that this many entries hold stands for "unknown", and sharing it is a level of its own.
+_PLACEHOLDER_SHARE = 0.005
+_PLACEHOLDER_MIN_ENTRIES = 20
+
+_DECOY_GROUP_SIZE = 64
 _EM_STEPS = 200
 
 # Added to every count, so that no estimate is exactly zero.
@@ -52,89 +58,117 @@ class _Linkage:
 def _learn(registry: DataFrame) -> _Linkage:
     """Reduce entries to forms (birth date and significant words), pair those, and fit weights."""
     spark = registry.sparkSession
-    words = F.col("words")
+    spelling = F.array_join(name_words(plain_name(F.col("name"))), " ")
+    entries = materialize(spread(registry).withColumn("text", spelling))
     # A name without significant words resembles nothing, so it keeps a form of its own.
-    spelling = F.when(F.size(words) > 0, F.array_join(words, " ")).otherwise(F.concat(F.lit("?"), "name"))
-    entries = materialize(
-        spread(registry)
-        .withColumn("words", name_words(plain_name(F.col("name"))))
-        .withColumn("form", identity_text(spelling, F.col("dob")))
+    text = F.coalesce(F.nullif("text", F.lit("")), F.concat(F.lit("?"), "name"))
+    entries = entries.withColumn("form", identity_text(text, F.col("dob")))
+    named = entries.where(F.col("text") != "")
+
+    n_entries = named.count()
+    n_decoy_groups = max(math.ceil(n_entries / _DECOY_GROUP_SIZE), 1)
+    dates = named.groupBy("dob").count()
+    crowd = max(_PLACEHOLDER_SHARE * n_entries, _PLACEHOLDER_MIN_ENTRIES)
+    crowded_days = dates.where(F.col("count") >= crowd).select(F.unix_date("dob"))
+    placeholders = [day for (day,) in crowded_days.collect()]
+
+    pairs, comparisons = side_by_side(
+        spark,
+        lambda: materialize(_with_patterns(_similar_forms(named, n_decoy_groups), placeholders)),
+        lambda: _date_comparisons(dates, placeholders),
     )
-    named = entries.where(F.size(words) > 0)
-    forms = materialize(named.groupBy("form", "dob", "words").agg(F.count("*").alias("n_entries")))
-    pairs = materialize(_similar_forms(forms))
+    comparisons["all"] = n_entries * (n_entries - 1) / 2
+    n_unrelated = comparisons["all"] - sum(comparisons.get(level, 0) for level in DATE_LEVELS)
+    comparisons["different"] = n_unrelated / n_decoy_groups
     found = pairs.groupBy(*_PATTERN).agg(F.sum("n_pairs")).collect()
-    weights = _fit({(name, dob): n for name, dob, n in found}, _comparisons(forms))
+    weights = _fit({(name, dob): n for name, dob, n in found}, comparisons)
     return _Linkage(entries, pairs, spark.createDataFrame(weights))
 
 
-def _search_keys(dob: Column) -> Column:
-    """A birth date's own key and its decoy key, each with the flag `is_decoy`."""
-    moved = date_slip_key(F.date_sub(dob, _DECOY_SHIFT_DAYS))
-    keys = F.stack(F.lit(2), date_slip_key(dob), F.lit(False), moved, F.lit(True))
-    return keys.alias("group", "is_decoy")
-
-
-def _similar_forms(forms: DataFrame) -> DataFrame:
-    """Forms `a` and `b` with near names and dates, their pattern, and the entry pairs behind them."""
-    variants = [F.col("words"), F.sort_array("words"), F.slice("words", 1, 2)]
-    texts = F.array_distinct(F.array(*[F.array_join(words, " ") for words in variants]))
-    spelled = forms.select(F.struct(*forms.columns).alias("side"), F.explode(texts).alias("text"))
-    probes = spelled.select("side", "text", _search_keys(F.col("side.dob")))
-    targets = probes.where(~F.col("is_decoy")).drop("is_decoy")
-
-    a, b = F.col("a"), F.col("b")
-    near = (
-        edit_distance_join(probes, targets, MAX_TYPOS)
-        .join(probes.withColumnsRenamed({"side": "a", "text": "probe"}), ["group", "probe"])
-        .join(targets.withColumnsRenamed({"side": "b", "text": "entry"}), ["group", "entry"])
+def _similar_forms(entries: DataFrame, n_decoy_groups: int) -> DataFrame:
+    """Forms `a` and `b` with near names, and with near dates or else the same decoy group."""
+    decoy_group = -1 - F.pmod(F.xxhash64("form"), F.lit(n_decoy_groups))
+    forms = materialize(
+        entries.groupBy("form", "dob", "text")
+        .agg(F.count("*").alias("n_entries"))
+        .withColumn("group", F.explode(F.array(date_slip_key(F.col("dob")), decoy_group)))
+        .select("group", "text", F.struct("form", "n_entries").alias("side"))
     )
-    is_one_form = a["form"] == b["form"]
-    n_pairs = F.when(is_one_form, a["n_entries"] * (a["n_entries"] - 1) / 2).otherwise(
-        a["n_entries"] * b["n_entries"]
+    mistyped = (
+        edit_distance_join(forms, None, MAX_TYPOS)
+        .join(forms.toDF("group", "probe", "a"), ["group", "probe"])
+        .join(forms.toDF("group", "entry", "b"), ["group", "entry"])
     )
-    dob_agreement = F.when(F.col("is_decoy"), _DECOY).otherwise(date_agreement(a["dob"], b["dob"]))
     return (
-        near.where((F.col("is_decoy") | (a["form"] <= b["form"])) & (n_pairs > 0))
-        .select("a", "b", "is_decoy")
+        mistyped.select("a", "b")
+        .union(_reworded(forms))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
-        .select(
-            a["form"].alias("a"),
-            b["form"].alias("b"),
-            name_agreement(a["words"], b["words"]).alias("name_agreement"),
-            dob_agreement.alias("dob_agreement"),
-            n_pairs.alias("n_pairs"),
-        )
     )
 
 
-def _comparisons(forms: DataFrame) -> dict[str, float]:
-    """How many pairs of entries there are per date agreement, among decoys, and in `all`.
+def _reworded(forms: DataFrame) -> DataFrame:
+    """Pairs in which `b` has all words of `a` in any order, or just two of its outer ones.
+
+    Shortened names meet only whole ones. Many long names that start alike are never paired.
+    """
+
+    def in_any_order(words: Column) -> Column:
+        return F.array_join(F.sort_array(words), " ")
+
+    words = F.split("text", " ")
+    ends = F.array(F.element_at(words, 1), F.element_at(words, -1))
+    variants = F.array_distinct(F.array(*map(in_any_order, [words, F.slice(words, 1, 2), ends])))
+    pairs = lookup_join(
+        forms.select("group", F.explode(variants).alias("words"), F.col("side").alias("a")),
+        forms.select("group", in_any_order(words).alias("words"), F.col("side").alias("b")),
+        ["group", "words"],
+        "inner",
+    )
+    return pairs.where((F.col("a") != F.col("b")) | (F.col("a.n_entries") > 1)).select("a", "b")
+
+
+def _with_patterns(pairs: DataFrame, placeholders: list[int]) -> DataFrame:
+    """For pairs of forms: their pattern, and how many pairs of entries stand behind them."""
+    name_a, dob_a = identity_columns(F.col("a.form"))
+    name_b, dob_b = identity_columns(F.col("b.form"))
+    n_a, n_b = F.col("a.n_entries"), F.col("b.n_entries")
+    return pairs.select(
+        F.col("a.form").alias("a"),
+        F.col("b.form").alias("b"),
+        name_agreement(F.split(name_a, " "), F.split(name_b, " ")).alias("name_agreement"),
+        _date_level(dob_a, dob_b, placeholders).alias("dob_agreement"),
+        F.when(F.col("a") == F.col("b"), n_a * (n_a - 1) / 2).otherwise(n_a * n_b).alias("n_pairs"),
+    )
+
+
+def _date_level(first: Column, second: Column, placeholders: list[int]) -> Column:
+    is_placeholder = (first == second) & F.unix_date(first).isin(placeholders)
+    return F.when(is_placeholder, "placeholder").otherwise(date_agreement(first, second))
+
+
+def _date_comparisons(dates: DataFrame, placeholders: list[int]) -> dict[str, float]:
+    """How many pairs of entries there are at each level of date agreement.
 
     This pairs dates, not entries, and the calendar has at most 200 dates to a key.
     """
-    dates = forms.groupBy("dob").agg(F.sum("n_entries").cast("double").alias("n"))
-    others = dates.select(date_slip_key(F.col("dob")).alias("group"), F.struct("dob", "n").alias("other"))
-    n, is_decoy = F.col("n"), F.col("is_decoy")
-    is_same = ~is_decoy & (F.col("dob") == F.col("other.dob"))
-    level = F.when(is_decoy, _DECOY).otherwise(date_agreement(F.col("dob"), F.col("other.dob")))
-    n_pairs = n * (F.col("other.n") - is_same.cast("int")) / F.when(is_decoy, 1).otherwise(2)
-    counts = (
-        dates.select("*", _search_keys(F.col("dob")))
-        .join(others, "group")
-        .groupBy(level)
-        .agg(F.sum(n_pairs), F.sum(F.when(is_same, n).otherwise(0)))
+    keyed = dates.select(date_slip_key(F.col("dob")), "dob", F.col("count").cast("double"))
+    dob_a, dob_b = F.col("dob_a"), F.col("dob_b")
+    n_pairs = F.col("n_a") * (F.col("n_b") - (dob_a == dob_b).cast("int")) / 2
+    return dict(
+        keyed.toDF("key", "dob_a", "n_a")
+        .join(keyed.toDF("key", "dob_b", "n_b"), "key")
+        .groupBy(_date_level(dob_a, dob_b, placeholders))
+        .agg(F.sum(n_pairs))
         .collect()
     )
-    n_entries = sum(n_entries for _, _, n_entries in counts)
-    return {level: pairs for level, pairs, _ in counts} | {"all": n_entries * (n_entries - 1) / 2}
 
 
 def _fit(found: dict[tuple[str, str], float], comparisons: dict[str, float]) -> pa.Table:
-    counts = np.array([[found.get((name, dob), 0.0) for dob in DATE_LEVELS] for name in NAME_LEVELS])
-    decoys = np.array([found.get((name, _DECOY), 0.0) for name in NAME_LEVELS])
-    date_pairs = np.array([comparisons.get(level, 0.0) for level in DATE_LEVELS]) + _SMOOTHING
-    u_name = (decoys + _SMOOTHING) / (comparisons.get(_DECOY, 0.0) + 1)
+    counts = np.array([[found.get((name, dob), 0) for dob in DATE_LEVELS] for name in NAME_LEVELS])
+    decoys = np.array([found.get((name, "different"), 0) for name in NAME_LEVELS])
+    date_pairs = np.array([comparisons.get(level, 0) for level in DATE_LEVELS]) + _SMOOTHING
+    u_name = (decoys + _SMOOTHING) / (comparisons["different"] + 1)
     u_date = date_pairs / (comparisons["all"] + 1)
     by_chance = np.outer(u_name, date_pairs)
 
@@ -173,16 +207,17 @@ def learn_registry_linkage(
     The registered IDs play no part, so they can be used to judge the result.
     """
     learned = _learn(read_table(spark, data_dir, "identity_registry"))
+    weight = (F.col("name_weight") + F.col("dob_weight")).alias("match_weight")
     convincing = learned.weights.where(F.col("match_probability") >= min_probability).select(
-        *_PATTERN,
-        F.struct("match_probability", (F.col("name_weight") + F.col("dob_weight")).alias("match_weight")).alias("link"),
+        *_PATTERN, F.struct("match_probability", weight).alias("link")
     )
     links = lookup_join(learned.pairs, convincing, _PATTERN, "inner")
+    components = connected_components(links.select("a", "b")).withColumnRenamed("node", "form")
     linked_forms = materialize(
         links.select(F.explode(F.array("a", "b")).alias("form"), "link")
         .groupBy("form")
         .agg(F.max("link").alias("link"))
-        .join(connected_components(links.select("a", "b")).withColumnRenamed("node", "form"), "form")
+        .join(components, "form")
     )
     members = materialize(
         lookup_join(learned.entries, linked_forms, ["form"]).select(

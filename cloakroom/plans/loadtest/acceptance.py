@@ -14,7 +14,7 @@ from cloakroom.targets import ACCEPTANCE_SECONDS, LOAD_SECONDS, RECORDS_PER_MINU
 
 
 def load_test_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each load: were its valid records sent within a minute, stored in time and made public?"""
+    """For each load: were its valid records sent within a minute, stored in time and public?"""
     sent = read_table(spark, data_dir, "sent_records")
     valid = sent.where(STORE_RULES.record_fits())
     loads = sent.groupBy("load_id").agg(

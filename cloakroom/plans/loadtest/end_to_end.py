@@ -1,53 +1,29 @@
-"""Load tests that send records through the real ingest stream: one for results, one for speed."""
+"""Sending records through the real ingest and checking what became of every person."""
 
-import math
-from datetime import date, datetime
+import time
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloakroom.functions.times import instant, seconds_between, utc_clock
-from cloakroom.operators.identity import issue_ids
+from cloakroom.functions.times import instant, utc_clock
 from cloakroom.operators.records import STORE_RULES
 from cloakroom.operators.skew import lookup_join
-from cloakroom.plans.intake.ingest import BatchReport
-from cloakroom.plans.loadtest.loads import choose_half
-from cloakroom.plans.registry.loading import insert_if_absent
-from cloakroom.runtime.sizes import core_count
-from cloakroom.runtime.workspace import materialize, new_folder
+from cloakroom.plans.loadtest.loads import invented_load, preregister_half
+from cloakroom.runtime.workspace import new_folder
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import Stores, working_stores
-from cloakroom.sources.synthetic import synthetic_patients
-from cloakroom.sources.topics import FolderTopic, Topic, as_messages, deliveries
+from cloakroom.sources.topics import FolderTopic, Topic, as_messages
 from cloakroom.streaming.ingest.job import ingest_job
-from cloakroom.targets import (
-    ACCEPTANCE_SECONDS,
-    LATENCY_SECONDS,
-    LOAD_SECONDS,
-    RECORD_BYTES,
-    RECORDS_PER_MINUTE,
-)
-
-# A full load is sent in waves of two seconds' traffic each.
-_MAX_WAVES = LOAD_SECONDS // LATENCY_SECONDS
-_WAVE_RECORDS = RECORDS_PER_MINUTE / _MAX_WAVES
-
-
-def preregister_half(sent: DataFrame, stores: Stores) -> DataFrame:
-    """Register the people of about half the valid records, so that both ingest paths get traffic."""
-    chosen = choose_half(sent).where(STORE_RULES.record_fits() & F.col("chosen"))
-    entries = materialize(issue_ids(chosen))
-    insert_if_absent(stores.registry, entries)
-    return entries
+from cloakroom.targets import ACCEPTANCE_SECONDS
 
 
 def verify_load(sent: DataFrame, preregistered: DataFrame, stores: Stores) -> DataFrame:
     """For everyone who was validly sent: are they registered once, under their ID, and public?"""
-    people = sent.where(STORE_RULES.record_fits()).groupBy(*IDENTITY).agg(F.count("*").alias("n_sent"))
+    valid = sent.where(STORE_RULES.record_fits())
+    people = valid.groupBy(*IDENTITY).agg(F.count("*").alias("n_sent"))
     entries = (
-        stores.registry.read()
+        stores.registry.entries_for(valid)
         .groupBy(*IDENTITY)
         .agg(F.count("*").alias("n_entries"), F.min("uuid").alias("uuid"))
     )
@@ -78,93 +54,18 @@ def load_test_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_load(sent, preregistered, stores)
 
 
-def time_load(
-    sent: DataFrame,
-    topic: Topic,
-    stores: Stores,
-    padding_bytes: int = RECORD_BYTES,
-    interval: str = "100 milliseconds",
+def probe_ingest(
+    topic: Topic, stores: Stores, n_records: int = 10, wait_seconds: float = ACCEPTANCE_SECONDS
 ) -> DataFrame:
-    """Publish records as fast as possible to a running ingest, and measure it in one row.
+    """Send invented people to an ingest that runs elsewhere, wait, and list those it failed.
 
-    Each message carries a note of `padding_bytes`, which the ingest has to read past. A record's
-    delay runs from the start of its wave's sending to the end of the batch that stored it, when
-    every store shows it.
+    The people stay in the stores, so this is meant for a test deployment.
     """
-    spark = sent.sparkSession
-    n_sent = sent.count()
-    batch_ends: dict[int, datetime] = {}
-
-    def note_end(report: BatchReport) -> None:
-        batch_ends[report.batch_id] = report.stage_ends["finish"]
-
-    query = ingest_job(topic.stream(), stores, on_batch=note_end).start(interval)
-    try:
-        first_send = utc_clock()
-        _send_in_waves(sent, n_sent, topic, padding_bytes)
-        last_send = utc_clock()
-        query.processAllAvailable()
-    finally:
-        query.stop()
-
-    ends = pa.table(
-        {
-            "batch_id": pa.array(batch_ends.keys(), pa.int64()),
-            "visible_ts": pa.array(batch_ends.values(), pa.timestamp("us")),
-        }
-    )
-    stored = stores.master.read().where(F.col("stored_ts") >= instant(first_send))
-    visible = lookup_join(
-        stored.select("msg_id", "batch_id", "ingest_ts"),
-        spark.createDataFrame(ends, "batch_id bigint, visible_ts timestamp_ntz"),
-        ["batch_id"],
-    )
-    delay = seconds_between(F.col("ingest_ts"), F.col("visible_ts"))
-    total_seconds = seconds_between(instant(first_send), F.max("visible_ts"))
-    settle_seconds = seconds_between(instant(last_send), F.max("visible_ts"))
-    per_minute = F.try_divide(F.lit(60.0 * n_sent), total_seconds)
-    return visible.agg(
-        F.lit(n_sent).cast("bigint").alias("n_sent"),
-        F.count("*").alias("n_stored"),
-        F.lit(padding_bytes).alias("padding_bytes"),
-        F.lit(len(batch_ends)).alias("n_batches"),
-        F.lit((last_send - first_send).total_seconds()).alias("send_seconds"),
-        settle_seconds.alias("settle_seconds"),
-        per_minute.alias("records_per_minute"),
-        F.percentile_approx(delay, 0.5).alias("p50_delay_seconds"),
-        F.max(delay).alias("max_delay_seconds"),
-        (per_minute >= RECORDS_PER_MINUTE).alias("throughput_met"),
-        (F.max(delay) <= LATENCY_SECONDS).alias("latency_met"),
-        (settle_seconds <= ACCEPTANCE_SECONDS).alias("settled_in_time"),
-    )
-
-
-def _send_in_waves(sent: DataFrame, n_sent: int, topic: Topic, padding_bytes: int) -> None:
-    n_waves = min(max(math.ceil(n_sent / _WAVE_RECORDS), 1), _MAX_WAVES)
-    n_senders = core_count(sent.sparkSession)
-    note = F.rpad(F.lit(""), padding_bytes, F.sha2(F.col("msg_id").cast("string"), 512))
-    for wave in deliveries(sent.withColumnRenamed("sent_id", "msg_id"), n_waves):
-        spread_out = wave.repartition(n_senders, "msg_id")
-        topic.publish(as_messages(spread_out, F.col("msg_id"), instant(utc_clock()), notes=note))
-
-
-def time_invented_load(
-    colors: DataFrame,
-    topic: Topic,
-    stores: Stores,
-    n_records: int = RECORDS_PER_MINUTE,
-    padding_bytes: int = RECORD_BYTES,
-    seed: int = 42,
-) -> DataFrame:
-    """The acceptance test in full: invent records, preregister half of them, and time them all."""
-    records = synthetic_patients(colors, n_records, date.today(), seed)
-    sent = materialize(records.withColumnRenamed("record_no", "sent_id"))
-    preregister_half(sent, stores)
-    return time_load(sent, topic, stores, padding_bytes)
-
-
-def load_test_timed(spark: SparkSession, data_dir: str, padding_bytes: int = RECORD_BYTES) -> DataFrame:
-    """Send all logged records again at 20 KB each, and measure throughput and delay."""
-    stores = working_stores(spark, data_dir, "identity_registry")
-    topic = FolderTopic(spark, new_folder(spark, "topic"))
-    return time_load(read_table(spark, data_dir, "sent_records"), topic, stores, padding_bytes)
+    # The clock gives every probe its own people and its own message numbers.
+    start = time.time_ns()
+    sent = invented_load(topic.spark, n_records, seed=start)
+    preregistered = preregister_half(sent, stores)
+    topic.publish(as_messages(sent, F.col("sent_id") + start, instant(utc_clock())))
+    time.sleep(wait_seconds)
+    has_arrived = F.col("registered") & F.col("id_kept") & F.col("in_public")
+    return verify_load(sent, preregistered, stores).where(~has_arrived)

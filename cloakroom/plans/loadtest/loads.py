@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.draws import is_drawn
 from cloakroom.functions.payloads import payload_text
-from cloakroom.operators.records import decode
-from cloakroom.runtime.workspace import new_folder
+from cloakroom.operators.identity import issue_ids
+from cloakroom.operators.records import STORE_RULES, decode
+from cloakroom.plans.registry.loading import insert_if_absent
+from cloakroom.runtime.workspace import materialize, new_folder
 from cloakroom.schemas import CONTENT
 from cloakroom.sources.inputs import read_table
+from cloakroom.sources.stores import Stores
 from cloakroom.sources.synthetic import synthetic_patients
 from cloakroom.sources.topics import FolderTopic, Topic, as_messages
 
+# The colours of invented loads that have no catalog to draw from.
+_BASIC_COLORS = ["Black", "Blue", "Brown", "Gray", "Green", "Orange", "Pink", "Red", "White"]
+
 
 def generate_load_records(
     spark: SparkSession, data_dir: str, today: date = date(2024, 1, 31), seed: int = 42
@@ -23,14 +29,30 @@ def generate_load_records(
     return synthetic_patients(read_table(spark, data_dir, "color_catalog"), n_records, today, seed)
 
 
+def invented_load(spark: SparkSession, n_records: int, seed: int = 42) -> DataFrame:
+    """Valid records of invented people, numbered by `sent_id`."""
+    colors = spark.range(1).select(F.explode(F.lit(_BASIC_COLORS)).alias("color"))
+    records = synthetic_patients(colors, n_records, date.today(), seed)
+    return records.withColumnRenamed("record_no", "sent_id")
+
+
 def choose_half(sent: DataFrame, seed: int = 42) -> DataFrame:
     """Add `chosen`, a fair coin for each `sent_id` that falls the same way on every run."""
     return sent.withColumn("chosen", is_drawn(F.col("sent_id"), 0.5, seed))
 
 
+def preregister_half(sent: DataFrame, stores: Stores) -> DataFrame:
+    """Register the people of about half the valid records, so that a load has known and new."""
+    chosen = choose_half(sent).where(STORE_RULES.record_fits() & F.col("chosen"))
+    entries = materialize(issue_ids(chosen))
+    insert_if_absent(stores.registry, entries)
+    return entries
+
+
 def split_records_in_half(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Choose about half of the sent records for preregistration and hold back the rest."""
-    return choose_half(read_table(spark, data_dir, "sent_records").select("sent_id", *CONTENT), seed)
+    sent = read_table(spark, data_dir, "sent_records")
+    return choose_half(sent.select("sent_id", *CONTENT), seed)
 
 
 def publish_records(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:

@@ -1,0 +1,138 @@
+"""Measuring throughput and delay while records go through the real ingest stream."""
+
+import math
+import time
+from datetime import datetime
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cloakroom.functions.times import instant, seconds_between, utc_clock
+from cloakroom.operators.skew import lookup_join
+from cloakroom.plans.intake.ingest import BatchReport
+from cloakroom.plans.loadtest.loads import invented_load, preregister_half
+from cloakroom.runtime.sizes import core_count
+from cloakroom.runtime.workspace import materialize, new_folder
+from cloakroom.sources.inputs import read_table
+from cloakroom.sources.stores import Stores, working_stores
+from cloakroom.sources.topics import FolderTopic, Topic, as_messages, deliveries
+from cloakroom.streaming.ingest.job import ingest_job
+from cloakroom.targets import (
+    ACCEPTANCE_SECONDS,
+    LATENCY_SECONDS,
+    LOAD_SECONDS,
+    RECORD_BYTES,
+    RECORDS_PER_MINUTE,
+)
+
+# A full load is sent in waves of two seconds' traffic each.
+_MAX_WAVES = LOAD_SECONDS // LATENCY_SECONDS
+_WAVE_RECORDS = RECORDS_PER_MINUTE / _MAX_WAVES
+
+# The ingest starts a batch as soon as there is one, so that no delay is spent waiting for a timer.
+_INTERVAL = "100 milliseconds"
+
+
+def time_load(
+    sent: DataFrame,
+    topic: Topic,
+    stores: Stores,
+    padding_bytes: int = RECORD_BYTES,
+    paced: bool = False,
+) -> DataFrame:
+    """Publish records to a running ingest, and measure it in one row.
+
+    Records are sent as fast as possible, or at the target rate if `paced`. Each message carries a
+    note of `padding_bytes`, which the ingest has to read past. A record's delay runs from the start
+    of its wave's sending to the end of the batch that stored it, when every store shows it.
+    """
+    spark = sent.sparkSession
+    n_sent = sent.count()
+    batch_ends: dict[int, datetime] = {}
+
+    def note_end(report: BatchReport) -> None:
+        batch_ends[report.batch_id] = report.stage_ends["finish"]
+
+    query = ingest_job(topic.stream(), stores, on_batch=note_end).start(_INTERVAL)
+    try:
+        first_send = utc_clock()
+        _send_in_waves(sent, n_sent, topic, padding_bytes, paced)
+        last_send = utc_clock()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    ends = pa.table(
+        {
+            "batch_id": pa.array(batch_ends.keys(), pa.int64()),
+            "visible_ts": pa.array(batch_ends.values(), pa.timestamp("us")),
+        }
+    )
+    stored = stores.master.read().where(F.col("stored_ts") >= instant(first_send))
+    visible = lookup_join(
+        stored.select("msg_id", "batch_id", "ingest_ts"),
+        spark.createDataFrame(ends, "batch_id bigint, visible_ts timestamp_ntz"),
+        ["batch_id"],
+    )
+    return visible.agg(
+        F.lit(n_sent).cast("bigint").alias("n_sent"),
+        F.count("*").alias("n_stored"),
+        F.lit(padding_bytes).alias("padding_bytes"),
+        F.lit(len(batch_ends)).alias("n_batches"),
+        *_speed_measures(n_sent, first_send, last_send),
+    )
+
+
+def _speed_measures(n_sent: int, first_send: datetime, last_send: datetime) -> list[Column]:
+    delay = seconds_between(F.col("ingest_ts"), F.col("visible_ts"))
+    total_seconds = seconds_between(instant(first_send), F.max("visible_ts"))
+    settle_seconds = seconds_between(instant(last_send), F.max("visible_ts"))
+    per_minute = F.try_divide(F.lit(60.0 * n_sent), total_seconds)
+    return [
+        F.lit((last_send - first_send).total_seconds()).alias("send_seconds"),
+        settle_seconds.alias("settle_seconds"),
+        per_minute.alias("records_per_minute"),
+        F.percentile_approx(delay, 0.5).alias("p50_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+        (per_minute >= RECORDS_PER_MINUTE).alias("throughput_met"),
+        (F.max(delay) <= LATENCY_SECONDS).alias("latency_met"),
+        (settle_seconds <= ACCEPTANCE_SECONDS).alias("settled_in_time"),
+    ]
+
+
+def _send_in_waves(
+    sent: DataFrame, n_sent: int, topic: Topic, padding_bytes: int, paced: bool
+) -> None:
+    n_waves = min(max(math.ceil(n_sent / _WAVE_RECORDS), 1), _MAX_WAVES)
+    wave_seconds = 60 * n_sent / n_waves / RECORDS_PER_MINUTE if paced else 0
+    n_senders = core_count(sent.sparkSession)
+    note = F.rpad(F.lit(""), padding_bytes, F.sha2(F.col("msg_id").cast("string"), 512))
+    start = time.monotonic()
+    for number, wave in enumerate(deliveries(sent.withColumnRenamed("sent_id", "msg_id"), n_waves)):
+        time.sleep(max(start + number * wave_seconds - time.monotonic(), 0))
+        spread_out = wave.repartition(n_senders, "msg_id")
+        topic.publish(as_messages(spread_out, F.col("msg_id"), instant(utc_clock()), notes=note))
+
+
+def time_invented_load(
+    spark: SparkSession,
+    n_records: int = RECORDS_PER_MINUTE,
+    padding_bytes: int = RECORD_BYTES,
+    paced: bool = False,
+) -> DataFrame:
+    """The acceptance test in full: invent records, preregister half of them, and time them all."""
+    stores = Stores.under(spark, new_folder(spark, "stores"))
+    topic = FolderTopic(spark, new_folder(spark, "topic"))
+    sent = materialize(invented_load(spark, n_records))
+    preregister_half(sent, stores)
+    return time_load(sent, topic, stores, padding_bytes, paced)
+
+
+def load_test_timed(
+    spark: SparkSession, data_dir: str, padding_bytes: int = RECORD_BYTES
+) -> DataFrame:
+    """Send all logged records again at 20 KB each, and measure throughput and delay."""
+    stores = working_stores(spark, data_dir, "identity_registry")
+    topic = FolderTopic(spark, new_folder(spark, "topic"))
+    return time_load(read_table(spark, data_dir, "sent_records"), topic, stores, padding_bytes)

@@ -57,13 +57,26 @@ def hourly_metrics(master: DataFrame, batch_log: DataFrame) -> DataFrame:
         .groupBy(hour_of("start_ts"))
         .agg(if_enough(F.percentile_approx("seconds", 0.5)).alias("batch_seconds"))
     )
-    first, last = (period_start(end("ingest_ts"), _HOUR) for end in (F.min, F.max))
-    hours = master.agg(F.explode(F.sequence(first, last, seconds(_HOUR))).alias("hour_start"))
+    hours = _hours_in_operation(master)
     for per_hour in (traffic, newcomers, batches):
         hours = hours.join(per_hour, "hour_start", "left")
     return hours.fillna({"records": 0}).unpivot("hour_start", None, "metric", "observed").dropna()
 
 
+def _hours_in_operation(master: DataFrame) -> DataFrame:
+    """Every `hour_start` from the first record to the last, but not across a week of silence.
+
+    A record with a stray timestamp would otherwise add years in which nothing was expected.
+    """
+    hour, next_hour = F.col("hour_start"), F.col("next_hour")
+    active = master.select(period_start(F.col("ingest_ts"), _HOUR).alias("hour_start")).distinct()
+    is_pause = next_hour - hour <= seconds(_WEEK_HOURS * _HOUR)
+    until = F.when(is_pause, next_hour - seconds(_HOUR)).otherwise(hour)
+    return active.withColumn("next_hour", F.lead(hour).over(Window.orderBy(hour))).select(
+        F.explode(F.sequence(hour, until, seconds(_HOUR))).alias("hour_start")
+    )
+
+
 def score_hours(metrics: DataFrame, threshold: float) -> DataFrame:
     """Add the `expected` value, a robust z-`score`, and whether that is beyond the threshold.
 
@@ -84,7 +97,8 @@ def score_hours(metrics: DataFrame, threshold: float) -> DataFrame:
     scored = metrics.withColumns({"level": level, "residual": level})
     residual = F.col("residual")
     for effect in effects:
-        scored = scored.withColumn("residual", residual - F.percentile_approx(residual, 0.5).over(effect))
+        explained = F.percentile_approx(residual, 0.5).over(effect)
+        scored = scored.withColumn("residual", residual - explained)
 
     spread = _MAD_TO_SIGMA * F.percentile_approx(F.abs(residual), 0.5).over(per_metric)
     usual = F.col("level") - residual

@@ -35,11 +35,9 @@ def fit_duration(batches: DataFrame) -> DurationModel:
     Spark reduces the batches to the medians of each size class. A line of least absolute
     deviations is then laid through these few points, weighted by their batches.
     """
-    classes = (
-        batches.groupBy(F.floor(F.log(_CLASS_RATIO, F.col("n_records") + 1)))
-        .agg(F.percentile_approx("n_records", 0.5), F.percentile_approx("seconds", 0.5), F.count("*"))
-        .collect()
-    )
+    size_class = F.floor(F.log(_CLASS_RATIO, F.col("n_records") + 1))
+    medians = [F.percentile_approx(column, 0.5) for column in ("n_records", "seconds")]
+    classes = batches.groupBy(size_class).agg(*medians, F.count("*")).collect()
     if not classes:
         return DurationModel(0.0, 0.0)
     _, size, seconds, n_batches = np.array(sorted(classes), dtype=float).T

@@ -42,7 +42,7 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the audit store lags behind each partition, and from which offset to read again.
 
-    A message waits if it would be accepted but has no audit record. Rejected ones are counted apart.
+    A message waits if it would be accepted but has no audit record. Rejects are counted apart.
     """
     stored = read_table(spark, data_dir, "master_records").select("msg_id").distinct()
     is_stored = F.col("is_stored").isNotNull()

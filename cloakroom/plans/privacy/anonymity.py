@@ -14,7 +14,8 @@ MIN_CLASS_SIZE = 5
 
 def _patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public rows of registered patients, with the earliest birth date on file."""
-    births = read_table(spark, data_dir, "identity_registry").groupBy("uuid").agg(F.min("dob").alias("dob"))
+    registry = read_table(spark, data_dir, "identity_registry")
+    births = registry.groupBy("uuid").agg(F.min("dob").alias("dob"))
     return read_table(spark, data_dir, "public_records").join(births, "uuid")
 
 
@@ -61,15 +62,15 @@ def generalize(patients: DataFrame, min_class_size: int = MIN_CLASS_SIZE) -> Dat
     The details are birth `year` with colour, `decade` with colour, `color` alone, and `suppressed`.
     They are decided on the counts per year and colour, of which a colour has one per year at most.
     """
-    in_cells = materialize(
-        patients.select("uuid", F.struct(F.year("dob").alias("year"), "favorite_color").alias("cell"))
-    )
+    cell = F.struct(F.year("dob").alias("year"), "favorite_color")
+    in_cells = materialize(patients.select("uuid", cell.alias("cell")))
     year, color, detail = F.col("cell.year"), F.col("cell.favorite_color"), F.col("detail")
     cells = in_cells.groupBy("cell").count()
     cells = cells.withColumn("detail", F.when(F.col("count") >= min_class_size, "year"))
     for coarser, shared in [("decade", [color, _decade(year)]), ("color", [color])]:
         remaining = F.sum(F.when(detail.isNull(), F.col("count"))).over(Window.partitionBy(*shared))
-        cells = cells.withColumn("detail", F.coalesce(detail, F.when(remaining >= min_class_size, coarser)))
+        if_enough = F.when(remaining >= min_class_size, coarser)
+        cells = cells.withColumn("detail", F.coalesce(detail, if_enough))
 
     def year_bound(into_decade: int) -> Column:
         return F.when(detail == "year", year).when(detail == "decade", _decade(year) + into_decade)

@@ -22,7 +22,7 @@ from cloakroom.sources.tables import Table
 
 def erasure_list(stores: Stores) -> Table:
     """The private list of all IDs that have been erased. It names nobody."""
-    return Table(stores.master.spark, f"{stores.private_dir}/erased_ids", "uuid string")
+    return Table(stores.spark, f"{stores.private_dir}/erased_ids", "uuid string")
 
 
 def erase(stores: Stores, people: DataFrame) -> list[str]:
@@ -47,7 +47,7 @@ def erase(stores: Stores, people: DataFrame) -> list[str]:
     messages = _extend(stores.erased_messages, messages)
 
     leftovers = side_by_side(
-        stores.master.spark,
+        stores.spark,
         partial(_delete, stores.registry, ids),
         partial(_delete, stores.master, ids),
         partial(_delete, stores.public, ids),
@@ -77,9 +77,11 @@ def _erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests_of_kind(read_table(spark, data_dir, "access_requests"), "erase")
 
 
-def erase_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def erase_patients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Carry out the erasure requests on copies of the stores, and count each ID's rows after."""
-    stores = working_stores(spark, data_dir, *STORE_TABLES)
+    stores = working_stores(spark, data_dir, *STORE_TABLES, output_dir=output_dir)
     erase(stores, _erasure_requests(spark, data_dir))
 
     tables = {"n_registry": stores.registry, "n_master": stores.master, "n_public": stores.public}

@@ -11,7 +11,8 @@ WITH patients AS (
     SELECT *,
            CASE WHEN year_ok THEN 'year'
                 WHEN decade_ok THEN 'decade'
-                WHEN count(*) OVER (PARTITION BY year_ok, decade_ok, favorite_color) >= 5 THEN 'color'
+                WHEN count(*) OVER (PARTITION BY year_ok, decade_ok, favorite_color) >= 5
+                    THEN 'color'
                 ELSE 'suppressed' END AS detail
     FROM by_decade
 )

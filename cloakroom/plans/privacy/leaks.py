@@ -14,7 +14,7 @@ _MIN_WORD_LENGTH = 3
 
 
 def scan_public_store_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The public rows whose free-text colour holds part of the patient's name or their birth date."""
+    """The public rows whose free-text colour gives away the patient's name or birth date."""
     colors = (
         read_table(spark, data_dir, "public_records")
         .where(F.col("favorite_color").isNotNull())
@@ -43,14 +43,19 @@ def redact(batch_log: DataFrame) -> DataFrame:
 
     def finding(preview: Column) -> Column:
         identifies = preview["name"].isNotNull() | preview["DOB"].isNotNull()
-        return F.when(is_malformed(preview), "unreadable").when(identifies, "identifying").otherwise("clean")
+        return (
+            F.when(is_malformed(preview), "unreadable")
+            .when(identifies, "identifying")
+            .otherwise("clean")
+        )
 
     def public_part(preview: Column) -> Column:
-        return F.to_json(F.struct(*[object_field(preview, key).alias(key) for key in PUBLIC_COLUMNS]))
+        fields = [object_field(preview, key).alias(key) for key in PUBLIC_COLUMNS]
+        return F.to_json(F.struct(*fields))
 
     keys = [*PUBLIC_COLUMNS, "name", "DOB"]
-    parsed = batch_log.withColumn("previews", F.transform("previews", lambda text: parse_object(text, keys)))
-    return parsed.withColumns(
+    parsed = F.transform("previews", lambda text: parse_object(text, keys))
+    return batch_log.withColumn("previews", parsed).withColumns(
         {
             "write_errors": F.transform("write_errors", lambda error: error.dropFields("message")),
             "previews": F.transform("previews", public_part),
@@ -59,7 +64,9 @@ def redact(batch_log: DataFrame) -> DataFrame:
     )
 
 
-def redact_batch_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def redact_batch_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a redacted copy of the batch log, and list what is left of every preview."""
     redacted = write_table(
         redact(read_table(spark, data_dir, "batch_log").distinct()),

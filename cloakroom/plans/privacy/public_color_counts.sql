@@ -1,5 +1,6 @@
 WITH colors AS (
-    SELECT favorite_color, coalesce(color_family, 'unlisted') AS color_family, count(*) AS n_patients
+    SELECT favorite_color, coalesce(color_family, 'unlisted') AS color_family,
+           count(*) AS n_patients
     FROM public_records
     LEFT JOIN color_catalog ON color = favorite_color
     GROUP BY ALL

@@ -25,7 +25,7 @@ RELEASE = "release_id string, favorite_color string"
 def public_color_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per colour and colour family. Free text and null fall into `unlisted`."""
     public = read_table(spark, data_dir, "public_records")
-    catalog = read_table(spark, data_dir, "color_catalog").withColumnRenamed("color", "favorite_color")
+    catalog = read_table(spark, data_dir, "color_catalog").toDF("favorite_color", "color_family")
     colors = (
         public.groupBy("favorite_color")
         .agg(F.count("*").alias("n_patients"))
@@ -48,7 +48,8 @@ def noisy_color_counts(spark: SparkSession, data_dir: str, epsilon: float = 1.0)
     A patient is in one count at most, and the rows come from the catalog rather than the data.
     The noise is fixed when this is called, so evaluating the result twice reveals nothing more.
     """
-    counts = read_table(spark, data_dir, "public_records").groupBy(F.col("favorite_color").alias("color")).count()
+    public = read_table(spark, data_dir, "public_records")
+    counts = public.groupBy(F.col("favorite_color").alias("color")).count()
     noise = laplace_noise(F.col("color"), 1 / epsilon, secrets.token_bytes(32))
     return (
         read_table(spark, data_dir, "color_catalog")
@@ -60,7 +61,7 @@ def noisy_color_counts(spark: SparkSession, data_dir: str, epsilon: float = 1.0)
 def release_under_own_ids(
     public: DataFrame, recipient_key: bytes, release_path: str, mapping_path: str
 ) -> DataFrame:
-    """Write a CSV release under the recipient's pseudonyms, after the private way back from them."""
+    """Write the private mapping to the recipient's pseudonyms, then a CSV release under them."""
     rekeyed = public.withColumn("release_id", hmac_sha256(F.col("uuid"), recipient_key))
     write_table(rekeyed.select("uuid", "release_id"), mapping_path)
     # In the store's own row order, two releases could be joined line by line.
@@ -78,13 +79,14 @@ def rekey_public_release(
     """Release the public store to an outside party so that no two releases share an ID."""
     folder = output_dir or new_folder(spark, "rekey")
     public = read_table(spark, data_dir, "public_records")
-    return release_under_own_ids(public, recipient_key, f"{folder}/release", f"{folder}/private/mapping")
+    release_path, mapping_path = f"{folder}/release", f"{folder}/private/mapping"
+    return release_under_own_ids(public, recipient_key, release_path, mapping_path)
 
 
 def sample_patient_histories(
     spark: SparkSession, data_dir: str, share: float = 0.1, seed: int = 42
 ) -> DataFrame:
-    """The whole pseudonymous history of a repeatable sample of patients, who stay in it for good."""
+    """The whole pseudonymous history of a sample of patients, who stay in it for good."""
     return (
         read_table(spark, data_dir, "master_records")
         .where(is_drawn(F.col("uuid"), share, seed))

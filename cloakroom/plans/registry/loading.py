@@ -32,10 +32,12 @@ def _is_usable() -> Column:
     return complete & is_uuid(F.col("uuid"))
 
 
-def preregister_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+def preregister_identities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the preregistrations into a copy of the registry, and report each entry's outcome."""
     entries = read_table(spark, data_dir, "preregistrations")
-    stores = working_stores(spark, data_dir, "identity_registry")
+    stores = working_stores(spark, data_dir, "identity_registry", output_dir=output_dir)
     preregister(stores.registry, entries)
 
     inserting_entries = (
@@ -64,9 +66,11 @@ def restore_lost_identities(registry: Registry, master: DataFrame) -> int:
     return insert_if_absent(registry, earliest_per(stored, IDENTITY, ["stored_ts", "msg_id"]))
 
 
-def rebuild_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_registry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Restore lost identities in a copy of the registry, and return it with those marked."""
-    stores = working_stores(spark, data_dir, "identity_registry")
+    stores = working_stores(spark, data_dir, "identity_registry", output_dir=output_dir)
     restore_lost_identities(stores.registry, read_table(spark, data_dir, "master_records"))
     before = read_table(spark, data_dir, "identity_registry").withColumnRenamed("uuid", "earlier")
     return (

@@ -34,7 +34,9 @@ def sink_public_new(spark: SparkSession, data_dir: str, secret_key: bytes = TRIA
     return stores.public.read()
 
 
-def sink_master_audit(spark: SparkSession, data_dir: str, secret_key: bytes = TRIAL_KEY) -> DataFrame:
+def sink_master_audit(
+    spark: SparkSession, data_dir: str, secret_key: bytes = TRIAL_KEY
+) -> DataFrame:
     """The audit records that the waiting messages leave in an empty master store."""
     stores = working_stores(spark, data_dir, "identity_registry")
     backfill(read_messages(spark, data_dir), stores, secret_key)

@@ -13,7 +13,9 @@ _SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session. Without `master`, it runs wherever `spark-submit` says."""
     builder = SparkSession.builder.appName("cloakroom").config(map=_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

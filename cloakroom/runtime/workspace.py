@@ -3,7 +3,8 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ from cloakroom.runtime.files import OwnFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_block_cleanup: ContextVar[ExitStack | None] = ContextVar("block_cleanup", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -35,10 +38,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     Working folders can hold names and birth dates, so they are not left behind.
     """
     folder = OwnFolder(spark, shared_root(spark), f"cloakroom-{purpose}-")
-    folder.remove_on_exit()
+    if (cleanup := _block_cleanup.get()) is None:
+        folder.remove_on_exit()
+    else:
+        cleanup.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def short_lived_folders() -> Iterator[None]:
+    """Let the working folders made in this block end with it, so that a stream piles none up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_block_cleanup.reset, _block_cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a shared table and read them from there.
 
@@ -65,5 +79,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]

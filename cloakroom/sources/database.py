@@ -55,12 +55,12 @@ POSTGRESQL = Dialect(
     },
 )
 
-# Derby counts UTF-16 units, so 15 characters can need a width of 30. It also ignores trailing
-# spaces when it compares text, so an exact key on the name has to include its length.
+# Derby counts UTF-16 units rather than characters, so the colour's width is left to validation.
+# It also ignores trailing spaces when it compares text, so an exact key includes the name's length.
 DERBY = Dialect(
     name_type="VARCHAR(32672)",
     uuid_type="VARCHAR(36)",
-    color_type="VARCHAR(30)",
+    color_type="VARCHAR(32672)",
     identity_key=(
         "name_length INT NOT NULL GENERATED ALWAYS AS (LENGTH(name)), "
         "PRIMARY KEY (name, dob, name_length)"
@@ -119,8 +119,7 @@ class Database:
         with closing(self._connect(self._url)) as connection:
             catalog = connection.getMetaData()
             stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()
-            with closing(catalog.getTables(None, connection.getSchema(), stored_name, None)) as found:
-                exists = found.next()
+            exists = catalog.getTables(None, connection.getSchema(), stored_name, None).next()
         if not exists:
             self.execute(f"CREATE TABLE {table} ({columns})")
 
@@ -168,6 +167,8 @@ class Database:
 
         Only this process sees it, so it serves sessions whose executors are local threads.
         """
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise MissingSettings("executors cannot reach an embedded database; name a real one")
         system = spark._jvm.java.lang.System
         if system.getProperty("derby.stream.error.file") is None:
             system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
@@ -243,16 +244,16 @@ class DatabaseRegistry:
     def append(self, entries: DataFrame) -> None:
         """Insert entries, one per identity, in one transaction.
 
-        An entry that is already there is passed over, so a replay breaks no key. One that would give
-        a registered person another ID does break the key, and nothing is inserted.
+        An entry that is already there is passed over, so a replay breaks no key. One that would
+        give a registered person another ID does break the key, and nothing is inserted.
         """
         rows = entries.select("name", F.col("dob").cast("string"), "uuid")
         columns = f"{self._staged_identity}, uuid {self._database.dialect.uuid_type}"
         with self._database.staged(rows, columns) as stage:
+            distinct = f"SELECT DISTINCT name, LENGTH(name) AS name_length, dob, uuid FROM {stage}"
             self._database.execute(
                 f"INSERT INTO {self._table} (name, dob, uuid) "
-                "SELECT s.name, CAST(s.dob AS DATE), s.uuid "
-                f"FROM (SELECT DISTINCT name, LENGTH(name) AS name_length, dob, uuid FROM {stage}) s "
+                f"SELECT s.name, CAST(s.dob AS DATE), s.uuid FROM ({distinct}) s "
                 f"WHERE NOT EXISTS (SELECT 1 FROM {self._table} r "
                 f"WHERE {_SAME_IDENTITY} AND r.uuid = s.uuid)"
             )

@@ -32,8 +32,14 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a plain Parquet table as a stream, in place and from its first file on."""
-    folder, name = _locate(spark, data_dir, f"{table}.parquet")
+    """Read a table as a stream, in place and from its first file on.
+
+    A store's rows come at least once: they come again when its small files have been merged.
+    """
+    folder, name = _locate(spark, data_dir, f"{table}.parquet", table)
+    if name == table:
+        options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
+        return stream_files(spark, f"{folder}/{name}", TABLES[table], **options)
     # A file stream refuses the plain path of a single file but follows a pattern that matches it.
     return stream_files(spark, f"{folder}/{{{name}}}", TABLES[table])
 
@@ -47,10 +53,10 @@ def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, **options: str
 ) -> DataFrame:
     """Follow the Parquet files under a path, in micro-batches of bounded size."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**options)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
     batch_bytes = _BATCH_BYTES_PER_CORE * core_count(spark)

@@ -1,5 +1,6 @@
 """The stores that the ingest keeps: the private ones and the public one."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,7 @@ class Stores:
     - `public` holds each patient ID with its current colour and nothing else.
     """
 
+    spark: SparkSession
     private_dir: str
     registry: Registry
     master: Table
@@ -53,6 +55,7 @@ class Stores:
         if private.startswith(public) or public.startswith(private):
             raise ValueError("the private and the public folder must not contain each other")
         return cls(
+            spark=spark,
             private_dir=private_dir,
             registry=RegistryTable(spark, f"{private}identity_registry"),
             master=Table(spark, f"{private}master_records", f"{schemas.MASTER}, imported boolean"),
@@ -61,6 +64,11 @@ class Stores:
             public=KeyedTable(spark, f"{public}public_records", schemas.PUBLIC, key=["uuid"]),
         )
 
+    @classmethod
+    def under(cls, spark: SparkSession, folder: str) -> "Stores":
+        """Open the stores in a folder's `private` and `public` subfolders."""
+        return cls.open(spark, f"{folder}/private", f"{folder}/public")
+
     def in_database(
         self,
         database: Database,
@@ -89,12 +97,27 @@ class Stores:
             writes.append(lambda: self.master.append(imported))
         if public_records is not None:
             writes.append(lambda: self.public.upsert(public_records))
-        side_by_side(self.master.spark, *writes)
+        side_by_side(self.spark, *writes)
+
 
+def copy_missing_tables(stores: Stores, data_dir: str, tables: Sequence[str]) -> None:
+    """Copy the named input tables into those Parquet stores that have never been written."""
+    copies = {
+        "identity_registry": stores.registry,
+        "master_records": stores.master,
+        "public_records": stores.public,
+    }
+    missing = [table for table in tables if not copies[table].is_written()]
+    stores.take_over(**{table: read_table(stores.spark, data_dir, table) for table in missing})
 
-def working_stores(spark: SparkSession, data_dir: str, *tables: str) -> Stores:
-    """Stores in a new working folder that start as copies of the named input tables."""
-    folder = new_folder(spark, "stores")
-    stores = Stores.open(spark, f"{folder}/private", f"{folder}/public")
-    stores.take_over(**{table: read_table(spark, data_dir, table) for table in tables})
+
+def working_stores(
+    spark: SparkSession, data_dir: str, *tables: str, output_dir: str | None = None
+) -> Stores:
+    """Stores that start as copies of the named input tables, which are never changed themselves.
+
+    They last only for this run unless `output_dir` is given. A later run goes on with those.
+    """
+    stores = Stores.under(spark, output_dir or new_folder(spark, "stores"))
+    copy_missing_tables(stores, data_dir, tables)
     return stores

@@ -30,9 +30,10 @@ def synthetic_patients(colors: DataFrame, n_records: int, today: date, seed: int
         return draw_below(limit, number, seed, purpose).cast("int")
 
     def word(purpose: str, n_syllables: int) -> Column:
+        alphabets = [_CONSONANTS.upper(), _VOWELS] + [_CONSONANTS, _VOWELS] * (n_syllables - 1)
         letters = [
-            F.substring(F.lit(choices), draw(len(choices), f"{purpose} {place}") + 1, 1)
-            for place, choices in enumerate([_CONSONANTS.upper(), _VOWELS] + [_CONSONANTS, _VOWELS] * (n_syllables - 1))
+            F.substring(F.lit(alphabet), draw(len(alphabet), f"{purpose} {place}") + 1, 1)
+            for place, alphabet in enumerate(alphabets)
         ]
         return F.concat(*letters)
 

@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered folder and counts once a marker file appears in it. Nothing is
 overwritten, so a failed write harms nothing and a DataFrame keeps the content it was read with.
-A table takes one writer at a time.
+A table takes one writer at a time; a write that another has overtaken fails instead of counting.
 """
 
 import re
@@ -22,6 +22,10 @@ _LEAVE_MARKER_TO_US = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "fals
 _FOLDER_NAME = re.compile(r"(\d+)-from-(\d+)-(\w*)-[0-9a-f]+")
 
 
+class ConflictingWrite(RuntimeError):
+    """Someone else changed the table while this write was under way."""
+
+
 class _Write(NamedTuple):
     """One folder. It takes the place of all writes from number `since` up to itself."""
 
@@ -36,12 +40,16 @@ class PendingWrite:
     """Rows that are written but that no reader of the table sees yet."""
 
     table: "Table"
+    number: int
     folder: OwnFolder
 
     def read(self) -> DataFrame:
-        return self.table._scan([self.folder.path])
+        return _scan(self.table.spark, self.table.schema, [self.folder.path])
 
     def commit(self) -> None:
+        if self.table.next_number() != self.number:
+            self.folder.remove()
+            raise ConflictingWrite(f"another writer has changed {self.table.path}")
         self.folder.touch(_MARKER)
 
 
@@ -55,6 +63,7 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self._root = Folder(spark, path)
         self._own_folders: dict[str, OwnFolder] = {}
+        self._known_committed: set[_Write] = set()
 
     @property
     def path(self) -> str:
@@ -65,7 +74,11 @@ class Table:
         return self._combine(self._current_writes())
 
     def is_written(self) -> bool:
-        return bool(self._current_writes())
+        return self.next_number() > 0
+
+    def next_number(self) -> int:
+        writes = self._current_writes()
+        return writes[-1].number + 1 if writes else 0
 
     def last_tag(self) -> str | None:
         """The tag of the newest write, by which a replayed micro-batch knows that it is done."""
@@ -85,17 +98,15 @@ class Table:
         """The first half of `append`, for a caller that has to choose when it takes effect."""
         writes = self._current_writes()
         if len(writes) >= self.max_folders:
-            writes = self._merge_small_writes(writes)
-        number = writes[-1].number + 1 if writes else 0
+            self._merge_small_writes(writes)
+        number = self.next_number()
         return self._write(rows, number, since=number, tag=tag)
 
     def prepare_replacement(
         self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()
     ) -> PendingWrite:
         """The first half of `replace`, for a caller that checks the result before it counts."""
-        writes = self._current_writes()
-        number = writes[-1].number + 1 if writes else 0
-        return self._write(rows, number, since=0, tag=tag, partition_by=partition_by)
+        return self._write(rows, self.next_number(), since=0, tag=tag, partition_by=partition_by)
 
     def compact(self) -> None:
         """Rewrite the table as a single folder, which any Parquet reader can use as it is."""
@@ -125,19 +136,16 @@ class Table:
         current: list[_Write] = []
         for write in reversed(self._all_writes()):
             superseded = current and write.number >= current[0].since
-            if not superseded and self._root.has(f"{write.name}/{_MARKER}"):
+            if not superseded and self._is_committed(write):
                 current.insert(0, write)
+        self._known_committed = set(current)
         return current
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).where("false").select(*nulls)
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*paths)
+    def _is_committed(self, write: _Write) -> bool:
+        return write in self._known_committed or self._root.has(f"{write.name}/{_MARKER}")
 
     def _combine(self, writes: Sequence[_Write]) -> DataFrame:
-        return self._scan([f"{self.path}/{write.name}" for write in writes])
+        return _scan(self.spark, self.schema, [f"{self.path}/{write.name}" for write in writes])
 
     def _write(
         self, rows: DataFrame, number: int, since: int, tag: str, partition_by: Sequence[str] = ()
@@ -148,9 +156,9 @@ class Table:
         self._own_folders[folder.path] = folder
         writer = rows.select(*self.schema.names, *partition_by).write.partitionBy(*partition_by)
         writer.options(**_LEAVE_MARKER_TO_US).mode("append").parquet(folder.path)
-        return PendingWrite(self, folder)
+        return PendingWrite(self, number, folder)
 
-    def _merge_small_writes(self, writes: list[_Write]) -> list[_Write]:
+    def _merge_small_writes(self, writes: list[_Write]) -> None:
         """Fold the newest writes into one, sparing each folder that outweighs all after it.
 
         Folders superseded by the previous fold go only now, so running readers can finish.
@@ -162,7 +170,6 @@ class Table:
             start += 1
         rows, newest = self._combine(writes[start:]), writes[-1]
         self._write(rows, newest.number + 1, writes[start].since, newest.tag).commit()
-        return self._current_writes()
 
 
 class KeyedTable(Table):
@@ -207,3 +214,11 @@ class KeyedTable(Table):
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the content of the table at `path`, and return them as stored."""
     return Table(rows.sparkSession, path, rows.schema.toDDL()).replace(rows)
+
+
+def _scan(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        # The optimizer can tell that this is empty, and drops the joins and unions with it.
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return spark.range(0).where("false").select(*nulls)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)

@@ -56,8 +56,9 @@ def trace_messages(stores: Stores) -> DataFrame:
         .agg(F.when(F.count("*") == 1, F.min("uuid")).alias("only_uuid"))
     )
     public = stores.public.read().withColumnRenamed("favorite_color", "public_color")
-    master = lookup_join(stores.master.read().select("msg_id", "uuid", *IDENTITY), only_ids, IDENTITY)
-    in_master = lookup_join(master, public, ["uuid"], costly_rows=True).select(
+    records = stores.master.read().select("msg_id", "uuid", *IDENTITY)
+    with_entry = lookup_join(records, only_ids, IDENTITY)
+    in_master = lookup_join(with_entry, public, ["uuid"], costly_rows=True).select(
         "msg_id",
         F.lit("master").alias("store"),
         F.col("uuid").eqNullSafe(F.col("only_uuid")).alias("id_agrees"),

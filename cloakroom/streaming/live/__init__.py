@@ -1,7 +1,7 @@
 """Tables that streams keep up to date.
 
 Each job gives the same result however late, out of order or often its rows arrive. Nothing is
-dropped behind a watermark; the price is one state entry for every message number seen.
+dropped behind a watermark; the price is remembering every message number seen.
 
 A job keeps its table and its progress in one folder. Given the same `output_dir` again, it resumes
 where it stopped and reads only the files that have arrived since.

@@ -25,8 +25,8 @@ def delivery_check(sent: DataFrame, stored: DataFrame, folder: str) -> LiveTable
 
     A record is `missing` from the moment it is reported and is upgraded when its stored twin turns
     up, however late. Both streams are logged, and each batch judges again only the sent records
-    within seconds of its own rows. A stream-to-stream join would instead pair every send of a placeholder
-    identity with every store of it, and hold back the last verdicts for a watermark.
+    within seconds of its own rows. A stream-to-stream join would instead pair every send of a
+    placeholder identity with every store of it, and hold back the last verdicts for a watermark.
     """
     spark = sent.sparkSession
 
@@ -64,7 +64,8 @@ def _affected(batch: DataFrame, event_log: DataFrame) -> tuple[DataFrame, DataFr
         F.struct(F.lit(is_sent).alias("is_sent"), (F.col("slot") + step * limit).alias("slot"))
         for is_sent, step in needs
     ]
-    slots = batch.select(slot.alias("slot")).distinct().select(F.inline(F.array(*wanted))).distinct()
+    own_slots = batch.select(slot.alias("slot")).distinct()
+    slots = own_slots.select(F.inline(F.array(*wanted))).distinct()
     logged = event_log.where(in_reach).withColumn("slot", slot)
     nearby = materialize(lookup_join(logged, slots, ["is_sent", "slot"], "left_semi").drop("slot"))
     return nearby.where(F.col("is_sent")), nearby.where(~F.col("is_sent"))
@@ -82,7 +83,9 @@ def _judge(sends: DataFrame, stores: DataFrame) -> DataFrame:
         .when(is_delivered, "slow")
         .otherwise("missing")
     )
-    return matched.select("sent_id", F.when(is_delivered, delay).alias("delay_us"), status.alias("status"))
+    return matched.select(
+        "sent_id", F.when(is_delivered, delay).alias("delay_us"), status.alias("status")
+    )
 
 
 def stream_delivery_check(

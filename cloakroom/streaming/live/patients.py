@@ -13,7 +13,8 @@ from cloakroom.runtime.workspace import cached, new_folder
 from cloakroom.schemas import RECORD_ORDER
 from cloakroom.sources.inputs import stream_table
 from cloakroom.sources.tables import KeyedTable
-from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag, once_each, skip_empty
+from cloakroom.streaming.repeats import SeenMessages
+from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag, skip_empty
 
 
 def live_color_counts(records: DataFrame, folder: str) -> LiveTable:
@@ -69,17 +70,20 @@ def _counts_after(moves: DataFrame, counts: DataFrame) -> DataFrame:
 
 def patient_sessions(records: DataFrame, folder: str, gap_minutes: int = 30) -> LiveTable:
     """Each patient's visits, open ones included. A late record can join two visits into one."""
+    spark = records.sparkSession
     schema = f"uuid string, {SESSION_COLUMNS}, last_color string"
-    table = KeyedTable(records.sparkSession, f"{folder}/table", schema, SESSION_KEY, SESSION_EXISTS)
+    table = KeyedTable(spark, f"{folder}/table", schema, SESSION_KEY, SESSION_EXISTS)
+    seen = SeenMessages(spark, f"{folder}/seen")
+    gap_seconds = gap_minutes * 60
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.last_tag() != batch_tag(batch_id):
-            changes = session_changes(batch, table.read(), "uuid", gap_minutes * 60, ["last_color"])
-            table.upsert(changes, batch_tag(batch_id))
+        with seen.new_in(batch) as new:
+            if table.last_tag() != batch_tag(batch_id):
+                changes = session_changes(new, table.read(), "uuid", gap_seconds, ["last_color"])
+                table.upsert(changes, batch_tag(batch_id))
 
     narrow = records.select("uuid", *RECORD_ORDER, F.col("favorite_color").alias("last_color"))
-    job = StreamJob(once_each(narrow, ["msg_id"]), skip_empty(handle), f"{folder}/progress")
-    return LiveTable(table, job)
+    return LiveTable(table, StreamJob(narrow, handle, f"{folder}/progress"))
 
 
 def stream_live_color_counts(

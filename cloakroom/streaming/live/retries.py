@@ -10,33 +10,36 @@ from cloakroom.operators.sessions import (
     session_changes,
 )
 from cloakroom.runtime.workspace import new_folder
-from cloakroom.sources.inputs import stream_messages
+from cloakroom.sources.inputs import stream_table
 from cloakroom.sources.tables import KeyedTable
-from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag, once_each, skip_empty
+from cloakroom.streaming.repeats import SeenMessages
+from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag
 
 
 def drop_retries(messages: DataFrame, folder: str, retry_seconds: int = 5) -> LiveTable:
     """Keep the first message, with its payload, of every run of equal payloads close in time.
 
-    Such a run is a session of its payload. Runs are worked out on SHA-256 digests, and the payloads
-    are joined back only to the kept messages.
+    Such a run is a session of its payload. Runs are worked out on SHA-256 digests, and each
+    distinct payload is shuffled only once, to join the kept messages.
     """
     spark = messages.sparkSession
     schema = f"digest binary, {SESSION_COLUMNS}, payload binary"
     table = KeyedTable(spark, f"{folder}/table", schema, SESSION_KEY, SESSION_EXISTS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.last_tag() != batch_tag(batch_id):
-            runs = session_changes(batch, table.read(), "digest", retry_seconds)
-            payloads = batch.select("digest", "payload").dropDuplicates(["digest"])
-            table.upsert(runs.join(payloads, "digest", "left"), batch_tag(batch_id))
+    seen = SeenMessages(spark, f"{folder}/seen")
 
     # A message without a payload repeats nothing, so its own number is its digest.
     own_number = F.col("msg_id").cast("string").cast("binary")
-    digest = F.coalesce(F.unhex(F.sha2("payload", 256)), own_number)
-    distinct = once_each(messages.select("msg_id", "ingest_ts", "payload"), ["msg_id"])
-    job = StreamJob(distinct.withColumn("digest", digest), skip_empty(handle), f"{folder}/progress")
-    return LiveTable(table, job)
+    digest = F.coalesce(F.unhex(F.sha2("payload", 256)), own_number).alias("digest")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with seen.new_in(batch.select("msg_id", "ingest_ts", digest)) as new:
+            if table.last_tag() != batch_tag(batch_id):
+                runs = session_changes(new, table.read(), "digest", retry_seconds)
+                payloads = batch.select(digest, "payload").dropDuplicates(["digest"])
+                table.upsert(runs.join(payloads, "digest", "left"), batch_tag(batch_id))
+
+    narrow = messages.select("msg_id", "ingest_ts", "payload")
+    return LiveTable(table, StreamJob(narrow, handle, f"{folder}/progress"))
 
 
 def stream_drop_retries(
@@ -44,7 +47,7 @@ def stream_drop_retries(
 ) -> DataFrame:
     """Stream the waiting messages and return those that are not retries."""
     folder = output_dir or new_folder(spark, "retries")
-    kept = drop_retries(stream_messages(spark, data_dir), folder).refresh()
+    kept = drop_retries(stream_table(spark, data_dir, "patient_messages"), folder).refresh()
     return kept.select(
         F.col("first_msg_id").alias("msg_id"),
         F.col("first_ts").alias("ingest_ts"),

@@ -1,7 +1,8 @@
 WITH marked AS (
     SELECT *,
            payload IS NULL
-               OR coalesce(ingest_ts > lag(ingest_ts) OVER copies + INTERVAL 5 SECOND, true) AS is_kept
+               OR coalesce(ingest_ts > lag(ingest_ts) OVER copies + INTERVAL 5 SECOND, true)
+               AS is_kept
     FROM (SELECT DISTINCT * FROM patient_messages)
     WINDOW copies AS (PARTITION BY payload ORDER BY ingest_ts, msg_id)
 ), numbered AS (

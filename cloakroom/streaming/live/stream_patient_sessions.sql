@@ -4,7 +4,8 @@ WITH marked AS (
     WINDOW patient AS (PARTITION BY uuid ORDER BY ingest_ts, msg_id)
 ), numbered AS (
     SELECT *,
-           count(*) FILTER (after_pause) OVER (PARTITION BY uuid ORDER BY ingest_ts, msg_id) AS visit
+           count(*) FILTER (after_pause) OVER (PARTITION BY uuid ORDER BY ingest_ts, msg_id)
+               AS visit
     FROM marked
 )
 SELECT uuid,

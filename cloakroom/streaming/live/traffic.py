@@ -1,4 +1,7 @@
-"""Watching the topic: volume per minute, bursts of rejects, and people nobody has seen before."""
+"""Watching the topic: volume per minute, bursts of rejects, and people nobody has seen before.
+
+These are streaming aggregates. `remember_for` can bound their memory of messages: see `once_each`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +11,17 @@ from cloakroom.functions.payloads import payload_bytes
 from cloakroom.functions.times import period_start
 from cloakroom.operators.identity import registered_among
 from cloakroom.operators.records import accepted_records, validate
-from cloakroom.runtime.workspace import new_folder
+from cloakroom.runtime.workspace import materialize, new_folder
 from cloakroom.schemas import IDENTITY, RECORD_ORDER
 from cloakroom.sources.inputs import read_table, stream_messages
 from cloakroom.sources.tables import KeyedTable
-from cloakroom.streaming.runner import LiveTable, StreamJob, once_each, skip_empty
+from cloakroom.streaming.repeats import once_each
+from cloakroom.streaming.runner import LiveTable, StreamJob
 
 
-def minute_throughput(messages: DataFrame, folder: str) -> LiveTable:
+def minute_throughput(
+    messages: DataFrame, folder: str, remember_for: str | None = None
+) -> LiveTable:
     """Messages, bytes, accepted messages and distinct people for every minute."""
     is_accepted = F.col("reason").isNull()
     as_person = F.col("as_person")
@@ -33,7 +39,7 @@ def minute_throughput(messages: DataFrame, folder: str) -> LiveTable:
             (~as_person & is_accepted).alias("accepted"),
         )
     )
-    distinct = once_each(sightings, ["minute_start", "msg_id", "person"])
+    distinct = once_each(sightings, ["minute_start", "msg_id", "person"], remember_for)
     minutes = distinct.groupBy("minute_start").agg(
         F.count("msg_id").alias("n_messages"),
         F.sum("n_bytes").alias("n_bytes"),
@@ -44,15 +50,20 @@ def minute_throughput(messages: DataFrame, folder: str) -> LiveTable:
 
 
 def reject_rate_alerts(
-    messages: DataFrame, folder: str, min_messages: int = 10, alert_percent: int = 20
+    messages: DataFrame,
+    folder: str,
+    remember_for: str | None = None,
+    min_messages: int = 10,
+    alert_percent: int = 20,
 ) -> LiveTable:
     """Rejected messages in sliding ten-minute windows, with an alert where their share is high."""
     is_rejected = F.col("reason").isNotNull().alias("rejected")
-    verdicts = once_each(validate(messages).select("msg_id", "ingest_ts", is_rejected), ["msg_id"])
+    verdicts = validate(messages).select("msg_id", "ingest_ts", is_rejected)
     n_messages, n_rejected = F.col("n_messages"), F.col("n_rejected")
     alert = (n_messages >= min_messages) & (n_rejected * 100 >= n_messages * alert_percent)
     windows = (
-        verdicts.groupBy(F.window("ingest_ts", "10 minutes", "5 minutes"))
+        once_each(verdicts, ["msg_id"], remember_for)
+        .groupBy(F.window("ingest_ts", "10 minutes", "5 minutes"))
         .agg(F.count("*").alias("n_messages"), F.count_if("rejected").alias("n_rejected"))
         .select(F.col("window.start").alias("window_start"), n_messages, n_rejected)
         .withColumn("alert", alert)
@@ -60,10 +71,12 @@ def reject_rate_alerts(
     return _live_aggregate(windows, ["window_start"], folder)
 
 
-def first_seen_identities(messages: DataFrame, folder: str, registry: DataFrame) -> LiveTable:
+def first_seen_identities(
+    messages: DataFrame, folder: str, registry: DataFrame, remember_for: str | None = None
+) -> LiveTable:
     """The people whom `registry` lacks, each with their first message and their message count."""
     people = (
-        once_each(accepted_records(messages).drop("favorite_color"), ["msg_id"])
+        once_each(accepted_records(messages).drop("favorite_color"), ["msg_id"], remember_for)
         .groupBy(*IDENTITY)
         .agg(F.min(F.struct(*RECORD_ORDER)).alias("first"), F.count("*").alias("n_messages"))
         .select(
@@ -75,18 +88,23 @@ def first_seen_identities(messages: DataFrame, folder: str, registry: DataFrame)
     )
     table = _table_for(people, IDENTITY, folder)
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Using the batch itself twice would run the stateful operators twice, even if it is cached.
+        changed = materialize(batch)
         # Narrowing first lets a small batch filter the registry where it lies, without a shuffle.
         table.upsert(changed.join(registered_among(changed, registry), IDENTITY, "left_anti"))
 
-    return LiveTable(table, StreamJob(people, skip_empty(handle), f"{folder}/progress", "update"))
+    return LiveTable(table, StreamJob(people, handle, f"{folder}/progress", "update"))
 
 
 def _live_aggregate(aggregate: DataFrame, key: list[str], folder: str) -> LiveTable:
     """Write the rows of a streaming aggregate whenever they change."""
     table = _table_for(aggregate, key, folder)
-    handler = skip_empty(lambda changed, batch_id: table.upsert(changed))
-    return LiveTable(table, StreamJob(aggregate, handler, f"{folder}/progress", "update"))
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(changed)
+
+    return LiveTable(table, StreamJob(aggregate, handle, f"{folder}/progress", "update"))
 
 
 def _table_for(rows: DataFrame, key: list[str], folder: str) -> KeyedTable:
@@ -94,25 +112,35 @@ def _table_for(rows: DataFrame, key: list[str], folder: str) -> KeyedTable:
 
 
 def stream_minute_throughput(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    remember_for: str | None = None,
 ) -> DataFrame:
     """Stream the waiting messages and return the traffic of each minute."""
     folder = output_dir or new_folder(spark, "minutes")
-    return minute_throughput(stream_messages(spark, data_dir), folder).refresh()
+    return minute_throughput(stream_messages(spark, data_dir), folder, remember_for).refresh()
 
 
 def stream_reject_rate_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    remember_for: str | None = None,
 ) -> DataFrame:
     """Stream the waiting messages and return each window's rejects, flagged from a fifth on."""
     folder = output_dir or new_folder(spark, "alerts")
-    return reject_rate_alerts(stream_messages(spark, data_dir), folder).refresh()
+    return reject_rate_alerts(stream_messages(spark, data_dir), folder, remember_for).refresh()
 
 
 def stream_first_seen_identities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    remember_for: str | None = None,
 ) -> DataFrame:
     """Stream the waiting messages and return the people whom the registry has never seen."""
     folder = output_dir or new_folder(spark, "newcomers")
+    messages = stream_messages(spark, data_dir)
     registry = read_table(spark, data_dir, "identity_registry")
-    return first_seen_identities(stream_messages(spark, data_dir), folder, registry).refresh()
+    return first_seen_identities(messages, folder, registry, remember_for).refresh()

@@ -1,14 +1,13 @@
 """Starting streams and catching them up."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cloakroom.runtime.workspace import cached
+from cloakroom.runtime.workspace import cached, short_lived_folders
 from cloakroom.sources.tables import KeyedTable
 
 DEFAULT_INTERVAL = "2 seconds"
@@ -47,7 +46,7 @@ class StreamJob:
 
     def _start(self, **trigger) -> StreamingQuery:
         writer = (
-            self.stream.writeStream.foreachBatch(self.handler)
+            self.stream.writeStream.foreachBatch(self._handle)
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint_dir)
             .trigger(**trigger)
@@ -55,6 +54,10 @@ class StreamJob:
         with _default_settings(self.stream.sparkSession, _STATE_DEFAULTS):
             return writer.start()
 
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_folders():
+            self.handler(batch, batch_id)
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -69,29 +72,12 @@ class LiveTable:
         return self.table.read()
 
 
-def once_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on the first row with each key, however long ago it came. Later ones must be copies.
-
-    On a stream, `dropDuplicates` shuffles every row, so a flood of copies would all meet in one
-    task. Each task therefore thins out its own copies first.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
-
-
 def skip_empty(handler: BatchHandler) -> BatchHandler:
     """Compute each micro-batch once, and pass it on only if it has rows."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            # Stateful operators commit only when every partition is read, which `isEmpty` avoids.
-            if batch.count():
+            if not batch.isEmpty():
                 handler(batch, batch_id)
 
     return handle
