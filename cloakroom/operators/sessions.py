@@ -32,14 +32,14 @@ def session_changes(
     earlier one comes back with `n_records` 0, which deletes it.
     """
     gap = seconds(gap_seconds)
+    fragments = _fragments(records, key, gap_seconds, carried)
     [(earliest, latest)] = records.agg(F.min("ingest_ts"), F.max("ingest_ts")).collect()
     if earliest is None:
-        return sessions.where("false")
+        return fragments
     in_reach = (F.col("last_ts") >= instant(earliest) - gap) & (
         F.col("first_ts") <= instant(latest) + gap
     )
     touched = sessions.where(in_reach).join(records.select(key).distinct(), key, "left_semi")
-    fragments = _fragments(records, key, gap_seconds, carried)
     pieces = fragments.withColumn("is_new", F.lit(True)).unionByName(
         touched.select(*fragments.columns, F.lit(False).alias("is_new"))
     )

@@ -60,9 +60,8 @@ def _learn(registry: DataFrame) -> _Linkage:
     spark = registry.sparkSession
     spelling = F.array_join(name_words(plain_name(F.col("name"))), " ")
     entries = materialize(spread(registry).withColumn("text", spelling))
-    # A name without significant words resembles nothing, so it keeps a form of its own.
-    text = F.coalesce(F.nullif("text", F.lit("")), F.concat(F.lit("?"), "name"))
-    entries = entries.withColumn("form", identity_text(text, F.col("dob")))
+    entries = entries.withColumn("form", identity_text(F.col("text"), F.col("dob")))
+    # A name without significant words resembles nothing.
     named = entries.where(F.col("text") != "")
 
     n_entries = named.count()
@@ -219,9 +218,10 @@ def learn_registry_linkage(
         .agg(F.max("link").alias("link"))
         .join(components, "form")
     )
+    person = F.coalesce("component", identity_text(F.col("name"), F.col("dob")))
     members = materialize(
         lookup_join(learned.entries, linked_forms, ["form"]).select(
-            *IDENTITY, "uuid", F.coalesce("component", "form").alias("person"), "link"
+            *IDENTITY, "uuid", person.alias("person"), "link"
         )
     )
     persons = members.groupBy("person").agg(

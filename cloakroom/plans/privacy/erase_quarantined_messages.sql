@@ -2,12 +2,15 @@ WITH requested AS (
     SELECT name, dob FROM access_requests WHERE kind = 'erase'
 ), links AS (
     SELECT name, dob, uuid FROM identity_registry UNION SELECT name, dob, uuid FROM master_records
+), erased AS (
+    SELECT uuid FROM links SEMI JOIN requested USING (name, dob)
 ), spellings AS (
-    SELECT name, dob FROM requested
+    SELECT name, dob FROM requested UNION SELECT name, dob FROM links SEMI JOIN erased USING (uuid)
+), their_messages AS (
+    SELECT msg_id FROM checked_messages SEMI JOIN spellings USING (name, dob)
     UNION
-    SELECT name, dob FROM links
-    WHERE uuid IN (SELECT uuid FROM links SEMI JOIN requested USING (name, dob))
+    SELECT msg_id FROM master_records SEMI JOIN erased USING (uuid)
 )
 SELECT msg_id, ingest_ts, reason
-FROM checked_messages SEMI JOIN spellings USING (name, dob)
+FROM checked_messages SEMI JOIN their_messages USING (msg_id)
 WHERE reason IS NOT NULL

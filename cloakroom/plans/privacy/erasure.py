@@ -61,7 +61,11 @@ def _with_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _extend(listing: Table, values: DataFrame) -> DataFrame:
-    listing.append(values.distinct().join(listing.read(), values.columns, "left_anti"))
+    added = listing.prepare(values.distinct().join(listing.read(), values.columns, "left_anti"))
+    if added.read().isEmpty():
+        added.discard()
+    else:
+        added.commit()
     return listing.read()
 
 
@@ -97,7 +101,8 @@ def erase_patients(
 def erase_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the erasure requests and list the rejected messages that had to go as well.
 
-    A rejected message has no ID, so it is found by any name and birth date of an erased patient.
+    A rejected message has no ID. It is found by any name and birth date of an erased patient, or by
+    its number if a replay has stored it among that patient's records.
     """
     stores = working_stores(spark, data_dir, "identity_registry", "master_records")
     quarantined = materialize(rejected(validate(read_messages(spark, data_dir))).distinct())

@@ -36,6 +36,7 @@ class Dialect:
     """The column types and the identity key of one kind of database."""
 
     name_type: str
+    dob_type: str
     uuid_type: str
     color_type: str
     identity_key: str
@@ -44,6 +45,7 @@ class Dialect:
 
 POSTGRESQL = Dialect(
     name_type="TEXT",
+    dob_type="DATE",
     uuid_type="UUID",
     color_type="VARCHAR(15)",
     identity_key="PRIMARY KEY (name, dob)",
@@ -55,10 +57,12 @@ POSTGRESQL = Dialect(
     },
 )
 
-# Derby counts UTF-16 units rather than characters, so the colour's width is left to validation.
-# It also ignores trailing spaces when it compares text, so an exact key includes the name's length.
+# Derby's calendar lacks ten days of 1582, so dates are kept as ISO text. It counts UTF-16 units
+# rather than characters, so the colour's width is left to validation. And it ignores trailing
+# spaces when it compares text, so an exact key has to include the name's length.
 DERBY = Dialect(
     name_type="VARCHAR(32672)",
+    dob_type="VARCHAR(10)",
     uuid_type="VARCHAR(36)",
     color_type="VARCHAR(32672)",
     identity_key=(
@@ -195,10 +199,6 @@ class Database:
         return jvm.java.sql.DriverManager.getConnection(url, properties)
 
 
-_SAME_IDENTITY = (
-    "r.name = s.name AND r.dob = CAST(s.dob AS DATE) AND LENGTH(r.name) = LENGTH(s.name)"
-)
-
 # Dates travel as ISO text: JDBC's date type shifts with the time zone and skips days in 1582.
 _REGISTRY_COLUMNS = "r.name, CAST(r.dob AS VARCHAR(10)) AS dob, CAST(r.uuid AS VARCHAR(36)) AS id"
 
@@ -211,9 +211,13 @@ class DatabaseRegistry:
         self._table = table
         types = database.dialect
         self._staged_identity = f"name {types.name_type}, dob VARCHAR(10)"
+        self._staged_dob = f"CAST(s.dob AS {types.dob_type})"
+        self._same_identity = (
+            f"r.name = s.name AND r.dob = {self._staged_dob} AND LENGTH(r.name) = LENGTH(s.name)"
+        )
         database.create_if_absent(
             table,
-            f"name {types.name_type} NOT NULL, dob DATE NOT NULL, "
+            f"name {types.name_type} NOT NULL, dob {types.dob_type} NOT NULL, "
             f"uuid {types.uuid_type} NOT NULL, {types.identity_key}",
         )
 
@@ -236,7 +240,7 @@ class DatabaseRegistry:
         with self._database.staged(wanted, columns, joined_on="part, name") as stage:
             select = (
                 f"SELECT {_REGISTRY_COLUMNS}, s.part "
-                f"FROM {stage} s JOIN {self._table} r ON {_SAME_IDENTITY}"
+                f"FROM {stage} s JOIN {self._table} r ON {self._same_identity}"
             )
             matches = self._database.query(select, [f"part = {n}" for n in range(n_parts)])
             return materialize(self._entries(matches).distinct())
@@ -253,9 +257,9 @@ class DatabaseRegistry:
             distinct = f"SELECT DISTINCT name, LENGTH(name) AS name_length, dob, uuid FROM {stage}"
             self._database.execute(
                 f"INSERT INTO {self._table} (name, dob, uuid) "
-                f"SELECT s.name, CAST(s.dob AS DATE), s.uuid FROM ({distinct}) s "
+                f"SELECT s.name, {self._staged_dob}, s.uuid FROM ({distinct}) s "
                 f"WHERE NOT EXISTS (SELECT 1 FROM {self._table} r "
-                f"WHERE {_SAME_IDENTITY} AND r.uuid = s.uuid)"
+                f"WHERE {self._same_identity} AND r.uuid = s.uuid)"
             )
 
     @staticmethod

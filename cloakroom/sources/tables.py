@@ -48,10 +48,13 @@ class PendingWrite:
 
     def commit(self) -> None:
         if self.table.next_number() != self.number:
-            self.folder.remove()
+            self.discard()
             raise ConflictingWrite(f"another writer has changed {self.table.path}")
         self.folder.touch(_MARKER)
 
+    def discard(self) -> None:
+        self.folder.remove()
+
 
 class Table:
     """A table that rows are appended to."""
