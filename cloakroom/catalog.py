@@ -1,4 +1,4 @@
-"""Finding the jobs: the public functions of `(spark, data_dir)` under `plans` and `streaming`."""
+"""Finding the jobs: the public functions whose first parameters are `spark` and `data_dir`."""
 
 import importlib
 import inspect
@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cloakroom import plans, streaming
+from cloakroom import loadtest, plans, streaming
 
 Job = Callable[..., DataFrame]
 
@@ -15,7 +15,7 @@ Job = Callable[..., DataFrame]
 def all_jobs() -> dict[str, Job]:
     """Every job by its name, grouped by the module that holds it."""
     jobs = {}
-    for package in (streaming, plans):
+    for package in (streaming, plans, loadtest):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, member in vars(importlib.import_module(found.name)).items():
                 if _is_job(member) and member.__module__ == found.name:

@@ -9,13 +9,13 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from cloakroom import catalog
+from cloakroom.loadtest.end_to_end import probe_ingest
+from cloakroom.loadtest.timing import time_invented_load
 from cloakroom.operators.identity import requests_of_kind
 from cloakroom.operators.records import Rules
 from cloakroom.plans.consistency.public_store import repair_public
 from cloakroom.plans.history.compaction import compact_by_day
 from cloakroom.plans.intake.backfill import WIDER_RULES, backfill, recover_quarantined
-from cloakroom.plans.loadtest.end_to_end import probe_ingest
-from cloakroom.plans.loadtest.timing import time_invented_load
 from cloakroom.plans.privacy.erasure import erase
 from cloakroom.plans.registry.loading import preregister, restore_lost_identities
 from cloakroom.runtime.session import build_session

@@ -21,7 +21,10 @@ _STRICT_JSON = {
 
 def payload_text(payload: Column) -> Column:
     """Message bytes as text, or null if they are not valid UTF-8."""
-    return F.try_validate_utf8(payload.cast("string"))
+    text = payload.cast("string")
+    # Only valid UTF-8 comes through decoding and encoding unchanged. On long payloads that takes
+    # a fraction of the time of `try_validate_utf8`, which looks at one byte after the other.
+    return F.when(F.format_string("%s", text) == text, text)
 
 
 def payload_bytes(payload: Column) -> Column:
@@ -69,8 +72,14 @@ def _parse_one_format(text: Column, date_format: str) -> Column:
     return F.when(text.rlike(rf"\A{shape}\z"), iso_text.try_cast("date"))
 
 
-def encode_payload(name: Column, dob: Column, favorite_color: Column, **extra: Column) -> Column:
-    """A record as message bytes. Nulls are written out, and `extra` keys follow the usual three."""
-    values = dict(zip(WIRE_KEYS, [name, dob.cast("string"), favorite_color], strict=True)) | extra
-    record = F.struct(*[value.alias(key) for key, value in values.items()])
+def encode_payload(name: Column, dob: Column, favorite_color: Column) -> Column:
+    """A record as message bytes. Nulls are written out."""
+    values = [name, dob.cast("string"), favorite_color]
+    record = F.struct(*[value.alias(key) for key, value in zip(WIRE_KEYS, values, strict=True)])
     return F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")
+
+
+def pad_payload(payload: Column, n_bytes: int) -> Column:
+    """An encoded record with a note of so many hex digits in front, which readers must get past."""
+    note = F.rpad(F.lit(""), n_bytes, F.sha2(payload, 512)).cast("binary")
+    return F.concat(F.lit(b'{"notes":"'), note, F.lit(b'",'), F.substr(payload, F.lit(2)))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.functions.times import instant, utc_clock
+from cloakroom.loadtest.loads import invented_load, preregister_half
 from cloakroom.operators.records import STORE_RULES
 from cloakroom.operators.skew import lookup_join
-from cloakroom.plans.loadtest.loads import invented_load, preregister_half
 from cloakroom.runtime.workspace import new_folder
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_table

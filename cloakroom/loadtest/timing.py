@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakroom.functions.payloads import pad_payload
 from cloakroom.functions.times import instant, seconds_between, utc_clock
+from cloakroom.loadtest.loads import invented_load, preregister_half
 from cloakroom.operators.skew import lookup_join
 from cloakroom.plans.intake.ingest import BatchReport
-from cloakroom.plans.loadtest.loads import invented_load, preregister_half
 from cloakroom.runtime.sizes import core_count
 from cloakroom.runtime.workspace import materialize, new_folder
 from cloakroom.sources.inputs import read_table
@@ -107,12 +108,13 @@ def _send_in_waves(
     n_waves = min(max(math.ceil(n_sent / _WAVE_RECORDS), 1), _MAX_WAVES)
     wave_seconds = 60 * n_sent / n_waves / RECORDS_PER_MINUTE if paced else 0
     n_senders = core_count(sent.sparkSession)
-    note = F.rpad(F.lit(""), padding_bytes, F.sha2(F.col("msg_id").cast("string"), 512))
+    padded = pad_payload(F.col("payload"), padding_bytes)
     start = time.monotonic()
     for number, wave in enumerate(deliveries(sent.withColumnRenamed("sent_id", "msg_id"), n_waves)):
         time.sleep(max(start + number * wave_seconds - time.monotonic(), 0))
         spread_out = wave.repartition(n_senders, "msg_id")
-        topic.publish(as_messages(spread_out, F.col("msg_id"), instant(utc_clock()), notes=note))
+        messages = as_messages(spread_out, F.col("msg_id"), instant(utc_clock()))
+        topic.publish(messages.withColumn("payload", padded))
 
 
 def time_invented_load(

@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every micro-batch runs the same few hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The default of 4096 rows is 80 MB of full-size messages, far beyond any processor cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

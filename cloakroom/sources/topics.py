@@ -19,12 +19,16 @@ TOPIC_PARTITIONS = 12
 # A Kafka message's number keeps its partition in this many low bits, below the offset.
 _PARTITION_BITS = 16
 
+# Payloads are large, rarely equal and never filtered on.
+_OPAQUE_PAYLOADS = {
+    "parquet.enable.dictionary#payload": "false",
+    "parquet.column.statistics.enabled#payload": "false",
+}
 
-def as_messages(
-    records: DataFrame, msg_id: Column, ingest_ts: Column, **extra_fields: Column
-) -> DataFrame:
+
+def as_messages(records: DataFrame, msg_id: Column, ingest_ts: Column) -> DataFrame:
     """Encode typed records as they are, unchecked, and deal them out over the partitions."""
-    payload = encode_payload(F.col("name"), F.col("dob"), F.col("favorite_color"), **extra_fields)
+    payload = encode_payload(F.col("name"), F.col("dob"), F.col("favorite_color"))
     partition = F.pmod(msg_id, F.lit(TOPIC_PARTITIONS))
     return records.select(
         msg_id.alias("msg_id"),
@@ -62,7 +66,7 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def publish(self, messages: DataFrame) -> None:
-        messages.write.mode("append").parquet(self.path)
+        messages.write.options(**_OPAQUE_PAYLOADS).mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGES).parquet(self.path)

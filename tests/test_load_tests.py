@@ -3,9 +3,9 @@ from datetime import date
 
 import pytest
 
-from cloakroom.plans.loadtest.end_to_end import load_test_round_trip, probe_ingest
-from cloakroom.plans.loadtest.loads import generate_load_records, split_records_in_half
-from cloakroom.plans.loadtest.timing import load_test_timed
+from cloakroom.loadtest.end_to_end import load_test_round_trip, probe_ingest
+from cloakroom.loadtest.loads import generate_load_records, split_records_in_half
+from cloakroom.loadtest.timing import load_test_timed
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.synthetic import synthetic_patients
 from cloakroom.sources.topics import FolderTopic

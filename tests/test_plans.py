@@ -4,10 +4,10 @@ import re
 
 import pytest
 
+from cloakroom.loadtest.acceptance import load_test_acceptance
 from cloakroom.plans.consistency.keys import check_primary_keys
 from cloakroom.plans.history.snapshots import snapshot_as_of, snapshot_diff
 from cloakroom.plans.linkage.duplicates import near_duplicate_identities
-from cloakroom.plans.loadtest.acceptance import load_test_acceptance
 from cloakroom.plans.operations.topic import topic_offset_audit
 from cloakroom.plans.privacy.releases import preview_public_json, public_color_counts
 from cloakroom.plans.registry.lookups import lookup_identities
