@@ -8,50 +8,29 @@ from cloakroom.operators.asof import next_stored
 from cloakroom.operators.identity import attach_ids
 from cloakroom.operators.records import STORE_RULES
 from cloakroom.operators.skew import lookup_join
-from cloakroom.schemas import IDENTITY
+from cloakroom.runtime.sizes import measured
+from cloakroom.schemas import IDENTITY, STORE_TABLES
 from cloakroom.sources.inputs import read_table
 from cloakroom.targets import ACCEPTANCE_SECONDS, LOAD_SECONDS, RECORDS_PER_MINUTE
 
 
 def load_test_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each load: were its valid records sent within a minute, stored in time and public?"""
+    registry, master, public = (read_table(spark, data_dir, table) for table in STORE_TABLES)
     sent = read_table(spark, data_dir, "sent_records")
     valid = sent.where(STORE_RULES.record_fits())
-    loads = sent.groupBy("load_id").agg(
-        F.count("*").alias("n_sent"),
-        F.count_if(STORE_RULES.record_fits()).alias("n_valid"),
-        seconds_between(F.min("sent_ts"), F.max("sent_ts")).alias("send_seconds"),
-        (F.max("sent_ts") + seconds(ACCEPTANCE_SECONDS)).alias("deadline"),
-    )
-
-    with_deadline = lookup_join(
-        next_stored(valid, read_table(spark, data_dir, "master_records")).select(
-            "sent_id", "load_id", "stored_ts"
-        ),
-        loads.select("load_id", "deadline"),
-        ["load_id"],
-        costly_rows=True,
-    )
-    stored = with_deadline.groupBy("load_id").agg(
-        F.count_if(F.col("stored_ts") <= F.col("deadline")).alias("n_stored")
-    )
-
-    visible_people = lookup_join(
-        read_table(spark, data_dir, "identity_registry"),
-        read_table(spark, data_dir, "public_records").select("uuid"),
-        ["uuid"],
-        "left_semi",
-    )
-    public = (
-        attach_ids(valid.select("sent_id", "load_id", *IDENTITY), visible_people, "left_semi")
-        .groupBy("load_id")
-        .agg(F.count("*").alias("n_public"))
+    loads = measured(
+        sent.groupBy("load_id").agg(
+            F.count("*").alias("n_sent"),
+            F.count_if(STORE_RULES.record_fits()).alias("n_valid"),
+            seconds_between(F.min("sent_ts"), F.max("sent_ts")).alias("send_seconds"),
+            (F.max("sent_ts") + seconds(ACCEPTANCE_SECONDS)).alias("deadline"),
+        )
     )
-
     is_complete = (F.col("n_stored") == F.col("n_valid")) & (F.col("n_public") == F.col("n_valid"))
     return (
-        loads.join(stored, "load_id", "left")
-        .join(public, "load_id", "left")
+        loads.join(_stored_in_time(valid, loads, master), "load_id", "left")
+        .join(_made_public(valid, registry, public), "load_id", "left")
         .fillna(0, subset=["n_stored", "n_public"])
         .select(
             "load_id",
@@ -64,3 +43,22 @@ def load_test_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
             (is_complete & (F.col("send_seconds") <= LOAD_SECONDS)).alias("passed"),
         )
     )
+
+
+def _stored_in_time(sent: DataFrame, loads: DataFrame, master: DataFrame) -> DataFrame:
+    """A record was stored by its deadline if the first equal one stored after its sending was."""
+    stored = next_stored(sent, master).select("sent_id", "load_id", "stored_ts")
+    return (
+        lookup_join(stored, loads.select("load_id", "deadline"), ["load_id"], costly_rows=True)
+        .groupBy("load_id")
+        .agg(F.count_if(F.col("stored_ts") <= F.col("deadline")).alias("n_stored"))
+    )
+
+
+def _made_public(sent: DataFrame, registry: DataFrame, public: DataFrame) -> DataFrame:
+    visible_people = lookup_join(registry, public.select("uuid"), ["uuid"], "left_semi")
+    return (
+        attach_ids(sent.select("sent_id", "load_id", *IDENTITY), visible_people, "left_semi")
+        .groupBy("load_id")
+        .agg(F.count("*").alias("n_public"))
+    )

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloakroom.operators.skew import lookup_join
@@ -30,25 +30,23 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     `edges` has two string columns without nulls. Loops and repeated edges are allowed.
     """
     n_cores = edges.sparkSession.sparkContext.defaultParallelism
+    # A node is seen at most once per task, which bounds this window.
+    own_piece_first = Window.partitionBy("node").orderBy(F.desc("is_home"), "piece")
     edges = materialize(edges.toDF("a", "b").distinct())
     layers: list[DataFrame] = []
     while n_edges := edges.count():
         n_busy = min(math.ceil(n_edges / _MIN_EDGES_PER_TASK), n_cores) if layers else n_cores
         n_tasks = max(math.ceil(n_edges / edges_per_task), n_busy)
-        # A node is seen at most once per task, which bounds its set of representatives.
-        layer = materialize(
+        sightings = materialize(
             _local_pieces(edges, n_tasks, seed=len(layers))
-            .groupBy("node")
-            .agg(
-                F.min(F.when(F.col("is_home"), F.col("piece"))).alias("component"),
-                F.collect_set("piece").alias("pieces"),
-            )
+            .withColumn("component", F.first("piece").over(own_piece_first))
+            .withColumn("rank", F.row_number().over(own_piece_first))
         )
-        layers.append(layer.drop("pieces"))
-        met = layer.select(F.col("component").alias("a"), F.explode("pieces").alias("b"))
+        layers.append(sightings.where(F.col("rank") == 1).select("node", "component"))
+        met = F.col("component"), F.col("piece")
         edges = materialize(
-            met.where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            sightings.where(met[0] != met[1])
+            .select(F.least(*met).alias("a"), F.greatest(*met).alias("b"))
             .distinct()
         )
 

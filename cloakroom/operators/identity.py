@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.ids import new_uuid
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.sizes import measured
 from cloakroom.schemas import IDENTITY, PUBLIC_COLUMNS
 
 
@@ -45,7 +46,8 @@ def identity_links(*stores: DataFrame) -> DataFrame:
 
 def ids_ever_given(people: DataFrame, *stores: DataFrame) -> DataFrame:
     """Every `uuid` under which any of the stores has filed one of these people."""
-    links = lookup_join(identity_links(*stores), distinct_identities(people), IDENTITY, "left_semi")
+    named = measured(distinct_identities(people))
+    links = lookup_join(identity_links(*stores), named, IDENTITY, "left_semi", costly_rows=True)
     return links.select("uuid").distinct()
 
 

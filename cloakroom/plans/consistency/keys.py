@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cloakroom.functions.ids import identity_text
 from cloakroom.operators.records import accepted_records
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.sizes import measured
 from cloakroom.runtime.workspace import materialize
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_messages, read_table
@@ -50,8 +51,9 @@ def check_ids_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("msg_id").alias("n_records"),
         )
     )
-    counted = lookup_join(links, repeated_keys(links, IDENTITY, "n_ids"), IDENTITY)
-    shared_ids = repeated_keys(links, ["uuid"], "n_identities")
+    split_people = measured(repeated_keys(links, IDENTITY, "n_ids"))
+    shared_ids = measured(repeated_keys(links, ["uuid"], "n_identities"))
+    counted = lookup_join(links, split_people, IDENTITY)
     return (
         lookup_join(counted, shared_ids, ["uuid"], costly_rows=True)
         .dropna(how="all", subset=["n_ids", "n_identities"])

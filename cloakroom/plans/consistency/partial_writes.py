@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.sizes import measured
 from cloakroom.runtime.workspace import materialize
 from cloakroom.sources.inputs import read_table
 
@@ -31,7 +32,7 @@ def cross_store_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_write_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each write that failed and was only logged: whom it touched, and who is still missing."""
-    failures = (
+    failures = measured(
         read_table(spark, data_dir, "batch_log")
         .select("batch_id", F.explode("write_errors.target").alias("target"))
         .where(F.col("target").isin(WRITE_TARGETS))

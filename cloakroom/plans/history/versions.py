@@ -3,13 +3,17 @@
 A period includes `valid_from` and excludes `valid_to`. Each patient's last one is open.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakroom.functions.times import instant
 from cloakroom.operators.identity import attach_ids
 from cloakroom.operators.records import accepted_records
 from cloakroom.operators.running import Running, rows_before, with_running
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.sizes import measured
 from cloakroom.runtime.workspace import materialize, new_folder
 from cloakroom.schemas import CONTENT, RECORD_ORDER
 from cloakroom.sources.inputs import read_messages, read_table
@@ -40,15 +44,7 @@ def merge_versions(history: KeyedTable, records: DataFrame) -> DataFrame:
     come back with `change_type`: `inserted`, `shortened`, or `unchanged` if only renumbered.
     """
     stored = history.read()
-    new = materialize(_unnumbered(records).distinct().join(stored, "msg_id", "left_anti"))
-    earliest_new = new.groupBy("uuid").agg(F.min("valid_from").alias("earliest_new"))
-    affected = (
-        lookup_join(stored, earliest_new, ["uuid"], "inner")
-        .where(F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("earliest_new")))
-        .select(*new.columns, F.struct("version_no", "valid_to").alias("old"))
-    )
-    tails = materialize(affected.unionByName(new, allowMissingColumns=True))
-
+    tails = _tails(stored, materialize(_unnumbered(records).distinct()))
     old_number = F.col("old.version_no")
     totals = _neighbours() | {
         "least_before": Running("min", old_number, "before"),
@@ -71,6 +67,31 @@ def merge_versions(history: KeyedTable, records: DataFrame) -> DataFrame:
     return changes
 
 
+def _tails(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The new versions, and the stored ones that they can affect with their `old` number and end.
+
+    The ranges of the offered numbers and times keep most of the history from being read at all.
+    """
+
+    def lasts_until(moment: Column) -> Column:
+        return F.col("valid_to").isNull() | (F.col("valid_to") >= moment)
+
+    [(first_id, last_id, first_ts)] = offered.agg(
+        F.min("msg_id"), F.max("msg_id"), F.min("valid_from")
+    ).collect()
+    same_numbers = stored.where(F.col("msg_id").between(first_id, last_id))
+    new = offered.join(same_numbers, "msg_id", "left_anti")
+
+    recent = stored.where(lasts_until(instant(first_ts or datetime.max)))
+    starts = offered.groupBy("uuid").agg(F.min("valid_from").alias("tail_start"))
+    affected = (
+        lookup_join(recent, measured(starts), ["uuid"], "inner")
+        .where(lasts_until(F.col("tail_start")))
+        .select(*new.columns, F.struct("version_no", "valid_to").alias("old"))
+    )
+    return materialize(affected.unionByName(new, allowMissingColumns=True))
+
+
 def _unnumbered(records: DataFrame) -> DataFrame:
     return records.select("msg_id", "uuid", *CONTENT, F.col("ingest_ts").alias("valid_from"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cloakroom.functions.names import plain_name, swap_day_and_month
 from cloakroom.operators.similarity import edit_distance_join
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.sizes import measured
 from cloakroom.runtime.workspace import materialize
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_table
@@ -19,7 +20,7 @@ def spelling_duplicate_identities(spark: SparkSession, data_dir: str) -> DataFra
     registry = read_table(spark, data_dir, "identity_registry")
     entries = materialize(registry.withColumn("plain_name", plain_name(F.col("name"))))
     spelling = ["plain_name", "dob"]
-    groups = (
+    groups = measured(
         entries.groupBy(*spelling)
         .agg(F.count("*").alias("group_size"), F.count_distinct("uuid").alias("n_ids"))
         .where(F.col("group_size") > 1)

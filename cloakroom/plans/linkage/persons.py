@@ -7,6 +7,7 @@ from cloakroom.functions.ids import identity_columns, identity_text
 from cloakroom.operators.components import connected_components
 from cloakroom.operators.latest import current_colors, latest_per
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.sizes import measured
 from cloakroom.runtime.workspace import materialize, side_by_side
 from cloakroom.schemas import IDENTITY, RECORD_ORDER
 from cloakroom.sources.inputs import read_table
@@ -75,7 +76,7 @@ def surviving_ids(registry: DataFrame, master: DataFrame, pairs: DataFrame) -> D
         .where(F.col("node").startswith(_ID_MARK))
         .select("component", F.substr("node", F.lit(len(_ID_MARK) + 1)).alias("uuid"))
     )
-    split_persons = (
+    split_persons = measured(
         ids.groupBy("component")
         .agg(F.min("uuid").alias("survivor_uuid"), F.count("*").alias("n_ids"))
         .where(F.col("n_ids") > 1)
@@ -96,7 +97,7 @@ def merge_ids(
     """
     survivors = surviving_ids(registry, master, pairs)
     mapping = write_table(survivors, f"{target.private_dir}/merged_ids")
-    retired = mapping.where(F.col("uuid") != F.col("survivor_uuid")).drop("n_ids")
+    retired = measured(mapping.where(F.col("uuid") != F.col("survivor_uuid")).drop("n_ids"))
 
     def under_survivors(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, retired, ["uuid"], costly_rows=True).withColumn(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.sizes import measured
 from cloakroom.runtime.workspace import materialize, new_folder
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.tables import write_table
@@ -75,7 +76,7 @@ def generalize(patients: DataFrame, min_class_size: int = MIN_CLASS_SIZE) -> Dat
     def year_bound(into_decade: int) -> Column:
         return F.when(detail == "year", year).when(detail == "decade", _decade(year) + into_decade)
 
-    return lookup_join(in_cells, cells, ["cell"]).select(
+    return lookup_join(in_cells, measured(cells), ["cell"]).select(
         "uuid",
         F.coalesce(detail, F.lit("suppressed")).alias("detail"),
         year_bound(0).alias("year_from"),

@@ -13,6 +13,7 @@ from cloakroom.operators.identity import (
 )
 from cloakroom.operators.records import decode, rejected, validate
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.sizes import measured
 from cloakroom.runtime.workspace import materialize, side_by_side
 from cloakroom.schemas import IDENTITY, STORE_TABLES
 from cloakroom.sources.inputs import read_messages, read_table
@@ -40,7 +41,7 @@ def erase(stores: Stores, people: DataFrame) -> list[str]:
     messages = _with_id(master.select("msg_id", "uuid"), ids).select("msg_id")
     if stores.quarantine.is_written():
         spellings = _with_id(identity_links(registry, master), ids).select(*IDENTITY)
-        named = distinct_identities(people.select(*IDENTITY).union(spellings))
+        named = measured(distinct_identities(people.select(*IDENTITY).union(spellings)))
         held = decode(stores.quarantine.read()).select("msg_id", *IDENTITY)
         theirs = lookup_join(held, named, IDENTITY, "left_semi", costly_rows=True)
         messages = messages.union(theirs.select("msg_id"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cloakroom.operators.identity import attach_ids, ids_ever_given, requests_of_kind
 from cloakroom.operators.running import rows_before, with_running
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.sizes import measured
 from cloakroom.runtime.workspace import materialize, new_folder
 from cloakroom.schemas import CONTENT, IDENTITY, RECORD_ORDER
 from cloakroom.sources.exports import read_json_lines, write_json_lines
@@ -14,7 +15,7 @@ from cloakroom.sources.inputs import read_table
 
 def audit_trails(people: DataFrame, registry: DataFrame, master: DataFrame) -> DataFrame:
     """All audit records under any ID of these people, numbered within each ID."""
-    wanted = ids_ever_given(people, registry, master)
+    wanted = measured(ids_ever_given(people, registry, master))
     records = master.select("msg_id", "uuid", "ingest_ts", *CONTENT)
     trails = materialize(lookup_join(records, wanted, ["uuid"], "left_semi"))
     return with_running(trails, ["uuid"], RECORD_ORDER, {"n_earlier": rows_before()}).select(

@@ -1,7 +1,9 @@
-"""How large inputs and the cluster are, for choosing between plans without running a job."""
+"""How large inputs and the cluster are, for choosing between plans."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cloakroom.runtime.workspace import materialize
+
 # Parquet's usual row group, the least that a scan can hand to one task.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
@@ -28,6 +30,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Rows that are probably few, written out if that is needed to prove it.
+
+    The optimizer takes a filter or an aggregate to be about as large as its input. Knowing better
+    can save shuffling the large side of a join.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def leaves_cores_idle(table: DataFrame) -> bool:
     """Whether a table has too few files and row groups for its scan to occupy the cluster."""
     is_small = estimated_bytes(table) <= _ROW_GROUP_BYTES

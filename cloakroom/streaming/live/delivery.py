@@ -12,6 +12,7 @@ from cloakroom.functions.times import (
 )
 from cloakroom.operators.asof import next_stored
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.sizes import measured
 from cloakroom.runtime.workspace import materialize, new_folder
 from cloakroom.schemas import CONTENT
 from cloakroom.sources.inputs import stream_table
@@ -65,7 +66,7 @@ def _affected(batch: DataFrame, event_log: DataFrame) -> tuple[DataFrame, DataFr
         for is_sent, step in needs
     ]
     own_slots = batch.select(slot.alias("slot")).distinct()
-    slots = own_slots.select(F.inline(F.array(*wanted))).distinct()
+    slots = measured(own_slots.select(F.inline(F.array(*wanted))).distinct())
     logged = event_log.where(in_reach).withColumn("slot", slot)
     nearby = materialize(lookup_join(logged, slots, ["is_sent", "slot"], "left_semi").drop("slot"))
     return nearby.where(F.col("is_sent")), nearby.where(~F.col("is_sent"))

@@ -181,6 +181,19 @@ def test_a_failed_write_fails_its_batch_and_a_restart_mends_it(
     assert mapping_of(stores.quarantine.read().select("msg_id", "payload")) == {3: b""}
 
 
+def test_rows_recomputed_in_mid_batch_get_the_same_ids(spark, ingest, stores, monkeypatch):
+    register = stores.registry.append
+
+    def register_and_lose_all_cached_rows(entries):
+        register(entries)
+        spark.catalog.clearCache()
+
+    monkeypatch.setattr(stores.registry, "append", register_and_lose_all_cached_rows)
+    ingest(message(1, "Ada", "Red"), message(2, "Bo", "Teal"))
+    assert public_colors_by_name(stores) == {"Ada": "Red", "Bo": "Teal"}
+    assert ids_in(stores.master.read()) == ids_in(stores.registry.read())
+
+
 def test_losing_the_checkpoint_repeats_nothing(spark, stores, topic, tmp_path):
     topic.publish(frame(spark, [message(1, "Ada", "Red"), raw_message(2, None)], MESSAGES))
     ingest_job(topic.stream(), stores).catch_up()
