@@ -86,11 +86,9 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite each store as one folder, and the audit store by day."""
     stores = _stores(spark, args)
     compact_by_day(stores.master.read(), stores.master)
-    leftovers = stores.master.purge()
     for table in (stores.registry, stores.quarantine, stores.public):
         table.compact()
-        leftovers += table.purge()
-    print("These folders are no longer read and can be removed:", *leftovers, sep="\n")
+    print("These folders are no longer read and can be removed:", *stores.purge(), sep="\n")
 
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -220,11 +218,11 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--max-color-length", type=int, default=WIDER_RULES.max_color_length)
     replay.add_argument("--date-formats", nargs="+", default=WIDER_RULES.date_formats)
 
-    command("take-over", _take_over, _data_options, _store_options)
+    command("take-over", _take_over, _data_options, _store_options, _database_options)
     command("preregister", _preregister, _data_options, _store_options, _database_options)
-    command("repair", _repair, _store_options)
+    command("repair", _repair, _store_options, _database_options)
     command("compact", _compact, _store_options)
-    command("erase", _erase, _data_options, _store_options)
+    command("erase", _erase, _data_options, _store_options, _database_options)
 
     smoke = command("smoke-test", _smoke_test, _topic_options, _store_options, _database_options)
     smoke.add_argument("--records", type=int, default=10)

@@ -22,19 +22,33 @@ RECORD_COLUMNS = ["msg_id", "ingest_ts", *IDENTITY, "favorite_color"]
 
 @dataclass(frozen=True)
 class Rules:
-    """What the stores take. The defaults are the width of the colour column and ISO dates."""
+    """What the stores take. The defaults are the width of the colour column and ISO dates.
+
+    A database may also limit the size of a key, or refuse the character U+0000.
+    """
 
     max_color_length: int = 15
     date_formats: tuple[str, ...] = (ISO_DATE,)
+    max_name_bytes: int | None = None
+    allows_nul: bool = True
 
     def color_fits(self) -> Column:
         return F.col("favorite_color").isNull() | (
             F.length("favorite_color") <= self.max_color_length
         )
 
+    def text_fits(self) -> Column:
+        fits = F.lit(True)
+        if self.max_name_bytes is not None:
+            fits &= F.octet_length("name") <= self.max_name_bytes
+        if not self.allows_nul:
+            fits &= ~F.concat_ws("", "name", "favorite_color").contains("\0")
+        return fits
+
     def record_fits(self) -> Column:
         """Whether a typed record would be accepted once it is sent as a message."""
-        return F.col("name").isNotNull() & F.col("dob").isNotNull() & self.color_fits()
+        is_complete = F.col("name").isNotNull() & F.col("dob").isNotNull()
+        return is_complete & self.color_fits() & self.text_fits()
 
 
 STORE_RULES = Rules()
@@ -68,6 +82,7 @@ def validate(messages: DataFrame, rules: Rules = STORE_RULES) -> DataFrame:
         .when(F.col("dob_text").isNull(), "missing_dob")
         .when(F.col("dob").isNull(), "invalid_dob")
         .when(~rules.color_fits(), "color_too_long")
+        .when(~rules.text_fits(), "unstorable_text")
     )
     return decode(messages, rules).withColumn("reason", reason).drop("malformed", "dob_text")
 

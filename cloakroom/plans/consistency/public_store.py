@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from cloakroom.operators.latest import current_colors
 from cloakroom.runtime.workspace import materialize
 from cloakroom.sources.inputs import read_table
-from cloakroom.sources.stores import working_stores
-from cloakroom.sources.tables import KeyedTable
+from cloakroom.sources.stores import PublicStore, working_stores
 
 STATUSES = ["matched", "different", "missing", "orphan"]
 
@@ -37,12 +36,11 @@ def reconcile_public_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.unpivot([], STATUSES, "status", "n_ids")
 
 
-def repair_public(public: KeyedTable, master: DataFrame, registry: DataFrame) -> DataFrame:
+def repair_public(public: PublicStore, master: DataFrame, registry: DataFrame) -> DataFrame:
     """Insert, update and delete public rows until they agree with the audit store.
 
     A registered patient without audit records keeps their row. Returns the changes made.
     """
-    current = public.read()
     registered = registry.select("uuid", F.lit(True).alias("is_registered")).distinct()
     change_type = (
         F.when(F.col("status") == "missing", "inserted")
@@ -50,15 +48,16 @@ def repair_public(public: KeyedTable, master: DataFrame, registry: DataFrame) ->
         .when(F.col("is_registered").isNull(), "deleted")
     )
     changes = materialize(
-        compare_public(current, master)
+        compare_public(public.read(), master)
         .where(F.col("status") != "matched")
         .join(registered, "uuid", "left")
         .select("uuid", change_type.alias("change_type"), "old_color", "new_color")
         .where(F.col("change_type").isNotNull())
     )
     if not changes.isEmpty():
-        corrected = changes.where(F.col("change_type") != "deleted").select("uuid", "new_color")
-        public.replace(current.join(changes, "uuid", "left_anti").union(corrected))
+        is_deleted = F.col("change_type") == "deleted"
+        public.upsert(changes.where(~is_deleted).withColumnRenamed("new_color", "favorite_color"))
+        public.delete(changes.where(is_deleted).select("uuid"))
     return changes
 
 

@@ -1,5 +1,7 @@
 """Batch runs of the ingest: over a message archive, and over the quarantine."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def backfill_public_store(
 def recover_quarantined(stores: Stores, rules: Rules = WIDER_RULES) -> BatchReport:
     """Ingest the quarantine again under other rules, and release the messages that pass now."""
     messages = stores.quarantine.read().drop("reason")
-    report = ingest_batch(messages, stores, rules=rules)
+    report = ingest_batch(messages, replace(stores, rules=rules))
     checked = validate(messages, rules)
     # This also finishes a run that stopped after storing the records.
     if report.n_accepted or not checked.where(F.col("reason").isNull()).isEmpty():

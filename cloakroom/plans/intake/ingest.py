@@ -24,7 +24,7 @@ from cloakroom.functions.ids import new_uuid
 from cloakroom.functions.times import instant, utc_clock
 from cloakroom.operators.identity import anonymize, attach_ids, identity_links
 from cloakroom.operators.latest import latest_per
-from cloakroom.operators.records import STORE_RULES, Rules, rejected, triage
+from cloakroom.operators.records import accepted, rejected, triage
 from cloakroom.runtime.sizes import broadcast_limit, fits_broadcast
 from cloakroom.runtime.workspace import cached, side_by_side
 from cloakroom.schemas import IDENTITY, RECORD_ORDER
@@ -76,18 +76,14 @@ class _Extent:
 
 
 def ingest_batch(
-    messages: DataFrame,
-    stores: Stores,
-    batch_id: int = 0,
-    rules: Rules = STORE_RULES,
-    secret_key: bytes | None = None,
+    messages: DataFrame, stores: Stores, batch_id: int = 0, secret_key: bytes | None = None
 ) -> BatchReport:
     """Store every message that the stores do not have yet. A failed write raises.
 
     New people get random IDs, or repeatable ones if `secret_key` is given. A batch with nothing
     new writes nothing.
     """
-    return ingest_triaged(triage(messages, rules), stores, batch_id, secret_key)
+    return ingest_triaged(triage(messages, stores.rules), stores, batch_id, secret_key)
 
 
 def ingest_triaged(
@@ -99,7 +95,7 @@ def ingest_triaged(
         extent, entries, master, other_receipts, new_id = side_by_side(
             batch.sparkSession,
             lambda: _measure(batch),
-            lambda: stores.registry.entries_for(batch),
+            lambda: stores.registry.entries_for(accepted(batch)),
             stores.master.read,
             lambda: _receipts_outside_master(stores),
             lambda: new_uuid(secret_key),

@@ -21,6 +21,9 @@ _MAD_TO_SIGMA = 1.4826
 # Metrics are compared as ratios. However steady one is, 5% counts as its ordinary variation.
 _MIN_SPREAD = 0.05
 
+# These can only go wrong in one direction.
+_DURATIONS = ["delay_seconds", "batch_seconds"]
+
 # A median or share over fewer observations says too little to be judged.
 _MIN_OBSERVATIONS = 3
 
@@ -81,35 +84,38 @@ def score_hours(metrics: DataFrame, threshold: float) -> DataFrame:
     """Add the `expected` value, a robust z-`score`, and whether that is beyond the threshold.
 
     The expectation is the sum of a slow trend, an hour-of-day effect and a weekday effect. Each is
-    a median of what the one before leaves unexplained, so incidents do not shape the pattern.
+    a median of what the one before leaves unexplained, so incidents do not shape the pattern. For
+    durations the hour's lower quartile is taken, so that a stall on most nights is still a stall.
     """
     hour, metric, observed = F.col("hour_start"), F.col("metric"), F.col("observed")
-    is_share = metric == "new_patient_share"
+    is_share, is_duration = metric == "new_patient_share", metric.isin(_DURATIONS)
     offset = F.when(metric == "records", 1.0).otherwise(0.1)
     level = F.when(is_share, observed).otherwise(F.log(F.greatest(observed, F.lit(0)) + offset))
 
     per_metric = Window.partitionBy("metric")
+    same_hour = Window.partitionBy("metric", F.hour(hour))
+    residual = F.col("residual")
+    median, quartile = F.percentile_approx(residual, 0.5), F.percentile_approx(residual, 0.25)
     effects = [
-        per_metric.orderBy(hour).rowsBetween(-_WEEK_HOURS // 2, _WEEK_HOURS // 2),
-        Window.partitionBy("metric", F.hour(hour)),
-        Window.partitionBy("metric", F.dayofweek(hour)),
+        median.over(per_metric.orderBy(hour).rowsBetween(-_WEEK_HOURS // 2, _WEEK_HOURS // 2)),
+        F.when(is_duration, quartile.over(same_hour)).otherwise(median.over(same_hour)),
+        median.over(Window.partitionBy("metric", F.dayofweek(hour))),
     ]
     scored = metrics.withColumns({"level": level, "residual": level})
-    residual = F.col("residual")
     for effect in effects:
-        explained = F.percentile_approx(residual, 0.5).over(effect)
-        scored = scored.withColumn("residual", residual - explained)
+        scored = scored.withColumn("residual", residual - effect)
 
     spread = _MAD_TO_SIGMA * F.percentile_approx(F.abs(residual), 0.5).over(per_metric)
     usual = F.col("level") - residual
     expected = F.when(is_share, F.least(usual, F.lit(1.0))).otherwise(F.exp(usual) - offset)
+    excess = F.when(is_duration, F.col("score")).otherwise(F.abs("score"))
     return scored.select(
         hour,
         metric,
         observed,
         F.greatest(expected, F.lit(0.0)).alias("expected"),
         (residual / F.greatest(spread, F.lit(_MIN_SPREAD))).alias("score"),
-    ).withColumn("is_anomaly", F.abs("score") > threshold)
+    ).withColumn("is_anomaly", excess > threshold)
 
 
 def learn_ingest_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:

@@ -27,7 +27,7 @@ def erasure_list(stores: Stores) -> Table:
 
 
 def erase(stores: Stores, people: DataFrame) -> list[str]:
-    """Delete the people from Parquet stores, under every ID they were ever given.
+    """Delete the people from all stores, under every ID they were ever given.
 
     Their IDs and message numbers are listed before any store changes, because erasing destroys the
     links by which they were found. An interrupted run can then be finished by running it again, and
@@ -47,14 +47,14 @@ def erase(stores: Stores, people: DataFrame) -> list[str]:
         messages = messages.union(theirs.select("msg_id"))
     messages = _extend(stores.erased_messages, messages)
 
-    leftovers = side_by_side(
+    side_by_side(
         stores.spark,
-        partial(_delete, stores.registry, ids),
-        partial(_delete, stores.master, ids),
-        partial(_delete, stores.public, ids),
-        partial(_delete, stores.quarantine, messages),
+        partial(stores.registry.delete, ids),
+        partial(stores.master.delete, ids),
+        partial(stores.public.delete, ids),
+        partial(stores.quarantine.delete, messages),
     )
-    return [folder for folders in leftovers for folder in folders]
+    return stores.purge()
 
 
 def _with_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -70,14 +70,6 @@ def _extend(listing: Table, values: DataFrame) -> DataFrame:
     return listing.read()
 
 
-def _delete(table: Table, keys: DataFrame) -> list[str]:
-    rows = table.read()
-    held_keys = rows.select(*keys.columns).distinct()
-    if not held_keys.join(keys, keys.columns, "left_semi").isEmpty():
-        table.replace(lookup_join(rows, keys, keys.columns, "left_anti"))
-    return table.purge()
-
-
 def _erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests_of_kind(read_table(spark, data_dir, "access_requests"), "erase")
 

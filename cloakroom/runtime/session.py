@@ -1,23 +1,42 @@
 """A Spark session set up for these jobs. Any other session works too."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+from cloakroom.runtime.sizes import core_count, is_single_process
+
+_AT_START = {
     # Recording the Python call site of every column costs more than a small micro-batch's work.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every micro-batch runs the same few hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The default of 4096 rows is 80 MB of full-size messages, far beyond any processor cache.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
+    # The default of 4096 rows is 80 MB of full-size messages, far beyond any processor cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without `master`, it runs wherever `spark-submit` says."""
-    builder = SparkSession.builder.appName("cloakroom").config(map=_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("cloakroom").config(map=_AT_START | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, _UNLESS_SET)
+    if is_single_process(spark):
+        set_defaults(spark, {"spark.sql.shuffle.partitions": str(core_count(spark))})
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has no choice of its own, and list those."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

@@ -12,6 +12,10 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

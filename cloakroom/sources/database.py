@@ -1,8 +1,4 @@
-"""The registry and the public store as relational tables, reached through JDBC.
-
-Executors move all rows, through staging tables. The application itself sends only set-based
-statements, and no value from the data is ever part of their text.
-"""
+"""A relational database reached through JDBC: its settings, statements and bulk transfers."""
 
 import os
 import re
@@ -13,11 +9,9 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cloakroom.operators.identity import distinct_identities
-from cloakroom.runtime.workspace import materialize
-from cloakroom.schemas import IDENTITY, PUBLIC_COLUMNS
+from cloakroom.operators.records import Rules
+from cloakroom.runtime.sizes import is_single_process
 
 URL_VARIABLE = "CLOAKROOM_JDBC_URL"
 USER_VARIABLE = "CLOAKROOM_JDBC_USER"
@@ -33,13 +27,14 @@ class MissingSettings(RuntimeError):
 
 @dataclass(frozen=True)
 class Dialect:
-    """The column types and the identity key of one kind of database."""
+    """The column types and the identity key of one kind of database, and what these can hold."""
 
     name_type: str
     dob_type: str
     uuid_type: str
     color_type: str
     identity_key: str
+    rules: Rules
     properties: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -49,6 +44,7 @@ POSTGRESQL = Dialect(
     uuid_type="UUID",
     color_type="VARCHAR(15)",
     identity_key="PRIMARY KEY (name, dob)",
+    rules=Rules(max_name_bytes=2_600, allows_nul=False),
     properties={
         "driver": "org.postgresql.Driver",
         "stringtype": "unspecified",
@@ -69,6 +65,7 @@ DERBY = Dialect(
         "name_length INT NOT NULL GENERATED ALWAYS AS (LENGTH(name)), "
         "PRIMARY KEY (name, dob, name_length)"
     ),
+    rules=Rules(max_name_bytes=8_000),
 )
 
 _DIALECTS = {"jdbc:postgresql:": POSTGRESQL, "jdbc:derby:": DERBY}
@@ -127,6 +124,11 @@ class Database:
         if not exists:
             self.execute(f"CREATE TABLE {table} ({columns})")
 
+    def has_rows(self, table: str) -> bool:
+        with closing(self._connect(self._url)) as connection:
+            first_row = f"SELECT 1 FROM {table} FETCH FIRST 1 ROWS ONLY"
+            return connection.createStatement().executeQuery(first_row).next()
+
     def query(self, select: str, partitions: Sequence[str]) -> DataFrame:
         """Read a query in parallel, one connection for each condition in `partitions`."""
         properties = {**self._properties, "fetchsize": _ROWS_PER_TRANSFER}
@@ -171,7 +173,7 @@ class Database:
 
         Only this process sees it, so it serves sessions whose executors are local threads.
         """
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_single_process(spark):
             raise MissingSettings("executors cannot reach an embedded database; name a real one")
         system = spark._jvm.java.lang.System
         if system.getProperty("derby.stream.error.file") is None:
@@ -197,104 +199,3 @@ class Database:
         for key, value in self._properties.items():
             properties.setProperty(key, value)
         return jvm.java.sql.DriverManager.getConnection(url, properties)
-
-
-# Dates travel as ISO text: JDBC's date type shifts with the time zone and skips days in 1582.
-_REGISTRY_COLUMNS = "r.name, CAST(r.dob AS VARCHAR(10)) AS dob, CAST(r.uuid AS VARCHAR(36)) AS id"
-
-
-class DatabaseRegistry:
-    """The registry as a table keyed on name and birth date."""
-
-    def __init__(self, database: Database, table: str = "identity_registry"):
-        self._database = database
-        self._table = table
-        types = database.dialect
-        self._staged_identity = f"name {types.name_type}, dob VARCHAR(10)"
-        self._staged_dob = f"CAST(s.dob AS {types.dob_type})"
-        self._same_identity = (
-            f"r.name = s.name AND r.dob = {self._staged_dob} AND LENGTH(r.name) = LENGTH(s.name)"
-        )
-        database.create_if_absent(
-            table,
-            f"name {types.name_type} NOT NULL, dob {types.dob_type} NOT NULL, "
-            f"uuid {types.uuid_type} NOT NULL, {types.identity_key}",
-        )
-
-    def read(self) -> DataFrame:
-        select = f"SELECT {_REGISTRY_COLUMNS}, r.uuid FROM {self._table} r"
-        return self._entries(self._database.query(select, self._database.uuid_ranges()))
-
-    def entries_for(self, records: DataFrame) -> DataFrame:
-        """Fetch only the entries of the people in the records, with one join in the database.
-
-        The result is a written copy, so later inserts cannot make new people look known.
-        """
-        n_parts = self._database.max_connections
-        wanted = distinct_identities(records).select(
-            "name",
-            F.col("dob").cast("string"),
-            F.pmod(F.hash(*IDENTITY), F.lit(n_parts)).alias("part"),
-        )
-        columns = f"{self._staged_identity}, part INT"
-        with self._database.staged(wanted, columns, joined_on="part, name") as stage:
-            select = (
-                f"SELECT {_REGISTRY_COLUMNS}, s.part "
-                f"FROM {stage} s JOIN {self._table} r ON {self._same_identity}"
-            )
-            matches = self._database.query(select, [f"part = {n}" for n in range(n_parts)])
-            return materialize(self._entries(matches).distinct())
-
-    def append(self, entries: DataFrame) -> None:
-        """Insert entries, one per identity, in one transaction.
-
-        An entry that is already there is passed over, so a replay breaks no key. One that would
-        give a registered person another ID does break the key, and nothing is inserted.
-        """
-        rows = entries.select("name", F.col("dob").cast("string"), "uuid")
-        columns = f"{self._staged_identity}, uuid {self._database.dialect.uuid_type}"
-        with self._database.staged(rows, columns) as stage:
-            distinct = f"SELECT DISTINCT name, LENGTH(name) AS name_length, dob, uuid FROM {stage}"
-            self._database.execute(
-                f"INSERT INTO {self._table} (name, dob, uuid) "
-                f"SELECT s.name, {self._staged_dob}, s.uuid FROM ({distinct}) s "
-                f"WHERE NOT EXISTS (SELECT 1 FROM {self._table} r "
-                f"WHERE {self._same_identity} AND r.uuid = s.uuid)"
-            )
-
-    @staticmethod
-    def _entries(rows: DataFrame) -> DataFrame:
-        name, dob, uuid = (F.col(column) for column in rows.columns[:3])
-        return rows.select(name.alias("name"), dob.cast("date").alias("dob"), uuid.alias("uuid"))
-
-
-class DatabasePublicStore:
-    """The public store as a table keyed on the patient ID."""
-
-    def __init__(self, database: Database, table: str = "public_records"):
-        self._database = database
-        self._table = table
-        types = database.dialect
-        self._columns = f"uuid {types.uuid_type} NOT NULL, favorite_color {types.color_type}"
-        database.create_if_absent(table, f"{self._columns}, PRIMARY KEY (uuid)")
-
-    def read(self) -> DataFrame:
-        select = f"SELECT uuid, favorite_color FROM {self._table}"
-        return self._database.query(select, self._database.uuid_ranges()).toDF(*PUBLIC_COLUMNS)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or overwrite rows, of which no two may share an ID, in one transaction."""
-        # Spark cannot send a null into one of Derby's text columns, so a flag stands in for it.
-        color = F.col("favorite_color")
-        flagged = rows.select(
-            "uuid",
-            F.coalesce(color, F.lit("")).alias("favorite_color"),
-            color.isNotNull().alias("has_color"),
-        )
-        columns = f"{self._columns}, has_color BOOLEAN"
-        with self._database.staged(flagged, columns, joined_on="uuid") as stage:
-            self._database.execute(
-                f"DELETE FROM {self._table} WHERE uuid IN (SELECT uuid FROM {stage})",
-                f"INSERT INTO {self._table} (uuid, favorite_color) "
-                f"SELECT DISTINCT uuid, CASE WHEN has_color THEN favorite_color END FROM {stage}",
-            )

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom import schemas
+from cloakroom.operators.records import STORE_RULES, Rules
 from cloakroom.runtime.workspace import new_folder, side_by_side
-from cloakroom.sources.database import Database, DatabasePublicStore, DatabaseRegistry
+from cloakroom.sources.database import Database
+from cloakroom.sources.database_stores import DatabasePublicStore, DatabaseRegistry
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.tables import KeyedTable, Table
 
@@ -38,6 +40,8 @@ class Stores:
     - `quarantine` (private) keeps every rejected message as it arrived, with the reason.
     - `erased_messages` (private) keeps only the numbers of messages that were erased on request.
     - `public` holds each patient ID with its current colour and nothing else.
+
+    `rules` say which messages these stores can take.
     """
 
     spark: SparkSession
@@ -47,6 +51,7 @@ class Stores:
     quarantine: Table
     erased_messages: Table
     public: PublicStore
+    rules: Rules = STORE_RULES
 
     @classmethod
     def open(cls, spark: SparkSession, private_dir: str, public_dir: str) -> "Stores":
@@ -80,8 +85,14 @@ class Stores:
             self,
             registry=DatabaseRegistry(database, registry_table),
             public=DatabasePublicStore(database, public_table),
+            rules=database.dialect.rules,
         )
 
+    def purge(self) -> list[str]:
+        """Remove the superseded Parquet folders of this run, and list those of earlier runs."""
+        stores = [self.registry, self.master, self.quarantine, self.public]
+        return [folder for store in stores if isinstance(store, Table) for folder in store.purge()]
+
     def take_over(
         self,
         identity_registry: DataFrame | None = None,
@@ -101,7 +112,7 @@ class Stores:
 
 
 def copy_missing_tables(stores: Stores, data_dir: str, tables: Sequence[str]) -> None:
-    """Copy the named input tables into those Parquet stores that have never been written."""
+    """Copy the named input tables into those stores that have never been written."""
     copies = {
         "identity_registry": stores.registry,
         "master_records": stores.master,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cloakroom.operators.latest import latest_per
+from cloakroom.operators.skew import lookup_join
 from cloakroom.runtime.files import Folder, OwnFolder
 
 _MARKER = "_SUCCESS"
@@ -97,6 +98,13 @@ class Table:
         pending.commit()
         return pending.read()
 
+    def delete(self, keys: DataFrame) -> None:
+        """Rewrite the table without the rows that match one of the distinct `keys`, if any do."""
+        rows = self.read()
+        held_keys = rows.select(*keys.columns).distinct()
+        if not held_keys.join(keys, keys.columns, "left_semi").isEmpty():
+            self.replace(lookup_join(rows, keys, keys.columns, "left_anti"))
+
     def prepare(self, rows: DataFrame, tag: str = "") -> PendingWrite:
         """The first half of `append`, for a caller that has to choose when it takes effect."""
         writes = self._current_writes()

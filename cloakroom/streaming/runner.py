@@ -1,12 +1,12 @@
 """Starting streams and catching them up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cloakroom.runtime.session import set_defaults
 from cloakroom.runtime.workspace import cached, short_lived_folders
 from cloakroom.sources.tables import KeyedTable
 
@@ -51,8 +51,14 @@ class StreamJob:
             .option("checkpointLocation", self.checkpoint_dir)
             .trigger(**trigger)
         )
-        with _default_settings(self.stream.sparkSession, _STATE_DEFAULTS):
+        # A query takes a copy of the settings when it starts, so the session can be left as it was.
+        spark = self.stream.sparkSession
+        borrowed = set_defaults(spark, _STATE_DEFAULTS)
+        try:
             return writer.start()
+        finally:
+            for key in borrowed:
+                spark.conf.unset(key)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with short_lived_folders():
@@ -86,15 +92,3 @@ def skip_empty(handler: BatchHandler) -> BatchHandler:
 def batch_tag(batch_id: int) -> str:
     """The tag for a write that must not be repeated when its micro-batch is replayed."""
     return f"batch{batch_id}"
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from cloakroom.runtime.session import build_session
+from cloakroom.sources.database import Database
 from cloakroom.sources.stores import Stores
 from tests import odd_tables
 from tests.support import settings, write_tables
@@ -42,6 +43,12 @@ def stores(spark, tmp_path):
     return Stores.under(spark, str(tmp_path / "stores"))
 
 
+@pytest.fixture
+def database(spark):
+    with Database.embedded(spark) as embedded:
+        yield embedded
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Makes every join take the way that it takes on large tables."""

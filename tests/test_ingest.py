@@ -9,10 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cloakroom.operators.records import accepted_records
 from cloakroom.plans.intake.ingest import ingest_batch
 from cloakroom.plans.operations.batches import batch_metrics
 from cloakroom.schemas import MESSAGES, REGISTRY
-from cloakroom.sources.database import Database
+from cloakroom.sources.database import POSTGRESQL
 from cloakroom.sources.tables import PendingWrite
 from cloakroom.sources.topics import FolderTopic
 from cloakroom.streaming.ingest.job import (
@@ -97,15 +98,12 @@ def test_three_stores_against_one_by_one_processing(spark, odd_dir, stores):
 
 
 @pytest.mark.parametrize("layout", ["small", "large registry", "large batches", "database"])
-def test_batch_boundaries_change_nothing(spark, stores, layout):
+def test_batch_boundaries_change_nothing(spark, stores, database, layout):
     broadcast_limit = {"large registry": "15k", "large batches": "-1"}.get(layout, "10m")
     bystanders = [(f"Bystander {n}", date(1950, 1, 1), patient_id(n)) for n in range(100, 900)]
-    with (
-        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}),
-        Database.embedded(spark) as database,
-    ):
-        if layout == "database":
-            stores = stores.in_database(database)
+    if layout == "database":
+        stores = stores.in_database(database)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         stores.take_over(frame(spark, TABLES["identity_registry"] + bystanders, REGISTRY))
         for start in range(3):
             ingest_batch(frame(spark, TABLES["patient_messages"][start::3], MESSAGES), stores)
@@ -143,6 +141,18 @@ def test_empty_batches_and_redeliveries_write_nothing(ingest, tmp_path):
     assert files_under(tmp_path) == written
 
 
+def test_text_that_a_database_cannot_hold_is_quarantined(spark, stores, database):
+    stores = stores.in_database(database)
+    longest = "\U00020bb7" * (stores.rules.max_name_bytes // 4)
+    sent = [message(1, longest, None), message(2, longest + "x", None), message(3, "Ada", "R\0d")]
+    messages = frame(spark, [*sent, message(4, "x" * 40_000, None, dob="")], MESSAGES)
+    ingest_batch(messages, stores)
+    assert public_colors_by_name(stores) == {longest: None, "Ada": "R\0d"}
+    reasons = mapping_of(stores.quarantine.read().select("msg_id", "reason"))
+    assert reasons == {2: "unstorable_text", 4: "invalid_dob"}
+    assert accepted_records(messages, POSTGRESQL.rules).isEmpty()
+
+
 def test_neither_the_public_files_nor_the_log_name_anyone(spark, ingest, stores, caplog):
     with caplog.at_level(logging.INFO, "cloakroom"):
         ingest(message(1, "Ada", "Red"), message(2, "Ada", "far too long a colour"))

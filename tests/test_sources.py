@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 
 from cloakroom.operators.records import decode
 from cloakroom.schemas import CONTENT, PUBLIC, REGISTRY
-from cloakroom.sources.database import (
-    POSTGRESQL,
-    Database,
-    DatabasePublicStore,
-    DatabaseRegistry,
-    MissingSettings,
-)
+from cloakroom.sources.database import POSTGRESQL, Database, MissingSettings
+from cloakroom.sources.database_stores import DatabasePublicStore, DatabaseRegistry
 from cloakroom.sources.exports import read_csv, read_json_lines, write_csv, write_json_lines
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.topics import FolderTopic, KafkaTopic, as_messages, deliveries, from_kafka
@@ -23,12 +18,6 @@ from tests.odd_tables import COLORS, DATES, NAMES
 from tests.support import at, frame, mapping_of, patient_id, rows_of
 
 
-@pytest.fixture
-def database(spark):
-    with Database.embedded(spark) as embedded:
-        yield embedded
-
-
 @pytest.mark.parametrize(
     ("write", "read"), [(write_csv, read_csv), (write_json_lines, read_json_lines)]
 )

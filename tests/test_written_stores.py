@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from cloakroom.plans.consistency.public_store import repair_public_store
+from cloakroom.plans.consistency.public_store import repair_public, repair_public_store
 from cloakroom.plans.history.compaction import RecordsLost, compact_by_day, compact_master_store
 from cloakroom.plans.history.retention import retained_records
 from cloakroom.plans.history.snapshots import A_WEEK_LATER, MID_JANUARY, snapshot
@@ -21,12 +21,12 @@ from cloakroom.plans.privacy.erasure import erase, erase_patients
 from cloakroom.plans.privacy.leaks import redact
 from cloakroom.plans.privacy.releases import rekey_public_release
 from cloakroom.plans.registry.loading import preregister_identities, rebuild_registry
-from cloakroom.schemas import MASTER, MESSAGES
+from cloakroom.schemas import MASTER, MESSAGES, PUBLIC
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import Stores
 from cloakroom.sources.tables import PendingWrite, Table
 from tests.odd_tables import ACCEPTED, TABLES, Record
-from tests.support import files_under, frame, mapping_of, message, records_of, rows_of
+from tests.support import files_under, frame, mapping_of, message, patient_id, records_of, rows_of
 
 
 @pytest.mark.parametrize(
@@ -131,6 +131,19 @@ def test_an_interrupted_erasure_can_be_finished_and_lasts(spark, stores, tmp_pat
     assert not any(b"Ada" in path.read_bytes() for path in files_under(tmp_path))
 
 
+def test_erasure_and_repair_reach_a_database(spark, stores, database):
+    stores = stores.in_database(database)
+    sent = [message(1, "Ada", "Red"), message(2, "Bo", "Teal")]
+    ingest_batch(frame(spark, sent, MESSAGES), stores)
+    erase(stores, frame(spark, [("Ada", date(1990, 1, 2))], "name string, dob date"))
+    [(name, _, uuid)] = rows_of(stores.registry.read())
+    assert (name, mapping_of(stores.public.read())) == ("Bo", {uuid: "Teal"})
+
+    stores.public.upsert(frame(spark, [(uuid, None), (patient_id(1), "Orphan")], PUBLIC))
+    repair_public(stores.public, stores.master.read(), stores.registry.read())
+    assert mapping_of(stores.public.read()) == {uuid: "Teal"}
+
+
 def test_the_redacted_log_names_nobody(spark, odd_dir):
     log = read_table(spark, odd_dir, "batch_log")
     before, after = (json.dumps(records_of(rows), default=str) for rows in (log, redact(log)))
