@@ -5,6 +5,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,9 @@ from cloakroom.streaming.runner import DEFAULT_INTERVAL
 from cloakroom.targets import ACCEPTANCE_SECONDS, LOAD_SECONDS, RECORD_BYTES, RECORDS_PER_MINUTE
 
 _DATABASE_HELP = "keep registry and public store in the database that CLOAKROOM_JDBC_URL names"
+_KEY_HELP = "environment variable that holds the key in hex"
+
+_WARM_UP_RECORDS = 50_000
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("cloakroom").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(), args)
-    except MissingSettings as problem:
+    except (MissingSettings, FileNotFoundError) as problem:
         raise SystemExit(f"cloakroom: {problem}") from None
 
 
@@ -108,6 +112,8 @@ def _smoke_test(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_test(spark: SparkSession, args: argparse.Namespace) -> None:
     """Time invented records through the ingest, into stores that are thrown away."""
+    # A deployed ingest has long since loaded and compiled its code, so a small load goes first.
+    time_invented_load(spark, min(args.records, _WARM_UP_RECORDS), args.padding_bytes)
     result = time_invented_load(spark, args.records, args.padding_bytes, args.paced).first()
     for measure, value in result.asDict().items():
         print(f"{measure:20} {value}")
@@ -163,7 +169,6 @@ _CONVERTERS: dict[object, Callable[[str], object]] = {
     str | None: str,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
-    bytes: _key_from_environment,
 }
 
 
@@ -211,7 +216,11 @@ def _parser() -> argparse.ArgumentParser:
     archive = command("backfill", _backfill, _store_options, _database_options)
     archive.add_argument("archive")
     archive.add_argument(
-        "--secret-key", required=True, type=_key_from_environment, metavar="VARIABLE"
+        "--secret-key",
+        type=_key_from_environment,
+        required=True,
+        metavar="VARIABLE",
+        help=_KEY_HELP,
     )
 
     replay = command("replay", _replay, _store_options)
@@ -235,7 +244,8 @@ def _parser() -> argparse.ArgumentParser:
 
     jobs = command("run", _run).add_subparsers(required=True, metavar="JOB")
     for name, job in catalog.all_jobs().items():
-        _add_job_options(jobs.add_parser(name, help=catalog.purpose(job)), job)
+        described = jobs.add_parser(name, help=catalog.purpose(job), description=job.__doc__)
+        _add_job_options(described, job)
     return parser
 
 
@@ -246,16 +256,12 @@ def _add_job_options(parser: argparse.ArgumentParser, job: catalog.Job) -> None:
     output.add_argument("--save", metavar="PATH", help="write the result as Parquet to a new path")
     output.add_argument("--show", type=int, metavar="ROWS", help="print this many result rows")
     for option in catalog.options(job):
+        flag = f"--{option.name.replace('_', '-')}"
+        add = partial(parser.add_argument, flag, default=argparse.SUPPRESS)
         if option.name == "database":
-            parser.add_argument(
-                "--database", action="store_true", default=argparse.SUPPRESS, help=_DATABASE_HELP
-            )
+            add(action="store_true", help=_DATABASE_HELP)
+        elif option.annotation is bytes:
+            # The trial keys that the functions fall back on are no secret.
+            add(type=_key_from_environment, required=True, metavar="VARIABLE", help=_KEY_HELP)
         elif option.annotation in _CONVERTERS:
-            is_key = option.annotation is bytes
-            parser.add_argument(
-                f"--{option.name.replace('_', '-')}",
-                type=_CONVERTERS[option.annotation],
-                default=argparse.SUPPRESS,
-                metavar="VARIABLE" if is_key else None,
-                help="default: a trial key" if is_key else f"default: {option.default}",
-            )
+            add(type=_CONVERTERS[option.annotation], help=f"default: {option.default}")

@@ -148,8 +148,9 @@ def nearest_by_trigrams(
             )
         )
 
+    probes = start(probes)
     candidates = _blocked_pairs(
-        start(probes),
+        probes,
         start(entries),
         _split_by_band,
         _split_by_band,
@@ -157,11 +158,13 @@ def nearest_by_trigrams(
         also_least_entry=True,
     )
     sizes = F.col("probe.size"), F.col("entry.size")
-    shared = F.array_intersect(trigrams(F.col("probe.text")), trigrams(F.col("entry.text")))
+    probe_grams = probes.select("item", trigrams(F.col("item.text"))).toDF("probe", "grams")
+    shared = F.filter("grams", lambda gram: F.col("entry.text").contains(gram))
     return (
         candidates.where(F.least(*sizes) / F.greatest(*sizes) >= min_similarity)
         .repartition(n_tasks, "probe")
         .distinct()
+        .join(probe_grams, "probe")
         .withColumn("n_shared", evaluated_once(F.size(shared)))
         .withColumn("similarity", F.col("n_shared") / (sizes[0] + sizes[1] - F.col("n_shared")))
         .where(F.col("similarity") >= min_similarity)

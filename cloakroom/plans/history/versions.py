@@ -37,34 +37,24 @@ def build_versions(master: DataFrame) -> DataFrame:
     return versions.withColumn("version_no", F.col("n_earlier") + 1).drop("n_earlier")
 
 
-def merge_versions(history: KeyedTable, records: DataFrame) -> DataFrame:
-    """Add the records that the history lacks, and return the versions that were written.
+def merge_versions(history: KeyedTable, records: DataFrame) -> int:
+    """Add the records that the history lacks, and return how many versions had to be written.
 
-    Only the versions from each patient's earliest new record on are sorted and rewritten. They
-    come back with `change_type`: `inserted`, `shortened`, or `unchanged` if only renumbered.
+    Only the versions from each patient's earliest offered record on are sorted again, and only
+    those with a new end or number are rewritten.
     """
-    stored = history.read()
-    tails = _tails(stored, materialize(_unnumbered(records).distinct()))
+    tails = _tails(history.read(), materialize(_unnumbered(records).distinct()))
     old_number = F.col("old.version_no")
     totals = _neighbours() | {
         "least_before": Running("min", old_number, "before"),
         "least_after": Running("min", old_number, "after"),
     }
     first_number = F.coalesce(F.least("least_before", old_number, "least_after"), F.lit(1))
-    change_type = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(~F.col("valid_to").eqNullSafe(F.col("old.valid_to")), "shortened")
-        .when(F.col("version_no") != old_number, "unchanged")
-    )
-    changes = materialize(
+    return history.append_any(
         with_running(tails, ["uuid"], _VERSION_ORDER, totals, has_copies=False)
         .withColumn("version_no", first_number + F.col("n_earlier"))
-        .select(*stored.columns, change_type.alias("change_type"))
-        .where(F.col("change_type").isNotNull())
+        .where(~F.struct("version_no", "valid_to").eqNullSafe(F.col("old")))
     )
-    if not changes.isEmpty():
-        history.upsert(changes)
-    return changes
 
 
 def _tails(stored: DataFrame, offered: DataFrame) -> DataFrame:
@@ -124,12 +114,18 @@ def history_incremental_merge(
         "inner",
         costly_rows=True,
     )
-    changes = merge_versions(history, records).select("msg_id", "change_type")
+    before = history.read().select("msg_id", F.struct("valid_to").alias("before"))
+    merge_versions(history, records)
+    change_type = (
+        F.when(F.col("before").isNull(), "inserted")
+        .when(F.col("valid_to").eqNullSafe(F.col("before.valid_to")), "unchanged")
+        .otherwise("shortened")
+    )
     return (
         history.read()
-        .join(changes, "msg_id", "left")
+        .join(before, "msg_id", "left")
+        .withColumn("change_type", change_type)
         .select("msg_id", "uuid", "favorite_color", "valid_from", "valid_to", "change_type")
-        .fillna({"change_type": "unchanged"})
     )
 
 

@@ -62,11 +62,7 @@ def _with_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _extend(listing: Table, values: DataFrame) -> DataFrame:
-    added = listing.prepare(values.distinct().join(listing.read(), values.columns, "left_anti"))
-    if added.read().isEmpty():
-        added.discard()
-    else:
-        added.commit()
+    listing.append_any(values.distinct().join(listing.read(), values.columns, "left_anti"))
     return listing.read()
 
 

@@ -92,6 +92,15 @@ class Table:
     def append(self, rows: DataFrame, tag: str = "") -> None:
         self.prepare(rows, tag).commit()
 
+    def append_any(self, rows: DataFrame) -> int:
+        """Append rows and return their number. If there are none, the table is left untouched."""
+        pending = self.prepare(rows)
+        if n_rows := pending.read().count():
+            pending.commit()
+        else:
+            pending.discard()
+        return n_rows
+
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make `rows` the whole table, and return them as stored. They may derive from it."""
         pending = self.prepare_replacement(rows, tag)

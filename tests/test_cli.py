@@ -72,6 +72,12 @@ def test_missing_database_settings_stop_the_job_clearly(spark, store_options, mo
             main([*command, "--database"])
 
 
+def test_a_release_needs_a_key_of_its_own(odd_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "rekey_public_release", odd_dir])
+    assert "required: --recipient-key" in capsys.readouterr().err
+
+
 def test_the_job_guide_lists_every_job():
     guide = (Path(cloakroom.__file__).parent.parent / "docs" / "jobs.md").read_text("utf-8")
     assert [name for name in all_jobs() if f"`{name}`" not in guide] == []

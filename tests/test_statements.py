@@ -1,32 +1,48 @@
 """Every job that has a SQL statement gives the same columns, types and rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cloakroom.catalog import all_jobs
-from cloakroom.statements import statement_path
-from tests.support import assert_matches_statement, write_tables
+from cloakroom.statements import sql_for, statement_path
+from tests.support import assert_same_table, run_sql, write_tables
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if statement_path(job).exists()]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    assert_matches_statement(result, JOBS[name], sample_dir)
+@pytest.fixture(scope="module")
+def data_dirs(sample_dir, odd_dir, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """Runs the selected cases a few at a time, because jobs this small mostly wait for planning."""
+
+    def run(name, tables):
+        session = spark.newSession()
+        if tables == "odd":
+            # Makes every join take the way that it takes on large tables.
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        return JOBS[name](session, data_dirs[tables]).toArrow()
+
+    cases = [item for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables_without_broadcasts(spark, odd_dir, no_broadcasts, name):
-    assert_matches_statement(JOBS[name](spark, odd_dir), JOBS[name], odd_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, tmp_path, name):
-    data_dir = write_tables(tmp_path)
-    result = JOBS[name](spark, data_dir)
-    if name in STATED:
-        assert_matches_statement(result, JOBS[name], data_dir)
-    else:
-        fixed_rows = {"load_test_timed": 1, "learn_agreement_weights": 16}
-        assert result.toArrow().num_rows == fixed_rows.get(name, 0)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_the_job_matches_its_statement(request, results, data_dirs, name, tables):
+    expected = run_sql(sql_for(JOBS[name]), data_dirs[tables])
+    assert_same_table(results[request.node].result(), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_the_other_jobs_cope_with_empty_tables(spark, data_dirs, name):
+    fixed_rows = {"load_test_timed": 1, "learn_agreement_weights": 16}
+    assert JOBS[name](spark, data_dirs["empty"]).toArrow().num_rows == fixed_rows.get(name, 0)

@@ -70,7 +70,7 @@ def test_a_history_merged_piece_by_piece_equals_one_built_at_once(spark, tmp_pat
     history = open_history(spark, str(tmp_path))
     for start in range(3):
         merge_versions(history, frame(spark, records[start::3], MASTER))
-    assert merge_versions(history, frame(spark, records, MASTER)).isEmpty()
+    assert merge_versions(history, frame(spark, records, MASTER)) == 0
     at_once = build_versions(frame(spark, records, MASTER)).select(*history.schema.names)
     assert rows_of(history.read()) == rows_of(at_once)
 
