@@ -39,8 +39,16 @@ def seconds_between(start: Column, end: Column) -> Column:
     return micros_between(start, end) / MICROS_PER_SECOND
 
 
+def second_number(ts: Column) -> Column:
+    """The whole seconds from the year 1 to `ts`.
+
+    Spark can skip Parquet row groups by a number but not by a `timestamp_ntz`, even though its
+    plans list such a filter as pushed down. So a table that is read by time keeps this as well.
+    """
+    return (ts - instant(datetime.min)).cast("bigint")
+
+
 def period_start(ts: Column, period_seconds: int) -> Column:
     """The start of the minute, hour or other fixed period that holds `ts`."""
-    origin = instant(datetime.min)
-    elapsed = (ts - origin).cast("bigint")
-    return origin + seconds(1) * (elapsed - elapsed % period_seconds)
+    elapsed = second_number(ts)
+    return instant(datetime.min) + seconds(1) * (elapsed - elapsed % period_seconds)

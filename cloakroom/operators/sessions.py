@@ -6,19 +6,24 @@ first and last record and its size, and identified by `first_msg_id`.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloakroom.functions.times import instant, period_start, seconds
+from cloakroom.functions.times import period_start, second_number, seconds
 
 SESSION_COLUMNS = (
     "first_ts timestamp_ntz, first_msg_id bigint, last_ts timestamp_ntz, last_msg_id bigint, "
-    "n_records bigint"
+    "last_second bigint, n_records bigint"
 )
-SESSION_KEY = ["first_msg_id"]
 SESSION_EXISTS = "n_records > 0"
 
 
+def within_reach(records: DataFrame, gap_seconds: int) -> Column:
+    """A condition on sessions that excludes those which ended too early for these records."""
+    [(earliest,)] = records.agg(second_number(F.min("ingest_ts")) - gap_seconds).collect()
+    return F.col("last_second") >= F.lit(earliest)
+
+
 def session_changes(
     records: DataFrame,
     sessions: DataFrame,
@@ -26,22 +31,16 @@ def session_changes(
     gap_seconds: int,
     carried: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows to upsert into `sessions` so that they also cover these new, distinct records.
+    """The rows to upsert so that the sessions also cover these new, distinct records.
 
-    A session takes the `carried` columns from its last record. One that has been absorbed by an
-    earlier one comes back with `n_records` 0, which deletes it.
+    `sessions` need only hold those of the records' keys that are `within_reach`. A session takes
+    the `carried` columns from its last record. One that has been absorbed by an earlier one comes
+    back with `n_records` 0, which deletes it.
     """
     gap = seconds(gap_seconds)
     fragments = _fragments(records, key, gap_seconds, carried)
-    [(earliest, latest)] = records.agg(F.min("ingest_ts"), F.max("ingest_ts")).collect()
-    if earliest is None:
-        return fragments
-    in_reach = (F.col("last_ts") >= instant(earliest) - gap) & (
-        F.col("first_ts") <= instant(latest) + gap
-    )
-    touched = sessions.where(in_reach).join(records.select(key).distinct(), key, "left_semi")
     pieces = fragments.withColumn("is_new", F.lit(True)).unionByName(
-        touched.select(*fragments.columns, F.lit(False).alias("is_new"))
+        sessions.select(*fragments.columns, F.lit(False).alias("is_new"))
     )
 
     in_order = Window.partitionBy(key).orderBy("first_ts", "first_msg_id")
@@ -58,8 +57,10 @@ def session_changes(
             "has_grown": F.max("is_new").over(session),
         }
     )
-    return merged.where(F.col("has_grown") & (F.col("leads") | ~F.col("is_new"))).select(
-        key, "first_ts", "first_msg_id", "last.*", "n_records"
+    return (
+        merged.where(F.col("has_grown") & (F.col("leads") | ~F.col("is_new")))
+        .select(key, "first_ts", "first_msg_id", "last.*", "n_records")
+        .withColumn("last_second", second_number(F.col("last_ts")))
     )
 
 

@@ -17,7 +17,7 @@ def compact_by_day(records: DataFrame, target: Table) -> DataFrame:
     """Make the distinct records the content of `target`, which may be the table they come from.
 
     Files cover narrow ranges of time and message number, so a busy day is spread over many tasks
-    and snapshots and redelivery checks can skip most of the store.
+    and the ingest can go on skipping most of the store.
     """
     in_day_order = (
         records.distinct()

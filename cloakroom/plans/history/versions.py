@@ -60,7 +60,7 @@ def merge_versions(history: KeyedTable, records: DataFrame) -> int:
 def _tails(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """The new versions, and the stored ones that they can affect with their `old` number and end.
 
-    The ranges of the offered numbers and times keep most of the history from being read at all.
+    The ranges of the offered numbers and times keep most of the history out of the joins.
     """
 
     def lasts_until(moment: Column) -> Column:

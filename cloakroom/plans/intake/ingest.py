@@ -21,14 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.ids import new_uuid
-from cloakroom.functions.times import instant, utc_clock
+from cloakroom.functions.times import instant, second_number, utc_clock
 from cloakroom.operators.identity import anonymize, attach_ids, identity_links
 from cloakroom.operators.latest import latest_per
 from cloakroom.operators.records import accepted, rejected, triage
 from cloakroom.runtime.sizes import broadcast_limit, fits_broadcast
 from cloakroom.runtime.workspace import cached, side_by_side
 from cloakroom.schemas import IDENTITY, RECORD_ORDER
-from cloakroom.sources.stores import Stores
+from cloakroom.sources.stores import Stores, as_master_rows
 from cloakroom.sources.tables import PendingWrite
 
 log = logging.getLogger(__name__)
@@ -71,7 +71,7 @@ class _Extent:
     n_messages: int
     first_id: int
     last_id: int
-    first_ts: datetime
+    first_second: int
     fits_broadcast: bool
 
 
@@ -127,7 +127,7 @@ def _measure(batch: DataFrame) -> _Extent:
         F.count("*"),
         F.min("msg_id"),
         F.max("msg_id"),
-        F.min("ingest_ts"),
+        second_number(F.min("ingest_ts")),
         key_bytes <= broadcast_limit(batch.sparkSession),
     ).collect()
     return _Extent(*extent)
@@ -195,9 +195,9 @@ def _write(
         stamp = {
             "stored_ts": instant(utc_clock()),
             "batch_id": F.lit(report.batch_id).cast("bigint"),
-            "imported": F.lit(False),
         }
-        return stores.master.prepare(_in_few_files(records.withColumns(stamp), extent))
+        rows = as_master_rows(records.withColumns(stamp), imported=False)
+        return stores.master.prepare(_in_few_files(rows, extent))
 
     plan_changes = partial(_public_changes, records, master, extent)
     changes, *_ = side_by_side(spark, plan_changes, register, quarantine)
@@ -208,7 +208,7 @@ def _write(
 
 def _public_changes(records: DataFrame, master: DataFrame, extent: _Extent) -> DataFrame:
     """The colours of the patients for whom no earlier batch has stored a later record."""
-    rivals = master.where(~F.col("imported") & (F.col("ingest_ts") >= instant(extent.first_ts)))
+    rivals = master.where(~F.col("imported") & (F.col("ingest_second") >= extent.first_second))
     if extent.fits_broadcast:
         rivals = rivals.join(F.broadcast(records.select("uuid")), "uuid", "left_semi")
     position = ["uuid", *RECORD_ORDER]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom import schemas
+from cloakroom.functions.times import second_number
 from cloakroom.operators.records import STORE_RULES, Rules
 from cloakroom.runtime.workspace import new_folder, side_by_side
 from cloakroom.sources.database import Database
@@ -14,6 +15,8 @@ from cloakroom.sources.database_stores import DatabasePublicStore, DatabaseRegis
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.tables import KeyedTable, Table
 
+_MASTER_STORE = f"{schemas.MASTER}, imported boolean, ingest_second bigint"
+
 
 class RegistryTable(Table):
     """The registry as a Parquet table."""
@@ -36,7 +39,7 @@ class Stores:
 
     - `registry` (private) maps a name and birth date to a lasting patient ID.
     - `master` (private) keeps every accepted record in full. Its `imported` column marks the rows
-      that were taken over from elsewhere.
+      that were taken over from elsewhere, and `ingest_second` lets readers skip old files.
     - `quarantine` (private) keeps every rejected message as it arrived, with the reason.
     - `erased_messages` (private) keeps only the numbers of messages that were erased on request.
     - `public` holds each patient ID with its current colour and nothing else.
@@ -63,7 +66,7 @@ class Stores:
             spark=spark,
             private_dir=private_dir,
             registry=RegistryTable(spark, f"{private}identity_registry"),
-            master=Table(spark, f"{private}master_records", f"{schemas.MASTER}, imported boolean"),
+            master=Table(spark, f"{private}master_records", _MASTER_STORE),
             quarantine=Table(spark, f"{private}quarantine", schemas.QUARANTINE),
             erased_messages=Table(spark, f"{private}erased_messages", "msg_id bigint"),
             public=KeyedTable(spark, f"{public}public_records", schemas.PUBLIC, key=["uuid"]),
@@ -104,13 +107,19 @@ class Stores:
         if identity_registry is not None:
             writes.append(lambda: self.registry.append(identity_registry))
         if master_records is not None:
-            imported = master_records.withColumn("imported", F.lit(True))
-            writes.append(lambda: self.master.append(imported))
+            writes.append(lambda: self.master.append(as_master_rows(master_records, imported=True)))
         if public_records is not None:
             writes.append(lambda: self.public.upsert(public_records))
         side_by_side(self.spark, *writes)
 
 
+def as_master_rows(records: DataFrame, imported: bool) -> DataFrame:
+    """Add the columns that the master store keeps beside each audit record."""
+    return records.withColumns(
+        {"imported": F.lit(imported), "ingest_second": second_number(F.col("ingest_ts"))}
+    )
+
+
 def copy_missing_tables(stores: Stores, data_dir: str, tables: Sequence[str]) -> None:
     """Copy the named input tables into those stores that have never been written."""
     copies = {

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -215,19 +215,27 @@ class KeyedTable(Table):
         """Insert or overwrite rows, of which no two may share a key."""
         self.append(rows, tag)
 
+    def rows_for(self, keys: DataFrame, condition: Column | str = "true") -> DataFrame:
+        """The rows that match `keys` in some of the key columns, without merging the whole table.
+
+        `condition` narrows the scan. It must hold for a key's row if it held for an earlier one.
+        """
+        if not (writes := self._current_writes()):
+            return self.read()
+        stored = _with_write_number(super()._combine(writes)).where(condition)
+        return self._newest(stored.join(keys, keys.columns, "left_semi")).where(self._exists_if)
+
     def _combine(self, writes: Sequence[_Write]) -> DataFrame:
         rows = super()._combine(writes[:1])
         if len(writes) > 1:
             changes = super()._combine(writes[1:])
             same_key = [rows[column].eqNullSafe(changes[column]) for column in self.key]
-            untouched = rows.join(changes, same_key, "left_anti")
-            rows = untouched.unionByName(changes if len(writes) == 2 else self._newest(changes))
+            newest = changes if len(writes) == 2 else self._newest(_with_write_number(changes))
+            rows = rows.join(changes, same_key, "left_anti").unionByName(newest)
         covers_all_writes = not writes or writes[0].since == 0
         return rows.where(self._exists_if) if covers_all_writes else rows
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        folder = F.substring_index("_metadata.file_path", "/", -2)
-        numbered = changes.withColumn("_write", F.substring_index(folder, "-", 1).cast("bigint"))
+    def _newest(self, numbered: DataFrame) -> DataFrame:
         return latest_per(numbered, self.key, order=["_write"]).drop("_write")
 
 
@@ -236,6 +244,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return Table(rows.sparkSession, path, rows.schema.toDDL()).replace(rows)
 
 
+def _with_write_number(scan: DataFrame) -> DataFrame:
+    folder = F.substring_index("_metadata.file_path", "/", -2)
+    return scan.withColumn("_write", F.substring_index(folder, "-", 1).cast("bigint"))
+
+
 def _scan(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
     if not folders:
         # The optimizer can tell that this is empty, and drops the joins and unions with it.

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloakroom.functions.times import (
-    MICROS_PER_SECOND,
-    instant,
-    micros_between,
-    period_start,
-    seconds,
-)
+from cloakroom.functions.times import MICROS_PER_SECOND, micros_between, second_number
 from cloakroom.operators.asof import next_stored
 from cloakroom.operators.skew import lookup_join
 from cloakroom.runtime.sizes import measured
@@ -32,7 +26,12 @@ def delivery_check(sent: DataFrame, stored: DataFrame, folder: str) -> LiveTable
     spark = sent.sparkSession
 
     def as_events(rows: DataFrame, event_id: str, ts: str, is_sent: bool) -> DataFrame:
-        columns = {"event_id": F.col(event_id), "ts": F.col(ts), "is_sent": F.lit(is_sent)}
+        columns = {
+            "event_id": F.col(event_id),
+            "ts": F.col(ts),
+            "slot": F.floor(second_number(F.col(ts)) / ACCEPTANCE_SECONDS),
+            "is_sent": F.lit(is_sent),
+        }
         return rows.withColumns(columns).select(*columns, *CONTENT)
 
     events = as_events(sent, "sent_id", "sent_ts", True).union(
@@ -56,18 +55,15 @@ def _affected(batch: DataFrame, event_log: DataFrame) -> tuple[DataFrame, DataFr
 
     Time is cut into slots as long as the limit, so a send's twin is in its own slot or the next.
     """
-    limit = seconds(ACCEPTANCE_SECONDS)
-    slot = period_start(F.col("ts"), ACCEPTANCE_SECONDS)
+    slot = F.col("slot")
     [(first_slot, last_slot)] = batch.agg(F.min(slot), F.max(slot)).collect()
-    in_reach = F.col("ts").between(instant(first_slot) - limit, instant(last_slot) + 2 * limit)
+    logged = event_log.where(slot.between(first_slot - 1, last_slot + 1))
     needs = [(True, -1), (True, 0), (False, -1), (False, 0), (False, 1)]
     wanted = [
-        F.struct(F.lit(is_sent).alias("is_sent"), (F.col("slot") + step * limit).alias("slot"))
+        F.struct(F.lit(is_sent).alias("is_sent"), (slot + step).alias("slot"))
         for is_sent, step in needs
     ]
-    own_slots = batch.select(slot.alias("slot")).distinct()
-    slots = measured(own_slots.select(F.inline(F.array(*wanted))).distinct())
-    logged = event_log.where(in_reach).withColumn("slot", slot)
+    slots = measured(batch.select(slot).distinct().select(F.inline(F.array(*wanted))).distinct())
     nearby = materialize(lookup_join(logged, slots, ["is_sent", "slot"], "left_semi").drop("slot"))
     return nearby.where(F.col("is_sent")), nearby.where(~F.col("is_sent"))
 

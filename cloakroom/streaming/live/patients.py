@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cloakroom.operators.sessions import (
     SESSION_COLUMNS,
     SESSION_EXISTS,
-    SESSION_KEY,
     session_changes,
+    within_reach,
 )
 from cloakroom.runtime.workspace import cached, new_folder
 from cloakroom.schemas import RECORD_ORDER
@@ -33,7 +33,7 @@ def live_color_counts(records: DataFrame, folder: str) -> LiveTable:
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The counts go first and carry the batch's tag. Until `latest` follows, a replay finds the
         # same moves again, and the tag keeps it from counting them twice.
-        with cached(_moves(batch, latest.read())) as moves:
+        with cached(_moves(batch, latest.rows_for(batch.select("uuid").distinct()))) as moves:
             if counts.last_tag() != batch_tag(batch_id):
                 counts.upsert(_counts_after(moves, counts.read()), batch_tag(batch_id))
             latest.upsert(moves.select("uuid", "after.*"))
@@ -41,9 +41,8 @@ def live_color_counts(records: DataFrame, folder: str) -> LiveTable:
     return LiveTable(counts, StreamJob(narrow, skip_empty(handle), f"{folder}/progress"))
 
 
-def _moves(batch: DataFrame, latest: DataFrame) -> DataFrame:
+def _moves(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The latest record `before` and `after` the batch, for the patients where they differ."""
-    stored = latest.join(batch.select("uuid").distinct(), "uuid", "left_semi")
     record = F.struct(*RECORD_ORDER, "favorite_color")
     stored_record = F.when(F.col("is_stored"), record)
     return (
@@ -72,14 +71,16 @@ def patient_sessions(records: DataFrame, folder: str, gap_minutes: int = 30) ->
     """Each patient's visits, open ones included. A late record can join two visits into one."""
     spark = records.sparkSession
     schema = f"uuid string, {SESSION_COLUMNS}, last_color string"
-    table = KeyedTable(spark, f"{folder}/table", schema, SESSION_KEY, SESSION_EXISTS)
+    table = KeyedTable(spark, f"{folder}/table", schema, ["uuid", "first_msg_id"], SESSION_EXISTS)
     seen = SeenMessages(spark, f"{folder}/seen")
     gap_seconds = gap_minutes * 60
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with seen.new_in(batch) as new:
             if table.last_tag() != batch_tag(batch_id):
-                changes = session_changes(new, table.read(), "uuid", gap_seconds, ["last_color"])
+                patients = new.select("uuid").distinct()
+                visits = table.rows_for(patients, within_reach(new, gap_seconds))
+                changes = session_changes(new, visits, "uuid", gap_seconds, ["last_color"])
                 table.upsert(changes, batch_tag(batch_id))
 
     narrow = records.select("uuid", *RECORD_ORDER, F.col("favorite_color").alias("last_color"))

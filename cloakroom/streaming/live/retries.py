@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cloakroom.operators.sessions import (
     SESSION_COLUMNS,
     SESSION_EXISTS,
-    SESSION_KEY,
     session_changes,
+    within_reach,
 )
 from cloakroom.runtime.workspace import new_folder
 from cloakroom.sources.inputs import stream_table
@@ -24,7 +24,7 @@ def drop_retries(messages: DataFrame, folder: str, retry_seconds: int = 5) -> Li
     """
     spark = messages.sparkSession
     schema = f"digest binary, {SESSION_COLUMNS}, payload binary"
-    table = KeyedTable(spark, f"{folder}/table", schema, SESSION_KEY, SESSION_EXISTS)
+    table = KeyedTable(spark, f"{folder}/table", schema, ["digest", "first_msg_id"], SESSION_EXISTS)
     seen = SeenMessages(spark, f"{folder}/seen")
 
     # A message without a payload repeats nothing, so its own number is its digest.
@@ -34,7 +34,9 @@ def drop_retries(messages: DataFrame, folder: str, retry_seconds: int = 5) -> Li
     def handle(batch: DataFrame, batch_id: int) -> None:
         with seen.new_in(batch.select("msg_id", "ingest_ts", digest)) as new:
             if table.last_tag() != batch_tag(batch_id):
-                runs = session_changes(new, table.read(), "digest", retry_seconds)
+                digests = new.select("digest").distinct()
+                earlier_runs = table.rows_for(digests, within_reach(new, retry_seconds))
+                runs = session_changes(new, earlier_runs, "digest", retry_seconds)
                 payloads = batch.select(digest, "payload").dropDuplicates(["digest"])
                 table.upsert(runs.join(payloads, "digest", "left"), batch_tag(batch_id))
 

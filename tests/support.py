@@ -76,6 +76,15 @@ def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
+def ruin_rows(folder):
+    """Overwrite all but the footers of Parquet files, so that only reads that skip them work."""
+    for path in files_under(folder):
+        content = path.read_bytes()
+        footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        path.write_bytes(content[:4] + b"\xff" * (footer_start - 4) + content[footer_start:])
+        path.with_name(f".{path.name}.crc").unlink()
+
+
 def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
         for table in TABLES:

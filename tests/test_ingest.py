@@ -32,6 +32,7 @@ from tests.support import (
     patient_id,
     raw_message,
     rows_of,
+    ruin_rows,
     settings,
 )
 
@@ -93,7 +94,7 @@ def test_three_stores_against_one_by_one_processing(spark, odd_dir, stores):
     assert len(added) < len(ACCEPTED)
     assert rows_of(result) == Counter(expected(*record) for record in added)
     assert mapping_of(stores.public.read()) == public
-    earlier_rows = stores.master.read().where("imported").drop("imported")
+    earlier_rows = stores.master.read().where("imported").drop("imported", "ingest_second")
     assert rows_of(earlier_rows) == Counter(TABLES["master_records"])
 
 
@@ -204,6 +205,13 @@ def test_rows_recomputed_in_mid_batch_get_the_same_ids(spark, ingest, stores, mo
     assert ids_in(stores.master.read()) == ids_in(stores.registry.read())
 
 
+def test_a_batch_reads_no_audit_records_from_before_its_own(ingest, stores):
+    ingest(message(1, "Ada", "Red"))
+    ruin_rows(stores.master.path)
+    ingest(message(2, "Ada", "Teal", seconds=60))
+    assert public_colors_by_name(stores) == {"Ada": "Teal"}
+
+
 def test_losing_the_checkpoint_repeats_nothing(spark, stores, topic, tmp_path):
     topic.publish(frame(spark, [message(1, "Ada", "Red"), raw_message(2, None)], MESSAGES))
     ingest_job(topic.stream(), stores).catch_up()

@@ -26,6 +26,7 @@ from tests.support import (
     message,
     raw_message,
     rows_of,
+    ruin_rows,
     write_tables,
 )
 
@@ -108,6 +109,14 @@ def test_a_verdict_improves_as_stored_twins_turn_up(spark, tmp_path):
     assert set(shared.iterdir()) == folders_before
 
 
+@pytest.mark.parametrize("job", [stream_patient_sessions, stream_delivery_check])
+def test_a_batch_reads_nothing_from_long_before_its_own_rows(spark, tmp_path, job):
+    output_dir = str(tmp_path / "output")
+    job(spark, write_tables(tmp_path / "data", master_records=[stored(1, 0)]), output_dir)
+    ruin_rows(output_dir)
+    job(spark, write_tables(tmp_path / "data", master_records=[stored(2, 7_200)]), output_dir)
+
+
 def test_following_the_ingests_own_audit_store(spark, stores, tmp_path):
     numbers = itertools.count()
 

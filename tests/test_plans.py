@@ -33,7 +33,7 @@ def test_the_offset_audit_reads_no_payloads(plan_of):
 
 
 @pytest.mark.parametrize("job", [snapshot_as_of, snapshot_diff])
-def test_snapshots_filter_in_the_scan_and_reduce_before_their_one_shuffle(plan_of, job):
+def test_snapshots_filter_at_the_scan_and_reduce_before_their_one_shuffle(plan_of, job):
     plan = plan_of(job)
     assert re.search(r"PushedFilters: \[[^]]*LessThanOrEqual\(ingest_ts", plan)
     assert plan.count("Exchange") == 1
