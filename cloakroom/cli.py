@@ -27,7 +27,7 @@ from cloakroom.sources.stores import Stores, copy_missing_tables
 from cloakroom.sources.topics import FolderTopic, KafkaTopic, Topic
 from cloakroom.streaming.ingest.job import ingest_job, log_batches
 from cloakroom.streaming.runner import DEFAULT_INTERVAL
-from cloakroom.targets import ACCEPTANCE_SECONDS, LOAD_SECONDS, RECORD_BYTES, RECORDS_PER_MINUTE
+from cloakroom.targets import ACCEPTANCE_SECONDS, RECORD_BYTES, RECORDS_PER_MINUTE
 
 _DATABASE_HELP = "keep registry and public store in the database that CLOAKROOM_JDBC_URL names"
 _KEY_HELP = "environment variable that holds the key in hex"
@@ -119,7 +119,7 @@ def _load_test(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{measure:20} {value}")
     if result.n_stored < result.n_sent:
         raise SystemExit("cloakroom: the load test lost records")
-    if result.send_seconds > LOAD_SECONDS or not result.settled_in_time:
+    if not result.sent_and_settled_in_time:
         raise SystemExit("cloakroom: the load was not stored in time")
 
 

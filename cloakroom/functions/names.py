@@ -34,6 +34,16 @@ def trigrams(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(_TRIGRAM), 1))
 
 
+def letter_bits(text: Column) -> Column:
+    """One of 64 bits for each character that a text holds. An edit flips two of them at most."""
+    one = F.lit(1).cast("bigint")
+    return F.aggregate(
+        F.split(text, ""),
+        one - 1,
+        lambda bits, letter: bits.bitwiseOR(F.call_function("shiftleft", one, F.ascii(letter))),
+    )
+
+
 def edit_distance(first: Column, second: Column, limit: int) -> Column:
     """The Levenshtein distance in code points, or `limit + 1` for anything beyond the limit."""
     return F.pmod(F.levenshtein(first, second, limit), F.lit(limit + 2))

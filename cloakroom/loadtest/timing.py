@@ -90,15 +90,17 @@ def _speed_measures(n_sent: int, first_send: datetime, last_send: datetime) -> l
     total_seconds = seconds_between(instant(first_send), F.max("visible_ts"))
     settle_seconds = seconds_between(instant(last_send), F.max("visible_ts"))
     per_minute = F.try_divide(F.lit(60.0 * n_sent), total_seconds)
+    send_seconds = (last_send - first_send).total_seconds()
+    is_in_time = F.lit(send_seconds <= LOAD_SECONDS) & (settle_seconds <= ACCEPTANCE_SECONDS)
     return [
-        F.lit((last_send - first_send).total_seconds()).alias("send_seconds"),
+        F.lit(send_seconds).alias("send_seconds"),
         settle_seconds.alias("settle_seconds"),
         per_minute.alias("records_per_minute"),
         F.percentile_approx(delay, 0.5).alias("p50_delay_seconds"),
         F.max(delay).alias("max_delay_seconds"),
         (per_minute >= RECORDS_PER_MINUTE).alias("throughput_met"),
         (F.max(delay) <= LATENCY_SECONDS).alias("latency_met"),
-        (settle_seconds <= ACCEPTANCE_SECONDS).alias("settled_in_time"),
+        is_in_time.alias("sent_and_settled_in_time"),
     ]
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloakroom.operators.skew import lookup_join
+from cloakroom.runtime.sizes import core_count
 from cloakroom.runtime.workspace import materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -29,7 +30,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     `edges` has two string columns without nulls. Loops and repeated edges are allowed.
     """
-    n_cores = edges.sparkSession.sparkContext.defaultParallelism
+    n_cores = core_count(edges.sparkSession)
     # A node is seen at most once per task, which bounds this window.
     own_piece_first = Window.partitionBy("node").orderBy(F.desc("is_home"), "piece")
     edges = materialize(edges.toDF("a", "b").distinct())
@@ -67,6 +68,8 @@ def _local_pieces(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
         if not (received := list(batches)):
             return
         part = pa.Table.from_batches(received)
+
+        # Number the nodes in the order of their luck.
         ends = pa.chunked_array(part["a"].chunks + part["b"].chunks).combine_chunks()
         encoded = ends.dictionary_encode()
         codes = encoded.indices.to_numpy()
@@ -78,6 +81,8 @@ def _local_pieces(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
 
         is_home = np.zeros(len(nodes), dtype=bool)
         is_home[a] = True
+
+        # Hang each root under the least one that it has an edge to, until no edge spans two roots.
         root = np.arange(len(nodes))
         while (apart := root[a] != root[b]).any():
             a, b = root[a[apart]], root[b[apart]]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.evaluation import evaluated_once
-from cloakroom.functions.names import edit_distance, trigrams
+from cloakroom.functions.names import edit_distance, letter_bits, trigrams
 from cloakroom.operators.skew import lookup_join
 from cloakroom.runtime.sizes import shuffle_partitions
 from cloakroom.runtime.workspace import materialize, side_by_side
@@ -55,8 +55,9 @@ def edit_distance_join(
         return (
             rows.select("group", "text")
             .distinct()
+            .withColumn("letters", letter_bits(F.col("text")))
             .select(
-                F.struct("group", "text").alias("item"),
+                F.struct("group", "text", "letters").alias("item"),
                 F.xxhash64("group").alias("block"),
                 F.col("text").alias("rest"),
             )
@@ -79,7 +80,9 @@ def edit_distance_join(
         max_block_entries,
     )
     probe, entry = F.col("probe.text"), F.col("entry.text")
-    is_wanted = F.col("probe.group") == F.col("entry.group")
+    # This rules out most candidates at a fraction of the cost of measuring them.
+    flipped_bits = F.bit_count(F.col("probe.letters").bitwiseXOR(F.col("entry.letters")))
+    is_wanted = (flipped_bits <= 2 * max_distance) & (F.col("probe.group") == F.col("entry.group"))
     if is_self_join:
         is_wanted &= (F.length(probe) > F.length(entry)) | (probe > entry)
     return (
@@ -98,6 +101,7 @@ def edit_distance_join(
 def _split_by_segment(
     placements: list[tuple[int, int, int]], n_segments: int, rows: DataFrame, level: int
 ) -> DataFrame:
+    """One row per placement: its segment goes into the `block` and is cut out of the `rest`."""
     values = ", ".join(f"struct{placement}" for placement in placements)
     placed = rows.select(
         "*",
@@ -176,6 +180,7 @@ def nearest_by_trigrams(
 
 
 def _split_by_band(rows: DataFrame, level: int) -> DataFrame:
+    """One row per band, in the block of its first trigrams. Each level takes a third more."""
     band = F.col("band")
     depth = math.ceil(_BAND_DEPTH * 1.33**level) - (band > _BANDS).cast("int")
     in_band_order = F.sort_array(F.transform("grams", lambda gram: F.xxhash64(band, gram)))
@@ -197,10 +202,15 @@ def _blocked_pairs(
     also_least_entry: bool = False,
 ) -> DataFrame:
     """The `item`s that share a block, as `probe` and `entry`, splitting crowded blocks further."""
+    spark = probes.sparkSession
     pairs = []
     for level in itertools.count():
-        probes = split_probes(probes, level)
-        entries = materialize(split_entries(entries, level))
+        # Splitting multiplies the rows, which the optimizer learns only once they are written.
+        probes, entries = side_by_side(
+            spark,
+            partial(materialize, split_probes(probes, level)),
+            partial(materialize, split_entries(entries, level)),
+        )
         crowded = materialize(
             entries.groupBy("block")
             .agg(F.count("*").alias("n_entries"), F.bool_or("can_split").alias("can_split"))
@@ -213,9 +223,7 @@ def _blocked_pairs(
 
         settled = lookup_join(entries, crowded, ["block"], "left_anti").select("block", "item")
         waiting_probes, entries = side_by_side(
-            probes.sparkSession,
-            partial(_within, probes, crowded),
-            partial(_within, entries, crowded),
+            spark, partial(_within, probes, crowded), partial(_within, entries, crowded)
         )
         if also_least_entry:
             settled = settled.union(entries.groupBy("block").agg(F.min("item")))

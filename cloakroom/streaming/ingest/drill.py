@@ -6,7 +6,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakroom.operators.records import accepted_records
 from cloakroom.operators.skew import lookup_join
+from cloakroom.plans.intake.ingest import BatchReport
 from cloakroom.runtime.workspace import new_folder
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_table
@@ -15,6 +17,10 @@ from cloakroom.sources.topics import FolderTopic, Topic, deliveries
 from cloakroom.streaming.ingest.job import ingest_job
 
 
+class DrillFailed(RuntimeError):
+    """The ingest did not recover as it should."""
+
+
 class _PublicStoreOutage:
     """Takes the place of a public store that cannot be reached."""
 
@@ -42,10 +48,18 @@ def run_recovery_drill(messages: DataFrame, topic: Topic, stores: Stores) -> Non
     except StreamingQueryException:
         if not outage.has_struck:
             raise
+    registered_before_stop = stores.registry.entries_for(accepted_records(messages))
 
     topic.publish(while_down)
     ingest_job(topic.stream(), stores).catch_up()
-    ingest_job(topic.stream(), stores).catch_up()
+    entry = [*IDENTITY, "uuid"]
+    if n_changed := registered_before_stop.join(stores.registry.read(), entry, "left_anti").count():
+        raise DrillFailed(f"{n_changed} people have lost their ID in the restart")
+
+    idle_batches: list[BatchReport] = []
+    ingest_job(topic.stream(), stores, on_batch=idle_batches.append).catch_up()
+    if any(batch.n_messages for batch in idle_batches):
+        raise DrillFailed("a restart without new messages has read old ones again")
 
 
 def trace_messages(stores: Stores) -> DataFrame:

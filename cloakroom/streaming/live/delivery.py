@@ -11,7 +11,7 @@ from cloakroom.runtime.workspace import materialize, new_folder
 from cloakroom.schemas import CONTENT
 from cloakroom.sources.inputs import stream_table
 from cloakroom.sources.tables import KeyedTable, Table
-from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag, skip_empty
+from cloakroom.streaming.runner import LiveTable, StreamJob
 from cloakroom.targets import ACCEPTANCE_SECONDS, LATENCY_SECONDS
 
 
@@ -43,11 +43,13 @@ def delivery_check(sent: DataFrame, stored: DataFrame, folder: str) -> LiveTable
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if event_log.last_tag() != batch_tag(batch_id):
-            event_log.append(batch, batch_tag(batch_id))
-        verdicts.upsert(_judge(*_affected(batch, event_log.read())))
+        # A replay logs its events again, which does no more harm than a redelivery.
+        logged = event_log.prepare(batch)
+        logged.commit()
+        if not logged.read().isEmpty():
+            verdicts.upsert(_judge(*_affected(logged.read(), event_log.read())))
 
-    return LiveTable(verdicts, StreamJob(events, skip_empty(handle), f"{folder}/progress"))
+    return LiveTable(verdicts, StreamJob(events, handle, f"{folder}/progress"))
 
 
 def _affected(batch: DataFrame, event_log: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakroom.operators.latest import latest_per
 from cloakroom.operators.sessions import (
     SESSION_COLUMNS,
     SESSION_EXISTS,
@@ -14,7 +15,7 @@ from cloakroom.schemas import RECORD_ORDER
 from cloakroom.sources.inputs import stream_table
 from cloakroom.sources.tables import KeyedTable
 from cloakroom.streaming.repeats import SeenMessages
-from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag, skip_empty
+from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag
 
 
 def live_color_counts(records: DataFrame, folder: str) -> LiveTable:
@@ -33,23 +34,22 @@ def live_color_counts(records: DataFrame, folder: str) -> LiveTable:
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The counts go first and carry the batch's tag. Until `latest` follows, a replay finds the
         # same moves again, and the tag keeps it from counting them twice.
-        with cached(_moves(batch, latest.rows_for(batch.select("uuid").distinct()))) as moves:
+        with cached(latest_per(batch, ["uuid"])) as newest, cached(_moves(newest, latest)) as moves:
             if counts.last_tag() != batch_tag(batch_id):
                 counts.upsert(_counts_after(moves, counts.read()), batch_tag(batch_id))
             latest.upsert(moves.select("uuid", "after.*"))
 
-    return LiveTable(counts, StreamJob(narrow, skip_empty(handle), f"{folder}/progress"))
+    return LiveTable(counts, StreamJob(narrow, handle, f"{folder}/progress"))
 
 
-def _moves(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def _moves(newest: DataFrame, latest: KeyedTable) -> DataFrame:
     """The latest record `before` and `after` the batch, for the patients where they differ."""
     record = F.struct(*RECORD_ORDER, "favorite_color")
-    stored_record = F.when(F.col("is_stored"), record)
+    stored = latest.rows_for(newest.select("uuid")).select("uuid", record.alias("before"))
     return (
-        batch.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
-        .groupBy("uuid")
-        .agg(F.max(stored_record).alias("before"), F.max(record).alias("after"))
-        .where(~F.col("after.msg_id").eqNullSafe(F.col("before.msg_id")))
+        newest.select("uuid", record.alias("after"))
+        .join(stored, "uuid", "left")
+        .where(F.col("before").isNull() | (F.col("after") > F.col("before")))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cloakroom.runtime.session import set_defaults
-from cloakroom.runtime.workspace import cached, short_lived_folders
+from cloakroom.runtime.workspace import short_lived_folders
 from cloakroom.sources.tables import KeyedTable
 
 DEFAULT_INTERVAL = "2 seconds"
@@ -78,17 +78,6 @@ class LiveTable:
         return self.table.read()
 
 
-def skip_empty(handler: BatchHandler) -> BatchHandler:
-    """Compute each micro-batch once, and pass it on only if it has rows."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if not batch.isEmpty():
-                handler(batch, batch_id)
-
-    return handle
-
-
 def batch_tag(batch_id: int) -> str:
     """The tag for a write that must not be repeated when its micro-batch is replayed."""
     return f"batch{batch_id}"
