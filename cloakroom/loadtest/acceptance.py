@@ -15,7 +15,11 @@ from cloakroom.targets import ACCEPTANCE_SECONDS, LOAD_SECONDS, RECORDS_PER_MINU
 
 
 def load_test_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each load: were its valid records sent within a minute, stored in time and public?"""
+    """For each load: were its valid records sent within a minute, stored in time and public?
+
+    In time means within five seconds of the load's last send. `full_volume` says whether the load
+    also reached a million records.
+    """
     registry, master, public = (read_table(spark, data_dir, table) for table in STORE_TABLES)
     sent = read_table(spark, data_dir, "sent_records")
     valid = sent.where(STORE_RULES.record_fits())

@@ -24,7 +24,10 @@ _BASIC_COLORS = ["Black", "Blue", "Brown", "Gray", "Green", "Orange", "Pink", "R
 def generate_load_records(
     spark: SparkSession, data_dir: str, today: date = date(2024, 1, 31), seed: int = 42
 ) -> DataFrame:
-    """As many invented records as senders have logged, with colours from the catalog."""
+    """As many invented records as senders have logged, with colours from the catalog.
+
+    The same seed gives the same records on any cluster.
+    """
     n_records = read_table(spark, data_dir, "sent_records").count()
     return synthetic_patients(read_table(spark, data_dir, "color_catalog"), n_records, today, seed)
 
@@ -56,7 +59,10 @@ def split_records_in_half(spark: SparkSession, data_dir: str, seed: int = 42) ->
 
 
 def publish_records(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
-    """Publish every sent record as a JSON message, and return the messages as read back."""
+    """Publish every sent record as a JSON message, and return the messages as read back.
+
+    Nothing is validated or dropped here, since judging records is up to the ingest.
+    """
     topic = topic or FolderTopic(spark, new_folder(spark, "topic"))
     sent = read_table(spark, data_dir, "sent_records")
     topic.publish(as_messages(sent, F.col("sent_id"), F.col("sent_ts")))

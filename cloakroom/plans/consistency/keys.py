@@ -18,7 +18,11 @@ def repeated_keys(rows: DataFrame, keys: list[str], count_as: str = "n_rows") ->
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that would break if the waiting messages were appended instead of merged."""
+    """The keys that would break if the waiting messages were appended instead of merged.
+
+    A new person with several messages would break the registry's key, and a patient with more than
+    one row would break the public store's.
+    """
     per_person = (
         accepted_records(read_messages(spark, data_dir))
         .groupBy(*IDENTITY)
@@ -40,7 +44,10 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_ids_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairings of person and ID in which either side also has another partner."""
+    """The pairings of person and ID in which either side also has another partner.
+
+    A person with several IDs has a split history, and an ID with several people mixes theirs.
+    """
     master = read_table(spark, data_dir, "master_records").select(*IDENTITY, "uuid", "msg_id")
     registry = read_table(spark, data_dir, "identity_registry")
     links = materialize(

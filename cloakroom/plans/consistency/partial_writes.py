@@ -21,7 +21,10 @@ def id_presence(**stores: DataFrame) -> DataFrame:
 
 
 def cross_store_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The IDs that the registry lacks, or that have audit records but no public row."""
+    """The IDs that the registry lacks, or that have audit records but no public row.
+
+    A registered patient without any record is in order and is not listed.
+    """
     presence = id_presence(
         in_registry=read_table(spark, data_dir, "identity_registry"),
         in_master=read_table(spark, data_dir, "master_records"),
@@ -31,7 +34,11 @@ def cross_store_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_write_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each write that failed and was only logged: whom it touched, and who is still missing."""
+    """For each write that failed and was only logged: whom it touched, and who is still missing.
+
+    A later batch may have made up for the failure, so `n_still_missing` shows what is left to
+    repair.
+    """
     failures = measured(
         read_table(spark, data_dir, "batch_log")
         .select("batch_id", F.explode("write_errors.target").alias("target"))

@@ -28,7 +28,10 @@ def compare_public(public: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def reconcile_public_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many IDs are matched, different, missing from the public store, or found only there."""
+    """How many IDs are matched, different, missing from the public store, or found only there.
+
+    The right colour of an ID is that of its latest audit record, even if null.
+    """
     compared = compare_public(
         read_table(spark, data_dir, "public_records"), read_table(spark, data_dir, "master_records")
     )

@@ -36,7 +36,10 @@ def compact_by_day(records: DataFrame, target: Table) -> DataFrame:
 def compact_master_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compact the audit store and report, per day, what was kept and how many copies went."""
+    """Compact the audit store and report, per day, what was kept and how many copies went.
+
+    The copies are rows that a replayed batch wrote twice. Records with different numbers all stay.
+    """
     master = read_table(spark, data_dir, "master_records")
     target = Table(spark, output_dir or new_folder(spark, "master"), MASTER)
     day = F.col("ingest_ts").cast("date").alias("ingest_date")

@@ -55,7 +55,10 @@ def daily_color_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_new_and_returning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast the population grows, and how many of each day's patients have been seen before."""
+    """How fast the population grows, and how many of each day's patients have been seen before.
+
+    A late record counts on the day of its ingest, and `n_total` is the population so far.
+    """
     visits = (
         read_table(spark, data_dir, "master_records")
         .groupBy("uuid", _ingest_date())
@@ -87,7 +90,11 @@ def daily_patient_sketches(master: DataFrame) -> DataFrame:
 def approx_distinct_patients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate distinct patients per day and trailing week from written daily sketches."""
+    """Estimate distinct patients per day and trailing week from written daily sketches.
+
+    Distinct counts cannot be added up across days, but sketches can be merged for any period
+    without reading the records again.
+    """
     sketches = write_table(
         daily_patient_sketches(read_table(spark, data_dir, "master_records")),
         output_dir or new_folder(spark, "sketches"),

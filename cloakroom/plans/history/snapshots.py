@@ -24,14 +24,20 @@ def snapshot(master: DataFrame, at: datetime) -> DataFrame:
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, at: datetime = MID_JANUARY) -> DataFrame:
-    """Recreate every patient's data as it stood at one instant."""
+    """Recreate every patient's data as it stood at one instant.
+
+    Records that were stored later count too, as long as they were ingested by then.
+    """
     return snapshot(read_table(spark, data_dir, "master_records"), at)
 
 
 def snapshot_diff(
     spark: SparkSession, data_dir: str, since: datetime = MID_JANUARY, at: datetime = A_WEEK_LATER
 ) -> DataFrame:
-    """The patients who were added, or whose colour differs, between two instants."""
+    """The patients who were added, or whose colour differs, between two instants.
+
+    A colour that changed and changed back in between is no difference.
+    """
     states = _final_and_earlier(
         read_table(spark, data_dir, "master_records"), at, F.col("ingest_ts") <= instant(since)
     )
@@ -48,7 +54,10 @@ def snapshot_diff(
 def snapshot_late_revisions(
     spark: SparkSession, data_dir: str, at: datetime = MID_JANUARY
 ) -> DataFrame:
-    """The patients whose snapshot has been revised by records stored after its instant."""
+    """The patients whose snapshot has been revised by records stored after its instant.
+
+    It explains why a report made at the time differs from one made now.
+    """
     states = _final_and_earlier(
         read_table(spark, data_dir, "master_records"), at, F.col("stored_ts") <= instant(at)
     )
@@ -63,7 +72,11 @@ def snapshot_late_revisions(
 
 
 def answer_as_of_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all point-in-time requests at once, each about its own patient and instant."""
+    """Answer all point-in-time requests at once, each about its own patient and instant.
+
+    A request that names no instant asks about the time at which it was made. Unknown people, and
+    those without a record by then, get nulls.
+    """
     requests = requests_of_kind(read_table(spark, data_dir, "access_requests"), "as_of").select(
         "request_id", *IDENTITY, F.coalesce("as_of_ts", "requested_ts").alias("at")
     )

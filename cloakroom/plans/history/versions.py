@@ -93,7 +93,10 @@ def _neighbours() -> dict[str, Running]:
 def history_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the version history of the audit store and return it."""
+    """Write the version history of the audit store and return it.
+
+    Every record is a version, even if it repeats the colour or a tie leaves its period empty.
+    """
     history = open_history(spark, output_dir or new_folder(spark, "history"))
     return history.replace(build_versions(read_table(spark, data_dir, "master_records")))
 

@@ -31,7 +31,11 @@ def backfill(archive: DataFrame, stores: Stores, secret_key: bytes) -> BatchRepo
 def backfill_public_store(
     spark: SparkSession, data_dir: str, secret_key: bytes = TRIAL_KEY, output_dir: str | None = None
 ) -> DataFrame:
-    """Each patient's current colour under a repeatable pseudonym, from the message archive."""
+    """Each patient's current colour under a repeatable pseudonym, from the message archive.
+
+    Registered people keep their ID. Everyone else's follows from `secret_key`, so a rerun gives the
+    same rows.
+    """
     stores = working_stores(spark, data_dir, "identity_registry", output_dir=output_dir)
     backfill(read_messages(spark, data_dir), stores, secret_key)
     return stores.public.read()
@@ -51,7 +55,11 @@ def recover_quarantined(stores: Stores, rules: Rules = WIDER_RULES) -> BatchRepo
 def replay_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the unfit messages, replay them under wider rules, and report on each."""
+    """Quarantine the unfit messages, replay them under wider rules, and report on each.
+
+    The wider rules allow colours of 30 characters and dates written month first. `known_uuid` is
+    the ID that a recovered person had before the replay.
+    """
     stores = working_stores(spark, data_dir, "identity_registry", output_dir=output_dir)
     if not stores.quarantine.is_written():
         stores.quarantine.append(rejected(validate(read_messages(spark, data_dir))).distinct())

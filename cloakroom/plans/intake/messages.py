@@ -12,7 +12,11 @@ from cloakroom.sources.tables import Table, write_table
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery's name, birth date and colour. Damaged payloads are flagged, never fatal."""
+    """Every delivery's name, birth date and colour. Damaged payloads are flagged, never fatal.
+
+    Keys are case-sensitive, text is never trimmed, and a value that is no string becomes its JSON
+    text. `dob` is null unless `dob_text` is exactly a real `yyyy-MM-dd` date.
+    """
     return decode(read_messages(spark, data_dir)).select(
         "msg_id", "malformed", "name", "dob_text", "dob", "favorite_color"
     )
@@ -34,7 +38,11 @@ def sort_out_messages(messages: DataFrame, private_dir: str) -> tuple[DataFrame,
 def quarantine_invalid_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Set aside the messages that the stores would refuse, and list them with the reason."""
+    """Set aside the messages that the stores would refuse, and list them with the reason.
+
+    The reason is the first that applies of `malformed_json`, `missing_name`, `missing_dob`,
+    `invalid_dob` and `color_too_long`.
+    """
     messages = read_messages(spark, data_dir)
     _, quarantined = sort_out_messages(messages, output_dir or new_folder(spark, "triage"))
     size = payload_bytes(F.col("payload")).alias("payload_bytes")
@@ -42,7 +50,11 @@ def quarantine_invalid_messages(
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-level keys and JSON types that senders really use, to reveal schema drift."""
+    """The top-level keys and JSON types that senders really use, to reveal schema drift.
+
+    Rejected messages count too, as long as they are JSON objects. `expected` marks the keys that
+    the ingest reads.
+    """
     document = F.try_parse_json(payload_text(F.col("payload")))
     members = F.try_variant_get(document, "$", "map<string, variant>")
     spark_type = F.schema_of_variant("value")

@@ -35,7 +35,10 @@ def merge_known_patients(messages: DataFrame, registry: DataFrame, public: Keyed
 def upsert_known_patients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge returning patients into a copy of the public store, and say what became of each row."""
+    """Merge returning patients into a copy of the public store, and say what became of each row.
+
+    Spellings that share an ID are one patient, whose latest message wins even with a null colour.
+    """
     stores = working_stores(spark, data_dir, "public_records", output_dir=output_dir)
     merge_known_patients(
         read_messages(spark, data_dir),

@@ -16,7 +16,10 @@ MAX_TYPOS = 2
 
 
 def spelling_duplicate_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries that differ from another only in case, spacing or accents."""
+    """The entries that differ from another only in case, spacing or accents.
+
+    Exact matching keeps these apart, so a group with several IDs is one person split in two.
+    """
     registry = read_table(spark, data_dir, "identity_registry")
     entries = materialize(registry.withColumn("plain_name", plain_name(F.col("name"))))
     spelling = ["plain_name", "dob"]
@@ -81,5 +84,9 @@ def _matching_spellings(spelled: DataFrame) -> DataFrame:
 
 
 def near_duplicate_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of registry entries with different IDs that are probably one person."""
+    """The pairs of registry entries with different IDs that are probably one person.
+
+    The `reason` is `name` for at most two edits on the same birth date, and `dob` for the same name
+    with day and month swapped. Case is ignored.
+    """
     return near_duplicates(read_table(spark, data_dir, "identity_registry"))

@@ -12,7 +12,7 @@ from cloakroom.functions.agreement import (
     word_edits,
 )
 from cloakroom.functions.names import edit_distance, name_words
-from cloakroom.runtime.sizes import shuffle_partitions, spread
+from cloakroom.runtime.sizes import core_count, spread
 from cloakroom.runtime.workspace import materialize, new_folder
 from cloakroom.sources.inputs import read_table
 
@@ -55,7 +55,7 @@ def train_matcher(labelled: DataFrame, model_path: str) -> None:
     Each leaf covers several pairs, so a wrong verdict is outvoted instead of learned.
     """
     # The forest draws its samples by position, so the pairs are given an order of their own.
-    n_tasks = shuffle_partitions(labelled.sparkSession)
+    n_tasks = core_count(labelled.sparkSession)
     ordered = labelled.repartition(n_tasks, "pair_id").sortWithinPartitions("pair_id")
     examples = ordered.select(
         array_to_vector(F.col("evidence")).alias("features"),

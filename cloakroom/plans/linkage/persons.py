@@ -116,7 +116,11 @@ def merge_ids(
 def merge_duplicate_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fold each person's IDs into one, and list every ID with its survivor and their colour."""
+    """Fold each person's IDs into one, and list every ID with its survivor and their colour.
+
+    IDs belong together if they share an identity in the registry or the audit store, or through
+    identities confirmed to be one person. The smallest ID survives.
+    """
     stores = working_stores(spark, data_dir, output_dir=output_dir)
     mapping = merge_ids(
         read_table(spark, data_dir, "identity_registry"),

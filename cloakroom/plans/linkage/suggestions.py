@@ -41,7 +41,10 @@ def suggest_matches(people: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def suggest_matches_for_new(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before new IDs are issued, suggest a registered person for each unknown identity."""
+    """Before new IDs are issued, suggest a registered person for each unknown identity.
+
+    Candidates have the same birth date and, ignoring case, a name within two edits.
+    """
     registry = read_table(spark, data_dir, "identity_registry")
     records = accepted_records(read_messages(spark, data_dir))
     return suggest_matches(unregistered_among(records, registry), registry)
@@ -50,7 +53,11 @@ def suggest_matches_for_new(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_name(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.6
 ) -> DataFrame:
-    """For lookups that found nobody, the most similar registered name, whatever the birth date."""
+    """For lookups that found nobody, the most similar registered name, whatever the birth date.
+
+    Similarity is the Jaccard index of the names' trigrams. The value returned is exact, but on rare
+    occasions a better name is missed.
+    """
     registry = read_table(spark, data_dir, "identity_registry")
     requests = requests_of_kind(read_table(spark, data_dir, "access_requests"), "lookup")
     named = requests.select("request_id", *IDENTITY).where(F.col("name").isNotNull())

@@ -28,7 +28,11 @@ def last_attempts(batch_log: DataFrame) -> DataFrame:
 
 
 def batch_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return each micro-batch's attempts, duration, records, patients and new IDs."""
+    """Write and return each micro-batch's attempts, duration, records, patients and new IDs.
+
+    The duration is that of the last attempt. An ID is new in the batch that stored its first
+    record.
+    """
     master = read_table(spark, data_dir, "master_records")
     sizes = (
         master.select("batch_id", "uuid", "msg_id")
@@ -52,7 +56,10 @@ def batch_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def batch_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total, exact median, exact 95th percentile and maximum duration of each stage, per day."""
+    """Total, exact median, exact 95th percentile and maximum duration of each stage, per day.
+
+    An attempt that stopped counts with the stages that it finished.
+    """
     marks = [F.col(f"{stage}_ts") for stage in ["start", *BATCH_STAGES]]
     stages = [
         F.struct(F.lit(stage).alias("stage"), micros_between(start, end).alias("micros"))

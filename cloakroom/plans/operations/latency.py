@@ -18,7 +18,11 @@ def record_delays(master: DataFrame) -> DataFrame:
 
 
 def audit_throughput_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minute's volume as a share of the target, and whether its records were in time."""
+    """Each minute's volume as a share of the target, and whether its records were in time.
+
+    A minute meets the latency target if none of its records took more than two seconds to become
+    visible.
+    """
     n_late = F.count_if(F.col("delay_us") > LATENCY_SECONDS * MICROS_PER_SECOND)
     n_very_late = F.count_if(F.col("delay_us") > ACCEPTANCE_SECONDS * MICROS_PER_SECOND)
     return (

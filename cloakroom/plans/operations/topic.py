@@ -13,7 +13,10 @@ from cloakroom.targets import LATENCY_SECONDS
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redelivered, skipped and out-of-order messages in each partition. Payloads are not read."""
+    """Redelivered, skipped and out-of-order messages in each partition. Payloads are not read.
+
+    A message is late if it is more than two seconds older than one at a smaller offset.
+    """
     order = ["topic_offset", "ingest_ts", "msg_id"]
     deliveries = read_table(spark, data_dir, "patient_messages").select("topic_partition", *order)
     # Messages at the same offset are sorted by time, so they cannot make each other late.

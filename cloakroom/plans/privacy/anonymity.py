@@ -25,7 +25,11 @@ def _decade(year: Column) -> Column:
 
 
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many patients would stand alone or in small classes, at five levels of birth date."""
+    """How many patients would stand alone or in small classes, at five levels of birth date.
+
+    A class is the patients who share colour and birth date at that level. Whoever is alone in one
+    could be recognized from a release.
+    """
     year = F.year("dob")
     levels = {
         "day": F.unix_date("dob"),

@@ -73,7 +73,10 @@ def _erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_patients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Carry out the erasure requests on copies of the stores, and count each ID's rows after."""
+    """Carry out the erasure requests on copies of the stores, and count each ID's rows after.
+
+    An erased ID goes with all its rows, also those under another spelling.
+    """
     stores = working_stores(spark, data_dir, *STORE_TABLES, output_dir=output_dir)
     erase(stores, _erasure_requests(spark, data_dir))
 

@@ -14,7 +14,10 @@ _MIN_WORD_LENGTH = 3
 
 
 def scan_public_store_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The public rows whose free-text colour gives away the patient's name or birth date."""
+    """The public rows whose free-text colour gives away the patient's name or birth date.
+
+    A name leaks if any of its words of three letters or more is in the colour, whatever the case.
+    """
     colors = (
         read_table(spark, data_dir, "public_records")
         .where(F.col("favorite_color").isNotNull())

@@ -76,7 +76,10 @@ def rekey_public_release(
     recipient_key: bytes = TRIAL_RECIPIENT_KEY,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Release the public store to an outside party so that no two releases share an ID."""
+    """Release the public store to an outside party so that no two releases share an ID.
+
+    Each `release_id` is the HMAC-SHA256 of the patient ID under the recipient's key.
+    """
     folder = output_dir or new_folder(spark, "rekey")
     public = read_table(spark, data_dir, "public_records")
     release_path, mapping_path = f"{folder}/release", f"{folder}/private/mapping"

@@ -38,7 +38,11 @@ def export_patient_records(
 
 
 def access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who asked about how many patients each day, and how many of those were new to them."""
+    """Who asked about how many patients each day, and how many of those were new to them.
+
+    A request that names nobody in the registry is a miss. Many misses or first-time patients point
+    to someone browsing.
+    """
     requester_day = ["requester_id", "request_date"]
     asked = (
         read_table(spark, data_dir, "access_requests")

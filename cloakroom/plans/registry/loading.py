@@ -35,7 +35,11 @@ def _is_usable() -> Column:
 def preregister_identities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the preregistrations into a copy of the registry, and report each entry's outcome."""
+    """Load the preregistrations into a copy of the registry, and report each entry's outcome.
+
+    An entry is `rejected` if it is incomplete or its ID is no UUID, `skipped` if the person has an
+    ID already, and otherwise `inserted`.
+    """
     entries = read_table(spark, data_dir, "preregistrations")
     stores = working_stores(spark, data_dir, "identity_registry", output_dir=output_dir)
     preregister(stores.registry, entries)
@@ -69,7 +73,10 @@ def restore_lost_identities(registry: Registry, master: DataFrame) -> int:
 def rebuild_registry(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Restore lost identities in a copy of the registry, and return it with those marked."""
+    """Restore lost identities in a copy of the registry, and return it with those marked.
+
+    No new ID is made, and where the two stores disagree the registry is right.
+    """
     stores = working_stores(spark, data_dir, "identity_registry", output_dir=output_dir)
     restore_lost_identities(stores.registry, read_table(spark, data_dir, "master_records"))
     before = read_table(spark, data_dir, "identity_registry").withColumnRenamed("uuid", "earlier")

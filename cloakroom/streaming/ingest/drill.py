@@ -92,7 +92,11 @@ def trace_messages(stores: Stores) -> DataFrame:
 
 
 def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the drill on the waiting messages and show that each took effect exactly once."""
+    """Run the drill on the waiting messages and show that each took effect exactly once.
+
+    After a sound recovery, `n_copies` is 1 for every message and `id_agrees` is true for every
+    accepted one.
+    """
     stores = working_stores(spark, data_dir, "identity_registry")
     topic = FolderTopic(spark, new_folder(spark, "topic"))
     run_recovery_drill(read_table(spark, data_dir, "patient_messages"), topic, stores)

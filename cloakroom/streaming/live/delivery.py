@@ -90,7 +90,11 @@ def _judge(sends: DataFrame, stores: DataFrame) -> DataFrame:
 def stream_delivery_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the senders' log and the audit store, and return how fast each record was stored."""
+    """Stream the senders' log and the audit store, and return how fast each record was stored.
+
+    A record is `on_time` if one with equal content was stored within two seconds of its sending,
+    `slow` within five, and otherwise `missing`.
+    """
     sent = stream_table(spark, data_dir, "sent_records")
     stored = stream_table(spark, data_dir, "master_records")
     return delivery_check(sent, stored, output_dir or new_folder(spark, "delivery")).refresh()

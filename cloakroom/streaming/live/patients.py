@@ -98,7 +98,10 @@ def stream_live_color_counts(
 def stream_patient_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the audit store and return each patient's visits with the colour they ended on."""
+    """Stream the audit store and return each patient's visits with the colour they ended on.
+
+    A pause of more than 30 minutes ends a visit.
+    """
     records = stream_table(spark, data_dir, "master_records")
     sessions = patient_sessions(records, output_dir or new_folder(spark, "sessions")).refresh()
     return sessions.select("uuid", "first_ts", "last_ts", "n_records", "last_color")

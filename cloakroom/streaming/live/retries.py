@@ -47,7 +47,11 @@ def drop_retries(messages: DataFrame, folder: str, retry_seconds: int = 5) -> Li
 def stream_drop_retries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the waiting messages and return those that are not retries."""
+    """Stream the waiting messages and return those that are not retries.
+
+    A retry has the same bytes as a message at most five seconds before it, which may be a retry
+    itself.
+    """
     folder = output_dir or new_folder(spark, "retries")
     kept = drop_retries(stream_table(spark, data_dir, "patient_messages"), folder).refresh()
     return kept.select(

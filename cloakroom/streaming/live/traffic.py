@@ -128,7 +128,10 @@ def stream_reject_rate_alerts(
     output_dir: str | None = None,
     remember_for: str | None = None,
 ) -> DataFrame:
-    """Stream the waiting messages and return each window's rejects, flagged from a fifth on."""
+    """Stream the waiting messages and return each window's rejects, flagged from a fifth on.
+
+    Windows last ten minutes and start every five. One with fewer than ten messages raises no alert.
+    """
     folder = output_dir or new_folder(spark, "alerts")
     return reject_rate_alerts(stream_messages(spark, data_dir), folder, remember_for).refresh()
 
@@ -139,7 +142,10 @@ def stream_first_seen_identities(
     output_dir: str | None = None,
     remember_for: str | None = None,
 ) -> DataFrame:
-    """Stream the waiting messages and return the people whom the registry has never seen."""
+    """Stream the waiting messages and return the people whom the registry has never seen.
+
+    Each comes with their earliest message, even if that arrived late.
+    """
     folder = output_dir or new_folder(spark, "newcomers")
     messages = stream_messages(spark, data_dir)
     registry = read_table(spark, data_dir, "identity_registry")

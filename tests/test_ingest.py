@@ -14,7 +14,7 @@ from cloakroom.plans.intake.ingest import ingest_batch
 from cloakroom.plans.operations.batches import batch_metrics
 from cloakroom.schemas import MESSAGES, REGISTRY
 from cloakroom.sources.database import POSTGRESQL
-from cloakroom.sources.tables import PendingWrite
+from cloakroom.sources.tables import PendingWrite, Table
 from cloakroom.sources.topics import FolderTopic
 from cloakroom.streaming.ingest.job import (
     ingest_job,
@@ -122,6 +122,16 @@ def test_batch_boundaries_change_nothing(spark, stores, database, layout):
     )
 
 
+def test_folding_the_stores_in_mid_stream_changes_nothing(ingest, stores, monkeypatch):
+    monkeypatch.setattr(Table, "max_folders", 2)
+    for start in range(5):
+        ingest(*TABLES["patient_messages"][start::5])
+    ids = ids_in(stores.registry.read())
+    assert mapping_of(stores.public.read()) == latest_colors(ACCEPTED, ids)
+    assert rows_of(stores.master.read().select(*Record._fields)) == Counter(ACCEPTED)
+    assert len(stores.master.current_folders()) == 2
+
+
 def test_the_latest_message_wins_even_with_a_null_colour(ingest, stores):
     ingest(message(5, "Ada", "Red", seconds=1), message(6, "Ada", None, seconds=1))
     ingest(message(4, "Ada", "Tied", seconds=1), message(7, "Ada", "Late", seconds=0))
