@@ -4,6 +4,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -13,7 +14,6 @@ from cloakroom import catalog
 from cloakroom.loadtest.end_to_end import probe_ingest
 from cloakroom.loadtest.timing import time_invented_load
 from cloakroom.operators.identity import requests_of_kind
-from cloakroom.operators.records import Rules
 from cloakroom.plans.consistency.public_store import repair_public
 from cloakroom.plans.history.compaction import compact_by_day
 from cloakroom.plans.intake.backfill import WIDER_RULES, backfill, recover_quarantined
@@ -63,13 +63,14 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the quarantine again under wider rules."""
-    rules = Rules(args.max_color_length, tuple(args.date_formats))
-    recover_quarantined(_stores(spark, args), rules)
+    stores = _stores(spark, args)
+    wider = {"max_color_length": args.max_color_length, "date_formats": tuple(args.date_formats)}
+    recover_quarantined(stores, replace(stores.rules, **wider))
 
 
 def _take_over(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start new stores from a data folder's registry, audit records and public rows."""
-    copy_missing_tables(_stores(spark, args), args.data_dir, STORE_TABLES)
+    copy_missing_tables(_stores_as_named(spark, args), args.data_dir, STORE_TABLES)
 
 
 def _preregister(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,18 +81,19 @@ def _preregister(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the registry and the public store in line with the audit store."""
-    stores = _stores(spark, args)
+    stores = _stores_as_named(spark, args)
     n_restored = restore_lost_identities(stores.registry, stores.master.read())
     changes = repair_public(stores.public, stores.master.read(), stores.registry.read())
     print(f"{n_restored} identities restored, {changes.count()} public rows changed")
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite each store as one folder, and the audit store by day."""
+    """Rewrite each Parquet store as one folder, and the audit store by day."""
     stores = _stores(spark, args)
     compact_by_day(stores.master.read(), stores.master)
-    for table in (stores.registry, stores.quarantine, stores.public):
-        table.compact()
+    for table in stores.parquet_tables():
+        if table is not stores.master:
+            table.compact()
     print("These folders are no longer read and can be removed:", *stores.purge(), sep="\n")
 
 
@@ -140,8 +142,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stores(spark: SparkSession, args: argparse.Namespace) -> Stores:
+    """Going on with the wrong registry would give every known patient a second ID."""
+    stores = _stores_as_named(spark, args)
+    if not stores.registry.is_written() and not stores.master.read().isEmpty():
+        raise MissingSettings("there are audit records but no registry; check --database or repair")
+    return stores
+
+
+def _stores_as_named(spark: SparkSession, args: argparse.Namespace) -> Stores:
     stores = Stores.open(spark, args.private_dir, args.public_dir)
-    if not getattr(args, "database", False):
+    if not args.database:
         return stores
     database = Database.from_environment(spark)
     return stores.in_database(database, args.registry_table, args.public_table)
@@ -179,9 +189,6 @@ def _data_options(parser: argparse.ArgumentParser) -> None:
 def _store_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--private-dir", required=True, help="registry, audit store, quarantine")
     parser.add_argument("--public-dir", required=True, help="the store for analysts")
-
-
-def _database_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--database", action="store_true", help=_DATABASE_HELP)
     parser.add_argument("--registry-table", default="identity_registry")
     parser.add_argument("--public-table", default="public_records")
@@ -207,13 +214,13 @@ def _parser() -> argparse.ArgumentParser:
             add_options(added)
         return added
 
-    ingest = command("ingest", _ingest, _topic_options, _store_options, _database_options)
+    ingest = command("ingest", _ingest, _topic_options, _store_options)
     ingest.add_argument("--interval", default=DEFAULT_INTERVAL)
     ingest.add_argument("--checkpoint-dir", help="default: with the private stores")
     ingest.add_argument("--batch-log", action="store_true", help="keep stage times as a table")
     ingest.add_argument("--catch-up", action="store_true", help="stop when nothing is waiting")
 
-    archive = command("backfill", _backfill, _store_options, _database_options)
+    archive = command("backfill", _backfill, _store_options)
     archive.add_argument("archive")
     archive.add_argument(
         "--secret-key",
@@ -227,13 +234,13 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--max-color-length", type=int, default=WIDER_RULES.max_color_length)
     replay.add_argument("--date-formats", nargs="+", default=WIDER_RULES.date_formats)
 
-    command("take-over", _take_over, _data_options, _store_options, _database_options)
-    command("preregister", _preregister, _data_options, _store_options, _database_options)
-    command("repair", _repair, _store_options, _database_options)
+    command("take-over", _take_over, _data_options, _store_options)
+    command("preregister", _preregister, _data_options, _store_options)
+    command("repair", _repair, _store_options)
     command("compact", _compact, _store_options)
-    command("erase", _erase, _data_options, _store_options, _database_options)
+    command("erase", _erase, _data_options, _store_options)
 
-    smoke = command("smoke-test", _smoke_test, _topic_options, _store_options, _database_options)
+    smoke = command("smoke-test", _smoke_test, _topic_options, _store_options)
     smoke.add_argument("--records", type=int, default=10)
     smoke.add_argument("--wait", type=float, default=ACCEPTANCE_SECONDS, metavar="SECONDS")
 

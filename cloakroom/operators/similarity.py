@@ -55,6 +55,7 @@ def edit_distance_join(
         return (
             rows.select("group", "text")
             .distinct()
+            .transform(_over_all_tasks)
             .withColumn("letters", letter_bits(F.col("text")))
             .select(
                 F.struct("group", "text", "letters").alias("item"),
@@ -139,13 +140,12 @@ def nearest_by_trigrams(
     probes are also compared with its shortest entry, the best match for any that share with the
     entries only what those all have in common.
     """
-    n_tasks = shuffle_partitions(probes.sparkSession)
 
     def start(rows: DataFrame) -> DataFrame:
         texts = rows.where(F.length("text") >= 3).select("text").distinct()
         n_bands = F.when(F.col("size") <= _SMALL_SET, _BANDS + _SMALL_SET_BANDS).otherwise(_BANDS)
         return (
-            texts.repartition(n_tasks, F.xxhash64("text"))
+            _over_all_tasks(texts)
             .withColumn("size", F.size(trigrams(F.col("text"))))
             .select(
                 F.struct("size", "text").alias("item"), F.sequence(F.lit(1), n_bands).alias("bands")
@@ -166,7 +166,7 @@ def nearest_by_trigrams(
     shared = F.filter("grams", lambda gram: F.col("entry.text").contains(gram))
     return (
         candidates.where(F.least(*sizes) / F.greatest(*sizes) >= min_similarity)
-        .repartition(n_tasks, "probe")
+        .repartition(shuffle_partitions(probes.sparkSession), "probe")
         .distinct()
         .join(probe_grams, "probe")
         .withColumn("n_shared", evaluated_once(F.size(shared)))
@@ -193,6 +193,11 @@ def _split_by_band(rows: DataFrame, level: int) -> DataFrame:
     )
 
 
+def _over_all_tasks(texts: DataFrame) -> DataFrame:
+    """Spark sizes tasks by the bytes they read, but each of these rows is about to become many."""
+    return texts.repartition(shuffle_partitions(texts.sparkSession), F.xxhash64(*texts.columns))
+
+
 def _blocked_pairs(
     probes: DataFrame,
     entries: DataFrame,

@@ -13,7 +13,7 @@ from cloakroom.functions.agreement import (
 )
 from cloakroom.functions.names import edit_distance, name_words
 from cloakroom.runtime.sizes import core_count, spread
-from cloakroom.runtime.workspace import materialize, new_folder
+from cloakroom.runtime.workspace import cached, materialize, new_folder
 from cloakroom.sources.inputs import read_table
 
 # Declares both classes, even if the training verdicts happen to hold only one.
@@ -64,7 +64,8 @@ def train_matcher(labelled: DataFrame, model_path: str) -> None:
     forest = RandomForestClassifier(
         numTrees=15, maxDepth=6, minInstancesPerNode=3, featureSubsetStrategy="0.6", seed=42
     )
-    forest.fit(examples).save(model_path)
+    with cached(examples):
+        forest.fit(examples).save(model_path)
 
 
 def match_score(model_path: str, pairs: DataFrame) -> DataFrame:

@@ -203,7 +203,7 @@ def learn_registry_linkage(
     """Group all registry entries into probable persons, each named by their smallest identity.
 
     `match_probability` and `match_weight` are those of the entry's strongest link, if it has one.
-    The registered IDs play no part, so they can be used to judge the result.
+    The registered IDs play no part, so they can be used to check the result.
     """
     learned = _learn(read_table(spark, data_dir, "identity_registry"))
     weight = (F.col("name_weight") + F.col("dob_weight")).alias("match_weight")

@@ -39,7 +39,8 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     sizes = deliveries.groupBy("topic_partition").agg(F.count("*").alias("n_rows"))
-    return sizes.join(offsets, "topic_partition")
+    # An inner join would put a filter under one use of the deliveries and so shuffle them twice.
+    return sizes.join(offsets, "topic_partition", "right")
 
 
 def topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

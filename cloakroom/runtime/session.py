@@ -19,6 +19,8 @@ _UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
     # The default of 4096 rows is 80 MB of full-size messages, far beyond any processor cache.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # A plan is described anew after each of its stages, which in full detail delays every batch.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -91,10 +91,13 @@ class Stores:
             rules=database.dialect.rules,
         )
 
+    def parquet_tables(self) -> list[Table]:
+        stores = [self.registry, self.master, self.quarantine, self.public]
+        return [store for store in stores if isinstance(store, Table)]
+
     def purge(self) -> list[str]:
         """Remove the superseded Parquet folders of this run, and list those of earlier runs."""
-        stores = [self.registry, self.master, self.quarantine, self.public]
-        return [folder for store in stores if isinstance(store, Table) for folder in store.purge()]
+        return [folder for table in self.parquet_tables() for folder in table.purge()]
 
     def take_over(
         self,

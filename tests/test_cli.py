@@ -6,8 +6,10 @@ import pytest
 import cloakroom
 from cloakroom.catalog import all_jobs
 from cloakroom.cli import main
+from cloakroom.schemas import MASTER
 from cloakroom.sources.inputs import read_table
-from tests.support import at, mapping_of, message, patient_id, write_tables
+from cloakroom.sources.stores import Stores
+from tests.support import at, frame, mapping_of, message, patient_id, write_tables
 
 BORN = date(1990, 1, 2)
 
@@ -72,6 +74,16 @@ def test_missing_database_settings_stop_the_job_clearly(spark, store_options, mo
             main([*command, "--database"])
 
 
+def test_the_ingest_refuses_audit_records_without_their_registry(spark, tmp_path, store_options):
+    record = (1, at(0), at(0), 0, patient_id(1), "Ada", BORN, "Red")
+    stores = Stores.under(spark, str(tmp_path))
+    stores.take_over(master_records=frame(spark, [record], MASTER))
+    with pytest.raises(SystemExit, match="no registry"):
+        main(["ingest", "--folder", "unused", *store_options])
+    main(["repair", *store_options])
+    assert mapping_of(stores.registry.read().drop("dob")) == {"Ada": patient_id(1)}
+
+
 def test_a_release_needs_a_key_of_its_own(odd_dir, capsys):
     with pytest.raises(SystemExit):
         main(["run", "rekey_public_release", odd_dir])

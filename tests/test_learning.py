@@ -4,7 +4,7 @@ import itertools
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -86,6 +86,29 @@ def test_the_matcher_is_accurate_on_held_out_pairs(spark, sample_dir):
     assert statistics.fmean(row["predicted"] == row["same_person"] for row in judged) >= 0.9
 
 
+def test_the_matcher_outvotes_wrong_verdicts(spark, tmp_path):
+    draw = random.Random(5)
+    pairs, truth = [], {}
+    for pair_id in range(1_000):
+        given, twin, family = ("".join(draw.choices("bdklmnrstaeéou", k=6)) for _ in range(3))
+        dob = date(1950, 1, 1) + timedelta(draw.randrange(20_000))
+        *other, truth[pair_id] = draw.choice(
+            [
+                (f"{family.upper()}, {given}", dob, True),
+                (f"{given} {family[1:]}", dob, True),
+                (f"{twin} {family}", dob, False),
+                (f"{given} {family}", dob + timedelta(draw.randrange(400, 9_000)), False),
+                ("", dob, False),
+            ]
+        )
+        verdict = truth[pair_id] != (draw.random() < 0.1)
+        pairs.append((pair_id, f"{given} {family}", dob, *other, verdict if pair_id % 7 else None))
+
+    result = learn_identity_matcher(spark, write_tables(tmp_path, reviewed_pairs=pairs))
+    unseen = mapping_of(result.where("pair_role <> 'train'").select("pair_id", "predicted"))
+    assert statistics.fmean(unseen[pair_id] == truth[pair_id] for pair_id in unseen) >= 0.97
+
+
 def test_scores_ignore_held_out_verdicts_and_the_order_of_sides(spark, odd_dir, tmp_path):
     result = learn_identity_matcher(spark, odd_dir, str(tmp_path))
     scores = mapping_of(result.select("pair_id", "score"))
@@ -138,6 +161,16 @@ def test_stalled_batches_do_not_bend_the_duration_model(spark):
     assert model.seconds_per_record == pytest.approx(0.001, rel=0.05)
 
 
+def test_hourly_volumes_count_each_record_once_and_every_score_is_finite(spark, odd_dir):
+    judged = records_of(learn_ingest_anomalies(spark, odd_dir))
+    volumes = {row["hour_start"]: row["observed"] for row in judged if row["metric"] == "records"}
+    assert Counter(volumes) == Counter(
+        row[1].replace(minute=0, second=0, microsecond=0) for row in set(TABLES["master_records"])
+    )
+    assert 0 in volumes.values()
+    assert all(math.isfinite(row["score"]) and row["expected"] >= 0 for row in judged)
+
+
 def test_planted_incidents_stand_out_from_a_weekly_rhythm(spark, tmp_path):
     burst, silence, slow, influx = (datetime(2024, 1, day, 14) for day in (9, 11, 16, 18))
     stray = datetime(1970, 1, 1)
