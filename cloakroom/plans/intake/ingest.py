@@ -180,7 +180,7 @@ def _write(
 
     def register() -> None:
         if report.n_from_new_people:
-            stores.registry.append(identity_links(records.where("is_new")))
+            stores.registry.append(_in_few_files(identity_links(records.where("is_new")), extent))
         report.end("registry_write")
 
     def quarantine() -> None:

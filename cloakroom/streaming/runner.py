@@ -14,8 +14,12 @@ DEFAULT_INTERVAL = "2 seconds"
 
 BatchHandler = Callable[[DataFrame, int], object]
 
-# State that never expires belongs on disk. A session's own choices take precedence.
-_STATE_DEFAULTS = {
+# A session's own choices take precedence.
+_STREAM_DEFAULTS = {
+    # A small cached batch should run as a task per few thousand rows, not per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # State that never expires belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -53,7 +57,7 @@ class StreamJob:
         )
         # A query takes a copy of the settings when it starts, so the session can be left as it was.
         spark = self.stream.sparkSession
-        borrowed = set_defaults(spark, _STATE_DEFAULTS)
+        borrowed = set_defaults(spark, _STREAM_DEFAULTS)
         try:
             return writer.start()
         finally:

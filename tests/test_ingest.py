@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from cloakroom.operators.records import accepted_records
 from cloakroom.plans.intake.ingest import ingest_batch
 from cloakroom.plans.operations.batches import batch_metrics
+from cloakroom.runtime.workspace import cached
 from cloakroom.schemas import MESSAGES, REGISTRY
 from cloakroom.sources.database import POSTGRESQL
 from cloakroom.sources.tables import PendingWrite, Table
@@ -22,6 +23,7 @@ from cloakroom.streaming.ingest.job import (
     stream_ingest_anonymize,
     stream_ingest_three_stores,
 )
+from cloakroom.streaming.runner import StreamJob
 from tests.brute_force import latest_colors
 from tests.odd_tables import ACCEPTED, TABLES, Record
 from tests.support import (
@@ -222,6 +224,20 @@ def test_a_batch_reads_no_audit_records_from_before_its_own(ingest, stores):
     assert public_colors_by_name(stores) == {"Ada": "Teal"}
 
 
+def test_a_small_batch_runs_few_tasks_however_large_the_cluster(spark, topic, tmp_path):
+    n_tasks = []
+
+    def count_tasks(batch, batch_id):
+        with cached(batch.distinct()) as rows:
+            rows.count()
+            n_tasks.append(rows.select("msg_id").rdd.getNumPartitions())
+
+    topic.publish(frame(spark, TABLES["patient_messages"], MESSAGES))
+    with settings(spark, {"spark.sql.shuffle.partitions": 5_000}):
+        StreamJob(topic.stream(), count_tasks, str(tmp_path / "progress")).catch_up()
+    assert n_tasks == [1]
+
+
 def test_losing_the_checkpoint_repeats_nothing(spark, stores, topic, tmp_path):
     topic.publish(frame(spark, [message(1, "Ada", "Red"), raw_message(2, None)], MESSAGES))
     ingest_job(topic.stream(), stores).catch_up()
