@@ -134,9 +134,16 @@ def time_invented_load(
 
 
 def load_test_timed(
-    spark: SparkSession, data_dir: str, padding_bytes: int = RECORD_BYTES
+    spark: SparkSession, data_dir: str, padding_bytes: int = RECORD_BYTES, min_records: int = 0
 ) -> DataFrame:
-    """Send all logged records again at 20 KB each, and measure throughput and delay."""
+    """Send all logged records again at 20 KB each, and measure throughput and delay.
+
+    A log with fewer than `min_records` is sent several times; a million makes it the full test.
+    """
+    sent = read_table(spark, data_dir, "sent_records")
+    if 0 < (n_logged := sent.count()) < min_records:
+        passes = F.sequence(F.lit(1), F.lit(math.ceil(min_records / n_logged)))
+        repeated = sent.withColumn("pass", F.explode(passes))
+        sent = materialize(repeated.withColumn("sent_id", F.monotonically_increasing_id()))
     stores = working_stores(spark, data_dir, "identity_registry")
-    topic = FolderTopic(spark, new_folder(spark, "topic"))
-    return time_load(read_table(spark, data_dir, "sent_records"), topic, stores, padding_bytes)
+    return time_load(sent, FolderTopic(spark, new_folder(spark, "topic")), stores, padding_bytes)

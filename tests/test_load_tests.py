@@ -60,11 +60,12 @@ def test_every_valid_person_comes_through_with_their_last_colour(spark, odd_dir)
     assert len(rows_of(result.select("preregistered"))) == 2
 
 
-def test_the_timed_load_stores_everything_and_its_figures_fit_together(spark, odd_dir):
-    [result] = records_of(load_test_timed(spark, odd_dir))
-    assert (result["n_sent"], result["n_stored"]) == (len(SENT), len(VALID))
+@pytest.mark.parametrize(("min_records", "n_passes"), [(0, 1), (2 * len(SENT) + 1, 3)])
+def test_the_timed_load_stores_everything_and_adds_up(spark, odd_dir, min_records, n_passes):
+    [result] = records_of(load_test_timed(spark, odd_dir, min_records=min_records))
+    assert (result["n_sent"], result["n_stored"]) == (n_passes * len(SENT), n_passes * len(VALID))
     seconds = result["send_seconds"] + result["settle_seconds"]
-    assert result["records_per_minute"] == pytest.approx(60 * len(SENT) / seconds)
+    assert result["records_per_minute"] == pytest.approx(60 * result["n_sent"] / seconds)
     assert 0 < result["p50_delay_seconds"] <= result["max_delay_seconds"] <= seconds
 
 
