@@ -1,5 +1,6 @@
 """Finding hot keys, and joining in spite of them."""
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -9,14 +10,12 @@ from pyspark.sql import functions as F
 from cloakroom.runtime.sizes import fits_broadcast, shuffle_partitions
 from cloakroom.runtime.workspace import materialize
 
-# Counters per sketch. An estimate is off by at most 0.022% of all rows.
-_SKETCH_COUNTERS = 10_000
+# The fewest and the most counters per sketch. With the fewest, a share is off by at most 0.022%.
+_MIN_COUNTERS, _MAX_COUNTERS = 10_000, 1_000_000
 
 # Sketches are merged in this many groups first, so that no task receives one from every input file.
 _MERGE_GROUPS = 256
 
-_MAX_HOT_KEYS = 1_000
-
 # Hot keys are cut into pieces this much smaller than a task, so that hashing evens them out.
 _PIECES_PER_TASK = 16
 
@@ -26,7 +25,7 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
 
     This takes one pass and shuffles only fixed-size sketches, however many values there are.
     """
-    counters = F.lit(_SKETCH_COUNTERS)
+    counters = F.lit(min(max(math.ceil(10 / min_share), _MIN_COUNTERS), _MAX_COUNTERS))
     grouped = rows.select(
         value.alias("value"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
     )
@@ -35,7 +34,8 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
         F.count("*").alias("n_rows"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
-    top = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share)))
+    n_top = min(math.ceil(2 / min_share), _MAX_COUNTERS)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(n_top))
     # The constant key makes empty input give no row; combining no sketches at all is an error.
     total = sketches.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("n_rows").alias("n_rows"))
     return (
@@ -72,18 +72,28 @@ def lookup_join(
 
     n_tasks = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
-    min_share = max(0.25 / n_tasks, 1 / _MAX_HOT_KEYS)
-    pieces = {
-        hot.value: math.ceil(hot.share * n_tasks * _PIECES_PER_TASK)
-        for hot in frequent_values(rows, key_hash, min_share).collect()
-    }
+    # A key is hot from a quarter of a task's rows on, so there are at most four per task.
+    pieces = [
+        {"_hash": hot.value, "_n_salts": math.ceil(hot.share * n_tasks * _PIECES_PER_TASK)}
+        for hot in frequent_values(rows, key_hash, 0.25 / n_tasks).collect()
+    ]
     if not pieces:
         return rows.join(table, keys, how)
 
-    pieces_by_hash = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
-    n_salts = F.when(key_hash.isin(*pieces), pieces_by_hash[key_hash]).otherwise(1)
+    listed = F.from_json(F.lit(json.dumps(pieces)), "array<struct<_hash long, _n_salts int>>")
+    hot_keys = F.broadcast(rows.sparkSession.range(0, 1, 1, 1).select(F.inline(listed)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hash", key_hash).join(hot_keys, "_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_n_salts")
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
     # The partition number also splits exact copies, and unlike `rand` it survives a retried task.
-    row_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    joined = rows.withColumn("_salt", row_salt).join(salted_table, [*keys, "_salt"], how)
+    row_salt = F.pmod(F.hash(F.spark_partition_id(), *_hashable_columns(rows)), n_salts)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    joined = salted(rows, row_salt).join(salted(table, every_salt), [*keys, "_salt"], how)
     return joined.drop("_salt")
+
+
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
