@@ -14,7 +14,7 @@ _L2_PENALTY = 1.0
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """One row per tree: the feature and threshold of each inner node, and the value of each leaf."""
+    """One row per tree: each inner node's feature and threshold, and each leaf's value."""
 
     bias: float
     features: np.ndarray
@@ -33,7 +33,7 @@ class BoostedTrees:
 def fit_trees(
     rows: np.ndarray, labels: np.ndarray, n_trees: int, depth: int, learning_rate: float
 ) -> BoostedTrees:
-    """Minimize the logistic loss against labels between 0 and 1 by Newton steps, a tree at a time."""
+    """Minimize the logistic loss against labels between 0 and 1, by one Newton step per tree."""
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     features = np.zeros((n_trees, 2**depth - 1), np.int64)
     thresholds, leaves = np.zeros(features.shape), np.zeros((n_trees, 2**depth))
@@ -66,7 +66,7 @@ def _bin_edges(rows: np.ndarray) -> np.ndarray:
 def _grow(
     bins: np.ndarray, gradients: np.ndarray, hessians: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One tree, level by level: each inner node's feature and last bin on the left; each row's leaf."""
+    """One tree: each inner node's feature and last bin on the left, and each row's leaf."""
     n_rows = bins.shape[1]
     nodes, features, cuts = np.zeros(n_rows, np.int64), [], []
     for level in range(depth):

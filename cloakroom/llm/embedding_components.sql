@@ -1,8 +1,10 @@
 WITH RECURSIVE numbered AS (
-    SELECT row_number() OVER () AS row_id, vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    SELECT row_number() OVER () AS row_id, vec_id, embedding::DOUBLE[] AS given FROM embeddings
 ), usable AS (
+    SELECT row_id, [x FOR x IN given IF isfinite(x)] AS v
     FROM numbered
-    WHERE len([x FOR x IN v IF isfinite(x)]) = len(v) AND len([x FOR x IN v IF x <> 0]) > 0
+    WHERE len([x FOR x IN given IF isfinite(x)]) = len(given)
+      AND len([x FOR x IN given IF x <> 0]) > 0
 ), links AS (
     SELECT a.row_id, b.row_id AS other
     FROM usable a JOIN usable b ON len(a.v) = len(b.v) AND a.row_id <> b.row_id

@@ -1,15 +1,16 @@
 """Finding all pairs of embeddings above a cosine, by the pigeonhole principle on subspaces.
 
-Unit vectors with a cosine of at least `t` are at most `2 - 2t` apart, squared. Split the coordinates
-into blocks, and at least one block holds no more than its proportional share of that. So a range
-join in each block finds every link, and the union of these joins is verified exactly.
+Unit vectors with a cosine of at least `t` are at most `2 - 2t` apart, squared. Split the
+coordinates into blocks, and at least one block holds no more than its proportional share of that.
+So a range join in each block finds every link, and the union of these joins is verified exactly.
 
 A random rotation first evens out the variance between blocks. Each block is cut into a grid. A
 vector lives in one cell and visits those others within range that rank above its own. Crowded cells
 are split into parts, which meet in tiles of bounded size.
 
-The result is exact. Its cost depends on the data: where vectors fill the sphere evenly, a fixed share
-of all pairs (0.6% at the defaults in 64 dimensions) is in range in some block and must be verified.
+The result is exact. Its cost depends on the data: where vectors fill the sphere evenly, a fixed
+share of all pairs (0.6% at the defaults in 64 dimensions) is in range in some block and must be
+verified.
 """
 
 import math
@@ -131,7 +132,7 @@ class _Subspaces:
         return math.ceil((radius + math.sqrt(self.block_size)) ** 2)
 
     def _cells_in_range(self, points: np.ndarray, block: int, length: int) -> list[np.ndarray]:
-        """Rows, the block, cells and whether each is the row's home. Each length has its own cells."""
+        """Rows, the block, cells and whether each is the row's home. Cells differ by length."""
         n_rows, n_blocks, _ = points.shape
         spread = NormalDist(0, _RESOLUTION / math.sqrt(n_blocks * self.block_size))
         rows, distances = np.arange(n_rows), np.zeros(n_rows)
@@ -186,7 +187,11 @@ def _seats(items: DataFrame, part_size: int) -> DataFrame:
 
 
 def _pairs_in_range(
-    points: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray, is_diagonal: bool, budget: int
+    points: np.ndarray,
+    left_rows: np.ndarray,
+    right_rows: np.ndarray,
+    is_diagonal: bool,
+    budget: int,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The range join of two sets of rows, in batches of pairs.
 

@@ -4,8 +4,8 @@
    candidates.
 2. Candidates are gathered into parts of bounded size, and two parts meet in a tile if they share a
    band. A crowded band thus becomes many tiles, and no pair is ever a row.
-3. A tile compares its candidates' signatures bit by bit, and gives up a pair once its chance of
-   reaching the threshold is below the tolerance.
+3. A tile compares its candidates' signatures a few hashes at a time, and gives up a pair once its
+   chance of reaching the threshold is below the tolerance.
 4. Only the texts that are still in a pair are fetched, and their similarity is computed exactly.
 
 See Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity Search"
@@ -122,8 +122,8 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _copy_key() -> Column:
-    key = F.struct(fingerprint(F.col("text")).alias("fingerprint"), F.col("doc_id").alias("first_id"))
-    return key.alias("copy")
+    text = fingerprint(F.col("text")).alias("fingerprint")
+    return F.struct(text, F.col("doc_id").alias("first_id")).alias("copy")
 
 
 def _first_copies(rows: DataFrame, items: DataFrame, *columns: str) -> DataFrame:

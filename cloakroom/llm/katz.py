@@ -44,6 +44,9 @@ from cloakroom.llm.support.words import Words, joined_hash, ranges, split_words,
 # Counts above this are reliable and stay whole.
 _MAX_DISCOUNTED = 5
 
+# Discounting needs the frequency of each count from 0 to one beyond that; the last is for the rest.
+_N_FREQUENCIES = _MAX_DISCOUNTED + 3
+
 # White space is never a word, so it can stand for the start and the end of a text.
 _START_AND_END = np.array([xxhash.xxh3_64_intdigest(mark) for mark in (b" ", b"\n")], np.uint64)
 
@@ -56,7 +59,7 @@ _Questions = dict[str, tuple[np.ndarray, np.ndarray | slice]]
 
 @dataclass(frozen=True)
 class Smoothing:
-    """The model's few global numbers. `discounts[n - 1][c]` is the factor on an n-gram count `c`."""
+    """The model's global numbers. `discounts[n - 1][c]` is the factor on an n-gram count `c`."""
 
     n_tokens: int
     n_distinct: int
@@ -217,7 +220,7 @@ def _count_ngrams(documents: DataFrame, n: int, n_buckets: int) -> DataFrame:
         ngrams = unpacked(blocks["ngrams"], np.uint64).reshape(-1, n)
         merged = pa.table(summed(ngrams, unpacked(blocks["counts"], float)))
         counts = unpacked(merged["counts"], float).astype(np.int64)
-        frequencies = np.bincount(np.minimum(counts, _MAX_DISCOUNTED + 2), None, _MAX_DISCOUNTED + 3)
+        frequencies = np.bincount(np.minimum(counts, _N_FREQUENCIES - 1), minlength=_N_FREQUENCIES)
         merged = merged.append_column("n_tokens", [[int(counts.sum())]])
         return merged.append_column("frequencies", [[frequencies.tolist()]])
 
@@ -227,7 +230,7 @@ def _count_ngrams(documents: DataFrame, n: int, n_buckets: int) -> DataFrame:
 
 
 def _smoothing(counts: list[DataFrame]) -> Smoothing:
-    by_count = [F.sum(F.col("frequencies")[count]) for count in range(_MAX_DISCOUNTED + 3)]
+    by_count = [F.sum(F.col("frequencies")[count]) for count in range(_N_FREQUENCIES)]
     sums = [F.zeroifnull(total) for total in (*by_count, F.sum("n_tokens"))]
     tallies = np.array([table.agg(*sums).first() for table in counts])
     _, once, twice, *more, n_tokens = tallies[0].tolist()
@@ -254,7 +257,8 @@ def _next_contexts(model: KatzModel) -> DataFrame:
         }
 
     def as_blocks(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        return to_blocks(buckets_of(keys, n_buckets), part=f"contexts {n}", keys=keys, values=values)
+        buckets = buckets_of(keys, n_buckets)
+        return to_blocks(buckets, part=f"contexts {n}", keys=keys, values=values)
 
     def sum_up(block: Row, found: dict[str, np.ndarray]) -> pa.RecordBatch:
         counts, keys = unpacked(block["counts"], float), _keys_of(ngrams_in(block)[:, :-1])
@@ -275,7 +279,7 @@ def _next_contexts(model: KatzModel) -> DataFrame:
         weights = freed / totals / (1 - shorter)
         return pa.table(as_blocks(keys[places], np.column_stack([totals, weights])))
 
-    blocks = model.counts[n - 1].select(F.col("bucket").cast("long").alias("run"), "ngrams", "counts")
+    blocks = model.counts[n - 1].selectExpr("bigint(bucket) AS run", "ngrams", "counts")
     if n == 1:
         partial = per_row(blocks, lambda block: [sum_up(block, {})], _BLOCKS)
     else:

@@ -1,9 +1,9 @@
 """Mixing a corpus to target weights when documents belong to domains only by degrees.
 
-A document with `t` tokens, posteriors `p` and sampling rate `r` is expected to add `r * t * p` tokens
-to the domains. Projected gradient descent fits the rates so that these sums meet the targets in the
-least-squares sense. A step moves each rate by `p` times one vector that all documents share, so the
-rates are never stored: each pass replays the steps so far and returns one sum per domain.
+A document with `t` tokens, posteriors `p` and sampling rate `r` is expected to add `r * t * p`
+tokens to the domains. Projected gradient descent fits the rates so that these sums meet the targets
+in the least-squares sense. A step moves each rate by `p` times one vector that all documents share,
+so the rates are never stored: each pass replays the steps so far and returns one sum per domain.
 """
 
 from collections.abc import Mapping
@@ -35,10 +35,10 @@ def fit_rates(
     """Add to each document `n_tokens`, `posteriors` by domain, its `rate` and the `n_copies` drawn.
 
     The mix should have `size` times the corpus's tokens, shared out by `weights`. Rates lie between
-    0 and `max_rate`; where that puts a target out of reach, they come as close as they can. A domain
-    without a weight is not wanted. Weights of domains that the classifier does not know are ignored,
-    and if that leaves none, all rates are equal. `n_copies` is the rate rounded up or down by a
-    draw on `doc_id` and `text`, so repeated rows fare alike.
+    0 and `max_rate`; where that puts a target out of reach, they come as close as they can. A
+    domain without a weight is not wanted. Weights of domains that the classifier does not know are
+    ignored, and if that leaves none, all rates are equal. `n_copies` is the rate rounded up or down
+    by a draw on `doc_id` and `text`, so repeated rows fare alike.
 
     A null or empty text has no tokens and gets the rate of the priors. Other columns stay unless a
     result has the same name. No rows give no rows.

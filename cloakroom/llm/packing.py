@@ -39,9 +39,10 @@ def pack_documents(
 ) -> DataFrame:
     """Pack all of `doc_id`, `text` into sequences: `sequence_id`, `n_tokens`, `ids`, `pieces`.
 
-    A document is its token IDs and then `end_id`. It is cut only where it is longer than a sequence.
-    `ids` holds little-endian 32-bit integers, padded to `capacity` unless `n_tokens` is a power of
-    two. Each piece says which IDs of which document (`start`, `length`) lie at which `offset`.
+    A document is its token IDs and then `end_id`. It is cut only where it is longer than a
+    sequence. `ids` holds little-endian 32-bit integers, padded to `capacity` unless `n_tokens` is a
+    power of two. Each piece says which IDs of which document (`start`, `length`) lie at which
+    `offset`.
 
     A null or empty text is `end_id` alone. Repeated rows and rows without an ID are packed like any
     others, other columns are ignored, and no documents give no sequences. The result depends on how

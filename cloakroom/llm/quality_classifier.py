@@ -51,8 +51,8 @@ def fit_quality_model(
     """Learn `labels` (`doc_id`, `quality` of 0 or 1) from the texts of `documents`.
 
     At most `max_examples` labelled documents are used, chosen by a hash of their ID, and only their
-    statistics leave the executors. Labels with a null in either column are ignored, and those of one
-    document are averaged. Repeated rows count once. Without examples, every text scores 0.5.
+    statistics leave the executors. Labels with a null in either column are ignored, and those of
+    one document are averaged. Repeated rows count once. Without examples, every text scores 0.5.
     """
     by_lot = F.xxhash64("doc_id")
     chosen = (

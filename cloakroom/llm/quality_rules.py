@@ -82,12 +82,13 @@ def learn_profiles(documents: DataFrame, min_documents: int = 20) -> LanguagePro
         .select("lang", "n_characters", "n_words", "character_counts", "word_counts")
         .distinct()
     )
+    usual_characters = _median_shares("character_counts", "n_characters", _N_CLASSES)
     usual = stored(
         histograms.rollup("lang")
         .agg(
             F.count("*").alias("n_documents"),
             (F.grouping("lang") == 1).alias("is_overall"),
-            _median_shares("character_counts", "n_characters", _N_CLASSES).alias("usual_characters"),
+            usual_characters.alias("usual_characters"),
             _median_shares("word_counts", "n_words", _N_COMMON_WORDS + 1).alias("usual_words"),
         )
         .where(F.col("n_documents") >= min_documents)
@@ -108,8 +109,8 @@ def judge_documents(
     known. Where `lang` is null or has no profile, only the characters are compared, with those of
     the whole corpus.
 
-    A null text is an empty one and fails. Every row is judged on its own, repeated or not, and keeps
-    its other columns unless a result has the same name.
+    A null text is an empty one and fails. Every row is judged on its own, repeated or not, and
+    keeps its other columns unless a result has the same name.
     """
     rows = lookup_join(carrying(documents, "lang", "text"), profiles.by_language, ["lang"])
     rows = _with_repeated_words(_with_histograms(rows))
@@ -144,7 +145,7 @@ def drop_rejected(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 
 def jensen_shannon(first: Column, second: Column) -> Column:
-    """The distance from 0 to 1 between two histograms of any scale; null if one is null or empty."""
+    """The distance from 0 to 1 between two histograms of any scale; null if either is null."""
     totals = F.array(F.struct(_sum(first).alias("first"), _sum(second).alias("second")))
 
     def bits(share: Column, other: Column) -> Column:

@@ -53,7 +53,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Format all conversations, and digest the turns and the loss text read back from the result."""
+    """Format all conversations, and digest the turns and the loss text as read back."""
     formatted = format_best_branches(as_reply_chains(conversations))
     loss_texts = read_loss_texts(F.col("formatted"), F.col("loss_spans"))
     read_back = formatted.withColumns(
@@ -71,7 +71,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shuffle all documents into 40 shards of equal row counts. A row's size is its text plus 16."""
+    """Shuffle all documents into 40 shards of equal row counts. `size` is text bytes plus 16."""
     text = F.coalesce("text", F.lit("")).cast("binary")
     return shard_documents(read_documents(spark, data_dir), N_SHARDS).select(
         "doc_id",

@@ -18,8 +18,8 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
 
     Rows without a turn come last, and ties go by role and text. Repeated rows stay separate turns.
     """
-    by_turn = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    number = F.row_number().over(by_turn)
+    order = map(F.asc_nulls_last, ("turn", "role", "text"))
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
     return conversations.select(
         "conv_id",
         number.alias("message_id"),
@@ -33,13 +33,13 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
 def format_best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     """Format the best paths from root to leaf of each tree, each as one conversation.
 
-    `messages` has `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Branches rank by
-    mean score, then by length, then by the least leaf. The result has `conv_id`, `rank`, `leaf_id`,
-    `branch_score` and what `format_turns` gives.
+    `messages` has `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Branches rank
+    by mean score, then by length, then by the least leaf. The result has `conv_id`, `rank`,
+    `leaf_id`, `branch_score` and what `format_turns` gives.
 
-    A message whose parent is null or missing is a root, and one that hangs on a cycle is on no path.
-    A null score is 0. A null `conv_id` or `message_id` is an ID like any other, and of rows with the
-    same two IDs the one with the best score counts. Other columns are ignored.
+    A message whose parent is null or missing is a root, and one that hangs on a cycle is on no
+    path. A null score is 0. A null `conv_id` or `message_id` is an ID like any other, and of rows
+    with the same two IDs the one with the best score counts. Other columns are ignored.
     """
     content = F.struct(F.zeroifnull("score").alias("score"), "parent_id", "role", "text")
     nodes = stored(

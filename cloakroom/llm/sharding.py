@@ -78,10 +78,10 @@ class FeistelPermutation:
 def shard_documents(documents: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """Add `row_number`, `shard` and `slot` to each document.
 
-    Shards differ by at most one row, and each one's slots run from 0 without gaps. Rows are numbered
-    by `doc_id`, nulls first, and then by a hash of `text`, so the layout of the input does not
-    matter. Rows equal in both get neighbouring numbers in any order. Texts stay as they are, null or
-    not, and so do other columns unless a result has the same name. No rows give no rows.
+    Shards differ by at most one row, and each one's slots run from 0 without gaps. Rows are
+    numbered by `doc_id`, nulls first, and then by a hash of `text`, so the layout of the input does
+    not matter. Rows equal in both get neighbouring numbers in any order. Texts stay as they are,
+    null or not, and so do other columns unless a result has the same name. No rows give no rows.
     """
     if n_shards < 1:
         raise ValueError(f"there must be at least one shard: {n_shards}")

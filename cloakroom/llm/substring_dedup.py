@@ -8,8 +8,9 @@ walk along such edges.
 2. The edges are joined back to the walks. Two edges in a row lie on one nonbranching path if the
    second has only that entry and both are walked equally often. Every walk that touches such a path
    goes along all of it, so a passage of any length compacts to one row per run of text.
-3. Each path is spelled out from the words at its coordinates, and paths are joined on the SHA-256 of
-   that spelling. So only spans with the same words match, whatever the hashes of their edges said.
+3. Each path is spelled out from the words at its coordinates, and paths are joined on the SHA-256
+   of that spelling. So only spans with the same words match, whatever the hashes of their edges
+   said.
 4. The match with the least `doc_id` is the source, and the span is cut from every later document.
 """
 
@@ -48,12 +49,15 @@ _BRANCHING = 0
 
 _IS_WHITE_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
+_EDGES = "bucket int, run long, keys binary, counts binary, entries binary"
+_REPEATS = "run long, keys binary, counts binary, has_one_entry binary, bucket int"
 _DOCUMENT = "struct<doc_id long, text_hash long>"
 _PATHS = (
     "run long, spelling binary, n_edges long, first struct<doc_id long, start long>, "
     f"walks array<struct<document {_DOCUMENT}, owner long, start long>>"
 )
 _SPANS = "array<struct<start long, n_words long, source_id long, source_start long>>"
+_LOSSES = f"document {_DOCUMENT}, spans {_SPANS}"
 
 
 def remove_repeated_passages(
@@ -66,8 +70,8 @@ def remove_repeated_passages(
     `source_id` and `source_start` there, in words from 0.
 
     Texts that are null or shorter than a window stay as they are, and so do repeats within one
-    document. Rows with equal IDs take nothing from each other. A row without an ID neither loses nor
-    takes anything. Other columns stay unless a result has the same name. No rows give no rows.
+    document. Rows with equal IDs take nothing from each other. A row without an ID neither loses
+    nor takes anything. Other columns stay unless a result has the same name. No rows give no rows.
     """
     if window < 1:
         raise ValueError(f"a window has at least one word: {window}")
@@ -86,7 +90,7 @@ def remove_repeated_passages(
         return (
             lookup_join(paths.drop("first"), sources, ["spelling"])
             .groupBy("run")
-            .applyInArrow(lambda found: _spans(found, window), f"document {_DOCUMENT}, spans {_SPANS}")
+            .applyInArrow(lambda found: _spans(found, window), _LOSSES)
             .dropDuplicates(["document"])
         )
 
@@ -139,7 +143,8 @@ def _repeated_edges(runs: DataFrame, window: int, n_buckets: int) -> DataFrame:
             counts=counts[repeats][places],
             has_one_entry=entries[repeats][places] != _BRANCHING,
         ).rename_columns({"bucket": "run"})
-        return pa.table(replies.append_column("bucket", pa.repeat(blocks["bucket"][0], len(replies))))
+        bucket = pa.repeat(blocks["bucket"][0], len(replies))
+        return pa.table(replies.append_column("bucket", bucket))
 
     def exchange(wave: range) -> DataFrame:
         def send(run: Row) -> Iterator[pa.RecordBatch]:
@@ -150,7 +155,8 @@ def _repeated_edges(runs: DataFrame, window: int, n_buckets: int) -> DataFrame:
             # Given an edge, the word before it tells the edge before it.
             entries = np.insert(hashes, 0, _BRANCHING)
             entries[words.bounds] = _BRANCHING
-            keys, counts, entries = _merge_edges(keys[starts], np.ones_like(starts), entries[starts])
+            once = np.ones_like(starts)
+            keys, counts, entries = _merge_edges(keys[starts], once, entries[starts])
             yield to_blocks(
                 buckets_of(keys, n_buckets),
                 run=run["run"].as_py(),
@@ -159,10 +165,7 @@ def _repeated_edges(runs: DataFrame, window: int, n_buckets: int) -> DataFrame:
                 entries=entries,
             )
 
-        edges = per_row(runs, send, "bucket int, run long, keys binary, counts binary, entries binary")
-        return edges.groupBy("bucket").applyInArrow(
-            reply, "run long, keys binary, counts binary, has_one_entry binary, bucket int"
-        )
+        return per_row(runs, send, _EDGES).groupBy("bucket").applyInArrow(reply, _REPEATS)
 
     return in_waves(n_buckets, _N_WAVES, exchange)
 
@@ -192,7 +195,7 @@ def _compact(run: Row, edges: pa.Table, window: int) -> pa.RecordBatch:
             "run": pa.repeat(run["run"], len(first)),
             "spelling": spellings.dictionary,
             "n_edges": n_edges[first],
-            "first": pa.StructArray.from_arrays([doc_ids[first], starts[first]], ["doc_id", "start"]),
+            "first": pa.StructArray.from_arrays([doc_ids, starts], ["doc_id", "start"]).take(first),
             "walks": pa.ListArray.from_arrays(bounds, walks.take(order)),
         }
     )
@@ -208,7 +211,7 @@ def _spell(words: Words, starts: np.ndarray, stops: np.ndarray) -> pa.BinaryArra
 
 
 def _spans(paths: pa.Table, window: int) -> pa.Table:
-    """The spans that each document loses. Paths that follow each other in the source too are one."""
+    """The spans that each document loses. Paths that also adjoin in the source become one."""
     lists = paths["walks"].combine_chunks()
     walks, path = lists.flatten(), lists.value_parent_indices().to_numpy()
     documents, owners, starts = walks.flatten()
@@ -247,7 +250,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         text, own = np.frombuffer(kept[row], np.uint8), slice(*bounds[row : row + 2])
         is_space = _IS_WHITE_SPACE[text]
         word_starts = np.flatnonzero(~is_space & np.concatenate([[True], is_space[:-1]]))
-        opened, closed = (np.bincount(at[own], None, len(word_starts) + 1) for at in (starts, stops))
+        n_places = len(word_starts) + 1
+        opened, closed = (np.bincount(at[own], minlength=n_places) for at in (starts, stops))
         stays = np.cumsum(opened - closed)[:-1] == 0
         sizes = np.diff(np.concatenate([[0], word_starts, [len(text)]]))
         kept[row] = text[np.repeat(np.concatenate([[True], stays]), sizes)].tobytes()

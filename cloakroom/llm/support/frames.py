@@ -32,7 +32,7 @@ def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 
 
 def laid_out(documents: DataFrame) -> DataFrame:
-    """Let documents occupy all cores and, unless the session objects, reach Python in small batches."""
+    """Spread documents over all cores. Unless the session sets a size, Arrow batches get small."""
     limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(RUN_BYTES)}
     set_defaults(documents.sparkSession, limit)
     return spread(documents)
