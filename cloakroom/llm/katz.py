@@ -40,6 +40,7 @@ from cloakroom.llm.support.blocks import (
 )
 from cloakroom.llm.support.frames import stored, stored_result
 from cloakroom.llm.support.words import Words, joined_hash, ranges, split_words, text_runs
+from cloakroom.runtime.workspace import new_folder, short_lived_folders
 
 # Counts above this are reliable and stay whole.
 _MAX_DISCOUNTED = 5
@@ -51,7 +52,9 @@ _N_FREQUENCIES = _MAX_DISCOUNTED + 3
 _START_AND_END = np.array([xxhash.xxh3_64_intdigest(mark) for mark in (b" ", b"\n")], np.uint64)
 
 _BLOCKS = "bucket int, part string, keys binary, values binary"
-_SCORING_WAVES = 4
+
+# Joins with the model run in so many waves, which keeps the disk in use below four times the input.
+_NORMALIZING_WAVES, _SCORING_WAVES = 2, 4
 
 # Per part of the model: keys, some of them repeated, and for each token the place of its own.
 _Questions = dict[str, tuple[np.ndarray, np.ndarray | slice]]
@@ -72,14 +75,13 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """Tables with one row of packed entries per bucket, for each length `n` from 1 up.
+    """For each length `n` from 1 up, a table with two rows of packed entries per bucket.
 
-    `counts[n - 1]` holds the words and the count of each n-gram. `contexts[n - 1]` holds the total
-    and the backoff weight of the `n - 1` words before.
+    The part `counts n` gives each n-gram's count. The part `contexts n` gives the total and the
+    backoff weight of each `n - 1` words that some n-gram starts with.
     """
 
-    counts: list[DataFrame]
-    contexts: list[DataFrame]
+    tables: list[DataFrame]
     n_buckets: int
     smoothing: Smoothing
 
@@ -95,10 +97,12 @@ def fit_katz(
     if order < 1:
         raise ValueError(f"an n-gram has at least one token: {order}")
     n_buckets = bucket_count(documents, text_bytes_per_bucket)
-    counts = [stored(_count_ngrams(documents, n, n_buckets)) for n in range(1, order + 1)]
-    model = KatzModel(counts, [], n_buckets, _smoothing(counts))
-    for _ in range(order):
-        model.contexts.append(stored_result(documents.sparkSession, lambda: _next_contexts(model)))
+    folders = [new_folder(documents.sparkSession, "ngrams") for _ in range(order)]
+    with short_lived_folders():
+        counts = [stored(_count_ngrams(documents, n, n_buckets)) for n in range(1, order + 1)]
+        model = KatzModel([], n_buckets, _smoothing(counts))
+        for ngrams, folder in zip(counts, folders):
+            model.tables.append(stored(_next_table(model, ngrams), folder))
     return model
 
 
@@ -109,7 +113,7 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     and to one unknown token. `n_known` counts the tokens seen in training. A null text is an empty
     one, null and repeated IDs pass through, other columns are ignored, and no rows give no rows.
     """
-    order, smoothing = len(model.counts), model.smoothing
+    order, smoothing = len(model.tables), model.smoothing
 
     def ask(run: Row) -> _Questions:
         hashes, codes = _token_windows(words_in(run, lower_case=True), order)
@@ -136,7 +140,7 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     def scores() -> DataFrame:
         runs = word_runs(documents, F.col("doc_id").cast("long"))
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return _join_model(runs, ask, score, schema, model, range(1, order + 1), _SCORING_WAVES)
+        return _join_model(runs, ask, score, schema, model.tables, model.n_buckets, _SCORING_WAVES)
 
     return stored_result(documents.sparkSession, scores)
 
@@ -242,9 +246,9 @@ def _smoothing(counts: list[DataFrame]) -> Smoothing:
     )
 
 
-def _next_contexts(model: KatzModel) -> DataFrame:
-    """The totals and backoff weights for the shortest n-grams that have none yet."""
-    n, n_buckets, smoothing = len(model.contexts) + 1, model.n_buckets, model.smoothing
+def _next_table(model: KatzModel, ngrams: DataFrame) -> DataFrame:
+    """The table for counted n-grams that are one token longer than the model's longest."""
+    n, n_buckets, smoothing = len(model.tables) + 1, model.n_buckets, model.smoothing
 
     def ngrams_in(block: Row) -> np.ndarray:
         return unpacked(block["ngrams"], np.uint64).reshape(-1, n)
@@ -256,9 +260,11 @@ def _next_contexts(model: KatzModel) -> DataFrame:
             f"contexts {n - 1}": (_keys_of(shorter[:, :-1]), slice(None)),
         }
 
-    def as_blocks(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        buckets = buckets_of(keys, n_buckets)
-        return to_blocks(buckets, part=f"contexts {n}", keys=keys, values=values)
+    def as_blocks(part: str, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        return to_blocks(buckets_of(keys, n_buckets), part=f"{part} {n}", keys=keys, values=values)
+
+    def keyed(block: Row) -> Iterator[pa.RecordBatch]:
+        yield as_blocks("counts", _keys_of(ngrams_in(block)), unpacked(block["counts"], float))
 
     def sum_up(block: Row, found: dict[str, np.ndarray]) -> pa.RecordBatch:
         counts, keys = unpacked(block["counts"], float), _keys_of(ngrams_in(block)[:, :-1])
@@ -268,7 +274,7 @@ def _next_contexts(model: KatzModel) -> DataFrame:
             shorter /= found[f"contexts {n - 1}"][:, 0]
         freed = counts - smoothing.discounted(n, counts)
         places, sums = _sum_by_key(keys, np.column_stack([counts, freed, shorter]))
-        return as_blocks(keys[places], sums)
+        return as_blocks("contexts", keys[places], sums)
 
     def normalize(blocks: pa.Table) -> pa.Table:
         keys = unpacked(blocks["keys"], np.uint64)
@@ -277,28 +283,15 @@ def _next_contexts(model: KatzModel) -> DataFrame:
         # A context with only reliable counts frees nothing, so one more count goes to new words.
         totals, freed = totals + (freed == 0), freed + (freed == 0)
         weights = freed / totals / (1 - shorter)
-        return pa.table(as_blocks(keys[places], np.column_stack([totals, weights])))
+        return pa.table(as_blocks("contexts", keys[places], np.column_stack([totals, weights])))
 
-    blocks = model.counts[n - 1].selectExpr("bigint(bucket) AS run", "ngrams", "counts")
-    if n == 1:
-        partial = per_row(blocks, lambda block: [sum_up(block, {})], _BLOCKS)
+    blocks = ngrams.selectExpr("bigint(bucket) AS run", "ngrams", "counts")
+    if shorter := model.tables[-1:]:
+        partial = _join_model(blocks, ask, sum_up, _BLOCKS, shorter, n_buckets, _NORMALIZING_WAVES)
     else:
-        partial = _join_model(blocks, ask, sum_up, _BLOCKS, model, range(n - 1, n), n_waves=1)
-    return partial.groupBy("bucket").applyInArrow(normalize, _BLOCKS)
-
-
-def _entries(model: KatzModel, n: int, wave: range) -> DataFrame:
-    """The n-grams and contexts in a range of buckets, as blocks of sorted keys and their values."""
-
-    def keyed(block: Row) -> Iterator[pa.RecordBatch]:
-        keys = _keys_of(unpacked(block["ngrams"], np.uint64).reshape(-1, n))
-        buckets = np.full(len(keys), block["bucket"].as_py(), np.int32)
-        counts = unpacked(block["counts"], float)
-        yield to_blocks(buckets, part=f"counts {n}", keys=keys, values=counts)
-
-    in_wave = F.col("bucket").between(wave.start, wave.stop - 1)
-    counts = per_row(model.counts[n - 1].where(in_wave), keyed, _BLOCKS)
-    return counts.unionByName(model.contexts[n - 1].where(in_wave))
+        partial = per_row(blocks, lambda block: [sum_up(block, {})], _BLOCKS)
+    contexts = partial.groupBy("bucket").applyInArrow(normalize, _BLOCKS)
+    return per_row(blocks, keyed, _BLOCKS).unionByName(contexts)
 
 
 def _join_model(
@@ -306,15 +299,14 @@ def _join_model(
     ask: Callable[[Row], _Questions],
     use: Callable[[Row, dict[str, np.ndarray]], pa.RecordBatch],
     schema: str,
-    model: KatzModel,
-    lengths: range,
+    tables: list[DataFrame],
+    n_buckets: int,
     n_waves: int,
 ) -> DataFrame:
     """Fetch what each row asks of the model, and let it use the values. Unknown keys give zeros.
 
     A row sends its distinct keys in order and gets values in that order, so no key travels back.
     """
-    n_buckets = model.n_buckets
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
         part = asked["part"][0].as_py() if len(asked) else ""
@@ -338,7 +330,8 @@ def _join_model(
                 yield to_blocks(buckets, part=part, run=run["run"].as_py(), keys=keys)
 
         requests = per_row(runs, request, "bucket int, part string, run long, keys binary")
-        entries = reduce(DataFrame.unionByName, [_entries(model, n, wave) for n in lengths])
+        in_wave = F.col("bucket").between(wave.start, wave.stop - 1)
+        entries = reduce(DataFrame.unionByName, tables).where(in_wave)
         met = requests.groupBy("bucket", "part").cogroup(entries.groupBy("bucket", "part"))
         return met.applyInArrow(answer, "bucket int, part string, run long, values binary")
 
@@ -350,4 +343,5 @@ def _join_model(
             found[part] = values.reshape(len(distinct), -1).take(ranks[places], axis=0)
         return use(run, found)
 
-    return join_replies(runs, in_waves(n_buckets, n_waves, fetch), receive, schema)
+    replies = in_waves(n_buckets, n_waves, fetch)
+    return join_replies(runs, replies, receive, schema, min(n_waves, n_buckets))

@@ -38,7 +38,7 @@ from cloakroom.llm.support.blocks import (
     word_runs,
     words_in,
 )
-from cloakroom.llm.support.frames import carrying, restored, stored, stored_result
+from cloakroom.llm.support.frames import carrying, restored, stored_result
 from cloakroom.llm.support.words import Words, window_hashes, window_starts
 from cloakroom.operators.skew import lookup_join
 
@@ -83,9 +83,7 @@ def remove_repeated_passages(
         known = documents.where(F.col("doc_id").isNotNull())
         runs = word_runs(known, document)
         edges = _repeated_edges(runs, window, bucket_count(known, text_bytes_per_bucket))
-        paths = stored(
-            join_replies(runs, edges, lambda run, found: _compact(run, found, window), _PATHS)
-        )
+        paths = join_replies(runs, edges, lambda run, found: _compact(run, found, window), _PATHS)
         sources = paths.groupBy("spelling").agg(F.min("first").alias("source"))
         return (
             lookup_join(paths.drop("first"), sources, ["spelling"])

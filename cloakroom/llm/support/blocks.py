@@ -128,13 +128,19 @@ def join_replies(
     replies: DataFrame,
     function: Callable[[Row, pa.Table], pa.RecordBatch],
     schema: str,
+    n_waves: int = 1,
 ) -> DataFrame:
-    """Join each row to the blocks that name its `run`, which it gets in the order of buckets."""
+    """Store what each row makes of the blocks that name its `run`, in the order of buckets."""
+    lot = F.pmod(F.xxhash64("run"), n_waves)
 
     def apply(run: pa.Table, blocks: pa.Table) -> pa.Table:
         return pa.table(function(_row_of(run, 0), blocks.sort_by("bucket")))
 
-    return runs.groupBy("run").cogroup(replies.groupBy("run")).applyInArrow(apply, schema)
+    def join(wave: range) -> DataFrame:
+        left, right = (side.where(lot == wave.start).groupBy("run") for side in (runs, replies))
+        return left.cogroup(right).applyInArrow(apply, schema)
+
+    return in_waves(n_waves, n_waves, join)
 
 
 def _row_of(rows: pa.RecordBatch | pa.Table, number: int) -> Row:
