@@ -39,6 +39,7 @@ from cloakroom.llm.support.links import (
     tile_of,
 )
 from cloakroom.llm.support.words import joined_hash, text_function
+from cloakroom.operators.membership import block_count, bloom_filter, with_membership
 from cloakroom.operators.skew import lookup_join
 
 # So many shingles take up as much of a part as one more text.
@@ -46,6 +47,9 @@ _SHINGLES_PER_TEXT = 1_000
 
 _ROWS_PER_COMPARISON = 128
 
+# Bounds the broadcast filter on IDs at 32 MB.
+_MAX_FILTER_BLOCKS = 2**20
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -114,7 +118,8 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         seats = _seats(items, width, similarity.part_size)
         promising = stored(seats.groupBy("tile").applyInArrow(screen, seats.schema))
         needed = stored(items.drop("signature").join(promising, "item", "left_semi"))
-        texts = _first_copies(documents.select("text", _copy_key()), needed, "item")
+        likely = _with_likely_id(documents.select("doc_id", "text"), needed)
+        texts = _first_copies(likely.select("text", _copy_key()), needed, "item")
         tiles = promising.join(texts.select("item", "text"), "item").groupBy("tile")
         return classify(items, tiles.applyInArrow(verify, TALLY_SCHEMA))
 
@@ -126,6 +131,16 @@ def _copy_key() -> Column:
     return F.struct(text, F.col("doc_id").alias("first_id")).alias("copy")
 
 
+def _with_likely_id(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents with an item's first ID and few others, so that the rest is never shuffled.
+
+    The Bloom filter stops growing at 16 million items, and lets more rows pass from there on.
+    """
+    n_blocks = min(block_count(items.count()), _MAX_FILTER_BLOCKS)
+    bloom = stored(bloom_filter(items, ["first_id"], n_blocks).repartition(1))
+    return with_membership(documents, ["doc_id"], F.broadcast(bloom), "likely").where("likely")
+
+
 def _first_copies(rows: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
     """For each item, one of the rows that have its text and its first ID."""
     wanted = items.select(F.struct("fingerprint", "first_id").alias("copy"), *columns)
