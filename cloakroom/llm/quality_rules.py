@@ -7,6 +7,7 @@ are used, and judging shuffles no text.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -215,26 +216,43 @@ def _with_histograms(rows: DataFrame) -> DataFrame:
 
 
 def _with_repeated_words(rows: DataFrame) -> DataFrame:
-    """Add `n_repeat_words`: the words in three-word windows that the text holds twice or more."""
-    words, windows, starts = F.col("words"), F.col("windows"), F.col("starts")
+    """Add `n_repeat_words`: the words in three-word windows that the text holds twice or more.
 
-    def window_at(word: Column, start: Column) -> Column:
-        spelling = F.concat_ws(" ", word, words[start + 1], words[start + 2])
-        return F.struct(spelling.alias("spelling"), start.alias("start"))
+    Sorting numbers is much faster than sorting text. So windows are first sorted by hash, with
+    their start in the low bits, and only those that share a hash are spelled out and compared.
+    """
+    words, starts = F.col("words"), F.col("starts")
 
-    def has_twin(window: Column, place: Column) -> Column:
-        before, after = (F.get(windows, place + step)["spelling"] for step in (-1, 1))
-        return (window["spelling"] == before) | (window["spelling"] == after)
+    def hashed(word: Column, start: Column) -> Column:
+        window_hash = F.hash(word, words[start + 1], words[start + 2])
+        return F.shiftleft(window_hash.cast("long"), 32) + start
+
+    def spelled(window: Column) -> Column:
+        start = window.bitwiseAND(2**31 - 1).cast("int")
+        spelling = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(spelling.alias("spelling"), start.alias("start"))
 
     def newly_covered(start: Column, place: Column) -> Column:
         return F.least(F.lit(3), start - F.get(starts, place - 1))
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    rows = rows.withColumn("windows", F.sort_array(F.transform(first_words, window_at)))
-    rows = rows.withColumn("starts", F.sort_array(F.filter(windows, has_twin)["start"]))
+    rows = computed_once(rows, hashed=F.transform(first_words, hashed))
+    rows = rows.withColumn("hashed", F.sort_array("hashed"))
+    suspects = _with_equal_neighbour(F.col("hashed"), lambda window: F.shiftright(window, 32))
+    rows = rows.withColumn("windows", F.sort_array(F.transform(suspects, spelled)))
+    repeated = _with_equal_neighbour(F.col("windows"), lambda window: window["spelling"])
+    rows = rows.withColumn("starts", F.sort_array(repeated["start"]))
     return computed_once(rows, n_repeat_words=_sum(F.transform(starts, newly_covered)).cast("long"))
 
 
+def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
+    def has_one(value: Column, place: Column) -> Column:
+        before, after = (key(F.get(values, place + step)) for step in (-1, 1))
+        return (key(value) == before) | (key(value) == after)
+
+    return F.filter(values, has_one)
+
+
 def _median_shares(counts: str, total: str, n_bins: int) -> Column:
     """Rounding leaves 10,001 possible shares, which bounds the memory of an exact median."""
     shares = [F.rint(10_000 * F.get(counts, place) / F.col(total)) for place in range(n_bins)]
