@@ -48,7 +48,12 @@ def second_number(ts: Column) -> Column:
     return (ts - instant(datetime.min)).cast("bigint")
 
 
+def second_start(number: Column) -> Column:
+    """The `timestamp_ntz` with this `second_number`."""
+    return instant(datetime.min) + seconds(1) * number
+
+
 def period_start(ts: Column, period_seconds: int) -> Column:
     """The start of the minute, hour or other fixed period that holds `ts`."""
     elapsed = second_number(ts)
-    return instant(datetime.min) + seconds(1) * (elapsed - elapsed % period_seconds)
+    return second_start(elapsed - elapsed % period_seconds)

@@ -1,126 +1,216 @@
 """Learning the ingest's usual daily and weekly rhythm, and flagging the hours that break it.
 
 The records are reduced to one value per hour and metric. From there on, every group is bounded by
-the calendar: under 9,000 rows per metric and year.
+the calendar: under 9,000 rows per metric and year of operation.
+
+A score is an hour's departure in units of its noise. That noise is at least what chance alone gives
+for so few observations, and more if the metric usually scatters more.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cloakroom.functions.times import MICROS_PER_SECOND, period_start, seconds
+from cloakroom.functions.times import MICROS_PER_SECOND, second_number, second_start
 from cloakroom.plans.operations.batches import last_attempts
 from cloakroom.plans.operations.latency import record_delays
+from cloakroom.runtime.workspace import materialize
 from cloakroom.sources.inputs import read_table
 
-_HOUR = 3600
+_HOUR_SECONDS = 3600
 _WEEK_HOURS = 7 * 24
 
-# Turns a median absolute deviation into the standard deviation of a normal distribution.
-_MAD_TO_SIGMA = 1.4826
+# A longer silence is no part of any weekly rhythm, so the model does not learn from it.
+_LONGEST_PAUSE_HOURS = 72
+
+# However many observations there are, 5% counts as a metric's ordinary variation.
+_MIN_VARIATION = 0.05
 
-# Metrics are compared as ratios. However steady one is, 5% counts as its ordinary variation.
-_MIN_SPREAD = 0.05
+# The usual scatter is read off this quantile of the departures, here also in standard deviations.
+_SCATTER_QUANTILE, _NORMAL_AT_QUANTILE = 0.85, 1.036
 
 # These can only go wrong in one direction.
 _DURATIONS = ["delay_seconds", "batch_seconds"]
 
-# A median or share over fewer observations says too little to be judged.
-_MIN_OBSERVATIONS = 3
-
 
 def hourly_metrics(master: DataFrame, batch_log: DataFrame) -> DataFrame:
-    """`hour_start`, `metric` and its `observed` value, for four metrics.
+    """Per `hour` number and `metric`: the `observed` value, and how many things (`n`) it is of.
 
-    They are `records` (also for silent hours), the median `delay_seconds`, the
-    `new_patient_share` of the hour's patients, and the median `batch_seconds`.
+    The metrics are `records`, their median `delay_seconds`, the `new_patient_share` of the hour's
+    patients, and the longest `batch_seconds`.
     """
 
     def hour_of(ts: str) -> Column:
-        return period_start(F.col(ts), _HOUR).alias("hour_start")
+        return F.floor(second_number(F.col(ts)) / _HOUR_SECONDS).alias("hour")
+
+    def per_hour(rows: DataFrame, hour: Column, **metrics: Column) -> DataFrame:
+        values = [value.cast("double").alias(metric) for metric, value in metrics.items()]
+        hours = rows.groupBy(hour).agg(F.count("*").alias("n"), *values)
+        return hours.unpivot(["hour", "n"], list(metrics), "metric", "observed")
+
+    traffic = per_hour(
+        record_delays(master),
+        hour_of("ingest_ts"),
+        records=F.count("*"),
+        delay_seconds=F.percentile_approx("delay_us", 0.5) / MICROS_PER_SECOND,
+    )
+    is_first = F.col("hour") == F.min("hour").over(Window.partitionBy("uuid"))
+    visits = master.select("uuid", hour_of("ingest_ts")).distinct().withColumn("first", is_first)
+    newcomers = per_hour(visits, F.col("hour"), new_patient_share=F.avg(F.col("first").cast("int")))
+    finished = last_attempts(batch_log).where(F.col("seconds").isNotNull())
+    batches = per_hour(finished, hour_of("start_ts"), batch_seconds=F.max("seconds"))
+    return traffic.unionByName(newcomers).unionByName(batches)
 
-    def if_enough(value: Column) -> Column:
-        return F.when(F.count("*") >= _MIN_OBSERVATIONS, value)
 
-    median_delay = F.percentile_approx("delay_us", 0.5) / MICROS_PER_SECOND
-    traffic = (
-        record_delays(master)
-        .groupBy(hour_of("ingest_ts"))
-        .agg(F.count("*").alias("records"), if_enough(median_delay).alias("delay_seconds"))
+def score_hours(metrics: DataFrame, threshold: float) -> DataFrame:
+    """Add the `expected` value, a z-`score`, and whether that is beyond the threshold.
+
+    Every hour between the first record and the last gets a `records` row, also a silent one. Each
+    run of silent hours is judged as a whole too, as `silent_hours` at its first hour.
+    """
+    hour, is_volume = F.col("hour"), F.col("metric") == "records"
+    volumes = _with_expected_volume(_with_silent_hours(metrics.where(is_volume)))
+    parts = [_score_volumes(volumes), _score_silences(volumes), _score(metrics.where(~is_volume))]
+    first, second, third = (
+        part.select("hour", "metric", "observed", "expected", "score") for part in parts
     )
-    visits = master.select("uuid", hour_of("ingest_ts")).distinct()
-    is_first = F.col("hour_start") == F.min("hour_start").over(Window.partitionBy("uuid"))
-    newcomers = (
-        visits.withColumn("is_first", is_first.cast("int"))
-        .groupBy("hour_start")
-        .agg(if_enough(F.avg("is_first")).alias("new_patient_share"))
+    excess = F.when(F.col("metric").isin(_DURATIONS), F.col("score")).otherwise(F.abs("score"))
+    return first.union(second).union(third).select(
+        second_start(hour * _HOUR_SECONDS).alias("hour_start"),
+        *first.columns[1:],
+        (excess > threshold).alias("is_anomaly"),
     )
-    batches = (
-        last_attempts(batch_log)
-        .where(F.col("seconds").isNotNull())
-        .groupBy(hour_of("start_ts"))
-        .agg(if_enough(F.percentile_approx("seconds", 0.5)).alias("batch_seconds"))
+
+
+def _with_silent_hours(volumes: DataFrame) -> DataFrame:
+    """Fill the gaps with zeros that name their `silence` by its first hour, a day at a time."""
+    hour, first, last = F.col("hour"), F.col("silence"), F.col("last_hour")
+    next_hour = F.lead(hour).over(Window.partitionBy("metric").orderBy(hour))
+    silent = (
+        volumes.select((hour + 1).alias("silence"), (next_hour - 1).alias("last_hour"))
+        .where(first <= last)
+        .withColumn("hour", F.explode(F.sequence(first, last, F.lit(24))))
+        .select(
+            F.explode(F.sequence(hour, F.least(hour + 23, last))).alias("hour"),
+            F.lit(0.0).alias("observed"),
+            (last - first < _LONGEST_PAUSE_HOURS).alias("teaches"),
+            first,
+        )
     )
-    hours = _hours_in_operation(master)
-    for per_hour in (traffic, newcomers, batches):
-        hours = hours.join(per_hour, "hour_start", "left")
-    return hours.fillna({"records": 0}).unpivot("hour_start", None, "metric", "observed").dropna()
+    active = volumes.select(hour, "observed", F.lit(True).alias("teaches"))
+    return active.unionByName(silent, allowMissingColumns=True)
 
 
-def _hours_in_operation(master: DataFrame) -> DataFrame:
-    """Every `hour_start` from the first record to the last, but not across a week of silence.
+def _with_expected_volume(volumes: DataFrame) -> DataFrame:
+    """The `expected` count: a profile over the day, times a weekday's factor, times a slow trend.
 
-    A record with a stray timestamp would otherwise add years in which nothing was expected.
+    The profile is a winsorized mean, which is above 0 even if most hours are empty. The other two
+    are medians over whole days. So incidents do not shape the pattern.
     """
-    hour, next_hour = F.col("hour_start"), F.col("next_hour")
-    active = master.select(period_start(F.col("ingest_ts"), _HOUR).alias("hour_start")).distinct()
-    is_pause = next_hour - hour <= seconds(_WEEK_HOURS * _HOUR)
-    until = F.when(is_pause, next_hour - seconds(_HOUR)).otherwise(hour)
-    return active.withColumn("next_hour", F.lead(hour).over(Window.orderBy(hour))).select(
-        F.explode(F.sequence(hour, until, seconds(_HOUR))).alias("hour_start")
+    observed, day = F.col("observed"), F.floor(F.col("hour") / 24)
+    hours = volumes.withColumns({"time_of_day": F.col("hour") % 24, "day": day, "weekday": day % 7})
+    same_time = Window.partitionBy("time_of_day")
+    bounds = F.percentile_approx(observed, [0.1, 0.9]).over(same_time)
+    usual = (
+        hours.where("teaches")
+        .withColumn("tamed", F.least(F.greatest(observed, bounds[0]), bounds[1]))
+        .withColumn("profile", F.avg("tamed").over(same_time))
+    )
+    nearby = Window.partitionBy(F.lit("all")).orderBy("day").rowsBetween(-7, 7)
+    days = (
+        usual.groupBy("day", "weekday")
+        .agg(F.try_divide(F.sum(observed), F.sum("profile")).alias("level"))
+        .withColumn("factor", F.median("level").over(Window.partitionBy("weekday")))
+        .withColumn("trend", F.percentile(F.try_divide("level", "factor"), 0.5).over(nearby))
+    )
+    return materialize(
+        hours.join(usual.select("time_of_day", "profile").distinct(), "time_of_day", "left")
+        .join(days.select("weekday", "factor").distinct(), "weekday", "left")
+        .join(days.select("day", "trend"), "day", "left")
+        .fillna({"profile": 0.0, "factor": 1.0, "trend": 1.0})
+        .withColumn("expected", F.col("profile") * F.col("factor") * F.col("trend"))
     )
 
 
-def score_hours(metrics: DataFrame, threshold: float) -> DataFrame:
-    """Add the `expected` value, a robust z-`score`, and whether that is beyond the threshold.
+def _score_volumes(volumes: DataFrame) -> DataFrame:
+    """A count varies by chance and by the ordinary variation, times the usual scatter."""
+
+    def stabilized(count: str) -> Column:
+        return 2 * F.asinh(_MIN_VARIATION * F.sqrt(F.col(count) + 3 / 8)) / _MIN_VARIATION
+
+    departure = stabilized("observed") - stabilized("expected")
+    usual = volumes.where(F.col("observed") > 0).agg(_scatter(departure)).scalar()
+    return volumes.withColumns({"metric": F.lit("records"), "score": departure / usual})
+
+
+def _score_silences(volumes: DataFrame) -> DataFrame:
+    """How unlikely each silence is, if records come in clumps as large as the empty hours imply."""
+    is_silent = F.col("observed") == 0
+    clumps_per_hour = -F.log((F.count_if(is_silent) + 0.5) / (F.count("*") + 1))
+    clumps_per_record = volumes.where("teaches").agg(clumps_per_hour / F.avg("observed")).scalar()
+    # No clump comes with the chance exp(-missed), and a normal tail is that small at this score.
+    missed = F.col("missed_records") * clumps_per_record
+    squared = F.when(missed > 2, 2 * missed - F.log(4 * math.pi * missed)).otherwise(0.0)
+    return (
+        volumes.where(is_silent)
+        .groupBy(F.col("silence").alias("hour"))
+        .agg(F.count("*").alias("observed"), F.sum("expected").alias("missed_records"))
+        .withColumns(
+            {"metric": F.lit("silent_hours"), "expected": F.lit(0.0), "score": F.sqrt(squared)}
+        )
+    )
+
+
+def _score(metrics: DataFrame) -> DataFrame:
+    """Score shares and durations against a slow trend, an hour-of-day and a weekday effect.
 
-    The expectation is the sum of a slow trend, an hour-of-day effect and a weekday effect. Each is
-    a median of what the one before leaves unexplained, so incidents do not shape the pattern. For
-    durations the hour's lower quartile is taken, so that a stall on most nights is still a stall.
+    Each is a median of what the one before leaves unexplained. For durations the hour's lower
+    quartile is taken, so that a stall on most nights is still a stall.
     """
-    hour, metric, observed = F.col("hour_start"), F.col("metric"), F.col("observed")
-    is_share, is_duration = metric == "new_patient_share", metric.isin(_DURATIONS)
-    offset = F.when(metric == "records", 1.0).otherwise(0.1)
-    level = F.when(is_share, observed).otherwise(F.log(F.greatest(observed, F.lit(0)) + offset))
+    hour, metric, observed = F.col("hour"), F.col("metric"), F.col("observed")
+    is_duration, floor_seconds = metric.isin(_DURATIONS), 0.1
+    logarithm = F.log(F.greatest(observed, F.lit(0)) + floor_seconds)
+    level = F.when(is_duration, logarithm).otherwise(observed)
 
-    per_metric = Window.partitionBy("metric")
-    same_hour = Window.partitionBy("metric", F.hour(hour))
+    per_metric, same_time = Window.partitionBy(metric), Window.partitionBy(metric, hour % 24)
     residual = F.col("residual")
     median, quartile = F.percentile_approx(residual, 0.5), F.percentile_approx(residual, 0.25)
     effects = [
         median.over(per_metric.orderBy(hour).rowsBetween(-_WEEK_HOURS // 2, _WEEK_HOURS // 2)),
-        F.when(is_duration, quartile.over(same_hour)).otherwise(median.over(same_hour)),
-        median.over(Window.partitionBy("metric", F.dayofweek(hour))),
+        F.when(is_duration, quartile.over(same_time)).otherwise(median.over(same_time)),
+        median.over(Window.partitionBy(metric, F.floor(hour / 24) % 7)),
     ]
-    scored = metrics.withColumns({"level": level, "residual": level})
+    scored = metrics.withColumn("residual", level)
     for effect in effects:
         scored = scored.withColumn("residual", residual - effect)
 
-    spread = _MAD_TO_SIGMA * F.percentile_approx(F.abs(residual), 0.5).over(per_metric)
-    usual = F.col("level") - residual
-    expected = F.when(is_share, F.least(usual, F.lit(1.0))).otherwise(F.exp(usual) - offset)
-    excess = F.when(is_duration, F.col("score")).otherwise(F.abs("score"))
-    return scored.select(
-        hour,
-        metric,
-        observed,
-        F.greatest(expected, F.lit(0.0)).alias("expected"),
-        (residual / F.greatest(spread, F.lit(_MIN_SPREAD))).alias("score"),
-    ).withColumn("is_anomaly", excess > threshold)
+    # A share or a median is surer the more it is taken over. The longest batch is always one batch.
+    chance = F.when(metric == "batch_seconds", 0.1**2).otherwise(0.5**2 / F.col("n"))
+    departure = residual / F.sqrt(chance + _MIN_VARIATION**2)
+    usual = level - residual
+    expected = F.when(is_duration, F.exp(usual) - floor_seconds).otherwise(F.least(usual, F.lit(1)))
+    return scored.withColumns(
+        {
+            "expected": F.greatest(expected, F.lit(0.0)),
+            "score": departure / _scatter(departure, per_metric),
+        }
+    )
+
+
+def _scatter(departure: Column, window: WindowSpec | None = None) -> Column:
+    quantile = F.percentile_approx(departure, _SCATTER_QUANTILE)
+    quantile = quantile if window is None else quantile.over(window)
+    return F.greatest(quantile / _NORMAL_AT_QUANTILE, F.lit(1.0))
 
 
 def learn_ingest_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
-    """Judge every hour's volume, delay, new-patient share and batch time against the usual."""
+    """Judge every hour's volume, delay, new-patient share and batch time against the usual.
+
+    No hour is left out for being thin; it only has to depart further. Silences are judged both hour
+    by hour and as a whole, so an outage shows even where most hours are empty anyway.
+    """
     metrics = hourly_metrics(
         read_table(spark, data_dir, "master_records"), read_table(spark, data_dir, "batch_log")
     )
-    return score_hours(metrics, threshold)
+    return score_hours(materialize(metrics), threshold)

@@ -7,6 +7,7 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
+import numpy as np
 import pytest
 
 from cloakroom.plans.linkage.matcher import learn_identity_matcher, match_score, with_evidence
@@ -187,6 +188,50 @@ def test_planted_incidents_stand_out_from_a_weekly_rhythm(spark, tmp_path):
     assert set(rows_of(judged.where("is_anomaly").select("hour_start", "metric"))) == {
         (burst, "records"),
         (silence, "records"),
+        (silence, "silent_hours"),
         (slow, "delay_seconds"),
         (influx, "new_patient_share"),
     }
+
+
+def clumped_traffic(folder, batches_per_hour, burst=None, outage=(), stall=None):
+    """Five weeks of made-up batches of random sizes, and the hours that have a finished one."""
+    luck, start = np.random.default_rng(5), datetime(2024, 1, 1)
+    records, batches = [], []
+    for number in range(35 * 24):
+        hour = start + timedelta(hours=number)
+        n_batches = luck.poisson(batches_per_hour * (1.5 if 8 <= hour.hour < 20 else 0.5))
+        n_batches += {burst: 20 + int(8 * batches_per_hour), stall: 1}.get(number, 0)
+        for size in luck.geometric(1 / 8, 0 if number in outage else n_batches):
+            seconds = 30 if number == stall and hour != batches[-1][1] else luck.lognormal(0, 0.2)
+            end = hour + timedelta(seconds=seconds)
+            batches.append((len(batches), hour, *[end] * 9, None, None))
+            for patient in luck.integers(40, size=size):
+                records.append((len(records), hour, end, 0, str(patient), "", date.min, None))
+    later = start + timedelta(days=90)
+    batches.append((len(batches), later, *[later + timedelta(seconds=1)] * 9, None, None))
+    data_dir = write_tables(folder, master_records=records, batch_log=batches)
+    return data_dir, {batch[1] for batch in batches}
+
+
+def test_a_sparse_series_is_judged_whole_and_is_rarely_flagged(spark, tmp_path):
+    data_dir, logged_hours = clumped_traffic(tmp_path, batches_per_hour=0.5)
+    judged = records_of(learn_ingest_anomalies(spark, data_dir))
+    sizes = Counter(row["metric"] for row in judged)
+    assert {row["hour_start"] for row in judged if row["metric"] == "batch_seconds"} == logged_hours
+    assert sizes["delay_seconds"] == sizes["new_patient_share"] == len(logged_hours) - 1
+    assert len({row["hour_start"] for row in judged if row["is_anomaly"]}) < 0.02 * sizes["records"]
+
+
+@pytest.mark.parametrize("batches_per_hour", [0.5, 5])
+def test_a_burst_one_stall_and_an_eight_day_outage_are_found(spark, tmp_path, batches_per_hour):
+    burst, stall, outage = 100, 250, range(400, 400 + 8 * 24)
+    data_dir, _ = clumped_traffic(tmp_path, batches_per_hour, burst, outage, stall)
+    flagged = {
+        (row["metric"], (row["hour_start"] - datetime(2024, 1, 1)) // timedelta(hours=1)): row
+        for row in records_of(learn_ingest_anomalies(spark, data_dir).where("is_anomaly"))
+    }
+    assert flagged.keys() >= {("records", burst), ("batch_seconds", stall)}
+    silences = [row["observed"] for (metric, _), row in flagged.items() if metric == "silent_hours"]
+    assert max(silences) >= len(outage)
+    assert len({hour for _, hour in flagged} - set(outage)) < 0.02 * 35 * 24
