@@ -69,19 +69,19 @@ def with_running(
     """The distinct rows, each with the named totals.
 
     `order` must tell a key's distinct rows apart and hold no nulls; keys may be null. The input is
-    read several times, so pass a table scan or materialized rows. It is shuffled once, and once
-    more to drop repeated rows unless `has_copies` is false.
+    counted, sampled, and read once more if a key is hot, so pass a table scan or materialized rows.
+    It is shuffled once, and once more to drop repeated rows unless `has_copies` is false.
     """
     distinct_rows = rows.distinct() if has_copies else rows
     n_rows = rows.count()
-    if n_rows <= min_slice_rows:
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    n_slices = min(math.ceil(n_rows / min_slice_rows), _SLICES_PER_TASK * n_tasks, _MAX_SLICES)
+    cuts = _cut_points(rows, keys, order, math.ceil(n_rows / n_slices)) if n_slices > 1 else None
+    if cuts is None:
         return distinct_rows.withColumns(
             {name: total.along(total.value, keys, order) for name, total in totals.items()}
         )
 
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    n_slices = min(math.ceil(n_rows / min_slice_rows), _SLICES_PER_TASK * n_tasks, _MAX_SLICES)
-    cuts = _cut_points(rows, keys, order, slice_rows=math.ceil(n_rows / n_slices))
     sliced = _with_slice(distinct_rows, cuts, keys, order, n_slices)
     others = _totals_of_other_slices(sliced, totals)
     whole_key = [
@@ -94,10 +94,10 @@ def with_running(
 
 def _cut_points(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
-) -> DataFrame:
-    """For each hot key, the sorted positions at which a new slice starts.
+) -> DataFrame | None:
+    """For each hot key, the sorted positions at which a new slice starts; None if no key is hot.
 
-    The sample depends on row content alone, so a recomputed task finds the same cuts.
+    They are fetched once, so that the plans which use them do not sample the input again.
     """
     stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
     is_sampled = F.pmod(F.xxhash64(*keys, *order), F.lit(math.ceil(slice_rows / stride))) == 0
@@ -107,12 +107,14 @@ def _cut_points(
         .distinct()
     )
     rank = F.row_number().over(Window.partitionBy("_key").orderBy("position"))
-    return (
+    cuts = (
         sample.withColumn("rank", rank)
         .where(F.col("rank") % stride == 0)
         .groupBy("_key")
         .agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
     )
+    found = cuts.toArrow()
+    return rows.sparkSession.createDataFrame(found, cuts.schema) if len(found) else None
 
 
 def _with_slice(

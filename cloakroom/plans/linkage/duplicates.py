@@ -46,12 +46,11 @@ def near_duplicates(registry: DataFrame) -> DataFrame:
     one, other = F.col("one"), F.col("other")
     # A spelling that matches itself gives each of its pairs in both orders.
     is_one_spelling = (F.col("distance") == 0) & (F.col("reason") == "name")
-    pairs = (
-        _matching_spellings(spelled)
-        .join(spelled.toDF("dob_2", "text_2", "other"), ["dob_2", "text_2"])
-        .join(spelled.toDF("dob_1", "text_1", "one"), ["dob_1", "text_1"])
-        .where((one["uuid"] != other["uuid"]) & (~is_one_spelling | (one < other)))
-    )
+    pairs = _matching_spellings(spelled)
+    for *spelling, entry in ("dob_2", "text_2", "other"), ("dob_1", "text_1", "one"):
+        entries = spelled.toDF(*spelling, entry)
+        pairs = lookup_join(pairs, entries, spelling, "inner", costly_rows=True)
+    pairs = pairs.where((one["uuid"] != other["uuid"]) & (~is_one_spelling | (one < other)))
     sides = {"a": F.least(one, other), "b": F.greatest(one, other)}
     described = [
         entry[column].alias(f"{column}_{side}")
