@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from cloakroom import catalog
 from cloakroom.loadtest.end_to_end import probe_ingest
-from cloakroom.loadtest.timing import time_invented_load
+from cloakroom.loadtest.timing import LoadShape, time_invented_load
 from cloakroom.operators.identity import requests_of_kind
 from cloakroom.plans.consistency.public_store import repair_public
 from cloakroom.plans.history.compaction import compact_by_day
@@ -25,7 +25,7 @@ from cloakroom.sources.database import Database, MissingSettings
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import Stores, copy_missing_tables
 from cloakroom.sources.topics import FolderTopic, KafkaTopic, Topic
-from cloakroom.streaming.ingest.job import ingest_job, log_batches
+from cloakroom.streaming.ingest.job import ingest_job
 from cloakroom.streaming.runner import DEFAULT_INTERVAL
 from cloakroom.targets import ACCEPTANCE_SECONDS, RECORD_BYTES, RECORDS_PER_MINUTE
 
@@ -47,9 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take a stream of messages into the stores."""
-    stores = _stores(spark, args)
-    on_batch = log_batches(stores) if args.batch_log else None
-    job = ingest_job(_topic(spark, args).stream(), stores, args.checkpoint_dir, on_batch=on_batch)
+    stores, messages = _stores(spark, args), _topic(spark, args).stream()
+    job = ingest_job(messages, stores, args.checkpoint_dir, keep_log=args.batch_log)
     if args.catch_up:
         job.catch_up()
     else:
@@ -90,11 +89,11 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite each Parquet store as one folder, and the audit store by day."""
     stores = _stores(spark, args)
-    compact_by_day(stores.master.read(), stores.master)
+    compact_by_day(stores.master)
     for table in stores.parquet_tables():
         if table is not stores.master:
             table.compact()
-    print("These folders are no longer read and can be removed:", *stores.purge(), sep="\n")
+    print("These folders can go once running reads have ended:", *stores.purge(), sep="\n")
 
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,12 +114,15 @@ def _smoke_test(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load_test(spark: SparkSession, args: argparse.Namespace) -> None:
     """Time invented records through the ingest, into stores that are thrown away."""
     # A deployed ingest has long since loaded and compiled its code, so a small load goes first.
-    time_invented_load(spark, min(args.records, _WARM_UP_RECORDS), args.padding_bytes)
-    result = time_invented_load(spark, args.records, args.padding_bytes, args.paced).first()
+    shape = LoadShape(args.padding_bytes, args.paced, compressible=not args.random_padding)
+    time_invented_load(spark, min(args.records, _WARM_UP_RECORDS), shape)
+    result = time_invented_load(spark, args.records, shape).first()
     for measure, value in result.asDict().items():
         print(f"{measure:20} {value}")
     if result.n_stored < result.n_sent:
         raise SystemExit("cloakroom: the load test lost records")
+    if not result.is_full_volume:
+        raise SystemExit("cloakroom: a load of less than a million full-size records cannot pass")
     if not result.sent_and_settled_in_time:
         raise SystemExit("cloakroom: the load was not stored in time")
 
@@ -217,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, _topic_options, _store_options)
     ingest.add_argument("--interval", default=DEFAULT_INTERVAL)
     ingest.add_argument("--checkpoint-dir", help="default: with the private stores")
-    ingest.add_argument("--batch-log", action="store_true", help="keep stage times as a table")
+    ingest.add_argument("--batch-log", action="store_true", help="log every attempt in a table")
     ingest.add_argument("--catch-up", action="store_true", help="stop when nothing is waiting")
 
     archive = command("backfill", _backfill, _store_options)
@@ -248,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     load_test.add_argument("--records", type=int, default=RECORDS_PER_MINUTE)
     load_test.add_argument("--padding-bytes", type=int, default=RECORD_BYTES)
     load_test.add_argument("--paced", action="store_true", help="send at the target rate")
+    load_test.add_argument("--random-padding", action="store_true", help="needs 20 GB of disk")
 
     jobs = command("run", _run).add_subparsers(required=True, metavar="JOB")
     for name, job in catalog.all_jobs().items():

@@ -1,9 +1,12 @@
 """The wire format: one UTF-8 JSON object per patient record."""
 
+import random
 import re
 from collections.abc import Sequence
+from itertools import permutations
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The keys of a message, in the order in which senders write them. Case matters.
@@ -11,6 +14,11 @@ WIRE_KEYS = ["name", "DOB", "favorite_color"]
 
 ISO_DATE = "yyyy-MM-dd"
 
+_DATE_PARTS = ["yyyy", "MM", "dd"]
+
+# Notes are cut from random text of this length, far more than a compressor looks back over.
+_NOTE_POOL_BYTES = 2**20
+
 _UNPARSED = "_unparsed"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": _UNPARSED,
@@ -51,6 +59,22 @@ def object_field(parsed: Column, key: str) -> Column:
     return F.when(parsed[_UNPARSED].isNull(), parsed[key])
 
 
+def salvage_field(payload: Column, key: str) -> Column:
+    """The first string under a key in bytes that are not valid JSON, such as a cut-off message."""
+    text = F.make_valid_utf8(payload.cast("string"))
+    member = F.regexp_extract(text, rf'"{re.escape(key)}"\s*:\s*"(?:[^"\\]++|\\.)*+"', 0)
+    return object_field(parse_object(F.concat(F.lit("{"), member, F.lit("}")), [key]), key)
+
+
+def date_readings(text: Column) -> Column:
+    """The day that ISO text spells, or else every day that some format of `parse_date` gives."""
+    digits = F.array(F.regexp_replace(text, "[^0-9]", ""))
+    orders = ["".join(parts) for parts in permutations(_DATE_PARTS)]
+    days = F.transform(digits, lambda bare: F.array(*[parse_date(bare, [each]) for each in orders]))
+    iso_day = parse_date(text)
+    return F.when(iso_day.isNotNull(), F.array(iso_day)).otherwise(F.array_compact(days[0]))
+
+
 def parse_date(text: Column, formats: Sequence[str] = (ISO_DATE,)) -> Column:
     """The real day that `text` spells in exactly one of the formats, else null.
 
@@ -61,8 +85,8 @@ def parse_date(text: Column, formats: Sequence[str] = (ISO_DATE,)) -> Column:
 
 
 def _parse_one_format(text: Column, date_format: str) -> Column:
-    parts = ["yyyy", "MM", "dd"]
-    if any(date_format.count(part) != 1 for part in parts):
+    parts = _DATE_PARTS
+    if any(date_format.count(part) != 1 for part in parts) or re.search("[0-9]", date_format):
         raise ValueError(f"a date format needs yyyy, MM and dd once each: {date_format!r}")
     shape = re.sub("[yMd]", "[0-9]", re.escape(date_format).replace("yyyy", "(?!0000)yyyy"))
     iso_text = text
@@ -79,7 +103,15 @@ def encode_payload(name: Column, dob: Column, favorite_color: Column) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")
 
 
-def pad_payload(payload: Column, n_bytes: int) -> Column:
-    """An encoded record with a note of so many hex digits in front, which readers must get past."""
-    note = F.rpad(F.lit(""), n_bytes, F.sha2(payload, 512)).cast("binary")
+def pad_payload(payload: Column, n_bytes: int, compressible: bool = True) -> Column:
+    """An encoded record with a note of so many hex digits in front, which readers must get past.
+
+    A `compressible` note repeats one digest, so it is as costly to parse but takes little disk.
+    """
+    if compressible:
+        note = F.rpad(F.lit(""), n_bytes, F.sha2(payload, 512)).cast("binary")
+    else:
+        digits = random.Random(0).randbytes((_NOTE_POOL_BYTES + n_bytes) // 2).hex().encode()
+        pool = SparkSession.active().createDataFrame(pa.table({"digits": [digits]})).scalar()
+        note = F.substring(pool, F.pmod(F.hash(payload), _NOTE_POOL_BYTES) + 1, n_bytes)
     return F.concat(F.lit(b'{"notes":"'), note, F.lit(b'",'), F.substr(payload, F.lit(2)))

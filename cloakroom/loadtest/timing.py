@@ -2,23 +2,27 @@
 
 import math
 import time
+from dataclasses import dataclass
 from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakroom.functions.draws import draw_below
 from cloakroom.functions.payloads import pad_payload
-from cloakroom.functions.times import instant, seconds_between, utc_clock
+from cloakroom.functions.times import instant, seconds, seconds_between, utc_clock
 from cloakroom.loadtest.loads import invented_load, preregister_half
 from cloakroom.operators.skew import lookup_join
-from cloakroom.plans.intake.ingest import BatchReport
+from cloakroom.plans.intake.report import BatchReport
 from cloakroom.runtime.sizes import core_count
 from cloakroom.runtime.workspace import materialize, new_folder
+from cloakroom.schemas import CONTENT
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import Stores, working_stores
-from cloakroom.sources.topics import FolderTopic, Topic, as_messages, deliveries
+from cloakroom.sources.topics import FolderTopic, as_messages
 from cloakroom.streaming.ingest.job import ingest_job
+from cloakroom.streaming.runner import DEFAULT_INTERVAL
 from cloakroom.targets import (
     ACCEPTANCE_SECONDS,
     LATENCY_SECONDS,
@@ -31,62 +35,74 @@ from cloakroom.targets import (
 _MAX_WAVES = LOAD_SECONDS // LATENCY_SECONDS
 _WAVE_RECORDS = RECORDS_PER_MINUTE / _MAX_WAVES
 
-# The ingest starts a batch as soon as there is one, so that no delay is spent waiting for a timer.
-_INTERVAL = "100 milliseconds"
+# A message's number holds its wave above this many bits, so numbers rise as offsets do.
+_WAVE_SHIFT = 56
 
+_MAX_LATENESS_SECONDS = 6 * 24 * 3600
 
-def time_load(
-    sent: DataFrame,
-    topic: Topic,
-    stores: Stores,
-    padding_bytes: int = RECORD_BYTES,
-    paced: bool = False,
-) -> DataFrame:
-    """Publish records to a running ingest, and measure it in one row.
 
-    Records are sent as fast as possible, or at the target rate if `paced`. Each message carries a
-    note of `padding_bytes`, which the ingest has to read past. A record's delay runs from the start
-    of its wave's sending to the end of the batch that stored it, when every store shows it.
+@dataclass(frozen=True)
+class LoadShape:
+    """How records are sent: as fast as possible, or at the target rate if `paced`.
+
+    Each message carries a note of `padding_bytes`, which the ingest has to read past. Unless it is
+    `compressible`, a million of them take 20 GB of disk. One message in `late_every` is stamped up
+    to six days back.
     """
-    spark = sent.sparkSession
-    n_sent = sent.count()
-    batch_ends: dict[int, datetime] = {}
 
-    def note_end(report: BatchReport) -> None:
-        batch_ends[report.batch_id] = report.stage_ends["finish"]
+    padding_bytes: int = RECORD_BYTES
+    paced: bool = False
+    compressible: bool = True
+    late_every: int = 200
+    interval: str = DEFAULT_INTERVAL
+
 
-    query = ingest_job(topic.stream(), stores, on_batch=note_end).start(_INTERVAL)
+def time_load(sent: DataFrame, stores: Stores, shape: LoadShape = LoadShape()) -> DataFrame:
+    """Publish records to a running ingest on stores without audit records, and measure it.
+
+    A record's delay runs from the start of its wave's sending to the end of the batch that stored
+    it, when every store shows it. Its ingest delay starts only once the wave is in the topic. No
+    target counts as met unless a million full-size records were sent and none was lost.
+    """
+    spark = sent.sparkSession
+    n_sent, n_valid = sent.agg(F.count("*"), F.count_if(stores.rules.record_fits())).first()
+    waves = _prepare_waves(sent, n_sent)
+    topic = FolderTopic(spark, new_folder(spark, "topic"))
+    reports: list[BatchReport] = []
+    query = ingest_job(topic.stream(), stores, on_batch=reports.append).start(shape.interval)
     try:
-        first_send = utc_clock()
-        _send_in_waves(sent, n_sent, topic, padding_bytes, paced)
-        last_send = utc_clock()
+        starts, ends = _send(waves, n_sent, topic, shape)
         query.processAllAvailable()
     finally:
         query.stop()
 
-    ends = pa.table(
-        {
-            "batch_id": pa.array(batch_ends.keys(), pa.int64()),
-            "visible_ts": pa.array(batch_ends.values(), pa.timestamp("us")),
-        }
-    )
-    stored = stores.master.read().where(F.col("stored_ts") >= instant(first_send))
-    visible = lookup_join(
-        stored.select("msg_id", "batch_id", "ingest_ts"),
-        spark.createDataFrame(ends, "batch_id bigint, visible_ts timestamp_ntz"),
-        ["batch_id"],
-    )
-    return visible.agg(
+    sendings = pa.table({"wave": range(len(waves)), "sent_ts": starts, "arrived_ts": ends})
+    finishes = pa.array([report.stage_ends["finish"] for report in reports], pa.timestamp("us"))
+    batch_ids = pa.array([report.batch_id for report in reports], pa.int64())
+    batches = pa.table({"batch_id": batch_ids, "visible_ts": finishes})
+    stored = stores.master.read().withColumn("wave", F.shiftright("msg_id", _WAVE_SHIFT))
+    for times, key, columns in (
+        (sendings, "wave", "sent_ts timestamp_ntz, arrived_ts timestamp_ntz"),
+        (batches, "batch_id", "visible_ts timestamp_ntz"),
+    ):
+        stored = lookup_join(stored, spark.createDataFrame(times, f"{key} long, {columns}"), [key])
+    is_full = n_sent >= RECORDS_PER_MINUTE and shape.padding_bytes >= RECORD_BYTES
+    return stored.agg(
         F.lit(n_sent).cast("bigint").alias("n_sent"),
         F.count("*").alias("n_stored"),
-        F.lit(padding_bytes).alias("padding_bytes"),
-        F.lit(len(batch_ends)).alias("n_batches"),
-        *_speed_measures(n_sent, first_send, last_send),
+        F.lit(sum(report.n_new for report in reports)).cast("bigint").alias("n_new_people"),
+        F.lit(shape.padding_bytes).alias("padding_bytes"),
+        F.lit(len(reports)).alias("n_batches"),
+        F.lit(is_full).alias("is_full_volume"),
+        *_speed_measures(n_sent, starts[0], ends[-1], F.lit(is_full) & (F.count("*") == n_valid)),
     )
 
 
-def _speed_measures(n_sent: int, first_send: datetime, last_send: datetime) -> list[Column]:
-    delay = seconds_between(F.col("ingest_ts"), F.col("visible_ts"))
+def _speed_measures(
+    n_sent: int, first_send: datetime, last_send: datetime, counts: Column
+) -> list[Column]:
+    delay = seconds_between(F.col("sent_ts"), F.col("visible_ts"))
+    ingest_delay = seconds_between(F.col("arrived_ts"), F.col("visible_ts"))
     total_seconds = seconds_between(instant(first_send), F.max("visible_ts"))
     settle_seconds = seconds_between(instant(last_send), F.max("visible_ts"))
     per_minute = F.try_divide(F.lit(60.0 * n_sent), total_seconds)
@@ -98,52 +114,74 @@ def _speed_measures(n_sent: int, first_send: datetime, last_send: datetime) -> l
         per_minute.alias("records_per_minute"),
         F.percentile_approx(delay, 0.5).alias("p50_delay_seconds"),
         F.max(delay).alias("max_delay_seconds"),
-        (per_minute >= RECORDS_PER_MINUTE).alias("throughput_met"),
-        (F.max(delay) <= LATENCY_SECONDS).alias("latency_met"),
-        is_in_time.alias("sent_and_settled_in_time"),
+        F.max(ingest_delay).alias("max_ingest_delay_seconds"),
+        (counts & (per_minute >= RECORDS_PER_MINUTE)).alias("throughput_met"),
+        (counts & (F.max(delay) <= LATENCY_SECONDS)).alias("latency_met"),
+        (counts & is_in_time).alias("sent_and_settled_in_time"),
     ]
 
 
-def _send_in_waves(
-    sent: DataFrame, n_sent: int, topic: Topic, padding_bytes: int, paced: bool
-) -> None:
+def _prepare_waves(sent: DataFrame, n_sent: int) -> list[DataFrame]:
+    """Lay the records out beforehand, so that sending takes little from the ingest's cores."""
+    spark = sent.sparkSession
     n_waves = min(max(math.ceil(n_sent / _WAVE_RECORDS), 1), _MAX_WAVES)
-    wave_seconds = 60 * n_sent / n_waves / RECORDS_PER_MINUTE if paced else 0
-    n_senders = core_count(sent.sparkSession)
-    padded = pad_payload(F.col("payload"), padding_bytes)
-    start = time.monotonic()
-    for number, wave in enumerate(deliveries(sent.withColumnRenamed("sent_id", "msg_id"), n_waves)):
+    wave = draw_below(n_waves, F.col("sent_id"), seed=0, purpose="wave")
+    msg_id = F.shiftleft(wave, _WAVE_SHIFT) + F.monotonically_increasing_id()
+    numbered = sent.repartition(core_count(spark), "sent_id").select(
+        msg_id.alias("msg_id"), *CONTENT, wave.alias("wave")
+    )
+    folder = new_folder(spark, "waves")
+    numbered.write.mode("append").partitionBy("wave").parquet(folder)
+    prepared = spark.read.schema(numbered.schema).parquet(folder)
+    return [prepared.where(F.col("wave") == number) for number in range(n_waves)]
+
+
+def _send(
+    waves: list[DataFrame], n_sent: int, topic: FolderTopic, shape: LoadShape
+) -> tuple[list[datetime], list[datetime]]:
+    """When the sending of each wave began, and when it ended."""
+    wave_seconds = 60 * n_sent / len(waves) / RECORDS_PER_MINUTE if shape.paced else 0
+    msg_id = F.col("msg_id")
+    is_late = draw_below(shape.late_every, msg_id, seed=0, purpose="late") == 0
+    lateness = is_late.cast("int") * draw_below(_MAX_LATENESS_SECONDS, msg_id, 0, "lateness")
+    padded = pad_payload(F.col("payload"), shape.padding_bytes, shape.compressible)
+    starts, ends, start = [], [], time.monotonic()
+    for number, wave in enumerate(waves):
         time.sleep(max(start + number * wave_seconds - time.monotonic(), 0))
-        spread_out = wave.repartition(n_senders, "msg_id")
-        messages = as_messages(spread_out, F.col("msg_id"), instant(utc_clock()))
+        starts.append(utc_clock())
+        messages = as_messages(wave, msg_id, instant(starts[-1]) - seconds(1) * lateness)
         topic.publish(messages.withColumn("payload", padded))
+        ends.append(utc_clock())
+    return starts, ends
 
 
 def time_invented_load(
-    spark: SparkSession,
-    n_records: int = RECORDS_PER_MINUTE,
-    padding_bytes: int = RECORD_BYTES,
-    paced: bool = False,
+    spark: SparkSession, n_records: int = RECORDS_PER_MINUTE, shape: LoadShape = LoadShape()
 ) -> DataFrame:
     """The acceptance test in full: invent records, preregister half of them, and time them all."""
     stores = Stores.under(spark, new_folder(spark, "stores"))
-    topic = FolderTopic(spark, new_folder(spark, "topic"))
     sent = materialize(invented_load(spark, n_records))
     preregister_half(sent, stores)
-    return time_load(sent, topic, stores, padding_bytes, paced)
+    return time_load(sent, stores, shape)
 
 
 def load_test_timed(
-    spark: SparkSession, data_dir: str, padding_bytes: int = RECORD_BYTES, min_records: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    padding_bytes: int = RECORD_BYTES,
+    min_records: int = RECORDS_PER_MINUTE,
 ) -> DataFrame:
-    """Send all logged records again at 20 KB each, and measure throughput and delay.
+    """Send at least a million logged records at 20 KB each, and measure throughput and delay.
 
-    A log with fewer than `min_records` is sent several times; a million makes it the full test.
+    A shorter log is sent several times over. After the first pass, half of the records get a name
+    of that pass's own, so that new people keep coming. A load below the million never passes.
     """
-    sent = read_table(spark, data_dir, "sent_records")
-    if 0 < (n_logged := sent.count()) < min_records:
-        passes = F.sequence(F.lit(1), F.lit(math.ceil(min_records / n_logged)))
-        repeated = sent.withColumn("pass", F.explode(passes))
-        sent = materialize(repeated.withColumn("sent_id", F.monotonically_increasing_id()))
+    logged = read_table(spark, data_dir, "sent_records")
+    n_passes = max(math.ceil(min_records / (logged.count() or math.inf)), 1)
+    number, sent_id = F.col("pass"), F.xxhash64("sent_id", "pass")
+    is_varied = (number > 1) & (draw_below(2, sent_id, seed=0, purpose="new person") == 0)
+    name = F.when(is_varied, F.concat("name", F.lit(" #"), number)).otherwise(F.col("name"))
+    passes = logged.withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(n_passes))))
     stores = working_stores(spark, data_dir, "identity_registry")
-    return time_load(sent, FolderTopic(spark, new_folder(spark, "topic")), stores, padding_bytes)
+    sent = passes.withColumns({"sent_id": sent_id, "name": name})
+    return time_load(sent, stores, LoadShape(padding_bytes))

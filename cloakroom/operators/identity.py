@@ -56,5 +56,12 @@ def anonymize(records: DataFrame) -> DataFrame:
     return records.select(*PUBLIC_COLUMNS)
 
 
+def preview(rows: DataFrame, n_rows: int = 5, keeps_nulls: bool = False) -> DataFrame:
+    """The first few rows by ID as `json_text`, with only the public fields, fit for a job log."""
+    as_json = F.to_json(F.struct(*PUBLIC_COLUMNS), {"ignoreNullFields": not keeps_nulls})
+    first_rows = anonymize(rows).orderBy(*PUBLIC_COLUMNS).limit(n_rows)
+    return first_rows.select("uuid", as_json.alias("json_text"))
+
+
 def requests_of_kind(requests: DataFrame, kind: str) -> DataFrame:
     return requests.where(F.col("kind") == kind)

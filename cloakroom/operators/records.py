@@ -24,12 +24,11 @@ RECORD_COLUMNS = ["msg_id", "ingest_ts", *IDENTITY, "favorite_color"]
 class Rules:
     """What the stores take. The defaults are the width of the colour column and ISO dates.
 
-    A database may also limit the size of a key, or refuse the character U+0000.
+    A database may also refuse the character U+0000.
     """
 
     max_color_length: int = 15
     date_formats: tuple[str, ...] = (ISO_DATE,)
-    max_name_bytes: int | None = None
     allows_nul: bool = True
 
     def color_fits(self) -> Column:
@@ -38,12 +37,9 @@ class Rules:
         )
 
     def text_fits(self) -> Column:
-        fits = F.lit(True)
-        if self.max_name_bytes is not None:
-            fits &= F.octet_length("name") <= self.max_name_bytes
-        if not self.allows_nul:
-            fits &= ~F.concat_ws("", "name", "favorite_color").contains("\0")
-        return fits
+        if self.allows_nul:
+            return F.lit(True)
+        return ~F.concat_ws("", "name", "favorite_color").contains("\0")
 
     def record_fits(self) -> Column:
         """Whether a typed record would be accepted once it is sent as a message."""

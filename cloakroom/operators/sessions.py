@@ -10,18 +10,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloakroom.functions.times import period_start, second_number, seconds
+from cloakroom.operators.ranges import Ranges, touches
 
 SESSION_COLUMNS = (
     "first_ts timestamp_ntz, first_msg_id bigint, last_ts timestamp_ntz, last_msg_id bigint, "
-    "last_second bigint, n_records bigint"
+    "first_second bigint, last_second bigint, n_records bigint"
 )
 SESSION_EXISTS = "n_records > 0"
 
 
-def within_reach(records: DataFrame, gap_seconds: int) -> Column:
-    """A condition on sessions that excludes those which ended too early for these records."""
-    [(earliest,)] = records.agg(second_number(F.min("ingest_ts")) - gap_seconds).collect()
-    return F.col("last_second") >= F.lit(earliest)
+def within_reach(record_seconds: Ranges, gap_seconds: int) -> Column:
+    """A condition on sessions that excludes those too far from every one of these times."""
+    return touches(record_seconds, "first_second", "last_second", gap_seconds)
 
 
 def session_changes(
@@ -60,7 +60,9 @@ def session_changes(
     return (
         merged.where(F.col("has_grown") & (F.col("leads") | ~F.col("is_new")))
         .select(key, "first_ts", "first_msg_id", "last.*", "n_records")
+        .withColumn("first_second", second_number(F.col("first_ts")))
         .withColumn("last_second", second_number(F.col("last_ts")))
+        .sortWithinPartitions("last_second")
     )
 
 

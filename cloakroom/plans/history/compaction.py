@@ -13,24 +13,27 @@ class RecordsLost(RuntimeError):
     """A rewritten store lacks records, and has therefore not been put in use."""
 
 
-def compact_by_day(records: DataFrame, target: Table) -> DataFrame:
-    """Make the distinct records the content of `target`, which may be the table they come from.
+def compact_by_day(target: Table, records: DataFrame | None = None) -> DataFrame:
+    """Make the distinct records, by default its own, the content of `target`.
 
     Files cover narrow ranges of time and message number, so a busy day is spread over many tasks
-    and the ingest can go on skipping most of the store.
+    and readers can skip most of the store. The ingest can go on appending meanwhile.
     """
+    number = target.next_number()
+    if records is None:
+        records = target.read(before=number)
     in_day_order = (
         records.distinct()
         .withColumn("ingest_date", F.col("ingest_ts").cast("date"))
         .repartitionByRange("ingest_date", "msg_id")
         .sortWithinPartitions("ingest_date", "msg_id")
     )
-    pending = target.prepare_replacement(in_day_order, partition_by=["ingest_date"])
-    written = pending.read()
-    if n_lost := records.select("msg_id").distinct().join(written, "msg_id", "left_anti").count():
-        raise RecordsLost(f"{n_lost} records are missing from the rewritten store")
-    pending.commit()
-    return written
+    with target.prepare_rewrite(in_day_order, number, partition_by=["ingest_date"]) as pending:
+        numbers = records.select("msg_id").distinct()
+        if n_lost := numbers.join(pending.read(), "msg_id", "left_anti").count():
+            raise RecordsLost(f"{n_lost} records are missing from the rewritten store")
+        pending.commit()
+    return pending.read()
 
 
 def compact_master_store(
@@ -44,7 +47,7 @@ def compact_master_store(
     target = Table(spark, output_dir or new_folder(spark, "master"), MASTER)
     day = F.col("ingest_ts").cast("date").alias("ingest_date")
     after = (
-        compact_by_day(master, target)
+        compact_by_day(target, master)
         .groupBy(day)
         .agg(
             F.count("*").alias("n_records"),

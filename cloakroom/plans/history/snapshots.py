@@ -11,7 +11,7 @@ from cloakroom.operators.identity import attach_ids, requests_of_kind
 from cloakroom.operators.latest import latest_per
 from cloakroom.runtime.workspace import materialize
 from cloakroom.schemas import CONTENT, IDENTITY, RECORD_ORDER
-from cloakroom.sources.inputs import read_table
+from cloakroom.sources.inputs import read_records_until, read_table
 
 MID_JANUARY = datetime(2024, 1, 15)
 A_WEEK_LATER = datetime(2024, 1, 22)
@@ -19,8 +19,9 @@ A_WEEK_LATER = datetime(2024, 1, 22)
 
 def snapshot(master: DataFrame, at: datetime) -> DataFrame:
     """Each patient's latest record at or before an instant."""
-    records = _up_to(master, at).select("uuid", "msg_id", *CONTENT, "ingest_ts")
-    return latest_per(records, ["uuid"]).withColumnRenamed("ingest_ts", "valid_from")
+    records = master.select("uuid", "msg_id", *CONTENT, "ingest_ts")
+    until_then = records.where(F.col("ingest_ts") <= instant(at))
+    return latest_per(until_then, ["uuid"]).withColumnRenamed("ingest_ts", "valid_from")
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, at: datetime = MID_JANUARY) -> DataFrame:
@@ -28,7 +29,7 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, at: datetime = MID_JANUAR
 
     Records that were stored later count too, as long as they were ingested by then.
     """
-    return snapshot(read_table(spark, data_dir, "master_records"), at)
+    return snapshot(read_records_until(spark, data_dir, at), at)
 
 
 def snapshot_diff(
@@ -39,7 +40,7 @@ def snapshot_diff(
     A colour that changed and changed back in between is no difference.
     """
     states = _final_and_earlier(
-        read_table(spark, data_dir, "master_records"), at, F.col("ingest_ts") <= instant(since)
+        read_records_until(spark, data_dir, at), F.col("ingest_ts") <= instant(since)
     )
     old_color, new_color = F.col("earlier.favorite_color"), F.col("final.favorite_color")
     is_added = F.col("earlier").isNull()
@@ -59,7 +60,7 @@ def snapshot_late_revisions(
     It explains why a report made at the time differs from one made now.
     """
     states = _final_and_earlier(
-        read_table(spark, data_dir, "master_records"), at, F.col("stored_ts") <= instant(at)
+        read_records_until(spark, data_dir, at), F.col("stored_ts") <= instant(at)
     )
     return states.where(~F.col("earlier.msg_id").eqNullSafe(F.col("final.msg_id"))).select(
         "uuid",
@@ -94,15 +95,9 @@ def answer_as_of_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _up_to(master: DataFrame, at: datetime) -> DataFrame:
-    return master.where(F.col("ingest_ts") <= instant(at))
-
-
-def _final_and_earlier(master: DataFrame, at: datetime, is_earlier: Column) -> DataFrame:
-    """Two snapshots in one pass: from all records up to `at`, and from the earlier ones only."""
+def _final_and_earlier(records: DataFrame, is_earlier: Column) -> DataFrame:
+    """Two snapshots in one pass: from all the records, and from the earlier ones only."""
     record = F.struct(*RECORD_ORDER, "favorite_color", "stored_ts")
-    return (
-        _up_to(master, at)
-        .groupBy("uuid")
-        .agg(F.max(record).alias("final"), F.max(F.when(is_earlier, record)).alias("earlier"))
+    return records.groupBy("uuid").agg(
+        F.max(record).alias("final"), F.max(F.when(is_earlier, record)).alias("earlier")
     )

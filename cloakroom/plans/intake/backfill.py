@@ -43,12 +43,12 @@ def backfill_public_store(
 
 def recover_quarantined(stores: Stores, rules: Rules = WIDER_RULES) -> BatchReport:
     """Ingest the quarantine again under other rules, and release the messages that pass now."""
-    messages = stores.quarantine.read().drop("reason")
+    number, messages = stores.quarantine.next_number(), stores.quarantine.read().drop("reason")
     report = ingest_batch(messages, replace(stores, rules=rules))
     checked = validate(messages, rules)
     # This also finishes a run that stopped after storing the records.
     if report.n_accepted or not checked.where(F.col("reason").isNull()).isEmpty():
-        stores.quarantine.replace(rejected(checked))
+        stores.quarantine.replace(rejected(checked), number)
     return report
 
 

@@ -8,28 +8,33 @@ No transaction spans the stores, so the order in which writes take effect carrie
 
 A message with a receipt is skipped, and for one without it the first two steps can be repeated
 safely. So a batch that failed anywhere can be run again, and a redelivery changes nothing, even
-under a new checkpoint.
+under a new checkpoint. If another writer gets in between, the batch is resolved again at once.
 """
 
 import logging
 import math
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from contextlib import ExitStack
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.ids import new_uuid
-from cloakroom.functions.times import instant, second_number, utc_clock
-from cloakroom.operators.identity import anonymize, attach_ids, identity_links
+from cloakroom.functions.times import instant, second_number
+from cloakroom.operators.identity import anonymize, attach_ids, identity_links, preview
 from cloakroom.operators.latest import latest_per
 from cloakroom.operators.records import accepted, rejected, triage
+from cloakroom.plans.intake.report import BatchReport
 from cloakroom.runtime.sizes import broadcast_limit, fits_broadcast
 from cloakroom.runtime.workspace import cached, side_by_side
 from cloakroom.schemas import IDENTITY, RECORD_ORDER
-from cloakroom.sources.stores import Stores, as_master_rows
-from cloakroom.sources.tables import PendingWrite
+from cloakroom.sources.receipts import Marks, Spans, find_receipts, without_receipt
+from cloakroom.sources.stores import Pending, Stores, as_master_rows, with_ingest_second
+from cloakroom.sources.tables import ConflictingWrite
 
 log = logging.getLogger(__name__)
 
@@ -37,42 +42,7 @@ log = logging.getLogger(__name__)
 _KEY_BYTES = 80
 
 _MIN_ROWS_PER_FILE = 20_000
-
-
-@dataclass
-class BatchReport:
-    """What one batch did with its distinct messages. It names nobody, so it is safe to log."""
-
-    batch_id: int
-    start_ts: datetime = field(default_factory=utc_clock)
-    stage_ends: dict[str, datetime] = field(default_factory=dict)
-    n_messages: int = 0
-    n_rejected: int = 0
-    n_accepted: int = 0
-    n_from_new_people: int = 0
-
-    @property
-    def n_stored_before(self) -> int:
-        return self.n_messages - self.n_rejected - self.n_accepted
-
-    @property
-    def seconds(self) -> float:
-        return (self.stage_ends["finish"] - self.start_ts).total_seconds()
-
-    def end(self, *stages: str) -> None:
-        """Note that stages of `schemas.BATCH_STAGES` are over. Spark runs several as one."""
-        self.stage_ends |= dict.fromkeys(stages, utc_clock())
-
-
-@dataclass(frozen=True)
-class _Extent:
-    """A batch's size, which picks the join strategy, and its ranges, which prune store scans."""
-
-    n_messages: int
-    first_id: int
-    last_id: int
-    first_second: int
-    fits_broadcast: bool
+_MAX_CONFLICTS = 10
 
 
 def ingest_batch(
@@ -87,136 +57,228 @@ def ingest_batch(
 
 
 def ingest_triaged(
-    triaged: DataFrame, stores: Stores, batch_id: int, secret_key: bytes | None = None
+    triaged: DataFrame,
+    stores: Stores,
+    batch_id: int,
+    secret_key: bytes | None = None,
+    keep_log: bool = False,
 ) -> BatchReport:
-    """`ingest_batch` for messages that have been through `triage`, as a stream's have."""
-    report = BatchReport(batch_id)
+    """`ingest_batch` for messages that have been through `triage`, as a stream's have.
+
+    With `keep_log`, every attempt goes to the stores' `batch_log`, failed or not. The stages then
+    run one after the other so that each can be timed, which makes the batch slower.
+    """
     with cached(triaged.distinct()) as batch:
-        extent, entries, master, other_receipts, new_id = side_by_side(
-            batch.sparkSession,
-            lambda: _measure(batch),
-            lambda: stores.registry.entries_for(accepted(batch)),
-            stores.master.read,
-            lambda: _receipts_outside_master(stores),
-            lambda: new_uuid(secret_key),
-        )
-        report.n_messages = extent.n_messages
-        report.end("keys")
-        if extent.n_messages:
-            receipts = other_receipts.union(master.select("msg_id", F.lit(True)))
-            fresh = _without_receipt(batch, receipts, extent)
-            with cached(_identify(fresh, batch, entries, extent, new_id)) as identified:
-                _count(identified, report)
-                report.end("lookup", "join", "filter", "assign")
-                _write(identified, stores, master, extent, report)
-    report.end("finish")
+        for n_conflicts in range(_MAX_CONFLICTS + 1):
+            report = BatchReport(batch_id)
+            try:
+                with ExitStack() as held:
+                    _Attempt(batch, stores, report, held, keep_log).run(secret_key)
+                break
+            except ConflictingWrite:
+                if n_conflicts == _MAX_CONFLICTS:
+                    raise
+            finally:
+                if keep_log:
+                    report.append_to(stores.batch_log)
     log.info(
-        "batch %d took %.3f s: %d accepted, %d rejected, %d stored before",
+        "batch %d took %.3f s: %d accepted, %d rejected, %d stored before %s",
         report.batch_id,
         report.seconds,
         report.n_accepted,
         report.n_rejected,
         report.n_stored_before,
+        " ".join(report.previews),
     )
     return report
 
 
-def _measure(batch: DataFrame) -> _Extent:
-    key_bytes = F.count("*") * _KEY_BYTES + F.zeroifnull(F.sum(F.octet_length("name")))
-    [extent] = batch.agg(
-        F.count("*"),
-        F.min("msg_id"),
-        F.max("msg_id"),
-        second_number(F.min("ingest_ts")),
-        key_bytes <= broadcast_limit(batch.sparkSession),
-    ).collect()
-    return _Extent(*extent)
-
-
-def _receipts_outside_master(stores: Stores) -> DataFrame:
-    """A quarantine row holds back only a message that is rejected again: wider rules admit it."""
-    quarantined = stores.quarantine.read().select("msg_id", F.lit(False).alias("is_final"))
-    return quarantined.union(stores.erased_messages.read().select("msg_id", F.lit(True)))
-
-
-def _without_receipt(batch: DataFrame, receipts: DataFrame, extent: _Extent) -> DataFrame:
-    receipts = receipts.where(F.col("msg_id").between(extent.first_id, extent.last_id))
-    if extent.fits_broadcast:
-        in_batch = receipts.join(F.broadcast(batch.select("msg_id")), "msg_id")
-        receipts = F.broadcast(in_batch.distinct())
-    else:
-        receipts = receipts.distinct()
-    settles_it = (F.col("msg_id") == F.col("stored_id")) & (
-        F.col("is_final") | F.col("reason").isNotNull()
-    )
-    return batch.join(receipts.withColumnRenamed("msg_id", "stored_id"), settles_it, "left_anti")
-
-
-def _identify(
-    fresh: DataFrame, batch: DataFrame, entries: DataFrame, extent: _Extent, new_id: Column
-) -> DataFrame:
-    """Add `uuid` and `is_new`. For a small batch the registry is scanned but never shuffled."""
-    if extent.fits_broadcast and not fits_broadcast(entries):
-        in_batch = entries.join(F.broadcast(batch.select(*IDENTITY)), IDENTITY, "left_semi")
-        matched = fresh.join(F.broadcast(in_batch), IDENTITY, "left")
-    else:
-        matched = attach_ids(fresh, entries)
-    is_new = F.col("reason").isNull() & F.col("uuid").isNull()
-    return matched.withColumns({"is_new": is_new, "uuid": F.coalesce("uuid", new_id)})
-
-
-def _count(identified: DataFrame, report: BatchReport) -> None:
-    [(report.n_rejected, report.n_accepted, report.n_from_new_people)] = identified.agg(
-        F.count("reason"), F.count_if(F.col("reason").isNull()), F.count_if("is_new")
-    ).collect()
-
-
-def _write(
-    identified: DataFrame, stores: Stores, master: DataFrame, extent: _Extent, report: BatchReport
-) -> None:
-    """Write two stores at a time: registry and quarantine, then public and master."""
-    spark = identified.sparkSession
-    records = identified.where(F.col("reason").isNull())
-
-    def register() -> None:
-        if report.n_from_new_people:
-            stores.registry.append(_in_few_files(identity_links(records.where("is_new")), extent))
-        report.end("registry_write")
-
-    def quarantine() -> None:
-        if report.n_rejected:
-            stores.quarantine.append(_in_few_files(rejected(identified), extent))
-
-    def publish(changes: DataFrame) -> None:
-        stores.public.upsert(changes)
-        report.end("new_write", "known_write")
-
-    def prepare_receipts() -> PendingWrite:
-        stamp = {
-            "stored_ts": instant(utc_clock()),
-            "batch_id": F.lit(report.batch_id).cast("bigint"),
-        }
-        rows = as_master_rows(records.withColumns(stamp), imported=False)
-        return stores.master.prepare(_in_few_files(rows, extent))
-
-    plan_changes = partial(_public_changes, records, master, extent)
-    changes, *_ = side_by_side(spark, plan_changes, register, quarantine)
-    if report.n_accepted:
-        receipts, _ = side_by_side(spark, prepare_receipts, partial(publish, changes))
-        receipts.commit()
-
-
-def _public_changes(records: DataFrame, master: DataFrame, extent: _Extent) -> DataFrame:
-    """The colours of the patients for whom no earlier batch has stored a later record."""
-    rivals = master.where(~F.col("imported") & (F.col("ingest_second") >= extent.first_second))
-    if extent.fits_broadcast:
-        rivals = rivals.join(F.broadcast(records.select("uuid")), "uuid", "left_semi")
-    position = ["uuid", *RECORD_ORDER]
-    own = records.select(*position, "favorite_color", F.lit(True).alias("in_batch"))
-    contest = own.unionByName(rivals.select(*position), allowMissingColumns=True)
-    return anonymize(latest_per(contest, ["uuid"]).where("in_batch"))
-
-
-def _in_few_files(rows: DataFrame, extent: _Extent) -> DataFrame:
-    """Go by the size of the whole batch, which the writing tasks have to read through."""
-    return rows.coalesce(math.ceil(extent.n_messages / _MIN_ROWS_PER_FILE))
+@dataclass(frozen=True)
+class _Extent:
+    """A batch's size, which picks the join strategy, and its ranges, which prune store scans."""
+
+    n_messages: int
+    spans: Spans
+    oldest: datetime | None
+    fits_broadcast: bool
+
+    @classmethod
+    def of(cls, batch: DataFrame) -> "_Extent":
+        measures = [
+            "count(*) AS n_messages",
+            "min(msg_id) AS first_id",
+            "max(msg_id) AS last_id",
+            "min(ingest_ts) AS oldest",
+            f"sum({_KEY_BYTES} + zeroifnull(octet_length(name))) AS key_bytes",
+        ]
+        parts = batch.groupBy("topic_partition").agg(*map(F.expr, measures)).collect()
+        return cls(
+            n_messages=sum(part.n_messages for part in parts),
+            spans={part.topic_partition: (part.first_id, part.last_id) for part in parts},
+            oldest=min((part.oldest for part in parts), default=None),
+            fits_broadcast=sum(part.key_bytes for part in parts)
+            <= broadcast_limit(batch.sparkSession),
+        )
+
+    def in_few_files(self, rows: DataFrame) -> DataFrame:
+        """Go by the size of the whole batch, which the writing tasks have to read through."""
+        return rows.coalesce(math.ceil(self.n_messages / _MIN_ROWS_PER_FILE))
+
+
+class _Start:
+    """Where the stores stood before an attempt read them: the number of each one's next write."""
+
+    def __init__(self, stores: Stores):
+        self.registry = stores.registry.next_number()
+        self.latest = stores.latest.next_number()
+        self.quarantine = stores.quarantine.next_number()
+        self.master = stores.master.next_number()
+        self.quarantine_marks = Marks.of(stores.quarantine, stores.erased_messages)
+        self.master_marks = Marks.of(stores.master, stores.erased_messages)
+        self.latest_records = stores.latest.versions()
+
+
+class _Write(NamedTuple):
+    """A write to one store, the report's count that says if it has rows, and the stage it ends."""
+
+    target: str
+    prepare: Callable[[], Pending]
+    count: str
+    stage: str | None = None
+
+
+@dataclass
+class _Attempt:
+    """One try at a batch. Cached rows and uncommitted writes are `held` until it is over."""
+
+    batch: DataFrame
+    stores: Stores
+    report: BatchReport
+    held: ExitStack
+    is_timed: bool
+
+    def run(self, secret_key: bytes | None) -> None:
+        stores, report = self.stores, self.report
+        self._extent, self._start, new_id = side_by_side(
+            self.batch.sparkSession,
+            partial(_Extent.of, self.batch),
+            partial(_Start, stores),
+            partial(new_uuid, secret_key),
+        )
+        report.n_messages, report.oldest_ingest_ts = self._extent.n_messages, self._extent.oldest
+        report.end("keys")
+        if report.n_messages:
+            self._store(self._identify(stores.registry.entries_for(accepted(self.batch)), new_id))
+        report.end("finish")
+
+    def _stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Left to itself, Spark runs the stages from lookup to assignment as one."""
+        if self.is_timed:
+            self.held.enter_context(cached(rows)).count()
+            self.report.end(name)
+        return rows
+
+    def _identify(self, entries: DataFrame, new_id: Column) -> DataFrame:
+        """The messages without a receipt, with `uuid` and `is_new`.
+
+        For a small batch the registry is scanned but never shuffled.
+        """
+        batch, spans, is_small = self.batch, self._extent.spans, self._extent.fits_broadcast
+        if self.is_timed or (is_small and not fits_broadcast(entries)):
+            people = batch.select(*IDENTITY)
+            people = F.broadcast(people) if is_small else people.distinct()
+            entries = self._stage("lookup", entries.join(people, IDENTITY, "left_semi"))
+        if is_small:
+            matched = self._stage("join", batch.join(F.broadcast(entries), IDENTITY, "left"))
+        else:
+            matched = self._stage("join", attach_ids(batch, entries))
+
+        start = self._start
+        if overlaps := start.master_marks.overlaps(spans) + start.quarantine_marks.overlaps(spans):
+            receipts = find_receipts(batch, self.stores, overlaps, is_small)
+            matched = without_receipt(matched, receipts)
+        is_new = F.expr("reason IS NULL AND uuid IS NULL")
+        fresh = self._stage("filter", matched.withColumn("is_new", is_new))
+        identified = self._stage("assign", fresh.withColumn("uuid", F.coalesce("uuid", new_id)))
+        return identified if self.is_timed else self.held.enter_context(cached(identified))
+
+    def _store(self, identified: DataFrame) -> None:
+        stores, report, extent, start = self.stores, self.report, self._extent, self._start
+        records = identified.where("reason IS NULL")
+        latest = self.held.enter_context(cached(self._latest_records(records)))
+        changes = extent.in_few_files(latest)
+
+        def count() -> None:
+            messages = identified.selectExpr(
+                "int(reason IS NOT NULL) AS rejected", "int(reason IS NULL) AS accepted", "0 AS new"
+            )
+            sums = messages.union(latest.selectExpr("0", "0", "int(is_new)")).groupBy().sum()
+            [totals] = sums.collect()
+            report.n_rejected, report.n_accepted, report.n_new = (total or 0 for total in totals)
+
+        def register() -> Pending:
+            entries = extent.in_few_files(identity_links(records.where("is_new")))
+            return stores.registry.prepare_entries(entries, start.registry)
+
+        def publish(condition: str) -> Pending:
+            return stores.public.prepare(anonymize(changes.where(condition)))
+
+        def remember() -> Pending:
+            return stores.latest.prepare(with_ingest_second(changes), start.latest)
+
+        def quarantine() -> Pending:
+            rows = extent.in_few_files(rejected(identified))
+            note = start.quarantine_marks.note_after(extent.spans)
+            return stores.quarantine.prepare(rows, start.quarantine, note)
+
+        def audit() -> Pending:
+            stamp = {
+                "stored_ts": instant(report.stage_ends["known_write"]),
+                "batch_id": F.lit(report.batch_id).cast("bigint"),
+            }
+            rows = extent.in_few_files(as_master_rows(records.withColumns(stamp), imported=False))
+            note = start.master_marks.note_after(extent.spans)
+            return stores.master.prepare(rows, start.master, note)
+
+        registration = _Write("registry", register, "n_new", "registry_write")
+        if self.is_timed:
+            count()
+            self._write(registration)
+            self._write(_Write("public_new", partial(publish, "is_new"), "n_new", "new_write"))
+            returning = partial(publish, "is_new IS NOT TRUE")
+            self._write(_Write("public_known", returning, "n_accepted", "known_write"))
+            report.previews = [row.json_text for row in preview(latest, keeps_nulls=True).collect()]
+        else:
+            everyone = _Write("public", partial(publish, "true"), "n_accepted", "known_write")
+            self._write(registration, everyone, meanwhile=count)
+        receipts = [
+            _Write("latest", remember, "n_accepted"),
+            _Write("quarantine", quarantine, "n_rejected"),
+            _Write("master", audit, "n_accepted"),
+        ]
+        self._write(*[write for write in receipts if getattr(report, write.count)])
+
+    def _latest_records(self, records: DataFrame) -> DataFrame:
+        """Each patient's latest record. `is_new` is null where an earlier batch has stored it."""
+        oldest = second_number(instant(self._extent.oldest))
+        patients = records.where("NOT is_new").select("uuid")
+        patients = F.broadcast(patients) if self._extent.fits_broadcast else patients.distinct()
+        rivals = self._start.latest_records.where(F.col("ingest_second") >= oldest)
+        rivals = rivals.join(patients, "uuid", "left_semi").drop("ingest_second")
+        own = records.select("uuid", *RECORD_ORDER, "favorite_color", "is_new")
+        return latest_per(own.unionByName(rivals, allowMissingColumns=True), ["uuid"])
+
+    def _write(self, *writes: _Write, meanwhile: Callable[[], None] = lambda: None) -> None:
+        """Prepare the writes side by side, and let those with rows take effect in turn."""
+
+        def prepare(write: _Write) -> Pending:
+            with self.report.writing(write.target):
+                return self.held.enter_context(write.prepare())
+
+        actions = [*[partial(prepare, write) for write in writes], meanwhile]
+        for write, pending in zip(writes, side_by_side(self.batch.sparkSession, *actions)):
+            if getattr(self.report, write.count):
+                with self.report.writing(write.target):
+                    pending.commit()
+            if write.stage:
+                self.report.end(write.stage)

@@ -27,9 +27,8 @@ def known_colors(records: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def merge_known_patients(messages: DataFrame, registry: DataFrame, public: KeyedTable) -> None:
-    """Merge returning patients' colours into the public store, leaving one file row per ID."""
+    """Merge returning patients' colours into the public store. Only their rows are written."""
     public.upsert(known_colors(accepted_records(messages), registry))
-    public.compact()
 
 
 def upsert_known_patients(

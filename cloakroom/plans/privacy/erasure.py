@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakroom.functions.payloads import date_readings, salvage_field
 from cloakroom.operators.identity import (
     distinct_identities,
     identity_links,
     ids_ever_given,
     requests_of_kind,
 )
-from cloakroom.operators.records import decode, rejected, validate
+from cloakroom.operators.records import extract_fields, rejected, validate
 from cloakroom.operators.skew import lookup_join
 from cloakroom.runtime.sizes import measured
 from cloakroom.runtime.workspace import materialize, side_by_side
@@ -42,21 +43,44 @@ def erase(stores: Stores, people: DataFrame) -> list[str]:
     if stores.quarantine.is_written():
         spellings = _with_id(identity_links(registry, master), ids).select(*IDENTITY)
         named = measured(distinct_identities(people.select(*IDENTITY).union(spellings)))
-        held = decode(stores.quarantine.read()).select("msg_id", *IDENTITY)
-        theirs = lookup_join(held, named, IDENTITY, "left_semi", costly_rows=True)
-        messages = messages.union(theirs.select("msg_id"))
+        messages = messages.union(_messages_about(stores.quarantine.read(), named))
     messages = _extend(stores.erased_messages, messages)
 
     side_by_side(
         stores.spark,
         partial(stores.registry.delete, ids),
         partial(stores.master.delete, ids),
+        partial(stores.latest.delete, ids),
         partial(stores.public.delete, ids),
         partial(stores.quarantine.delete, messages),
     )
     return stores.purge()
 
 
+def _messages_about(messages: DataFrame, people: DataFrame) -> DataFrame:
+    """The `msg_id` of each raw message that names one of the people, however it was rejected.
+
+    The birth date matches if a replay could read it so under any format. Where none could read it,
+    the name alone decides. Payloads that are no longer JSON are searched for the two fields.
+    """
+    name, dob_text = (
+        F.when(F.col("malformed"), salvage_field(F.col("payload"), key)).otherwise(F.col(column))
+        for key, column in (("name", "name"), ("DOB", "dob_text"))
+    )
+    fields = extract_fields(messages).withColumns({"name": name, "dob_text": dob_text})
+    readings = fields.withColumn("dob", F.explode_outer(date_readings(F.col("dob_text"))))
+    with_or_without = people.withColumn("dob", F.explode(F.array("dob", F.lit(None))))
+    # Inside a struct, a null date equals a null date.
+    person = F.struct(*IDENTITY).alias("person")
+    return lookup_join(
+        readings.where(F.col("name").isNotNull()).select("msg_id", person),
+        with_or_without.select(person).distinct(),
+        ["person"],
+        "left_semi",
+        costly_rows=True,
+    ).select("msg_id")
+
+
 def _with_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return lookup_join(rows, ids, ["uuid"], "left_semi")
 
@@ -93,8 +117,9 @@ def erase_patients(
 def erase_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the erasure requests and list the rejected messages that had to go as well.
 
-    A rejected message has no ID. It is found by any name and birth date of an erased patient, or by
-    its number if a replay has stored it among that patient's records.
+    A rejected message has no ID. It is found by any name of an erased patient, together with their
+    birth date in any order of its parts or with no readable date at all. It is also found by its
+    number if a replay has stored it among that patient's records.
     """
     stores = working_stores(spark, data_dir, "identity_registry", "master_records")
     quarantined = materialize(rejected(validate(read_messages(spark, data_dir))).distinct())

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.draws import is_drawn, laplace_noise
 from cloakroom.functions.ids import hmac_sha256
-from cloakroom.operators.identity import anonymize
+from cloakroom.operators.identity import preview
 from cloakroom.operators.latest import current_colors
 from cloakroom.runtime.sizes import fits_broadcast
 from cloakroom.runtime.workspace import new_folder
-from cloakroom.schemas import PUBLIC_COLUMNS
 from cloakroom.sources.exports import read_csv, write_csv
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.tables import write_table
@@ -98,16 +97,6 @@ def sample_patient_histories(
     )
 
 
-def preview(rows: DataFrame, n_rows: int = 5) -> DataFrame:
-    """The first few rows by ID as `json_text`, with only the public fields, fit for a job log."""
-    return (
-        anonymize(rows)
-        .orderBy(*PUBLIC_COLUMNS)
-        .limit(n_rows)
-        .select("uuid", F.to_json(F.struct(*PUBLIC_COLUMNS)).alias("json_text"))
-    )
-
-
 def preview_public_json(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFrame:
     """Five patients with their current colour as JSON, without identifying fields."""
     return preview(current_colors(read_table(spark, data_dir, "master_records")), n_rows)

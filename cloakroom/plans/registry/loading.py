@@ -1,5 +1,7 @@
 """Adding entries to the registry from outside the stream. A registered ID never changes."""
 
+from contextlib import suppress
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,21 +12,36 @@ from cloakroom.runtime.workspace import cached
 from cloakroom.schemas import IDENTITY
 from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import Registry, working_stores
+from cloakroom.sources.tables import ConflictingWrite
+
+_MAX_TRIES = 100
 
 
 def insert_if_absent(registry: Registry, entries: DataFrame) -> int:
-    """Add those of the entries, one per identity, that the registry lacks. Returns their number."""
-    known = registry.entries_for(entries)
-    with cached(entries.join(known, IDENTITY, "left_anti").select(*IDENTITY, "uuid")) as absent:
-        if n_absent := absent.count():
-            registry.append(absent)
-    return n_absent
+    """Add those of the entries, one per identity, that the registry lacks. Returns their number.
+
+    This is safe beside a running ingest. Whoever registers a person first wins, and the other
+    writer looks again.
+    """
+    for _ in range(_MAX_TRIES):
+        number, known = registry.next_number(), registry.entries_for(entries)
+        absent = entries.join(known, IDENTITY, "left_anti").select(*IDENTITY, "uuid")
+        with cached(absent), suppress(ConflictingWrite):
+            if n_absent := absent.count():
+                with registry.prepare_entries(absent, number) as pending:
+                    pending.commit()
+            return n_absent
+    raise ConflictingWrite("the entries keep clashing with each other or with another writer's")
 
 
 def preregister(registry: Registry, preregistrations: DataFrame) -> int:
     """Load ready-made IDs. Of several usable entries for one identity, the first counts."""
+    return insert_if_absent(registry, proposed_entries(preregistrations))
+
+
+def proposed_entries(preregistrations: DataFrame) -> DataFrame:
     usable = preregistrations.where(_is_usable()).withColumn("uuid", F.lower("uuid"))
-    return insert_if_absent(registry, earliest_per(usable, IDENTITY, ["entry_id"]))
+    return earliest_per(usable, IDENTITY, ["entry_id"])
 
 
 def _is_usable() -> Column:

@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import os
 import secrets
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +12,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._system = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def create(self) -> None:
@@ -20,23 +23,39 @@ class Folder:
         """What the folder holds; nothing if it does not exist."""
         if not self.has(""):
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._at(""))]
+        # One joined text crosses from the JVM much faster than each entry by itself.
+        entries = self._system.listStatus(self._at(""))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        objects = self._new_array("java.lang.Object", len(paths))
+        self._java("java.lang.System").arraycopy(paths, 0, objects, 0, len(paths))
+        joined = self._java("org.apache.commons.lang3.StringUtils").joinWith("\0", objects)
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def has(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 
-    def size_of(self, name: str) -> int:
-        return self._system.getContentSummary(self._at(name)).getLength()
-
-    def touch(self, name: str) -> None:
-        self._system.create(self._at(name), False).close()
+    def read_text(self, name: str) -> str:
+        """The content of a small file; empty if there is none."""
+        if not self.has(name):
+            return ""
+        stream = self._system.open(self._at(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _java(self, name: str):
+        return getattr(self._spark._jvm, name)
+
+    def _new_array(self, of_class: str, length: int):
+        return self._spark.sparkContext._gateway.new_array(self._java(of_class), length)
+
 
 class OwnFolder(Folder):
-    """A folder that this run has just made. No other kind can be removed."""
+    """A folder that this run has just made. No other kind can be changed or removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}{secrets.token_hex(8)}")
@@ -44,6 +63,33 @@ class OwnFolder(Folder):
             raise FileExistsError(self.path)
         self.create()
 
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._system.create(self._at(name))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move_to(self, path: str) -> bool:
+        """Rename the folder in one step, unless another one with content has taken that path."""
+        target = self._hadoop_path(path)
+        source, target = map(self._system.makeQualified, (self._at(""), target))
+        try:
+            if source.toUri().getScheme() == "file":
+                # Hadoop's local file system would copy into a target that appears meanwhile.
+                os.rename(source.toUri().getPath(), target.toUri().getPath())
+            else:
+                contexts = self._java("org.apache.hadoop.fs.FileContext")
+                no_options = self._new_array("org.apache.hadoop.fs.Options$Rename", 0)
+                context = contexts.getFileContext(self._system.getUri(), self._system.getConf())
+                context.rename(source, target, no_options)
+        except (OSError, Py4JJavaError):
+            if self.has("") and self._system.exists(target):
+                return False
+            raise
+        self.path = path
+        return True
+
     def remove(self) -> None:
         self._system.delete(self._at(""), True)
 

@@ -21,6 +21,8 @@ _UNLESS_SET = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # A plan is described anew after each of its stages, which in full detail delays every batch.
     "spark.sql.ui.explainMode": "simple",
+    # Listing a store's folders directly is faster than starting a job for it in every batch.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 
 

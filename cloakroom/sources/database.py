@@ -3,8 +3,8 @@
 import os
 import re
 import secrets
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cloakroom.operators.records import Rules
 from cloakroom.runtime.sizes import is_single_process
+from cloakroom.sources.tables import ConflictingWrite
 
 URL_VARIABLE = "CLOAKROOM_JDBC_URL"
 USER_VARIABLE = "CLOAKROOM_JDBC_USER"
 PASSWORD_VARIABLE = "CLOAKROOM_JDBC_PASSWORD"
 
 _ROWS_PER_TRANSFER = "10000"
+
+# SQL states.
 _DERBY_DATABASE_DROPPED = "08006"
+_DUPLICATE_KEY = "23505"
 
 
 class MissingSettings(RuntimeError):
@@ -27,13 +31,12 @@ class MissingSettings(RuntimeError):
 
 @dataclass(frozen=True)
 class Dialect:
-    """The column types and the identity key of one kind of database, and what these can hold."""
+    """The column types of one kind of database, and what these can hold."""
 
     name_type: str
     dob_type: str
     uuid_type: str
     color_type: str
-    identity_key: str
     rules: Rules
     properties: Mapping[str, str] = field(default_factory=dict)
 
@@ -43,8 +46,7 @@ POSTGRESQL = Dialect(
     dob_type="DATE",
     uuid_type="UUID",
     color_type="VARCHAR(15)",
-    identity_key="PRIMARY KEY (name, dob)",
-    rules=Rules(max_name_bytes=2_600, allows_nul=False),
+    rules=Rules(allows_nul=False),
     properties={
         "driver": "org.postgresql.Driver",
         "stringtype": "unspecified",
@@ -54,18 +56,13 @@ POSTGRESQL = Dialect(
 )
 
 # Derby's calendar lacks ten days of 1582, so dates are kept as ISO text. It counts UTF-16 units
-# rather than characters, so the colour's width is left to validation. And it ignores trailing
-# spaces when it compares text, so an exact key has to include the name's length.
+# rather than characters, so the colour's width is left to validation.
 DERBY = Dialect(
-    name_type="VARCHAR(32672)",
+    name_type="CLOB",
     dob_type="VARCHAR(10)",
     uuid_type="VARCHAR(36)",
     color_type="VARCHAR(32672)",
-    identity_key=(
-        "name_length INT NOT NULL GENERATED ALWAYS AS (LENGTH(name)), "
-        "PRIMARY KEY (name, dob, name_length)"
-    ),
-    rules=Rules(max_name_bytes=8_000),
+    rules=Rules(),
 )
 
 _DIALECTS = {"jdbc:postgresql:": POSTGRESQL, "jdbc:derby:": DERBY}
@@ -199,3 +196,34 @@ class Database:
         for key, value in self._properties.items():
             properties.setProperty(key, value)
         return jvm.java.sql.DriverManager.getConnection(url, properties)
+
+
+class StagedWrite:
+    """Rows that wait in a staging table, until `commit` or the end of their block."""
+
+    def __init__(
+        self,
+        database: Database,
+        rows: DataFrame,
+        columns: str,
+        joined_on: str,
+        statements: Callable[[str], Sequence[str]],
+    ):
+        self._database, self._cleanup = database, ExitStack()
+        stage = self._cleanup.enter_context(database.staged(rows, columns, joined_on))
+        self._statements = statements(stage)
+
+    def __enter__(self) -> "StagedWrite":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._cleanup.close()
+
+    def commit(self) -> None:
+        """Run the statements as one transaction."""
+        try:
+            self._database.execute(*self._statements)
+        except Py4JJavaError as failure:
+            if failure.java_exception.getSQLState() == _DUPLICATE_KEY:
+                raise ConflictingWrite("another write has taken one of these keys") from None
+            raise

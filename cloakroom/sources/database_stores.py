@@ -4,16 +4,17 @@ Executors move all rows, through staging tables. The application itself sends on
 statements, and no value from the data is ever part of their text.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.operators.identity import distinct_identities
 from cloakroom.runtime.workspace import materialize
 from cloakroom.schemas import IDENTITY, PUBLIC_COLUMNS
-from cloakroom.sources.database import Database
+from cloakroom.sources.database import Database, StagedWrite
 
 # Dates travel as ISO text: JDBC's date type shifts with the time zone and skips days in 1582.
 _REGISTRY_COLUMNS = "r.name, CAST(r.dob AS VARCHAR(10)) AS dob, CAST(r.uuid AS VARCHAR(36)) AS id"
+_STAGED_KEY = "name_sha256 CHAR(64), dob VARCHAR(10)"
 
 
 class _DatabaseTable:
@@ -27,18 +28,23 @@ class _DatabaseTable:
     def is_written(self) -> bool:
         return self._database.has_rows(self._table)
 
+    def next_number(self) -> None:
+        """Writes are not numbered here. The table's primary key finds conflicts instead."""
+
     def delete(self, ids: DataFrame) -> None:
         """Delete the rows with these `uuid`s, in one transaction."""
         column = f"uuid {self._database.dialect.uuid_type}"
         with self._database.staged(ids.select("uuid"), column, joined_on="uuid") as stage:
-            self._database.execute(self._deletion_of(stage))
-
-    def _deletion_of(self, stage: str) -> str:
-        return f"DELETE FROM {self._table} WHERE uuid IN (SELECT uuid FROM {stage})"
+            deletion = f"DELETE FROM {self._table} WHERE uuid IN (SELECT uuid FROM {stage})"
+            self._database.execute(deletion)
 
 
 class DatabaseRegistry(_DatabaseTable):
-    """The registry as a table keyed on name and birth date."""
+    """The registry as a table keyed on name and birth date.
+
+    An index cannot hold text of any length, so the name enters the key as its SHA-256. That also
+    makes the match exact, whatever the database thinks of case and trailing spaces.
+    """
 
     def __init__(self, database: Database, table: str = "identity_registry"):
         types = database.dialect
@@ -46,13 +52,11 @@ class DatabaseRegistry(_DatabaseTable):
             database,
             table,
             f"name {types.name_type} NOT NULL, dob {types.dob_type} NOT NULL, "
-            f"uuid {types.uuid_type} NOT NULL, {types.identity_key}",
+            f"uuid {types.uuid_type} NOT NULL, name_sha256 CHAR(64) NOT NULL, "
+            "PRIMARY KEY (name_sha256, dob)",
         )
-        self._staged_identity = f"name {types.name_type}, dob VARCHAR(10)"
         self._staged_dob = f"CAST(s.dob AS {types.dob_type})"
-        self._same_identity = (
-            f"r.name = s.name AND r.dob = {self._staged_dob} AND LENGTH(r.name) = LENGTH(s.name)"
-        )
+        self._same_identity = f"r.name_sha256 = s.name_sha256 AND r.dob = {self._staged_dob}"
 
     def read(self) -> DataFrame:
         select = f"SELECT {_REGISTRY_COLUMNS}, r.uuid FROM {self._table} r"
@@ -64,13 +68,10 @@ class DatabaseRegistry(_DatabaseTable):
         The result is a written copy, so later inserts cannot make new people look known.
         """
         n_parts = self._database.max_connections
-        wanted = distinct_identities(records).select(
-            "name",
-            F.col("dob").cast("string"),
-            F.pmod(F.hash(*IDENTITY), F.lit(n_parts)).alias("part"),
-        )
-        columns = f"{self._staged_identity}, part INT"
-        with self._database.staged(wanted, columns, joined_on="part, name") as stage:
+        part = F.pmod(F.hash(*IDENTITY), F.lit(n_parts)).alias("part")
+        wanted = distinct_identities(records).select(*_key_columns(), part)
+        columns = f"{_STAGED_KEY}, part INT"
+        with self._database.staged(wanted, columns, joined_on="part, name_sha256") as stage:
             select = (
                 f"SELECT {_REGISTRY_COLUMNS}, s.part "
                 f"FROM {stage} s JOIN {self._table} r ON {self._same_identity}"
@@ -78,22 +79,35 @@ class DatabaseRegistry(_DatabaseTable):
             matches = self._database.query(select, [f"part = {n}" for n in range(n_parts)])
             return materialize(_as_entries(matches).distinct())
 
-    def append(self, entries: DataFrame) -> None:
-        """Insert entries, one per identity, in one transaction.
+    def prepare_entries(self, entries: DataFrame, number: None = None) -> StagedWrite:
+        """Prepare entries, one per identity, for insertion in one transaction.
 
         An entry that is already there is passed over, so a replay breaks no key. One that would
-        give a registered person another ID does break the key, and nothing is inserted.
+        give a registered person another ID is a conflict, and nothing is inserted.
         """
-        rows = entries.select("name", F.col("dob").cast("string"), "uuid")
-        columns = f"{self._staged_identity}, uuid {self._database.dialect.uuid_type}"
-        with self._database.staged(rows, columns) as stage:
-            distinct = f"SELECT DISTINCT name, LENGTH(name) AS name_length, dob, uuid FROM {stage}"
-            self._database.execute(
-                f"INSERT INTO {self._table} (name, dob, uuid) "
-                f"SELECT s.name, {self._staged_dob}, s.uuid FROM ({distinct}) s "
-                f"WHERE NOT EXISTS (SELECT 1 FROM {self._table} r "
+        types = self._database.dialect
+        # A retried task stages its rows again. This tells the copies apart, so that one is taken.
+        copy = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")).alias("copy_id")
+        columns = (
+            f"{_STAGED_KEY}, name {types.name_type}, uuid {types.uuid_type}, copy_id VARCHAR(36)"
+        )
+
+        def insertion(stage: str) -> list[str]:
+            return [
+                f"INSERT INTO {self._table} (name, dob, uuid, name_sha256) "
+                f"SELECT s.name, {self._staged_dob}, s.uuid, s.name_sha256 FROM {stage} s "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {stage} c WHERE c.name_sha256 = s.name_sha256 "
+                "AND c.dob = s.dob AND c.copy_id < s.copy_id) "
+                f"AND NOT EXISTS (SELECT 1 FROM {self._table} r "
                 f"WHERE {self._same_identity} AND r.uuid = s.uuid)"
-            )
+            ]
+
+        rows = entries.select(*_key_columns(), "name", "uuid", copy)
+        return StagedWrite(self._database, rows, columns, "name_sha256, dob, copy_id", insertion)
+
+    def append(self, entries: DataFrame) -> None:
+        with self.prepare_entries(entries) as pending:
+            pending.commit()
 
 
 class DatabasePublicStore(_DatabaseTable):
@@ -108,8 +122,8 @@ class DatabasePublicStore(_DatabaseTable):
         select = f"SELECT uuid, favorite_color FROM {self._table}"
         return self._database.query(select, self._database.uuid_ranges()).toDF(*PUBLIC_COLUMNS)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or overwrite rows, of which no two may share an ID, in one transaction."""
+    def prepare(self, rows: DataFrame) -> StagedWrite:
+        """Prepare rows, of which no two may share an ID. Only those that differ will be written."""
         # Spark cannot send a null into one of Derby's text columns, so a flag stands in for it.
         color = F.col("favorite_color")
         flagged = rows.select(
@@ -117,13 +131,34 @@ class DatabasePublicStore(_DatabaseTable):
             F.coalesce(color, F.lit("")).alias("favorite_color"),
             color.isNotNull().alias("has_color"),
         )
-        columns = f"{self._columns}, has_color BOOLEAN"
-        with self._database.staged(flagged, columns, joined_on="uuid") as stage:
-            self._database.execute(
-                self._deletion_of(stage),
-                f"INSERT INTO {self._table} (uuid, favorite_color) "
-                f"SELECT DISTINCT uuid, CASE WHEN has_color THEN favorite_color END FROM {stage}",
+        table, staged_color = self._table, "CASE WHEN s.has_color THEN s.favorite_color END"
+
+        def merge(stage: str) -> list[str]:
+            # The full stop keeps null, empty and padded colours apart.
+            old, new = (
+                f"COALESCE(CAST({value} || '.' AS VARCHAR(32672)), '')"
+                for value in ("p.favorite_color", staged_color)
             )
+            differing = f"SELECT s.uuid FROM {stage} s JOIN {table} p ON p.uuid = s.uuid"
+            return [
+                f"UPDATE {table} SET favorite_color = "
+                f"(SELECT MAX({staged_color}) FROM {stage} s WHERE s.uuid = {table}.uuid) "
+                f"WHERE uuid IN ({differing} WHERE {old} <> {new})",
+                f"INSERT INTO {table} (uuid, favorite_color) "
+                f"SELECT DISTINCT s.uuid, {staged_color} FROM {stage} s "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {table} p WHERE p.uuid = s.uuid)",
+            ]
+
+        columns = f"{self._columns}, has_color BOOLEAN"
+        return StagedWrite(self._database, flagged, columns, "uuid", merge)
+
+    def upsert(self, rows: DataFrame) -> None:
+        with self.prepare(rows) as pending:
+            pending.commit()
+
+
+def _key_columns() -> list[Column]:
+    return [F.sha2("name", 256).alias("name_sha256"), F.col("dob").cast("string")]
 
 
 def _as_entries(rows: DataFrame) -> DataFrame:

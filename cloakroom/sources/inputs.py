@@ -4,8 +4,12 @@ A data folder holds each as `<table>.parquet`, a file or a folder of files. The
 ingest's own stores are data folders too, and several folders can be given with commas between them.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cloakroom.functions.times import instant, second_number
 from cloakroom.runtime.files import Folder
 from cloakroom.runtime.sizes import core_count, leaves_cores_idle, spread
 from cloakroom.schemas import TABLES
@@ -26,6 +30,24 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return Table(spark, path, schema).read()
 
 
+def read_records_until(spark: SparkSession, data_dir: str, at: datetime) -> DataFrame:
+    """The audit records ingested up to an instant. A store's later days and files are not read."""
+    folder, name = _locate(spark, data_dir, "master_records.parquet", "master_records")
+    schema = f"{TABLES['master_records']}, ingest_second bigint, ingest_date date"
+    if name == "master_records":
+        day, second = F.col("ingest_date"), F.col("ingest_second")
+        records = (
+            Table(spark, f"{folder}/{name}", schema)
+            .read()
+            .where(day.isNull() | (day <= instant(at).cast("date")))
+            .where(second.isNull() | (second <= second_number(instant(at))))
+            .drop("ingest_date", "ingest_second")
+        )
+    else:
+        records = read_table(spark, data_dir, "master_records")
+    return records.where(F.col("ingest_ts") <= instant(at))
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting messages, laid out so that all cores share in decoding them."""
     return spread(read_table(spark, data_dir, "patient_messages"))
@@ -34,12 +56,14 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table as a stream, in place and from its first file on.
 
-    A store's rows come at least once: they come again when its small files have been merged.
+    A store gives its committed rows only, and none that were deleted before the stream began. They
+    come at least once: a compaction delivers them again.
     """
     folder, name = _locate(spark, data_dir, f"{table}.parquet", table)
     if name == table:
-        options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
-        return stream_files(spark, f"{folder}/{name}", TABLES[table], **options)
+        store = Table(spark, f"{folder}/{name}", TABLES[table])
+        files = stream_files(spark, store.path, TABLES[table], recursiveFileLookup="true")
+        return files.where(store.is_current_file())
     # A file stream refuses the plain path of a single file but follows a pattern that matches it.
     return stream_files(spark, f"{folder}/{{{name}}}", TABLES[table])
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,17 @@ from cloakroom import schemas
 from cloakroom.functions.times import second_number
 from cloakroom.operators.records import STORE_RULES, Rules
 from cloakroom.runtime.workspace import new_folder, side_by_side
-from cloakroom.sources.database import Database
+from cloakroom.sources.database import Database, StagedWrite
 from cloakroom.sources.database_stores import DatabasePublicStore, DatabaseRegistry
 from cloakroom.sources.inputs import read_table
-from cloakroom.sources.tables import KeyedTable, Table
+from cloakroom.sources.tables import KeyedTable, PendingWrite, Table
 
 _MASTER_STORE = f"{schemas.MASTER}, imported boolean, ingest_second bigint"
+_LATEST = f"{schemas.PUBLIC}, ingest_ts timestamp_ntz, msg_id bigint, ingest_second bigint"
+_ATTEMPTS = (
+    f"{schemas.BATCH_LOG}, oldest_ingest_ts timestamp_ntz, n_accepted bigint, n_rejected bigint, "
+    "n_new bigint"
+)
 
 
 class RegistryTable(Table):
@@ -28,9 +34,21 @@ class RegistryTable(Table):
         """Entries that include those of the records' people. Without an index, that is all."""
         return self.read()
 
+    def prepare_entries(self, entries: DataFrame, number: int) -> PendingWrite:
+        """Prepare new people. Other writers may get in first, unless they add the same ones."""
+        pending = self.prepare(entries, number)
+
+        def names_other_people(newer: range) -> bool:
+            added = reduce(DataFrame.union, [self.scan([self.folder_of(n)]) for n in newer])
+            return added.join(pending.read(), schemas.IDENTITY, "left_semi").isEmpty()
+
+        pending.may_follow = names_other_people
+        return pending
+
 
 Registry = RegistryTable | DatabaseRegistry
 PublicStore = KeyedTable | DatabasePublicStore
+Pending = PendingWrite | StagedWrite
 
 
 @dataclass(frozen=True)
@@ -40,8 +58,10 @@ class Stores:
     - `registry` (private) maps a name and birth date to a lasting patient ID.
     - `master` (private) keeps every accepted record in full. Its `imported` column marks the rows
       that were taken over from elsewhere, and `ingest_second` lets readers skip old files.
+    - `latest` (private) keeps each ID's latest record, against which a late message is judged.
     - `quarantine` (private) keeps every rejected message as it arrived, with the reason.
     - `erased_messages` (private) keeps only the numbers of messages that were erased on request.
+    - `batch_log` (private) keeps every attempt at a batch, if the ingest is asked to.
     - `public` holds each patient ID with its current colour and nothing else.
 
     `rules` say which messages these stores can take.
@@ -51,8 +71,10 @@ class Stores:
     private_dir: str
     registry: Registry
     master: Table
+    latest: KeyedTable
     quarantine: Table
     erased_messages: Table
+    batch_log: Table
     public: PublicStore
     rules: Rules = STORE_RULES
 
@@ -67,8 +89,10 @@ class Stores:
             private_dir=private_dir,
             registry=RegistryTable(spark, f"{private}identity_registry"),
             master=Table(spark, f"{private}master_records", _MASTER_STORE),
+            latest=KeyedTable(spark, f"{private}latest_records", _LATEST, key=["uuid"]),
             quarantine=Table(spark, f"{private}quarantine", schemas.QUARANTINE),
             erased_messages=Table(spark, f"{private}erased_messages", "msg_id bigint"),
+            batch_log=Table(spark, f"{private}batch_log", _ATTEMPTS),
             public=KeyedTable(spark, f"{public}public_records", schemas.PUBLIC, key=["uuid"]),
         )
 
@@ -92,8 +116,8 @@ class Stores:
         )
 
     def parquet_tables(self) -> list[Table]:
-        stores = [self.registry, self.master, self.quarantine, self.public]
-        return [store for store in stores if isinstance(store, Table)]
+        stores = [self.registry, self.master, self.latest, self.quarantine, self.public]
+        return [store for store in [*stores, self.batch_log] if isinstance(store, Table)]
 
     def purge(self) -> list[str]:
         """Remove the superseded Parquet folders of this run, and list those of earlier runs."""
@@ -118,9 +142,11 @@ class Stores:
 
 def as_master_rows(records: DataFrame, imported: bool) -> DataFrame:
     """Add the columns that the master store keeps beside each audit record."""
-    return records.withColumns(
-        {"imported": F.lit(imported), "ingest_second": second_number(F.col("ingest_ts"))}
-    )
+    return with_ingest_second(records).withColumn("imported", F.lit(imported))
+
+
+def with_ingest_second(records: DataFrame) -> DataFrame:
+    return records.withColumn("ingest_second", second_number(F.col("ingest_ts")))
 
 
 def copy_missing_tables(stores: Stores, data_dir: str, tables: Sequence[str]) -> None:

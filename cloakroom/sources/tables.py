@@ -1,14 +1,13 @@
-"""Parquet tables whose writes become visible whole or not at all.
+"""Parquet folders whose writes become visible whole or not at all.
 
-Every write goes to a new numbered folder and counts once a marker file appears in it. Nothing is
-overwritten, so a failed write harms nothing and a DataFrame keeps the content it was read with.
-A table takes one writer at a time; a write that another has overtaken fails instead of counting.
+Spark writes to a hidden folder, and one rename gives that folder the table's next number. Only one
+writer can get a number. Writing changes and deletes nothing else, so a DataFrame keeps the content
+it was read with. As for Spark's own checkpoints, the file system must rename atomically.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,225 +17,222 @@ from cloakroom.operators.latest import latest_per
 from cloakroom.operators.skew import lookup_join
 from cloakroom.runtime.files import Folder, OwnFolder
 
-_MARKER = "_SUCCESS"
-_LEAVE_MARKER_TO_US = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-_FOLDER_NAME = re.compile(r"(\d+)-from-(\d+)-(\w*)-[0-9a-f]+")
+# Small files in a write's folder: its note, and the number below which it replaces all writes.
+_NOTE, _REPLACES = "_note", "_replaces"
 
+# Where a few late rows widen a file's range of times, a scan can still skip most of its pages.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "4096"}
 
-class ConflictingWrite(RuntimeError):
-    """Someone else changed the table while this write was under way."""
-
-
-class _Write(NamedTuple):
-    """One folder. It takes the place of all writes from number `since` up to itself."""
 
-    number: int
-    since: int
-    tag: str
-    name: str
+class ConflictingWrite(RuntimeError):
+    """Someone else changed the store since this write's rows were worked out."""
 
 
-@dataclass(frozen=True)
+@dataclass
 class PendingWrite:
-    """Rows that are written but that no reader of the table sees yet."""
+    """Rows that no reader sees yet. They are discarded if their block ends without a commit.
+
+    `may_follow` says whether the write still holds after the writes that got in before it. A note
+    of None keeps the table's last one.
+    """
 
     table: "Table"
-    number: int
     folder: OwnFolder
+    number: int
+    note: str | None
+    may_follow: Callable[[range], bool] = lambda newer: False
+
+    def __enter__(self) -> "PendingWrite":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        if self.folder.path != self.table.folder_of(self.number):
+            self.folder.remove()
 
     def read(self) -> DataFrame:
-        return _scan(self.table.spark, self.table.schema, [self.folder.path])
+        return self.table.scan([self.folder.path])
 
     def commit(self) -> None:
-        if self.table.next_number() != self.number:
-            self.discard()
-            raise ConflictingWrite(f"another writer has changed {self.table.path}")
-        self.folder.touch(_MARKER)
-
-    def discard(self) -> None:
-        self.folder.remove()
+        while True:
+            if newer := range(self.number, self.table.next_number()):
+                if not self.may_follow(newer):
+                    raise ConflictingWrite(f"another writer has changed {self.table.path}")
+                self.number = newer.stop
+            if self.note != "":
+                self.folder.write_text(_NOTE, self.note or self.table.last_note())
+            if self.folder.move_to(self.table.folder_of(self.number)):
+                return
 
 
 class Table:
-    """A table that rows are appended to."""
+    """A table that rows are appended to.
 
-    max_folders = 24
+    A writer whose rows depend on the table's content takes `next_number()` before it reads and
+    passes that as `number`. Its write then fails if another has come in between.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.schema = StructType.fromDDL(schema)
+        self.spark, self.schema = spark, StructType.fromDDL(schema)
         self._root = Folder(spark, path)
-        self._own_folders: dict[str, OwnFolder] = {}
-        self._known_committed: set[_Write] = set()
-
-    @property
-    def path(self) -> str:
-        return self._root.path
-
-    def read(self) -> DataFrame:
-        """The rows as they stand now. Later writes do not change the result."""
-        return self._combine(self._current_writes())
+        self.path = self._root.path
+        self._own_folders: list[OwnFolder] = []
+        self._replaces = cache(lambda number: self._root.read_text(f"{number:010d}/{_REPLACES}"))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows as they stand now or before a write. Later writes do not change the result."""
+        return self.versions(before)
+
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The rows of all current writes. The first may be partitioned, so it has its own scan."""
+        folders = self.current_folders(before)
+        first = self.scan(folders[:1])
+        return first.unionByName(self.scan(folders[1:])) if folders[1:] else first
+
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            # The optimizer can tell that this is empty, and drops the joins and unions with it.
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0).where("false").select(*nulls)
+        return self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
     def is_written(self) -> bool:
         return self.next_number() > 0
 
     def next_number(self) -> int:
-        writes = self._current_writes()
-        return writes[-1].number + 1 if writes else 0
+        return max(self._numbers(), default=-1) + 1
+
+    def last_note(self) -> str:
+        """The text that came with the newest write, by which a writer knows how far it had got."""
+        return self._root.read_text(f"{self.next_number() - 1:010d}/{_NOTE}")
+
+    def folder_of(self, number: int) -> str:
+        return f"{self.path}/{number:010d}"
+
+    def current_folders(self, before: int | None = None) -> list[str]:
+        """The newest replacement, if any, and then the writes that it does not replace."""
+        numbers = [number for number in self._numbers() if before is None or number < before]
+        if (base := next(filter(self._replaces, reversed(numbers)), None)) is not None:
+            first_kept = int(self._replaces(base))
+            numbers = [base, *[number for number in numbers if first_kept <= number != base]]
+        return [self.folder_of(number) for number in numbers]
 
-    def last_tag(self) -> str | None:
-        """The tag of the newest write, by which a replayed micro-batch knows that it is done."""
-        writes = self._current_writes()
-        return writes[-1].tag if writes else None
+    def is_current_file(self) -> Column:
+        """A condition on the files under `path` that leaves out those superseded by now."""
+        first = min(self.current_folders(), default="").rpartition("/")[2]
+        return _write_name() >= first
 
-    def append(self, rows: DataFrame, tag: str = "") -> None:
-        self.prepare(rows, tag).commit()
+    def prepare(
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        note: str | None = "",
+        replaces: bool = False,
+        partition_by: Sequence[str] = (),
+    ) -> PendingWrite:
+        """Write rows for a caller that chooses whether and when they take effect."""
+        number = self.next_number() if number is None else number
+        folder = OwnFolder(self.spark, f"{self.path}/_pending", "")
+        try:
+            writer = rows.select(*self.schema.names, *partition_by).write.partitionBy(*partition_by)
+            writer.options(**_SMALL_PAGES).mode("append").parquet(folder.path)
+            if replaces:
+                folder.write_text(_REPLACES, str(number))
+        except BaseException:
+            folder.remove()
+            raise
+        self._own_folders.append(folder)
+        return PendingWrite(self, folder, number, note)
+
+    def prepare_rewrite(
+        self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()
+    ) -> PendingWrite:
+        """Prepare the rows from before a write in a new layout. Appends can go on meanwhile."""
+        pending = self.prepare(rows, number, note=None, replaces=True, partition_by=partition_by)
+        pending.may_follow = lambda newer: not any(map(self._replaces, newer))
+        return pending
+
+    def append(self, rows: DataFrame, note: str = "", number: int | None = None) -> None:
+        with self.prepare(rows, number, note) as pending:
+            pending.commit()
 
     def append_any(self, rows: DataFrame) -> int:
         """Append rows and return their number. If there are none, the table is left untouched."""
-        pending = self.prepare(rows)
-        if n_rows := pending.read().count():
-            pending.commit()
-        else:
-            pending.discard()
+        with self.prepare(rows) as pending:
+            if n_rows := pending.read().count():
+                pending.commit()
         return n_rows
 
-    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Make `rows` the whole table, and return them as stored. They may derive from it."""
-        pending = self.prepare_replacement(rows, tag)
-        pending.commit()
+    def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored.
+
+        With a `number`, they are some of the table's own rows, and its note stays.
+        """
+        with self.prepare(rows, number, "" if number is None else None, replaces=True) as pending:
+            pending.commit()
         return pending.read()
 
     def delete(self, keys: DataFrame) -> None:
         """Rewrite the table without the rows that match one of the distinct `keys`, if any do."""
-        rows = self.read()
+        number, rows = self.next_number(), self.read()
         held_keys = rows.select(*keys.columns).distinct()
         if not held_keys.join(keys, keys.columns, "left_semi").isEmpty():
-            self.replace(lookup_join(rows, keys, keys.columns, "left_anti"))
-
-    def prepare(self, rows: DataFrame, tag: str = "") -> PendingWrite:
-        """The first half of `append`, for a caller that has to choose when it takes effect."""
-        writes = self._current_writes()
-        if len(writes) >= self.max_folders:
-            self._merge_small_writes(writes)
-        number = self.next_number()
-        return self._write(rows, number, since=number, tag=tag)
-
-    def prepare_replacement(
-        self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()
-    ) -> PendingWrite:
-        """The first half of `replace`, for a caller that checks the result before it counts."""
-        return self._write(rows, self.next_number(), since=0, tag=tag, partition_by=partition_by)
+            self.replace(lookup_join(rows, keys, keys.columns, "left_anti"), number)
 
     def compact(self) -> None:
         """Rewrite the table as a single folder, which any Parquet reader can use as it is."""
-        self.replace(self.read(), self.last_tag() or "")
-
-    def current_folders(self) -> list[str]:
-        """The folders that make up the table, oldest first."""
-        return [f"{self.path}/{write.name}" for write in self._current_writes()]
+        if number := self.next_number():
+            with self.prepare_rewrite(self.read(before=number), number) as pending:
+                pending.commit()
 
     def purge(self) -> list[str]:
         """Remove the superseded folders that this object wrote, and list the others.
 
-        Folders from earlier runs are left to the owner of the storage.
-        """
-        paths = {f"{self.path}/{write.name}" for write in self._all_writes()}
-        superseded = paths - set(self.current_folders())
-        own = superseded & self._own_folders.keys()
-        for path in own:
-            self._own_folders.pop(path).remove()
-        return sorted(superseded - own)
-
-    def _all_writes(self) -> list[_Write]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._root.names()))
-        return sorted(_Write(int(m[1]), int(m[2]), m[3], m[0]) for m in matches)
-
-    def _current_writes(self) -> list[_Write]:
-        current: list[_Write] = []
-        for write in reversed(self._all_writes()):
-            superseded = current and write.number >= current[0].since
-            if not superseded and self._is_committed(write):
-                current.insert(0, write)
-        self._known_committed = set(current)
-        return current
-
-    def _is_committed(self, write: _Write) -> bool:
-        return write in self._known_committed or self._root.has(f"{write.name}/{_MARKER}")
-
-    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
-        return _scan(self.spark, self.schema, [f"{self.path}/{write.name}" for write in writes])
-
-    def _write(
-        self, rows: DataFrame, number: int, since: int, tag: str, partition_by: Sequence[str] = ()
-    ) -> PendingWrite:
-        if not re.fullmatch(r"\w*", tag):
-            raise ValueError(f"a tag holds only letters, digits and underscores: {tag!r}")
-        folder = OwnFolder(self.spark, self.path, f"{number:010d}-from-{since}-{tag}-")
-        self._own_folders[folder.path] = folder
-        writer = rows.select(*self.schema.names, *partition_by).write.partitionBy(*partition_by)
-        writer.options(**_LEAVE_MARKER_TO_US).mode("append").parquet(folder.path)
-        return PendingWrite(self, number, folder)
-
-    def _merge_small_writes(self, writes: list[_Write]) -> None:
-        """Fold the newest writes into one, sparing each folder that outweighs all after it.
-
-        Folders superseded by the previous fold go only now, so running readers can finish.
+        This is for erasures. It breaks reads that began before the folders were superseded.
         """
-        self.purge()
-        sizes = [self._root.size_of(write.name) for write in writes]
-        start = 0
-        while start < len(writes) - 2 and sizes[start] > sum(sizes[start + 1 :]):
-            start += 1
-        rows, newest = self._combine(writes[start:]), writes[-1]
-        self._write(rows, newest.number + 1, writes[start].since, newest.tag).commit()
+        superseded = set(map(self.folder_of, self._numbers())) - set(self.current_folders())
+        for folder in self._own_folders:
+            if folder.path in superseded:
+                folder.remove()
+        return sorted(superseded - {folder.path for folder in self._own_folders})
 
+    def _numbers(self) -> list[int]:
+        return sorted(int(name) for name in self._root.names() if name.isdigit())
 
-class KeyedTable(Table):
-    """A table with one row per key, in which a later write of a key replaces the earlier one.
 
-    An upsert writes only the changed rows, however large the table is. If `exists_if` is given, a
-    row that fails this SQL condition deletes its key.
-    """
+class KeyedTable(Table):
+    """A table with one row per key, in which a later write of a key replaces the earlier one."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        exists_if: str = "true",
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self._exists_if = exists_if
 
-    def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        """Insert or overwrite rows, of which no two may share a key."""
-        self.append(rows, tag)
-
-    def rows_for(self, keys: DataFrame, condition: Column | str = "true") -> DataFrame:
+    def upsert(self, rows: DataFrame, note: str = "") -> None:
+        """Insert or overwrite rows, of which no two may share a key. Only these are written."""
+        self.append(rows, note)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        folders = self.current_folders(before)
+        rows = self.scan(folders[:1])
+        if not folders[1:]:
+            return rows
+        changes = self.scan(folders[1:])
+        same_key = [rows[column].eqNullSafe(changes[column]) for column in self.key]
+        newest = self._newest(_with_origin(changes)) if folders[2:] else changes
+        return rows.join(changes, same_key, "left_anti").unionByName(newest)
+
+    def rows_for(self, keys: DataFrame, condition: Column) -> DataFrame:
         """The rows that match `keys` in some of the key columns, without merging the whole table.
 
         `condition` narrows the scan. It must hold for a key's row if it held for an earlier one.
         """
-        if not (writes := self._current_writes()):
-            return self.read()
-        stored = _with_write_number(super()._combine(writes)).where(condition)
-        return self._newest(stored.join(keys, keys.columns, "left_semi")).where(self._exists_if)
-
-    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
-        rows = super()._combine(writes[:1])
-        if len(writes) > 1:
-            changes = super()._combine(writes[1:])
-            same_key = [rows[column].eqNullSafe(changes[column]) for column in self.key]
-            newest = changes if len(writes) == 2 else self._newest(_with_write_number(changes))
-            rows = rows.join(changes, same_key, "left_anti").unionByName(newest)
-        covers_all_writes = not writes or writes[0].since == 0
-        return rows.where(self._exists_if) if covers_all_writes else rows
+        folders = self.current_folders()
+        rows = self.scan(folders[:1]).withColumn("_origin", F.lit(""))
+        if folders[1:]:
+            rows = rows.unionByName(_with_origin(self.scan(folders[1:])))
+        return self._newest(rows.where(condition).join(keys, keys.columns, "left_semi"))
 
-    def _newest(self, numbered: DataFrame) -> DataFrame:
-        return latest_per(numbered, self.key, order=["_write"]).drop("_write")
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per(rows, self.key, order=["_origin"]).drop("_origin")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -244,14 +240,9 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return Table(rows.sparkSession, path, rows.schema.toDDL()).replace(rows)
 
 
-def _with_write_number(scan: DataFrame) -> DataFrame:
-    folder = F.substring_index("_metadata.file_path", "/", -2)
-    return scan.withColumn("_write", F.substring_index(folder, "-", 1).cast("bigint"))
+def _with_origin(appended: DataFrame) -> DataFrame:
+    return appended.withColumn("_origin", _write_name())
 
 
-def _scan(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
-    if not folders:
-        # The optimizer can tell that this is empty, and drops the joins and unions with it.
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return spark.range(0).where("false").select(*nulls)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+def _write_name() -> Column:
+    return F.regexp_extract("_metadata.file_path", r".*/(\d{10})/", 1)

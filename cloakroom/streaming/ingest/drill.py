@@ -1,34 +1,96 @@
-"""A recovery drill: break the ingest between two writes, restart it, and audit the stores."""
+"""Drills: disturb the running ingest, let it recover, and audit what the stores then hold."""
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cloakroom.operators.identity import registered_among
 from cloakroom.operators.records import accepted_records
 from cloakroom.operators.skew import lookup_join
-from cloakroom.plans.intake.ingest import BatchReport
-from cloakroom.runtime.workspace import new_folder
-from cloakroom.schemas import IDENTITY
+from cloakroom.plans.intake.report import BatchReport
+from cloakroom.plans.registry.loading import preregister, proposed_entries
+from cloakroom.runtime.workspace import materialize, new_folder
+from cloakroom.schemas import BATCH_STAGES, IDENTITY
 from cloakroom.sources.inputs import read_table
-from cloakroom.sources.stores import Stores, working_stores
+from cloakroom.sources.stores import (
+    Pending,
+    PublicStore,
+    Registry,
+    RegistryTable,
+    Stores,
+    working_stores,
+)
 from cloakroom.sources.topics import FolderTopic, Topic, deliveries
 from cloakroom.streaming.ingest.job import ingest_job
+from cloakroom.streaming.runner import StreamJob
+
+_HOURS_PER_BATCH = 6
+
+# A limit that lets each batch take all files that are waiting.
+_ALL_FILES = 2**31 - 1
 
 
 class DrillFailed(RuntimeError):
     """The ingest did not recover as it should."""
 
 
-class _PublicStoreOutage:
-    """Takes the place of a public store that cannot be reached."""
+class _Outage:
+    """Stands in for a store whose first write with any rows fails."""
+
+    def __init__(self, store: Registry | PublicStore):
+        self._store, self.has_struck = store, False
+
+    def __getattr__(self, name: str) -> object:
+        return getattr(self._store, name)
 
-    has_struck = False
+    def prepare(self, rows: DataFrame) -> Pending:
+        return self._doomed(self._store.prepare(rows))
 
-    def upsert(self, rows: DataFrame) -> None:
+    def prepare_entries(self, entries: DataFrame, number: int | None) -> Pending:
+        return self._doomed(self._store.prepare_entries(entries, number))
+
+    def stops(self, job: StreamJob) -> bool:
+        """Catch the job up, and say whether this outage has stopped it."""
+        had_struck = self.has_struck
+        try:
+            job.catch_up()
+        except StreamingQueryException:
+            if self.has_struck == had_struck:
+                raise
+            return True
+        return False
+
+    def _doomed(self, pending: Pending) -> Pending:
+        if not self.has_struck:
+            pending.commit = self._strike
+        return pending
+
+    def _strike(self) -> None:
         self.has_struck = True
-        raise ConnectionError("recovery drill: the public store is out of reach on purpose")
+        raise ConnectionError("drill: the store is out of reach on purpose")
+
+
+class _InterruptedRegistry(RegistryTable):
+    """A registry at which something else happens right after the first lookup."""
+
+    def __init__(self, spark: SparkSession, path: str, interruption: Callable[[], object]):
+        super().__init__(spark, path)
+        self._waiting = [interruption]
+
+    def entries_for(self, records: DataFrame) -> DataFrame:
+        entries = super().entries_for(records)
+        if self._waiting:
+            entries = materialize(registered_among(records, entries))
+            self.interrupt()
+        return entries
+
+    def interrupt(self) -> None:
+        while self._waiting:
+            self._waiting.pop()()
 
 
 def run_recovery_drill(messages: DataFrame, topic: Topic, stores: Stores) -> None:
@@ -42,12 +104,10 @@ def run_recovery_drill(messages: DataFrame, topic: Topic, stores: Stores) -> Non
     ingest_job(topic.stream(), stores).catch_up()
 
     topic.publish(during_outage)
-    outage = _PublicStoreOutage()
-    try:
-        ingest_job(topic.stream(), replace(stores, public=outage)).catch_up()
-    except StreamingQueryException:
-        if not outage.has_struck:
-            raise
+    outage = _Outage(stores.public)
+    was_stopped = outage.stops(ingest_job(topic.stream(), replace(stores, public=outage)))
+    if not was_stopped and not accepted_records(during_outage).isEmpty():
+        raise DrillFailed("the outage did not stop the ingest")
     registered_before_stop = stores.registry.entries_for(accepted_records(messages))
 
     topic.publish(while_down)
@@ -101,3 +161,78 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, new_folder(spark, "topic"))
     run_recovery_drill(read_table(spark, data_dir, "patient_messages"), topic, stores)
     return trace_messages(stores)
+
+
+def stream_attempt_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest with the attempt log on, let one registry write fail, and return that log.
+
+    The messages come in four batches, one per quarter of the day. The first write of new people
+    fails and stops the stream, and its batch is attempted again after a restart. The failed attempt
+    has no counts, no previews and no times from that write on.
+    """
+    stores = working_stores(spark, data_dir, "identity_registry", "public_records")
+    topic = FolderTopic(spark, new_folder(spark, "topic"), files_per_batch=_ALL_FILES)
+    outage = _Outage(stores.registry)
+    job = ingest_job(topic.stream(), replace(stores, registry=outage), keep_log=True)
+
+    def batch_no(ts: str) -> Column:
+        return (F.hour(ts) / _HOURS_PER_BATCH).cast("int").alias("batch_no")
+
+    messages = read_table(spark, data_dir, "patient_messages")
+    for number in range(24 // _HOURS_PER_BATCH):
+        topic.publish(messages.where(batch_no("ingest_ts") == number))
+        if outage.stops(job):
+            job.catch_up()
+
+    attempts = stores.batch_log.read().where(F.col("oldest_ingest_ts").isNotNull())
+    return attempts.select(
+        batch_no("oldest_ingest_ts"),
+        F.row_number().over(Window.partitionBy("batch_id").orderBy("start_ts")).alias("attempt_no"),
+        F.get("write_errors.target", 0).alias("failed_target"),
+        "n_accepted",
+        "n_rejected",
+        "n_new",
+        F.concat(F.lit("["), F.array_join("previews", ","), F.lit("]")).alias("previews"),
+        *[f"{stage}_ts" for stage in ["start", *BATCH_STAGES]],
+    )
+
+
+def preregister_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the preregistrations in the middle of a batch, and list everyone in the final registry.
+
+    A second writer loads them between the ingest's first lookup and its first write. The ingest
+    notices, resolves the batch again and runs on. `origin` says where a person's ID came from: the
+    `registry`, `preregistered` or the `ingest`, whose random IDs show as null.
+    """
+    stores = working_stores(spark, data_dir, "identity_registry")
+    entries = read_table(spark, data_dir, "preregistrations")
+    load = partial(preregister, stores.registry, entries)
+    registry = _InterruptedRegistry(spark, stores.registry.path, load)
+    topic = FolderTopic(spark, new_folder(spark, "topic"))
+    query = ingest_job(topic.stream(), replace(stores, registry=registry)).start("0 seconds")
+    try:
+        for delivery in deliveries(read_table(spark, data_dir, "patient_messages"), 3):
+            topic.publish(delivery)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    # Without any message there has been no lookup to interrupt.
+    registry.interrupt()
+
+    entry = [*IDENTITY, "uuid"]
+    earlier = read_table(spark, data_dir, "identity_registry").withColumn("old", F.lit("registry"))
+    proposed = proposed_entries(entries).select(*entry, F.lit("preregistered").alias("loaded"))
+    people = (
+        stores.registry.read()
+        .join(earlier, entry, "left")
+        .join(proposed, entry, "left")
+        .join(stores.master.read().groupBy(*entry).count(), entry, "left")
+        .withColumn("origin", F.coalesce("old", "loaded", F.lit("ingest")))
+    )
+    return lookup_join(people, stores.public.read(), ["uuid"], costly_rows=True).select(
+        *IDENTITY,
+        "origin",
+        F.when(F.col("origin") != "ingest", F.col("uuid")).alias("known_uuid"),
+        F.zeroifnull("count").alias("n_records"),
+        "favorite_color",
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.times import MICROS_PER_SECOND, micros_between, second_number
 from cloakroom.operators.asof import next_stored
+from cloakroom.operators.ranges import covering_ranges, touches
 from cloakroom.operators.skew import lookup_join
 from cloakroom.runtime.sizes import measured
 from cloakroom.runtime.workspace import materialize, new_folder
@@ -44,12 +45,12 @@ def delivery_check(sent: DataFrame, stored: DataFrame, folder: str) -> LiveTable
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A replay logs its events again, which does no more harm than a redelivery.
-        logged = event_log.prepare(batch)
-        logged.commit()
+        with event_log.prepare(batch.sortWithinPartitions("slot")) as logged:
+            logged.commit()
         if not logged.read().isEmpty():
             verdicts.upsert(_judge(*_affected(logged.read(), event_log.read())))
 
-    return LiveTable(verdicts, StreamJob(events, handle, f"{folder}/progress"))
+    return LiveTable(verdicts, StreamJob(events, handle, f"{folder}/progress"), helpers=[event_log])
 
 
 def _affected(batch: DataFrame, event_log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -58,8 +59,8 @@ def _affected(batch: DataFrame, event_log: DataFrame) -> tuple[DataFrame, DataFr
     Time is cut into slots as long as the limit, so a send's twin is in its own slot or the next.
     """
     slot = F.col("slot")
-    [(first_slot, last_slot)] = batch.agg(F.min(slot), F.max(slot)).collect()
-    logged = event_log.where(slot.between(first_slot - 1, last_slot + 1))
+    touched = covering_ranges(batch, slot, width=60 // ACCEPTANCE_SECONDS)
+    logged = event_log.where(touches(touched, "slot", "slot", margin=1))
     needs = [(True, -1), (True, 0), (False, -1), (False, 0), (False, 1)]
     wanted = [
         F.struct(F.lit(is_sent).alias("is_sent"), (slot + step).alias("slot"))

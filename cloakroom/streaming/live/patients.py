@@ -1,65 +1,87 @@
 """Following the audit store as it grows: current colours and visits."""
 
+from collections.abc import Iterator
+from datetime import datetime
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cloakroom.operators.latest import latest_per
+from cloakroom.functions.times import instant, micros_between
 from cloakroom.operators.sessions import (
     SESSION_COLUMNS,
     SESSION_EXISTS,
     session_changes,
     within_reach,
 )
-from cloakroom.runtime.workspace import cached, new_folder
+from cloakroom.runtime.workspace import new_folder
 from cloakroom.schemas import RECORD_ORDER
 from cloakroom.sources.inputs import stream_table
 from cloakroom.sources.tables import KeyedTable
 from cloakroom.streaming.repeats import SeenMessages
-from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag
+from cloakroom.streaming.runner import LiveTable, StreamJob, batch_note
 
 
 def live_color_counts(records: DataFrame, folder: str) -> LiveTable:
-    """Patients per current colour. A batch moves only the patients whose latest record changed."""
-    spark = records.sparkSession
-    narrow = records.select("uuid", *RECORD_ORDER, "favorite_color")
-    latest = KeyedTable(spark, f"{folder}/latest", narrow.schema.toDDL(), ["uuid"])
-    counts = KeyedTable(
-        spark,
-        f"{folder}/table",
-        "favorite_color string, n_patients bigint",
-        ["favorite_color"],
-        exists_if="n_patients > 0",
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # The counts go first and carry the batch's tag. Until `latest` follows, a replay finds the
-        # same moves again, and the tag keeps it from counting them twice.
-        with cached(latest_per(batch, ["uuid"])) as newest, cached(_moves(newest, latest)) as moves:
-            if counts.last_tag() != batch_tag(batch_id):
-                counts.upsert(_counts_after(moves, counts.read()), batch_tag(batch_id))
-            latest.upsert(moves.select("uuid", "after.*"))
-
-    return LiveTable(counts, StreamJob(narrow, handle, f"{folder}/progress"))
+    """Patients per current colour. A batch looks up and moves only its own patients.
 
-
-def _moves(newest: DataFrame, latest: KeyedTable) -> DataFrame:
-    """The latest record `before` and `after` the batch, for the patients where they differ."""
-    record = F.struct(*RECORD_ORDER, "favorite_color")
-    stored = latest.rows_for(newest.select("uuid")).select("uuid", record.alias("before"))
+    Each patient's latest record is kept in Spark's state store.
+    """
+    schema = "favorite_color string, n_patients bigint"
+    counts = KeyedTable(records.sparkSession, f"{folder}/table", schema, ["favorite_color"])
+
+    def handle(moves: DataFrame, batch_id: int) -> None:
+        if counts.last_note() == batch_note(batch_id):
+            # The counts are in place, but the state store moves on only if the batch is read.
+            moves.write.format("noop").mode("append").save()
+        else:
+            counts.upsert(_counts_after(moves, counts.read()), batch_note(batch_id))
+
+    job = StreamJob(_color_moves(records), handle, f"{folder}/progress", "update")
+    return LiveTable(counts, job, exists_if="n_patients > 0")
+
+
+def _color_moves(records: DataFrame) -> DataFrame:
+    """A `change` of -1 for the colour that a patient leaves and of 1 for the one they take."""
+
+    # Only a patient's latest record in each slice of the input is shuffled, so no ID can be hot.
+    def thin_out(slices: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in slices:
+            yield rows.sort_values(["micros", "msg_id"]).drop_duplicates("uuid", keep="last")
+
+    def move(_: tuple, slices: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        earlier = [state.get] if state.exists else []
+        arrived = [
+            (micros, msg_id, color if isinstance(color, str) else None)
+            for rows in slices
+            for _, micros, msg_id, color in rows.to_numpy(object)
+        ]
+        latest = max([*earlier, *arrived], key=lambda record: record[:2])
+        state.update(tuple(latest))
+        if not earlier or earlier[0][2] != latest[2]:
+            changes = [(latest[2], 1), *[(color, -1) for _, _, color in earlier]]
+            yield pd.DataFrame(changes, columns=["favorite_color", "change"])
+
+    micros = micros_between(instant(datetime.min), F.col("ingest_ts")).alias("micros")
+    narrow = records.select("uuid", micros, "msg_id", "favorite_color")
     return (
-        newest.select("uuid", record.alias("after"))
-        .join(stored, "uuid", "left")
-        .where(F.col("before").isNull() | (F.col("after") > F.col("before")))
+        narrow.mapInPandas(thin_out, narrow.schema)
+        .groupBy("uuid")
+        .applyInPandasWithState(
+            move,
+            "favorite_color string, change bigint",
+            "micros bigint, msg_id bigint, favorite_color string",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
     )
 
 
 def _counts_after(moves: DataFrame, counts: DataFrame) -> DataFrame:
     """The new counts of the colours that gain or lose patients."""
-    arrivals = moves.select("after.favorite_color", F.lit(1).alias("change"))
-    departures = moves.where(F.col("before").isNotNull()).select("before.favorite_color", F.lit(-1))
     return (
-        arrivals.union(departures)
-        .unionByName(counts, allowMissingColumns=True)
+        moves.unionByName(counts, allowMissingColumns=True)
         .groupBy("favorite_color")
         .agg(F.sum("change").alias("change"), F.zeroifnull(F.sum("n_patients")).alias("earlier"))
         .where(F.col("change") != 0)
@@ -71,20 +93,21 @@ def patient_sessions(records: DataFrame, folder: str, gap_minutes: int = 30) ->
     """Each patient's visits, open ones included. A late record can join two visits into one."""
     spark = records.sparkSession
     schema = f"uuid string, {SESSION_COLUMNS}, last_color string"
-    table = KeyedTable(spark, f"{folder}/table", schema, ["uuid", "first_msg_id"], SESSION_EXISTS)
+    table = KeyedTable(spark, f"{folder}/table", schema, ["uuid", "first_msg_id"])
     seen = SeenMessages(spark, f"{folder}/seen")
     gap_seconds = gap_minutes * 60
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with seen.new_in(batch) as new:
-            if table.last_tag() != batch_tag(batch_id):
+        with seen.new_in(batch) as (new, times):
+            if table.last_note() != batch_note(batch_id):
                 patients = new.select("uuid").distinct()
-                visits = table.rows_for(patients, within_reach(new, gap_seconds))
+                visits = table.rows_for(patients, within_reach(times, gap_seconds))
                 changes = session_changes(new, visits, "uuid", gap_seconds, ["last_color"])
-                table.upsert(changes, batch_tag(batch_id))
+                table.upsert(changes, batch_note(batch_id))
 
     narrow = records.select("uuid", *RECORD_ORDER, F.col("favorite_color").alias("last_color"))
-    return LiveTable(table, StreamJob(narrow, handle, f"{folder}/progress"))
+    job = StreamJob(narrow, handle, f"{folder}/progress")
+    return LiveTable(table, job, SESSION_EXISTS, [seen.table])
 
 
 def stream_live_color_counts(

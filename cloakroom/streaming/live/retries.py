@@ -13,7 +13,7 @@ from cloakroom.runtime.workspace import new_folder
 from cloakroom.sources.inputs import stream_table
 from cloakroom.sources.tables import KeyedTable
 from cloakroom.streaming.repeats import SeenMessages
-from cloakroom.streaming.runner import LiveTable, StreamJob, batch_tag
+from cloakroom.streaming.runner import LiveTable, StreamJob, batch_note
 
 
 def drop_retries(messages: DataFrame, folder: str, retry_seconds: int = 5) -> LiveTable:
@@ -24,7 +24,7 @@ def drop_retries(messages: DataFrame, folder: str, retry_seconds: int = 5) -> Li
     """
     spark = messages.sparkSession
     schema = f"digest binary, {SESSION_COLUMNS}, payload binary"
-    table = KeyedTable(spark, f"{folder}/table", schema, ["digest", "first_msg_id"], SESSION_EXISTS)
+    table = KeyedTable(spark, f"{folder}/table", schema, ["digest", "first_msg_id"])
     seen = SeenMessages(spark, f"{folder}/seen")
 
     # A message without a payload repeats nothing, so its own number is its digest.
@@ -32,16 +32,17 @@ def drop_retries(messages: DataFrame, folder: str, retry_seconds: int = 5) -> Li
     digest = F.coalesce(F.unhex(F.sha2("payload", 256)), own_number).alias("digest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with seen.new_in(batch.select("msg_id", "ingest_ts", digest)) as new:
-            if table.last_tag() != batch_tag(batch_id):
+        with seen.new_in(batch.select("msg_id", "ingest_ts", digest)) as (new, times):
+            if table.last_note() != batch_note(batch_id):
                 digests = new.select("digest").distinct()
-                earlier_runs = table.rows_for(digests, within_reach(new, retry_seconds))
+                earlier_runs = table.rows_for(digests, within_reach(times, retry_seconds))
                 runs = session_changes(new, earlier_runs, "digest", retry_seconds)
                 payloads = batch.select(digest, "payload").dropDuplicates(["digest"])
-                table.upsert(runs.join(payloads, "digest", "left"), batch_tag(batch_id))
+                table.upsert(runs.join(payloads, "digest", "left"), batch_note(batch_id))
 
     narrow = messages.select("msg_id", "ingest_ts", "payload")
-    return LiveTable(table, StreamJob(narrow, handle, f"{folder}/progress"))
+    job = StreamJob(narrow, handle, f"{folder}/progress")
+    return LiveTable(table, job, SESSION_EXISTS, [seen.table])
 
 
 def stream_drop_retries(

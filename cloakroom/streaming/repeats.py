@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakroom.functions.times import second_number
+from cloakroom.operators.ranges import Ranges, covering_ranges, touches
 from cloakroom.runtime.workspace import cached
 from cloakroom.sources.tables import Table
 
@@ -37,23 +39,25 @@ def once_each(stream: DataFrame, keys: Sequence[str], remember_for: str | None =
 
 
 class SeenMessages:
-    """The message numbers that a job has handled, as a table, for use in a micro-batch handler.
+    """The messages that a job has handled, as a table, for use in a micro-batch handler.
 
-    A number takes a few bytes here, and a batch reads only the range that its own numbers span.
+    A redelivery has its original's timestamp, so a batch reads only the times that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._numbers = Table(spark, path, "msg_id bigint")
+        self.table = Table(spark, path, "msg_id bigint, ingest_second bigint")
 
     @contextmanager
-    def new_in(self, batch: DataFrame) -> Iterator[DataFrame]:
-        """The batch's distinct rows with a new `msg_id`.
+    def new_in(self, batch: DataFrame) -> Iterator[tuple[DataFrame, Ranges]]:
+        """The batch's distinct rows with a new `msg_id`, and the seconds that the batch touches.
 
         They count as seen once the block has succeeded, so a replay gets the same rows again.
         """
+        second = second_number(F.col("ingest_ts"))
         with cached(batch.distinct()) as rows:
-            [(first_id, last_id)] = rows.agg(F.min("msg_id"), F.max("msg_id")).collect()
-            seen = self._numbers.read().where(F.col("msg_id").between(first_id, last_id))
+            times = covering_ranges(rows, second, width=60)
+            seen = self.table.read().where(touches(times, "ingest_second", "ingest_second"))
             with cached(rows.join(seen, "msg_id", "left_anti")) as new:
-                yield new
-                self._numbers.append(new)
+                yield new, times
+                stamped = new.withColumn("ingest_second", second)
+                self.table.append(stamped.sortWithinPartitions("ingest_second"))

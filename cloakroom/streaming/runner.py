@@ -1,6 +1,6 @@
 """Starting streams and catching them up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cloakroom.runtime.session import set_defaults
 from cloakroom.runtime.workspace import short_lived_folders
-from cloakroom.sources.tables import KeyedTable
+from cloakroom.sources.tables import KeyedTable, Table
 
 DEFAULT_INTERVAL = "2 seconds"
 
@@ -71,17 +71,30 @@ class StreamJob:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A written table and the job that keeps it up to date."""
+    """A written table and the job that keeps it up to date.
+
+    A row that fails the SQL condition `exists_if` takes its key back. `helpers` are the job's own.
+    """
 
     table: KeyedTable
     job: StreamJob
+    exists_if: str = "true"
+    helpers: Sequence[Table] = ()
+
+    def read(self) -> DataFrame:
+        return self.table.read().where(self.exists_if)
 
     def refresh(self) -> DataFrame:
         """Take in what has arrived since the saved progress, and return the table."""
         self.job.catch_up()
-        return self.table.read()
+        return self.read()
+
+    def compact(self) -> None:
+        """Merge the many small writes. The job can go on running meanwhile."""
+        for table in (self.table, *self.helpers):
+            table.compact()
 
 
-def batch_tag(batch_id: int) -> str:
-    """The tag for a write that must not be repeated when its micro-batch is replayed."""
-    return f"batch{batch_id}"
+def batch_note(batch_id: int) -> str:
+    """The note for a write that must not be repeated when its micro-batch is replayed."""
+    return f"batch {batch_id}"

@@ -1,5 +1,6 @@
 """The ingest: one lasting ID per person, and every message taking effect exactly once."""
 
+import json
 import logging
 from collections import Counter
 from dataclasses import replace
@@ -10,16 +11,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cloakroom.operators.records import accepted_records
+from cloakroom.plans.consistency.partial_writes import failed_write_impact
+from cloakroom.plans.history.compaction import compact_by_day
 from cloakroom.plans.intake.ingest import ingest_batch
 from cloakroom.plans.operations.batches import batch_metrics
+from cloakroom.plans.registry.loading import insert_if_absent
 from cloakroom.runtime.workspace import cached
-from cloakroom.schemas import MESSAGES, REGISTRY
+from cloakroom.schemas import BATCH_STAGES, MESSAGES, REGISTRY
 from cloakroom.sources.database import POSTGRESQL
-from cloakroom.sources.tables import PendingWrite, Table
+from cloakroom.sources.tables import PendingWrite
 from cloakroom.sources.topics import FolderTopic
+from cloakroom.streaming.ingest.drill import preregister_during_ingest, stream_attempt_log
 from cloakroom.streaming.ingest.job import (
     ingest_job,
-    log_batches,
     stream_ingest_anonymize,
     stream_ingest_three_stores,
 )
@@ -27,15 +31,18 @@ from cloakroom.streaming.runner import StreamJob
 from tests.brute_force import latest_colors
 from tests.odd_tables import ACCEPTED, TABLES, Record
 from tests.support import (
+    at,
     files_under,
     frame,
     mapping_of,
     message,
     patient_id,
     raw_message,
+    records_of,
     rows_of,
     ruin_rows,
     settings,
+    write_tables,
 )
 
 REGISTERED = {(name, dob): uuid for name, dob, uuid in TABLES["identity_registry"]}
@@ -124,10 +131,13 @@ def test_batch_boundaries_change_nothing(spark, stores, database, layout):
     )
 
 
-def test_folding_the_stores_in_mid_stream_changes_nothing(ingest, stores, monkeypatch):
-    monkeypatch.setattr(Table, "max_folders", 2)
+def test_compacting_the_stores_in_mid_stream_changes_nothing(ingest, stores):
     for start in range(5):
         ingest(*TABLES["patient_messages"][start::5])
+        if start == 3:
+            for table in stores.parquet_tables():
+                table.compact()
+            compact_by_day(stores.master)
     ids = ids_in(stores.registry.read())
     assert mapping_of(stores.public.read()) == latest_colors(ACCEPTED, ids)
     assert rows_of(stores.master.read().select(*Record._fields)) == Counter(ACCEPTED)
@@ -154,16 +164,60 @@ def test_empty_batches_and_redeliveries_write_nothing(ingest, tmp_path):
     assert files_under(tmp_path) == written
 
 
-def test_text_that_a_database_cannot_hold_is_quarantined(spark, stores, database):
+def test_a_database_stores_names_of_any_length(spark, stores, database):
     stores = stores.in_database(database)
-    longest = "\U00020bb7" * (stores.rules.max_name_bytes // 4)
-    sent = [message(1, longest, None), message(2, longest + "x", None), message(3, "Ada", "R\0d")]
-    messages = frame(spark, [*sent, message(4, "x" * 40_000, None, dob="")], MESSAGES)
-    ingest_batch(messages, stores)
-    assert public_colors_by_name(stores) == {longest: None, "Ada": "R\0d"}
-    reasons = mapping_of(stores.quarantine.read().select("msg_id", "reason"))
-    assert reasons == {2: "unstorable_text", 4: "invalid_dob"}
-    assert accepted_records(messages, POSTGRESQL.rules).isEmpty()
+    colors = {"\U00020bb7" * 2_500: None, "x" * 40_000: "Red", "x" * 40_001: "", "Ada": "R\0d"}
+    for first in (0, 10):
+        sent = [message(n, *person) for n, person in enumerate(colors.items(), start=first)]
+        ingest_batch(frame(spark, sent, MESSAGES), stores)
+    assert public_colors_by_name(stores) == colors
+    assert accepted_records(frame(spark, sent, MESSAGES), POSTGRESQL.rules).count() == 3
+
+
+@pytest.mark.parametrize("layout", ["parquet", "database"])
+def test_a_preregistration_between_lookup_and_append_wins(
+    spark, stores, database, topic, monkeypatch, layout
+):
+    stores = stores.in_database(database) if layout == "database" else stores
+    look_up, ada = stores.registry.entries_for, ("Ada", date(1990, 1, 2))
+
+    def look_up_and_preregister(records):
+        monkeypatch.undo()
+        entries = look_up(records)
+        insert_if_absent(stores.registry, frame(spark, [(*ada, patient_id(1))], REGISTRY))
+        return entries
+
+    monkeypatch.setattr(stores.registry, "entries_for", look_up_and_preregister)
+    topic.publish(frame(spark, [message(1, "Ada", "Red"), message(2, "Bo", "Teal")], MESSAGES))
+    query = ingest_job(topic.stream(), stores).start("0 seconds")
+    try:
+        query.processAllAvailable()
+        topic.publish(frame(spark, [message(3, "Ada", "Gold", seconds=1)], MESSAGES))
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    ids = ids_in(stores.registry.read())
+    stored_under = mapping_of(stores.master.read().select("msg_id", "uuid"))
+    assert stored_under == {1: patient_id(1), 2: ids["Bo", ada[1]], 3: ids[ada]}
+    assert public_colors_by_name(stores) == {"Ada": "Gold", "Bo": "Teal"}
+
+
+def test_loading_preregistrations_in_mid_batch_against_one_by_one_processing(spark, odd_dir):
+    proposed = {
+        (name, dob): uuid.lower()
+        for _, name, dob, uuid in sorted(TABLES["preregistrations"], reverse=True)
+        if None not in (name, dob, uuid) and len(uuid) == 36
+    }
+    n_records = Counter((record.name, record.dob) for record in ACCEPTED)
+    known = proposed | REGISTERED
+    ids = {person: person for person in n_records} | known
+    origins = dict.fromkeys(proposed, "preregistered") | dict.fromkeys(REGISTERED, "registry")
+    colors = latest_colors(ACCEPTED, ids)
+    assert rows_of(preregister_during_ingest(spark, odd_dir)) == Counter(
+        (*who, origins.get(who, "ingest"), known.get(who), n_records[who], colors.get(uuid))
+        for who, uuid in ids.items()
+    )
 
 
 def test_neither_the_public_files_nor_the_log_name_anyone(spark, ingest, stores, caplog):
@@ -176,7 +230,7 @@ def test_neither_the_public_files_nor_the_log_name_anyone(spark, ingest, stores,
     assert files.parquet(stores.public.path).columns == ["uuid", "favorite_color"]
 
 
-@pytest.mark.parametrize("broken_store", ["registry", "quarantine", "public", "master"])
+@pytest.mark.parametrize("broken_store", ["registry", "public", "latest", "quarantine", "master"])
 def test_a_failed_write_fails_its_batch_and_a_restart_mends_it(
     spark, stores, topic, monkeypatch, broken_store
 ):
@@ -205,23 +259,40 @@ def test_a_failed_write_fails_its_batch_and_a_restart_mends_it(
 
 
 def test_rows_recomputed_in_mid_batch_get_the_same_ids(spark, ingest, stores, monkeypatch):
-    register = stores.registry.append
+    commit = PendingWrite.commit
 
-    def register_and_lose_all_cached_rows(entries):
-        register(entries)
+    def commit_and_lose_all_cached_rows(write):
+        commit(write)
         spark.catalog.clearCache()
 
-    monkeypatch.setattr(stores.registry, "append", register_and_lose_all_cached_rows)
+    monkeypatch.setattr(PendingWrite, "commit", commit_and_lose_all_cached_rows)
     ingest(message(1, "Ada", "Red"), message(2, "Bo", "Teal"))
     assert public_colors_by_name(stores) == {"Ada": "Red", "Bo": "Teal"}
     assert ids_in(stores.master.read()) == ids_in(stores.registry.read())
 
 
-def test_a_batch_reads_no_audit_records_from_before_its_own(ingest, stores):
-    ingest(message(1, "Ada", "Red"))
+def test_a_batch_reads_no_old_receipts_despite_late_rows_and_far_apart_offsets(ingest, stores):
+    # Message numbers that differ by a multiple of 3 share a partition.
+    far, six_days = 3 * 2**40, 6 * 24 * 3600
+    ingest(message(1, "Ada", "Red"), message(far, "Bo", "Red"), raw_message(far + 3, None))
     ruin_rows(stores.master.path)
-    ingest(message(2, "Ada", "Teal", seconds=60))
-    assert public_colors_by_name(stores) == {"Ada": "Teal"}
+    ruin_rows(stores.quarantine.path)
+    report = ingest(
+        message(4, "Ada", "Teal", seconds=60),
+        message(7, "Cy", "Late", seconds=-six_days),
+        message(far + 6, "Bo", "Late", seconds=-six_days),
+    )
+    assert report.n_accepted == 3
+    assert public_colors_by_name(stores) == {"Ada": "Teal", "Bo": "Red", "Cy": "Late"}
+
+    ruin_rows(stores.latest.path)
+    ingest(message(10, "Bo", "On time", seconds=120))
+    assert public_colors_by_name(stores)["Bo"] == "On time"
+
+
+def test_a_record_counts_as_stored_once_the_public_store_shows_it(ingest, stores):
+    report = ingest(message(1, "Ada", "Red"))
+    assert stores.master.read().first().stored_ts == report.stage_ends["known_write"]
 
 
 def test_a_small_batch_runs_few_tasks_however_large_the_cluster(spark, topic, tmp_path):
@@ -246,10 +317,60 @@ def test_losing_the_checkpoint_repeats_nothing(spark, stores, topic, tmp_path):
     assert files_under(tmp_path) == written
 
 
-def test_the_ingests_own_log_feeds_the_batch_metrics(spark, stores, topic):
+def test_the_ingests_own_log_shows_a_failed_write_and_names_nobody(
+    spark, stores, topic, monkeypatch
+):
+    commit = PendingWrite.commit
+
+    def commit_or_fail(write):
+        if write.table is stores.public and stores.master.is_written():
+            raise OSError("no room for Ada, born 1990-01-02")
+        commit(write)
+
     for delivery in [message(1, "Ada", "Red")], [message(2, "Ada", "Teal"), message(3, "Bo", None)]:
         topic.publish(frame(spark, delivery, MESSAGES).coalesce(1))
-    file_by_file = replace(topic, files_per_batch=1).stream()
-    ingest_job(file_by_file, stores, on_batch=log_batches(stores)).catch_up()
-    metrics = batch_metrics(spark, stores.private_dir).where("seconds > 0").drop("seconds")
-    assert set(rows_of(metrics)) == {(0, 1, 1, 1, 1), (1, 1, 2, 2, 1)}
+    job = ingest_job(replace(topic, files_per_batch=1).stream(), stores, keep_log=True)
+    with monkeypatch.context() as outage, pytest.raises(StreamingQueryException, match="no room"):
+        outage.setattr(PendingWrite, "commit", commit_or_fail)
+        job.catch_up()
+    job.catch_up()
+
+    folders = f"{stores.private_dir},{Path(stores.public.path).parent}"
+    metrics = batch_metrics(spark, folders).where("seconds > 0").drop("seconds")
+    assert set(rows_of(metrics)) == {(0, 1, 1, 1, 1), (1, 2, 2, 2, 1)}
+    assert list(rows_of(failed_write_impact(spark, folders))) == [(1, "public_new", 2, 2, 0)]
+    logged = json.dumps(records_of(stores.batch_log.read()), default=str)
+    assert "Teal" in logged
+    assert "Ada" not in logged
+    assert "1990-01-02" not in logged
+
+
+def test_the_attempt_log_of_four_batches(spark, tmp_path):
+    hours, born = 3_600, date(1990, 1, 2)
+    crowd = [message(10 + n, f"Person {n % 7}", None, 0) for n in range(9)]
+    data_dir = write_tables(
+        tmp_path,
+        identity_registry=[("Ada", born, patient_id(1))],
+        patient_messages=[
+            message(1, "Ada", "Red", 13 * hours),
+            *crowd * 2,
+            raw_message(2, None),
+            message(3, "Ada", "Late", 7 * hours),
+        ],
+    )
+    log = records_of(stream_attempt_log(spark, data_dir).orderBy("start_ts"))
+    assert [tuple(attempt.values())[:6] for attempt in log] == [
+        (0, 1, None, 1, 0, 0),
+        (2, 1, "registry", None, None, None),
+        (2, 2, None, 9, 1, 7),
+        (3, 1, None, 1, 0, 0),
+    ]
+    first, failed, crowded, late = (json.loads(attempt["previews"] or "null") for attempt in log)
+    assert first == late == [{"uuid": patient_id(1), "favorite_color": "Red"}]
+    assert failed is None
+    assert [row["favorite_color"] for row in crowded] == [None] * 5
+    for attempt in log:
+        times = [attempt[f"{stage}_ts"] for stage in ["start", *BATCH_STAGES]]
+        n_reached = 6 if attempt["failed_target"] else 10
+        assert times == sorted(set(times[:n_reached])) + [None] * (10 - n_reached)
+        assert times[0] > at(0)

@@ -7,15 +7,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cloakroom.catalog import all_jobs
 from cloakroom.plans.intake.ingest import ingest_batch
+from cloakroom.plans.privacy.erasure import erase
 from cloakroom.schemas import MESSAGES
 from cloakroom.sources.inputs import stream_table
 from cloakroom.sources.tables import PendingWrite
 from cloakroom.streaming.live.delivery import stream_delivery_check
 from cloakroom.streaming.live.patients import stream_live_color_counts, stream_patient_sessions
-from cloakroom.streaming.live.retries import drop_retries
+from cloakroom.streaming.live.retries import drop_retries, stream_drop_retries
 from cloakroom.streaming.live.traffic import stream_minute_throughput
 from tests.odd_tables import TABLES
 from tests.support import (
@@ -25,6 +27,7 @@ from tests.support import (
     mapping_of,
     message,
     raw_message,
+    records_of,
     rows_of,
     ruin_rows,
     write_tables,
@@ -109,12 +112,36 @@ def test_a_verdict_improves_as_stored_twins_turn_up(spark, tmp_path):
     assert set(shared.iterdir()) == folders_before
 
 
-@pytest.mark.parametrize("job", [stream_patient_sessions, stream_delivery_check])
-def test_a_batch_reads_nothing_from_long_before_its_own_rows(spark, tmp_path, job):
-    output_dir = str(tmp_path / "output")
-    job(spark, write_tables(tmp_path / "data", master_records=[stored(1, 0)]), output_dir)
-    ruin_rows(output_dir)
-    job(spark, write_tables(tmp_path / "data", master_records=[stored(2, 7_200)]), output_dir)
+@pytest.mark.parametrize(
+    "job", [stream_patient_sessions, stream_delivery_check, stream_drop_retries]
+)
+def test_a_batch_reads_nothing_from_between_its_late_and_its_timely_rows(spark, tmp_path, job):
+    def deliver(*times):
+        tables = {
+            "master_records": [stored(seconds, seconds) for seconds in times],
+            "patient_messages": [raw_message(seconds, b"a", seconds) for seconds in times],
+        }
+        job(spark, write_tables(tmp_path / "data", **tables), str(tmp_path / "output"))
+
+    deliver(0)
+    ruin_rows(tmp_path / "output")
+    deliver(7_200, -6 * 24 * 3_600)
+
+
+def test_live_tables_ignore_a_failed_batch_and_an_erased_patient(spark, stores, tmp_path):
+    ingest_batch(frame(spark, [message(1, "Ada", "Red"), message(2, "Bo", None)], MESSAGES), stores)
+    erase(stores, frame(spark, [ADA], "name string, dob date"))
+    [record] = records_of(stores.master.read())
+    unfinished = {"msg_id": F.lit(3).cast("bigint"), "uuid": F.lit("id"), "name": F.lit("Cy")}
+    stores.master.prepare(stores.master.read().withColumns(unfinished))
+
+    sends = [("Ada", ADA[1], "Red"), ("Bo", ADA[1], None), ("Cy", ADA[1], None)]
+    sent = [(number, 0, record["stored_ts"], *send) for number, send in enumerate(sends)]
+    data_dir = f"{stores.private_dir},{write_tables(tmp_path / 'data', sent_records=sent)}"
+    assert mapping_of(stream_live_color_counts(spark, data_dir)) == {None: 1}
+    assert [row[0] for row in rows_of(stream_patient_sessions(spark, data_dir))] == [record["uuid"]]
+    verdicts = mapping_of(stream_delivery_check(spark, data_dir).drop("delay_us"))
+    assert verdicts == {0: "missing", 1: "on_time", 2: "missing"}
 
 
 def test_following_the_ingests_own_audit_store(spark, stores, tmp_path):

@@ -1,8 +1,10 @@
 from collections import Counter
 from datetime import date
+from inspect import signature
 
 import pytest
 
+from cloakroom.loadtest import timing
 from cloakroom.loadtest.end_to_end import load_test_round_trip, probe_ingest
 from cloakroom.loadtest.loads import generate_load_records, split_records_in_half
 from cloakroom.loadtest.timing import load_test_timed
@@ -68,6 +70,21 @@ def test_the_timed_load_stores_everything_and_adds_up(spark, odd_dir, min_record
     assert result["records_per_minute"] == pytest.approx(60 * result["n_sent"] / seconds)
     assert 0 < result["p50_delay_seconds"] <= result["max_delay_seconds"] <= seconds
 
+    registered = {(name, dob) for name, dob, _ in TABLES["identity_registry"]}
+    n_varied = result["n_new_people"] - len({person for _, _, person, _ in VALID} - registered)
+    assert n_varied == 0 if n_passes == 1 else n_varied > 20
+
+
+def test_a_short_load_cannot_pass_however_fast_it_is(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(timing, "ACCEPTANCE_SECONDS", 3_600)
+    monkeypatch.setattr(timing, "LATENCY_SECONDS", 3_600)
+    verdicts = ["is_full_volume", "latency_met", "sent_and_settled_in_time"]
+    assert signature(load_test_timed).parameters["min_records"].default == 1_000_000
+    for full_volume, passes in (len(SENT) + 1, False), (len(SENT), True):
+        monkeypatch.setattr(timing, "RECORDS_PER_MINUTE", full_volume)
+        result = load_test_timed(spark, odd_dir, min_records=0).select(*verdicts)
+        assert list(result.first()) == [passes] * 3
+
 
 def test_a_probe_tells_a_working_ingest_from_a_dead_one(spark, stores, tmp_path):
     class IngestedTopic(FolderTopic):

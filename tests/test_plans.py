@@ -3,22 +3,26 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cloakroom.loadtest.acceptance import load_test_acceptance
 from cloakroom.plans.consistency.keys import check_primary_keys
+from cloakroom.plans.history.compaction import compact_by_day
 from cloakroom.plans.history.snapshots import snapshot_as_of, snapshot_diff
+from cloakroom.plans.history.versions import build_versions
 from cloakroom.plans.linkage.duplicates import near_duplicate_identities
 from cloakroom.plans.operations.topic import topic_offset_audit
 from cloakroom.plans.privacy.releases import preview_public_json, public_color_counts
 from cloakroom.plans.registry.lookups import lookup_identities
-from tests.support import settings
+from cloakroom.sources.inputs import read_table
+from tests.support import rows_of, ruin_rows, settings
 
 
 @pytest.fixture
 def plan_of(spark, odd_dir, capsys):
-    def explain(job):
+    def explain(job, data_dir=odd_dir):
         with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
-            job(spark, odd_dir).explain()
+            job(spark, data_dir).explain()
         return capsys.readouterr().out
 
     return explain
@@ -33,13 +37,35 @@ def test_the_offset_audit_reads_no_payloads(plan_of):
 
 
 @pytest.mark.parametrize("job", [snapshot_as_of, snapshot_diff])
-def test_snapshots_filter_at_the_scan_and_reduce_before_their_one_shuffle(plan_of, job):
+def test_snapshots_reduce_before_their_one_shuffle(plan_of, job):
     plan = plan_of(job)
-    assert re.search(r"PushedFilters: \[[^]]*LessThanOrEqual\(ingest_ts", plan)
     assert plan.count("Exchange") == 1
     assert "partial_max" in plan
 
 
+def test_a_snapshot_of_a_store_skips_later_days_and_appends(spark, odd_dir, stores, plan_of):
+    records = read_table(spark, odd_dir, "master_records")
+    stores.take_over(master_records=records)
+    compact_by_day(stores.master)
+    stores.take_over(master_records=records.where("ingest_ts > '2024-01-20'"))
+    by_day, appended = stores.master.current_folders()
+    ruin_rows(f"{by_day}/ingest_date=2024-01-22")
+    ruin_rows(appended)
+    plan = plan_of(snapshot_as_of, stores.private_dir)
+    assert re.search(r"PartitionFilters: \[[^]]*ingest_date#\d+ <= 2024-01-15", plan)
+    from_store = rows_of(snapshot_as_of(spark, stores.private_dir))
+    assert from_store == rows_of(snapshot_as_of(spark, odd_dir))
+
+
+@pytest.mark.parametrize(("uuid", "n_scans"), [("msg_id", 1), ("msg_id % 50 DIV 49", 2)])
+def test_the_history_scans_once_and_once_more_for_hot_ids(sample_dir, plan_of, uuid, n_scans):
+    def versions(spark, data_dir):
+        master = read_table(spark, data_dir, "master_records")
+        return build_versions(master.withColumn("uuid", F.expr(uuid).cast("string")))
+
+    assert plan_of(versions, sample_dir).count("FileScan") == n_scans
+
+
 def test_the_preview_does_not_sort_the_store(plan_of):
     assert "TakeOrderedAndProject" in plan_of(preview_public_json)
 

@@ -2,17 +2,18 @@
 
 from collections import Counter
 from datetime import UTC, date
+from unittest.mock import MagicMock
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from cloakroom.operators.records import decode
-from cloakroom.schemas import CONTENT, PUBLIC, REGISTRY
+from cloakroom.schemas import CONTENT, MESSAGES, PUBLIC, REGISTRY
 from cloakroom.sources.database import POSTGRESQL, Database, MissingSettings
 from cloakroom.sources.database_stores import DatabasePublicStore, DatabaseRegistry
 from cloakroom.sources.exports import read_csv, read_json_lines, write_csv, write_json_lines
 from cloakroom.sources.inputs import read_table
+from cloakroom.sources.tables import ConflictingWrite
 from cloakroom.sources.topics import FolderTopic, KafkaTopic, as_messages, deliveries, from_kafka
 from tests.odd_tables import COLORS, DATES, NAMES
 from tests.support import at, frame, mapping_of, patient_id, rows_of
@@ -54,10 +55,36 @@ def test_kafka_deliveries_are_numbered_by_their_place(spark):
     )
 
 
-def test_kafka_is_read_from_the_oldest_message(spark):
-    options = KafkaTopic(spark, "broker:9092", "patients", options={"a": "b"}).read_options()
-    assert options["startingOffsets"] == "earliest"
-    assert (options["subscribe"], options["a"]) == ("patients", "b")
+@pytest.mark.parametrize(("method", "entry_point"), [("read", "read"), ("stream", "readStream")])
+def test_kafka_is_read_from_the_oldest_message(spark, method, entry_point):
+    session = MagicMock(sparkContext=spark.sparkContext)
+    reader = getattr(session, entry_point)
+    reader.format.return_value = reader.options.return_value = reader.option.return_value = reader
+    columns = "partition int, offset long, timestamp timestamp, value binary"
+    reader.load.return_value = frame(spark, [(3, 0, None, b"{}")], columns)
+    topic = KafkaTopic(session, "broker:9092", "patients", 500, options={"a": "b"})
+    assert mapping_of(getattr(topic, method)().select("msg_id", "payload")) == {3: b"{}"}
+    reader.format.assert_called_once_with("kafka")
+    assert reader.options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "patients",
+        "startingOffsets": "earliest",
+        "minPartitions": "4",
+        "a": "b",
+    }
+    limits = [call.args for call in reader.option.call_args_list]
+    assert limits == ([("maxOffsetsPerTrigger", 500)] if method == "stream" else [])
+
+
+def test_kafka_is_sent_only_the_payloads(spark):
+    messages = MagicMock()
+    KafkaTopic(spark, "broker:9092", "patients").publish(messages)
+    assert frame(spark, [], MESSAGES).select(*messages.select.call_args.args).columns == ["value"]
+    choose_format = messages.select.return_value.write.format
+    choose_format.assert_called_once_with("kafka")
+    options = choose_format.return_value.options
+    options.assert_called_once_with(topic="patients", **{"kafka.bootstrap.servers": "broker:9092"})
+    options.return_value.save.assert_called_once_with()
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -78,7 +105,7 @@ def test_the_database_registry_matches_exactly(spark, database):
     people = [(name, dob) for name in NAMES for dob in DATES]
     entries = [(*person, patient_id(number)) for number, person in enumerate(people)]
     for _ in range(2):
-        DatabaseRegistry(database).append(frame(spark, entries, REGISTRY))
+        DatabaseRegistry(database).append(frame(spark, entries + entries[:9], REGISTRY))
     registry = DatabaseRegistry(database)
     assert rows_of(registry.read()) == Counter(entries)
 
@@ -91,7 +118,7 @@ def test_the_database_refuses_a_second_id_for_a_person(spark, database):
     ada, bo = ("Ada", date(1990, 1, 2)), ("Bo", date(1990, 1, 2))
     registry = DatabaseRegistry(database)
     registry.append(frame(spark, [(*ada, patient_id(1))], REGISTRY))
-    with pytest.raises(Py4JJavaError, match="duplicate key"):
+    with pytest.raises(ConflictingWrite):
         registry.append(frame(spark, [(*bo, patient_id(2)), (*ada, patient_id(3))], REGISTRY))
     assert list(rows_of(registry.read())) == [(*ada, patient_id(1))]
 
@@ -100,9 +127,10 @@ def test_the_database_public_store_overwrites_by_id(spark, database):
     public = DatabasePublicStore(database)
     first = {patient_id(number): color for number, color in enumerate(COLORS)}
     second = {patient_id(number): color for number, color in enumerate(COLORS, start=3)}
-    for rows in (first, second):
-        public.upsert(frame(spark, rows.items(), PUBLIC))
-    assert mapping_of(public.read()) == first | second
+    third = {uuid: {None: "", "": None}.get(color, f"{color} ") for uuid, color in second.items()}
+    for rows in (first, second, third):
+        public.upsert(frame(spark, [*rows.items()] * 2, PUBLIC))
+        assert mapping_of(public.read()) == first | rows
 
 
 def test_table_names_cannot_carry_sql(database):

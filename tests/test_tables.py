@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from cloakroom.runtime.files import OwnFolder
 from cloakroom.sources.stores import Stores
 from cloakroom.sources.tables import ConflictingWrite, KeyedTable, Table
-from tests.support import frame, mapping_of, rows_of
+from tests.support import files_under, frame, mapping_of, rows_of
 
 SCHEMA = "key string, value int"
 
@@ -34,6 +35,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
     broken = table.read().withColumn("value", F.raise_error("disk full").cast("int"))
     with pytest.raises(Exception, match="disk full"):
         table.replace(broken)
+    with table.prepare(rows(("never committed", 3))):
+        assert len(files_under(table.path)) == 2
+    assert len(files_under(table.path)) == 1
     table.append(rows(("b", 2)))
     assert mapping_of(table.read()) == {"a": 1, "b": 2}
 
@@ -48,38 +52,79 @@ def test_a_read_keeps_its_content_through_later_writes(table, rows):
 
 
 def test_an_overtaken_write_fails_instead_of_hiding_the_other(spark, table, rows):
-    slow = table.prepare_replacement(rows(("a", 1)))
+    slow = table.prepare(rows(("a", 1)), replaces=True)
     Table(spark, table.path, SCHEMA).append(rows(("b", 2)))
     with pytest.raises(ConflictingWrite):
         slow.commit()
     assert mapping_of(table.read()) == {"b": 2}
 
 
-def test_small_appends_are_folded_together(table, rows):
-    table.max_folders = 3
-    for number in range(9):
-        table.append(rows(("a", number % 2)), tag=f"batch{number}")
-    assert rows_of(table.read()) == Counter({("a", 0): 5, ("a", 1): 4})
-    assert len(table.current_folders()) <= 3
-    assert table.last_tag() == "batch8"
+def test_a_write_is_judged_from_the_read_that_it_depends_on(spark, table, rows):
+    number = table.next_number()
+    Table(spark, table.path, SCHEMA).append(rows(("a", 1)))
+    with pytest.raises(ConflictingWrite):
+        table.append(rows(("a", 2)), number=number)
+    assert mapping_of(table.read()) == {"a": 1}
+
+
+@pytest.mark.parametrize("is_mounted", [False, True])
+def test_only_one_folder_can_take_a_name(spark, tmp_path, is_mounted):
+    link = "fs.viewfs.mounttable.claims.link./in"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    root = "viewfs://claims/in" if is_mounted else str(tmp_path)
+    first, second = OwnFolder(spark, root, "first"), OwnFolder(spark, root, "second")
+    first.write_text("owner", "first")
+    second.write_text("owner", "second")
+    assert (first.move_to(f"{root}/taken"), second.move_to(f"{root}/taken")) == (True, False)
+    assert (first.names(), first.read_text("owner")) == (["owner"], "first")
+
+
+def test_a_held_read_survives_sixty_appends_and_a_compaction(table, rows):
+    table.append(rows(("a", 1)))
+    held, written, more = table.read(), files_under(table.path), rows(("b", 2))
+    for number in range(60):
+        table.append(more, note=f"batch {number}")
+    table.compact()
+    assert mapping_of(held) == {"a": 1}
+    assert files_under(table.path).items() > written.items()
+    assert rows_of(table.read()) == Counter({("a", 1): 1, ("b", 2): 60})
+    assert (len(table.current_folders()), table.last_note()) == (1, "batch 59")
 
 
-def test_upserts_and_deletes_survive_folding(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], exists_if="value > 0")
-    table.max_folders = 4
+def test_upserts_go_on_during_a_compaction(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     expected = {}
-    large_start = {f"key {number}": 1 + number for number in range(2_000)}
-    steps = [large_start, {"key 1": 0}, {None: 1}, {None: 2, "key 2": 0}, {"key 3": 9}]
-    for changes in [*steps, {"key 2": 5}, {None: 0}, {"key 4": 0}]:
+
+    def upsert(changes):
         table.upsert(rows(*changes.items()))
-        expected = {key: value for key, value in (expected | changes).items() if value}
+        expected.update(changes)
         assert mapping_of(table.read()) == expected
+        assert mapping_of(table.rows_for(rows(("a", 0)).drop("value"), F.lit(True))) == {
+            "a": expected["a"]
+        }
+
+    upsert({"a": 1, "b": 1, "c": 1})
+    upsert({"b": 2, None: 2})
+    with table.prepare_rewrite(table.read(), table.next_number()) as compaction:
+        upsert({"a": 3, None: 3})
+        compaction.commit()
+    upsert({None: None, "d": 4})
+    assert len(table.current_folders()) == 3
 
     table.compact()
     [folder] = table.current_folders()
     assert mapping_of(spark.read.parquet(folder)) == expected
 
 
+def test_a_compaction_cannot_bring_back_deleted_rows(table, rows):
+    table.append(rows(("a", 1), ("b", 2)))
+    with table.prepare_rewrite(table.read(), table.next_number()) as compaction:
+        table.delete(rows(("a", 1)))
+        with pytest.raises(ConflictingWrite):
+            compaction.commit()
+    assert mapping_of(table.read()) == {"b": 2}
+
+
 def test_purge_removes_only_what_this_run_wrote(spark, table, rows):
     Table(spark, table.path, SCHEMA).append(rows(("from an earlier run", 1)))
     table.append(rows(("from this run", 2)))

@@ -7,17 +7,22 @@ from pathlib import Path
 
 import pytest
 
+from cloakroom.operators.records import Rules
 from cloakroom.plans.consistency.public_store import repair_public, repair_public_store
 from cloakroom.plans.history.compaction import RecordsLost, compact_by_day, compact_master_store
 from cloakroom.plans.history.retention import retained_records
 from cloakroom.plans.history.snapshots import A_WEEK_LATER, MID_JANUARY, snapshot
 from cloakroom.plans.history.versions import build_versions, merge_versions, open_history
-from cloakroom.plans.intake.backfill import backfill_public_store, replay_quarantine
+from cloakroom.plans.intake.backfill import (
+    backfill_public_store,
+    recover_quarantined,
+    replay_quarantine,
+)
 from cloakroom.plans.intake.ingest import ingest_batch
 from cloakroom.plans.intake.messages import sort_out_messages
 from cloakroom.plans.intake.resolution import upsert_known_patients
 from cloakroom.plans.linkage.persons import merge_duplicate_ids
-from cloakroom.plans.privacy.erasure import erase, erase_patients
+from cloakroom.plans.privacy.erasure import erase, erase_patients, erase_quarantined_messages
 from cloakroom.plans.privacy.leaks import redact
 from cloakroom.plans.privacy.releases import rekey_public_release
 from cloakroom.plans.registry.loading import preregister_identities, rebuild_registry
@@ -26,7 +31,39 @@ from cloakroom.sources.inputs import read_table
 from cloakroom.sources.stores import Stores
 from cloakroom.sources.tables import PendingWrite, Table
 from tests.odd_tables import ACCEPTED, TABLES, Record
-from tests.support import files_under, frame, mapping_of, message, patient_id, records_of, rows_of
+from tests.support import (
+    at,
+    files_under,
+    frame,
+    mapping_of,
+    message,
+    patient_id,
+    raw_message,
+    records_of,
+    rows_of,
+    write_tables,
+)
+
+# Made-up rejected messages. Ada, born on 2 January 1990, asks for erasure.
+REJECTS_ABOUT_ADA = [
+    message(1, "Ada", "x" * 16),
+    message(2, "Ada", "Red", dob="01/02/1990"),
+    message(3, "Ada", "Red", dob="02.01.1990"),
+    message(4, "Ada", "Red", dob=19900102),
+    message(5, "Ada", "Red", dob="2 Jan 1990"),
+    message(6, "Ada", "Red", dob=None),
+    raw_message(7, b'{"name": "\\u0041da", "DOB": "1990-01-02", "favorite_color": "\xff'),
+    raw_message(8, b'{"name":"Ada","DOB":"19'),
+]
+REJECTS_ABOUT_OTHERS = [
+    message(11, "Ada", "x" * 16, dob="1990-02-01"),
+    message(12, "Ada", "Red", dob="12/31/1970"),
+    message(13, "Bo", "Red", dob="01/02/1990"),
+    message(14, "Bo", "Red", dob="unknown"),
+    message(15, None, "Red"),
+    raw_message(16, b'{"name": "Ada", "DOB": "1970-12-31"'),
+    raw_message(17, None),
+]
 
 
 @pytest.mark.parametrize(
@@ -90,7 +127,7 @@ def test_a_compaction_that_loses_records_is_not_put_in_use(spark, tmp_path, monk
     read = PendingWrite.read
     monkeypatch.setattr(PendingWrite, "read", lambda write: read(write).where("msg_id <> 0"))
     with pytest.raises(RecordsLost):
-        compact_by_day(frame(spark, TABLES["master_records"], MASTER), table)
+        compact_by_day(table, frame(spark, TABLES["master_records"], MASTER))
     assert not table.is_written()
 
 
@@ -118,7 +155,7 @@ def test_an_interrupted_erasure_can_be_finished_and_lasts(spark, stores, tmp_pat
     ada = frame(spark, [("Ada", date(1990, 1, 2))], "name string, dob date")
     ingest_batch(messages, stores)
 
-    def refuse(rows):
+    def refuse(rows, number):
         raise OSError("store out of reach")
 
     with monkeypatch.context() as outage, pytest.raises(OSError, match="out of reach"):
@@ -131,6 +168,34 @@ def test_an_interrupted_erasure_can_be_finished_and_lasts(spark, stores, tmp_pat
     assert not any(b"Ada" in path.read_bytes() for path in files_under(tmp_path))
 
 
+def test_a_replay_cannot_bring_an_erased_person_back(spark, stores):
+    sent = [message(20, "Ada", "Red"), *REJECTS_ABOUT_ADA, *REJECTS_ABOUT_OTHERS]
+    ingest_batch(frame(spark, sent, MESSAGES), stores)
+    erase(stores, frame(spark, [("Ada", date(1990, 1, 2))], "name string, dob date"))
+    ingest_batch(frame(spark, sent, MESSAGES), stores)
+    recover_quarantined(stores, Rules(30, ("yyyy-MM-dd", "MM/dd/yyyy", "dd.MM.yyyy", "yyyyMMdd")))
+
+    others = {("Ada", date(1990, 2, 1)), ("Ada", date(1970, 12, 31)), ("Bo", date(1990, 1, 2))}
+    for store in stores.registry, stores.master:
+        assert rows_of(store.read().select("name", "dob")) == Counter(others)
+    assert stores.public.read().count() == stores.latest.read().count() == 3
+    assert set(mapping_of(stores.quarantine.read().select("msg_id", "reason"))) == {14, 15, 16, 17}
+
+
+def test_erasure_finds_rejects_under_any_spelling_or_stored_number(spark, tmp_path):
+    born = date(1990, 1, 2)
+    indirect = [message(21, "A. Park", "Red", dob=""), raw_message(22, b"")]
+    data_dir = write_tables(
+        tmp_path,
+        identity_registry=[("Ada", born, patient_id(1)), ("A. Park", born, patient_id(1))],
+        master_records=[(22, at(0), at(0), 0, patient_id(1), "Ada", born, None)],
+        access_requests=[(1, at(0), 1, "erase", "Ada", born, None)],
+        patient_messages=2 * [*REJECTS_ABOUT_ADA, *REJECTS_ABOUT_OTHERS, *indirect],
+    )
+    removed = mapping_of(erase_quarantined_messages(spark, data_dir).select("msg_id", "reason"))
+    assert removed.keys() == {1, 2, 3, 4, 5, 6, 7, 8, 21, 22}
+
+
 def test_erasure_and_repair_reach_a_database(spark, stores, database):
     stores = stores.in_database(database)
     sent = [message(1, "Ada", "Red"), message(2, "Bo", "Teal")]
