@@ -8,7 +8,7 @@ share of its nodes per pass whatever the length of its chains (Lacki, Mirrokni a
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,27 +25,32 @@ EDGES_PER_TASK = 1_000_000
 _MIN_EDGES_PER_TASK = 10_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame,
+    edges_per_task: int = EDGES_PER_TASK,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Label every `node` of an undirected graph with its `component`, one of that one's nodes.
 
-    `edges` has two string columns without nulls. Loops and repeated edges are allowed.
+    `edges` has two string columns without nulls. Loops and repeated edges are allowed. `keep`
+    writes each pass's tables.
     """
     n_cores = core_count(edges.sparkSession)
     # A node is seen at most once per task, which bounds this window.
     own_piece_first = Window.partitionBy("node").orderBy(F.desc("is_home"), "piece")
-    edges = materialize(edges.toDF("a", "b").distinct())
+    edges = keep(edges.toDF("a", "b").distinct())
     layers: list[DataFrame] = []
     while n_edges := edges.count():
         n_busy = min(math.ceil(n_edges / _MIN_EDGES_PER_TASK), n_cores) if layers else n_cores
         n_tasks = max(math.ceil(n_edges / edges_per_task), n_busy)
-        sightings = materialize(
+        sightings = keep(
             _local_pieces(edges, n_tasks, seed=len(layers))
             .withColumn("component", F.first("piece").over(own_piece_first))
             .withColumn("rank", F.row_number().over(own_piece_first))
         )
         layers.append(sightings.where(F.col("rank") == 1).select("node", "component"))
         met = F.col("component"), F.col("piece")
-        edges = materialize(
+        edges = keep(
             sightings.where(met[0] != met[1])
             .select(F.least(*met).alias("a"), F.greatest(*met).alias("b"))
             .distinct()
@@ -54,7 +59,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     labels = layers.pop() if layers else edges.toDF("node", "component")
     for layer in reversed(layers):
         relabelled = lookup_join(layer, labels.toDF("component", "merged_into"), ["component"])
-        labels = materialize(
+        labels = keep(
             relabelled.select("node", F.coalesce("merged_into", "component").alias("component"))
         )
     return labels

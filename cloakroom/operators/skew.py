@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.runtime.sizes import fits_broadcast, shuffle_partitions
+from cloakroom.runtime.sizes import core_count, fits_broadcast, shuffle_partitions
 from cloakroom.runtime.workspace import materialize
 
 # The fewest and the most counters per sketch. With the fewest, a share is off by at most 0.022%.
@@ -37,9 +37,12 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     n_top = min(math.ceil(2 / min_share), _MAX_COUNTERS)
     top = F.call_function("approx_top_k_estimate", merged, F.lit(n_top))
     # The constant key makes empty input give no row; combining no sketches at all is an error.
-    total = sketches.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("n_rows").alias("n_rows"))
     return (
-        total.select("n_rows", F.inline("top"))
+        sketches.coalesce(core_count(rows.sparkSession))
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("n_rows").alias("n_rows"))
+        .coalesce(1)
+        .select("n_rows", F.inline("top"))
         .select("item", "count", F.col("count") / F.col("n_rows"))
         .toDF("value", "approx_rows", "share")
         .where(F.col("share") >= min_share)
