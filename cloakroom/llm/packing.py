@@ -4,7 +4,6 @@ Each task tokenizes its documents and packs them a few hundred sequences at a ti
 for about 1% of padding, so nothing is shuffled and no source or group of copies can crowd a task.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 
 from cloakroom.llm.differencing import fill_windows
 from cloakroom.llm.support.blocks import packed
+from cloakroom.llm.support.frames import in_few_tasks
 from cloakroom.llm.support.words import bounds_of, ranges, text_runs
 from cloakroom.llm.tokenizing import TextEncoder, read_definition
-from cloakroom.runtime.sizes import estimated_bytes
 
 ID_BYTES = 4
 
@@ -25,8 +24,6 @@ _SEQUENCES = (
     "pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>"
 )
 
-# Each task leaves up to one sequence unfilled, so none gets less input than this.
-_MIN_TASK_BYTES = 1024 * 1024
 _PACKED_TEXT_BYTES = 4 * 1024 * 1024
 
 
@@ -62,13 +59,10 @@ def pack_documents(
                 doc_tokens = np.diff(bounds) + 1
                 yield _pack_run(batch["doc_id"][run], ids, doc_tokens, capacity, padding_id)
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    max_tasks = min(math.ceil((estimated_bytes(texts) + 1) / _MIN_TASK_BYTES), 2**31 - 1)
-    sequences = (
-        texts.coalesce(max_tasks)
-        .sortWithinPartitions(F.xxhash64("doc_id"), "text")
-        .mapInArrow(pack, _SEQUENCES)
-    )
+    # Each task leaves up to one sequence unfilled, so none should be tiny.
+    texts = in_few_tasks(documents.select(F.col("doc_id").cast("long"), "text"))
+    in_order = texts.sortWithinPartitions(F.xxhash64("doc_id"), "text")
+    sequences = in_order.mapInArrow(pack, _SEQUENCES)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 

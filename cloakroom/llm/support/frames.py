@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cloakroom.llm.support.words import RUN_BYTES
 from cloakroom.runtime.session import set_defaults
-from cloakroom.runtime.sizes import spread
+from cloakroom.runtime.sizes import core_count, input_bytes, spread
 from cloakroom.runtime.workspace import new_folder, short_lived_folders
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -20,6 +20,9 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+_MIN_TASK_BYTES = 1024 * 1024
+_MIN_TASKS_PER_CORE = 3
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -38,6 +41,15 @@ def laid_out(documents: DataFrame) -> DataFrame:
     return spread(documents)
 
 
+def in_few_tasks(rows: DataFrame, min_tasks: int = 1) -> DataFrame:
+    """Merge partitions beyond `min_tasks` until each has a megabyte of the input behind it.
+
+    A large input is left as it is. A small one is not cut into a task and a file for each of a
+    large cluster's shuffle partitions.
+    """
+    return rows.coalesce(min(max(input_bytes(rows) // _MIN_TASK_BYTES, min_tasks), 2**31 - 1))
+
+
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows to a shared table and read them from there, which survives lost executors.
 
@@ -45,6 +57,7 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "corpus")
+    rows = in_few_tasks(rows, _MIN_TASKS_PER_CORE * core_count(spark))
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

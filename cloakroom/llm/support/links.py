@@ -76,9 +76,8 @@ def classify(items: DataFrame, tallies: DataFrame) -> DataFrame:
     """
     tallies = stored(tallies)
     forest = tallies.where(F.col("item") != F.col("root"))
-    components = connected_components(
-        forest.select(F.col("item").cast("string"), F.col("root").cast("string"))
-    ).select(F.col("node").cast("long").alias("item"), F.col("component").cast("long"))
+    labels = connected_components(forest.selectExpr("string(item)", "string(root)"), keep=stored)
+    components = labels.selectExpr("bigint(node) AS item", "bigint(component) AS component")
     to_others = tallies.groupBy("item").agg(F.sum("n_links").alias("to_others"))
     members = stored(
         items.join(components, "item", "left")

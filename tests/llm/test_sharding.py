@@ -42,7 +42,7 @@ def test_a_trillion_rows_do_not_overflow(spark):
 
 
 def test_shards_are_even_gapless_and_computable(spark, tmp_path):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 40}):
         sharded = shard_documents(with_clashing_columns(documents(spark, ROWS), "slot"), 7)
     computed = row_number_at(F.col("shard"), F.col("slot"), len(ROWS), 7)
     records = records_of(sharded.withColumn("computed", computed))
