@@ -38,7 +38,7 @@ from cloakroom.llm.support.blocks import (
     word_runs,
     words_in,
 )
-from cloakroom.llm.support.frames import carrying, restored, stored_result
+from cloakroom.llm.support.frames import carrying, restored, stored, stored_result
 from cloakroom.llm.support.words import Words, window_hashes, window_starts
 from cloakroom.operators.skew import lookup_join
 
@@ -84,11 +84,15 @@ def remove_repeated_passages(
         runs = word_runs(known, document)
         edges = _repeated_edges(runs, window, bucket_count(known, text_bytes_per_bucket))
         paths = join_replies(runs, edges, lambda run, found: _compact(run, found, window), _PATHS)
-        sources = paths.groupBy("spelling").agg(F.min("first").alias("source"))
+        firsts = stored(paths.groupBy("spelling").agg(F.min("first").alias("source")))
+        # A common passage has many walks, so these stay with their run and out of this join.
+        sources = lookup_join(paths.select("run", "spelling"), firsts, ["spelling"])
+        sources = sources.selectExpr("run AS of_run", "spelling AS of_spelling", "source")
         return (
-            lookup_join(paths.drop("first"), sources, ["spelling"])
+            paths.drop("first")
             .groupBy("run")
-            .applyInArrow(lambda found: _spans(found, window), _LOSSES)
+            .cogroup(sources.groupBy("of_run"))
+            .applyInArrow(lambda walked, found: _spans(walked, found, window), _LOSSES)
             .dropDuplicates(["document"])
         )
 
@@ -208,13 +212,14 @@ def _spell(words: Words, starts: np.ndarray, stops: np.ndarray) -> pa.BinaryArra
     return pa.array([hashlib.sha256(text[a:b]).digest() for a, b in spans], pa.binary())
 
 
-def _spans(paths: pa.Table, window: int) -> pa.Table:
+def _spans(paths: pa.Table, sources: pa.Table, window: int) -> pa.Table:
     """The spans that each document loses. Paths that also adjoin in the source become one."""
+    paths, sources = paths.sort_by("spelling"), sources.sort_by("of_spelling")
     lists = paths["walks"].combine_chunks()
     walks, path = lists.flatten(), lists.value_parent_indices().to_numpy()
     documents, owners, starts = walks.flatten()
     source_ids, source_starts = (
-        field.to_numpy()[path] for field in paths["source"].combine_chunks().flatten()
+        field.to_numpy()[path] for field in sources["source"].combine_chunks().flatten()
     )
     owners, starts = owners.to_numpy(), starts.to_numpy()
     order = np.lexsort([starts, owners])
