@@ -41,14 +41,14 @@ from cloakroom.operators.skew import lookup_join
 # in single precision, so all tasks agree on which blocks of a pair are in range.
 _RESOLUTION = 1024
 
-_ROWS_PER_PRODUCT = 128
+_ROWS_PER_PRODUCT = 32
 _PAIRS_PER_CHECK = 4096
 
 _PLACEMENT = "point binary, cells array<struct<block long, cell long, is_home boolean>>"
 
 
 def link_embeddings(
-    embeddings: DataFrame, threshold: float = 0.9, block_size: int = 8, part_size: int = 4096
+    embeddings: DataFrame, threshold: float = 0.9, block_size: int = 8, part_size: int = 16_384
 ) -> DataFrame:
     """Add `n_links`, `component_id` and `kept` to rows of `vec_id`, `embedding`.
 
