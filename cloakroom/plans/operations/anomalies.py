@@ -8,8 +8,10 @@ for so few observations, and more if the metric usually scatters more.
 """
 
 import math
+from functools import reduce
+from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cloakroom.functions.times import MICROS_PER_SECOND, second_number, second_start
@@ -18,6 +20,7 @@ from cloakroom.plans.operations.latency import record_delays
 from cloakroom.runtime.workspace import materialize
 from cloakroom.sources.inputs import read_table
 
+_NORMAL = NormalDist()
 _HOUR_SECONDS = 3600
 _WEEK_HOURS = 7 * 24
 
@@ -27,8 +30,8 @@ _LONGEST_PAUSE_HOURS = 72
 # However many observations there are, 5% counts as a metric's ordinary variation.
 _MIN_VARIATION = 0.05
 
-# The usual scatter is read off this quantile of the departures, here also in standard deviations.
-_SCATTER_QUANTILE, _NORMAL_AT_QUANTILE = 0.85, 1.036
+# Counts scatter further up than down, so their usual scatter is read off an upper quantile.
+_SCATTER_QUANTILE = 0.85
 
 # These can only go wrong in one direction.
 _DURATIONS = ["delay_seconds", "batch_seconds"]
@@ -72,13 +75,11 @@ def score_hours(metrics: DataFrame, threshold: float) -> DataFrame:
     hour, is_volume = F.col("hour"), F.col("metric") == "records"
     volumes = _with_expected_volume(_with_silent_hours(metrics.where(is_volume)))
     parts = [_score_volumes(volumes), _score_silences(volumes), _score(metrics.where(~is_volume))]
-    first, second, third = (
-        part.select("hour", "metric", "observed", "expected", "score") for part in parts
-    )
+    columns = ["metric", "observed", "expected", "score"]
     excess = F.when(F.col("metric").isin(_DURATIONS), F.col("score")).otherwise(F.abs("score"))
-    return first.union(second).union(third).select(
+    return reduce(DataFrame.union, [part.select(hour, *columns) for part in parts]).select(
         second_start(hour * _HOUR_SECONDS).alias("hour_start"),
-        *first.columns[1:],
+        *columns,
         (excess > threshold).alias("is_anomaly"),
     )
 
@@ -111,7 +112,7 @@ def _with_expected_volume(volumes: DataFrame) -> DataFrame:
     observed, day = F.col("observed"), F.floor(F.col("hour") / 24)
     hours = volumes.withColumns({"time_of_day": F.col("hour") % 24, "day": day, "weekday": day % 7})
     same_time = Window.partitionBy("time_of_day")
-    bounds = F.percentile_approx(observed, [0.1, 0.9]).over(same_time)
+    bounds = F.percentile_approx(observed, [0.2, 0.8]).over(same_time)
     usual = (
         hours.where("teaches")
         .withColumn("tamed", F.least(F.greatest(observed, bounds[0]), bounds[1]))
@@ -140,7 +141,8 @@ def _score_volumes(volumes: DataFrame) -> DataFrame:
         return 2 * F.asinh(_MIN_VARIATION * F.sqrt(F.col(count) + 3 / 8)) / _MIN_VARIATION
 
     departure = stabilized("observed") - stabilized("expected")
-    usual = volumes.where(F.col("observed") > 0).agg(_scatter(departure)).scalar()
+    scatter = F.percentile_approx(departure, _SCATTER_QUANTILE) / _NORMAL.inv_cdf(_SCATTER_QUANTILE)
+    usual = volumes.where(F.col("observed") > 0).agg(F.greatest(scatter, F.lit(1.0))).scalar()
     return volumes.withColumns({"metric": F.lit("records"), "score": departure / usual})
 
 
@@ -186,24 +188,19 @@ def _score(metrics: DataFrame) -> DataFrame:
         scored = scored.withColumn("residual", residual - effect)
 
     # A share or a median is surer the more it is taken over. The longest batch is always one batch.
-    chance = F.when(metric == "batch_seconds", 0.1**2).otherwise(0.5**2 / F.col("n"))
+    chance = F.when(metric == "batch_seconds", 0.25**2).otherwise(0.5**2 / F.col("n"))
     departure = residual / F.sqrt(chance + _MIN_VARIATION**2)
+    scatter = F.percentile_approx(F.abs(departure), 0.5).over(per_metric) / _NORMAL.inv_cdf(0.75)
     usual = level - residual
     expected = F.when(is_duration, F.exp(usual) - floor_seconds).otherwise(F.least(usual, F.lit(1)))
     return scored.withColumns(
         {
             "expected": F.greatest(expected, F.lit(0.0)),
-            "score": departure / _scatter(departure, per_metric),
+            "score": departure / F.greatest(scatter, F.lit(1.0)),
         }
     )
 
 
-def _scatter(departure: Column, window: WindowSpec | None = None) -> Column:
-    quantile = F.percentile_approx(departure, _SCATTER_QUANTILE)
-    quantile = quantile if window is None else quantile.over(window)
-    return F.greatest(quantile / _NORMAL_AT_QUANTILE, F.lit(1.0))
-
-
 def learn_ingest_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
     """Judge every hour's volume, delay, new-patient share and batch time against the usual.
 
