@@ -15,9 +15,9 @@ import logging
 import math
 from collections.abc import Callable
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -112,12 +112,12 @@ class _Extent:
             f"sum({_KEY_BYTES} + zeroifnull(octet_length(name))) AS key_bytes",
         ]
         parts = batch.groupBy("topic_partition").agg(*map(F.expr, measures)).collect()
+        key_bytes = sum(part.key_bytes for part in parts)
         return cls(
             n_messages=sum(part.n_messages for part in parts),
             spans={part.topic_partition: (part.first_id, part.last_id) for part in parts},
             oldest=min((part.oldest for part in parts), default=None),
-            fits_broadcast=sum(part.key_bytes for part in parts)
-            <= broadcast_limit(batch.sparkSession),
+            fits_broadcast=key_bytes <= broadcast_limit(batch.sparkSession),
         )
 
     def in_few_files(self, rows: DataFrame) -> DataFrame:
@@ -156,19 +156,29 @@ class _Attempt:
     report: BatchReport
     held: ExitStack
     is_timed: bool
+    _extent: _Extent = field(init=False)
+    _start: _Start = field(init=False)
 
     def run(self, secret_key: bytes | None) -> None:
         stores, report = self.stores, self.report
+        look_up = cache(lambda: stores.registry.entries_for(accepted(self.batch)))
+
+        def begin() -> _Start:
+            start = _Start(stores)
+            if not self.is_timed:
+                look_up()
+            return start
+
         self._extent, self._start, new_id = side_by_side(
             self.batch.sparkSession,
             partial(_Extent.of, self.batch),
-            partial(_Start, stores),
+            begin,
             partial(new_uuid, secret_key),
         )
         report.n_messages, report.oldest_ingest_ts = self._extent.n_messages, self._extent.oldest
         report.end("keys")
         if report.n_messages:
-            self._store(self._identify(stores.registry.entries_for(accepted(self.batch)), new_id))
+            self._store(self._identify(look_up(), new_id))
         report.end("finish")
 
     def _stage(self, name: str, rows: DataFrame) -> DataFrame:
