@@ -35,8 +35,10 @@ class _DatabaseTable:
         """Delete the rows with these `uuid`s, in one transaction."""
         column = f"uuid {self._database.dialect.uuid_type}"
         with self._database.staged(ids.select("uuid"), column, joined_on="uuid") as stage:
-            deletion = f"DELETE FROM {self._table} WHERE uuid IN (SELECT uuid FROM {stage})"
-            self._database.execute(deletion)
+            self._database.execute(self._deletion_of(stage))
+
+    def _deletion_of(self, stage: str) -> str:
+        return f"DELETE FROM {self._table} WHERE uuid IN (SELECT uuid FROM {stage})"
 
 
 class DatabaseRegistry(_DatabaseTable):
@@ -139,14 +141,12 @@ class DatabasePublicStore(_DatabaseTable):
                 f"COALESCE(CAST({value} || '.' AS VARCHAR(32672)), '')"
                 for value in ("p.favorite_color", staged_color)
             )
-            differing = f"SELECT s.uuid FROM {stage} s JOIN {table} p ON p.uuid = s.uuid"
             return [
-                f"UPDATE {table} SET favorite_color = "
-                f"(SELECT MAX({staged_color}) FROM {stage} s WHERE s.uuid = {table}.uuid) "
-                f"WHERE uuid IN ({differing} WHERE {old} <> {new})",
+                f"DELETE FROM {stage} s WHERE EXISTS "
+                f"(SELECT 1 FROM {table} p WHERE p.uuid = s.uuid AND {old} = {new})",
+                self._deletion_of(stage),
                 f"INSERT INTO {table} (uuid, favorite_color) "
-                f"SELECT DISTINCT s.uuid, {staged_color} FROM {stage} s "
-                f"WHERE NOT EXISTS (SELECT 1 FROM {table} p WHERE p.uuid = s.uuid)",
+                f"SELECT DISTINCT s.uuid, {staged_color} FROM {stage} s",
             ]
 
         columns = f"{self._columns}, has_color BOOLEAN"
