@@ -12,6 +12,7 @@ No n-gram is pruned, so the model grows with the corpus. It stays in tables part
 texts are joined to it. Words are told apart by 64-bit hashes.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.llm.support.blocks import (
@@ -38,7 +39,7 @@ from cloakroom.llm.support.blocks import (
     word_runs,
     words_in,
 )
-from cloakroom.llm.support.frames import stored, stored_result
+from cloakroom.llm.support.frames import WIDE_ROW_OPTIONS, stored, stored_result
 from cloakroom.llm.support.words import Words, joined_hash, ranges, split_words, text_runs
 from cloakroom.runtime.workspace import new_folder, short_lived_folders
 
@@ -145,6 +146,22 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     return stored_result(documents.sparkSession, scores)
 
 
+def save_model(model: KatzModel, folder: str) -> None:
+    """Keep a model in a new folder. Otherwise it lasts only as long as the application."""
+    for n, table in enumerate(model.tables, start=1):
+        table.write.options(**WIDE_ROW_OPTIONS).parquet(f"{folder}/ngrams/n={n}")
+    numbers = vars(model.smoothing) | {"n_buckets": model.n_buckets}
+    text = F.lit(json.dumps(numbers, default=np.ndarray.tolist))
+    model.tables[0].sparkSession.range(0, 1, 1, 1).select(text).write.text(f"{folder}/smoothing")
+
+
+def load_model(spark: SparkSession, folder: str) -> KatzModel:
+    numbers = json.loads(spark.read.text(f"{folder}/smoothing").first().value)
+    n_buckets, discounts = numbers.pop("n_buckets"), list(np.array(numbers.pop("discounts")))
+    tables = [spark.read.parquet(f"{folder}/ngrams/n={n + 1}") for n in range(len(discounts))]
+    return KatzModel(tables, n_buckets, Smoothing(**numbers, discounts=discounts))
+
+
 def good_turing_discounts(frequencies: np.ndarray) -> np.ndarray:
     """Katz's factor for each count from 0 up, given how many n-grams have each count.
 

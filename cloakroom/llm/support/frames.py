@@ -13,7 +13,7 @@ from cloakroom.runtime.workspace import new_folder, short_lived_folders
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Rows can hold megabytes, so row groups are small and their size is checked from the first row on.
-_PARQUET_OPTIONS = {
+WIDE_ROW_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.block.size": str(8 * 1024 * 1024),
@@ -61,7 +61,7 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.options(**_PARQUET_OPTIONS).mode("append").parquet(folder)
+        rows.write.options(**WIDE_ROW_OPTIONS).mode("append").parquet(folder)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -62,6 +62,7 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
 
 
 def test_the_best_branches_equal_brute_force(spark, no_broadcasts):
+    # These messages are made up for the test, like those of the random trees.
     star = [(4, number, 0 if number else None, "user", "hi", number % 7.0) for number in range(150)]
     orphans = [(5, 1, 99, "user", "lost", 1.0), (5, 2, 1, "assistant", "found", 1.0)]
     trees = [made_up_tree(None, 40, 6), made_up_tree(1, 17, 1), made_up_tree(2, 1, 1)]

@@ -6,7 +6,13 @@ from functools import cache
 import numpy as np
 import pytest
 
-from cloakroom.llm.katz import fit_katz, good_turing_discounts, score_documents
+from cloakroom.llm.katz import (
+    fit_katz,
+    good_turing_discounts,
+    load_model,
+    save_model,
+    score_documents,
+)
 from cloakroom.llm.queries import language_model_scores
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, read_table, with_clashing_columns
 from tests.support import records_of
@@ -78,7 +84,7 @@ def test_discounting_frees_the_mass_of_the_singletons():
     assert all(0 < factor < 1 for factor in good_turing_discounts(np.zeros(8))[1:6])
 
 
-def test_trigram_scores_equal_a_plain_model_that_sums_to_one(spark):
+def test_a_saved_trigram_model_equals_a_plain_one_that_sums_to_one(spark, tmp_path):
     training = [(n, prose(n, 150), "en") for n in range(1, 40)] + [(50, "Sure thing", "en")] * 20
     training += ODD_DOCUMENTS[:5]
     rows = training + ODD_DOCUMENTS[5:] + [(60, "sure THING the of new sure the", "en")]
@@ -87,7 +93,9 @@ def test_trigram_scores_equal_a_plain_model_that_sums_to_one(spark):
         known = sum(plain.probability(context, word) for word in plain.after[()])
         assert known + plain.n_unseen * plain.probability(context, b"new") == pytest.approx(1)
 
-    model = fit_katz(with_clashing_columns(documents(spark, training)), 3, 15_000)
+    fitted = fit_katz(with_clashing_columns(documents(spark, training)), 3, 15_000)
+    save_model(fitted, str(tmp_path))
+    model = load_model(spark, str(tmp_path))
     scores = score_documents(with_clashing_columns(documents(spark, rows), "score"), model)
     assert model.n_buckets > 1
     assert_same_scores(records_of(scores), rows, plain)
