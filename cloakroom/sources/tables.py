@@ -20,8 +20,11 @@ from cloakroom.runtime.files import Folder, OwnFolder
 # Small files in a write's folder: its note, and the number below which it replaces all writes.
 _NOTE, _REPLACES = "_note", "_replaces"
 
-# Where a few late rows widen a file's range of times, a scan can still skip most of its pages.
-_SMALL_PAGES = {"parquet.page.row.count.limit": "4096"}
+_WRITE_OPTIONS = {
+    # Where a few late rows widen a file's range of times, a scan can still skip most of its pages.
+    "parquet.page.row.count.limit": "4096",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 class ConflictingWrite(RuntimeError):
@@ -134,7 +137,7 @@ class Table:
         folder = OwnFolder(self.spark, f"{self.path}/_pending", "")
         try:
             writer = rows.select(*self.schema.names, *partition_by).write.partitionBy(*partition_by)
-            writer.options(**_SMALL_PAGES).mode("append").parquet(folder.path)
+            writer.options(**_WRITE_OPTIONS).mode("append").parquet(folder.path)
             if replaces:
                 folder.write_text(_REPLACES, str(number))
         except BaseException:
