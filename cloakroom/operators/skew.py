@@ -1,7 +1,7 @@
 """Finding hot keys, and joining in spite of them."""
 
-import json
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -72,31 +72,31 @@ def lookup_join(
         return rows.join(table, keys, how)
     if costly_rows:
         rows = materialize(rows)
-
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*keys)
-    # A key is hot from a quarter of a task's rows on, so there are at most four per task.
-    pieces = [
-        {"_hash": hot.value, "_n_salts": math.ceil(hot.share * n_tasks * _PIECES_PER_TASK)}
-        for hot in frequent_values(rows, key_hash, 0.25 / n_tasks).collect()
-    ]
-    if not pieces:
+    if (n_salts := _salt_counts(rows, keys)) is None:
         return rows.join(table, keys, how)
 
-    listed = F.from_json(F.lit(json.dumps(pieces)), "array<struct<_hash long, _n_salts int>>")
-    hot_keys = F.broadcast(rows.sparkSession.range(0, 1, 1, 1).select(F.inline(listed)))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hash", key_hash).join(hot_keys, "_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_hash", "_n_salts")
-
-    n_salts = F.coalesce("_n_salts", F.lit(1))
     # The partition number also splits exact copies, and unlike `rand` it survives a retried task.
     row_salt = F.pmod(F.hash(F.spark_partition_id(), *_hashable_columns(rows)), n_salts)
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    joined = salted(rows, row_salt).join(salted(table, every_salt), [*keys, "_salt"], how)
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    joined = rows.withColumn("_salt", row_salt).join(salted_table, [*keys, "_salt"], how)
     return joined.drop("_salt")
 
 
+def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces each key's rows are cut; None if no key is hot.
+
+    A key is hot from a quarter of a task's rows on, so there are at most four per task. Counts are
+    powers of two, which lets a few set lookups serve any number of hot keys.
+    """
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    key_hash = f"xxhash64(`{'`, `'.join(keys)}`)"
+    hashes = defaultdict(list)
+    for hot in frequent_values(rows, F.expr(key_hash), 0.25 / n_tasks).collect():
+        n_salts = 2 ** math.ceil(math.log2(hot.share * n_tasks * _PIECES_PER_TASK))
+        hashes[n_salts].append(f"{hot.value}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(some)}) THEN {n}" for n, some in hashes.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
+
+
 def _hashable_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
