@@ -8,6 +8,10 @@
    chance of reaching the threshold is below the tolerance.
 4. Only the texts that are still in a pair are fetched, and their similarity is computed exactly.
 
+Counting the links among `n` near copies takes `n * n` comparisons, but finding their class does
+not. For deduplication, a crowded group is first compared with one of its parts, and the texts that
+this connects are not compared with each other again.
+
 See Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity Search"
 (2012).
 """
@@ -20,20 +24,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.llm.minhash import (
-    HASH_BYTES,
-    N_HASHES,
-    Shingles,
-    band_width,
-    prune,
-    pruning_schedule,
+from cloakroom.llm.banding import (
+    candidates_in_parts,
+    meetings_across,
+    meetings_by_band,
+    meetings_with_first_part,
 )
+from cloakroom.llm.minhash import N_HASHES, Shingles, band_width, prune, pruning_schedule
 from cloakroom.llm.support.blocks import packed, unpacked
 from cloakroom.llm.support.frames import carrying, fingerprint, restored, stored, stored_result
 from cloakroom.llm.support.links import (
     TALLY_SCHEMA,
     LinkTally,
     classify,
+    components_of,
     distinct_items,
     sides_of,
     tile_of,
@@ -42,8 +46,8 @@ from cloakroom.llm.support.words import joined_hash, text_function
 from cloakroom.operators.membership import block_count, bloom_filter, with_membership
 from cloakroom.operators.skew import lookup_join
 
-# So many shingles take up as much of a part as one more text.
-_SHINGLES_PER_TEXT = 1_000
+# Up to so many parts, comparing all with all costs less than a pass to connect them first.
+_MAX_UNCROWDED_PARTS = 8
 
 _ROWS_PER_COMPARISON = 128
 
@@ -70,21 +74,27 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
 
     A class is all that links connect, and its ID is its least `doc_id`, or null if it has none.
     Equal texts are always linked, repeated rows included. A text of fewer words than a shingle is
-    one shingle. A text without words is like no other text, and a null text is the empty one. Other
-    columns stay unless a result has the same name. No rows give no rows.
+    one shingle, and a very long one is compared whole. A text without words is like no other text,
+    and a null text is the empty one. Other columns stay unless a result has the same name. No rows
+    give no rows.
     """
-    classes = _classes(documents, similarity).select("fingerprint", "class_id", "n_links")
+    classes = _classes(documents, similarity, counts_links=True).drop("first_id", "leads")
     rows = carrying(documents, fingerprint(F.col("text")).alias("fingerprint"))
     return restored(lookup_join(rows, classes, ["fingerprint"]), "class_id", "n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, unchanged, of each class of `jaccard_join`: one with the least `doc_id`."""
-    leaders = _classes(documents, similarity).where("leads")
+    """One row, unchanged, of each class of `jaccard_join`: one with the least `doc_id`.
+
+    Between texts with the same ID, the lesser SHA-256 decides. The work on a large group of near
+    copies grows in proportion to its size.
+    """
+    leaders = _classes(documents, similarity, counts_links=False).where("leads")
     return restored(_first_copies(carrying(documents, _copy_key()), leaders))
 
 
-def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(documents: DataFrame, similarity: Similarity, counts_links: bool) -> DataFrame:
+    """What `classify` gives for the distinct texts. `n_links` holds only with `counts_links`."""
     width = band_width(similarity.threshold, similarity.tolerance)
     schedule = pruning_schedule(similarity.threshold, similarity.tolerance)
 
@@ -108,6 +118,15 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         tally.add(left[is_link], right[is_link])
         return tally.to_table()
 
+    def compare(items: DataFrame, meetings: DataFrame) -> DataFrame:
+        seats = _seats(items, meetings)
+        promising = stored(seats.groupBy("tile").applyInArrow(screen, seats.schema))
+        needed = stored(items.drop("signature").join(promising, "item", "left_semi"))
+        likely = _with_likely_id(documents.select("doc_id", "text"), needed)
+        texts = _first_copies(likely.select("text", _copy_key()), needed, "item")
+        tiles = promising.join(texts.select("item", "text"), "item").groupBy("tile")
+        return tiles.applyInArrow(verify, TALLY_SCHEMA)
+
     def search() -> DataFrame:
         signed = documents.select(
             F.col("doc_id").alias("id"),
@@ -115,13 +134,13 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
             text_function(sign, "signature binary, n_shingles long")("text").alias("content"),
         )
         items = stored(distinct_items(signed).select("*", "content.*").drop("content"))
-        seats = _seats(items, width, similarity.part_size)
-        promising = stored(seats.groupBy("tile").applyInArrow(screen, seats.schema))
-        needed = stored(items.drop("signature").join(promising, "item", "left_semi"))
-        likely = _with_likely_id(documents.select("doc_id", "text"), needed)
-        texts = _first_copies(likely.select("text", _copy_key()), needed, "item")
-        tiles = promising.join(texts.select("item", "text"), "item").groupBy("tile")
-        return classify(items, tiles.applyInArrow(verify, TALLY_SCHEMA))
+        candidates = candidates_in_parts(items, width, similarity.part_size)
+        crowded = candidates.where(F.col("n_parts") > _MAX_UNCROWDED_PARTS)
+        if counts_links or crowded.isEmpty():
+            return classify(items, compare(items, meetings_by_band(candidates)))
+        connecting = stored(compare(items, meetings_with_first_part(crowded)))
+        remaining = meetings_across(candidates, components_of(connecting), similarity.part_size)
+        return classify(items, connecting.union(compare(items, remaining)))
 
     return stored_result(documents.sparkSession, search)
 
@@ -147,52 +166,15 @@ def _first_copies(rows: DataFrame, items: DataFrame, *columns: str) -> DataFrame
     return lookup_join(rows, wanted, ["copy"], "inner").dropDuplicates(["copy"])
 
 
-def _seats(items: DataFrame, width: int, part_size: int) -> DataFrame:
-    """A row for each item and each `tile` in which it may have a candidate."""
-    n_bytes = width * HASH_BYTES
-    bands = [
-        F.xxhash64(F.lit(band), F.substring("signature", band * n_bytes + 1, n_bytes))
-        for band in range(N_HASHES // width)
-    ]
-    banded = items.where(F.col("n_shingles") > 0).select(
-        "item", "n_shingles", F.explode(F.array(*bands)).alias("band")
-    )
-    shared = banded.groupBy("band").agg(F.min("item").alias("anchor"), F.count("*").alias("size"))
-    shared = stored(shared.where(F.col("size") > 1).drop("size"))
-    members = stored(lookup_join(banded, shared, ["band"], "inner"))
-
-    # Similar items mostly have the same least neighbour, so few candidates lie in different parts.
-    anchored = stored(
-        members.groupBy("item").agg(
-            F.min("anchor").alias("anchor"),
-            (1 + F.min("n_shingles") / _SHINGLES_PER_TEXT).alias("bulk"),
-            F.collect_list("band").alias("bands"),
-        )
-    )
-    n_parts = anchored.groupBy("anchor").agg(F.ceil(F.sum("bulk") / part_size).alias("n_parts"))
-    part = F.xxhash64("anchor", F.pmod(F.xxhash64("item"), F.col("n_parts")))
-    parted = stored(
-        lookup_join(anchored, n_parts, ["anchor"]).select(
-            "item", part.alias("part"), F.explode("bands").alias("band")
-        )
-    )
-    parts_of_band = parted.groupBy("band").agg(F.collect_set("part").alias("parts"))
-    partners = (
-        lookup_join(parted, parts_of_band, ["band"])
-        .groupBy("item", "part")
-        .agg(F.array_distinct(F.flatten(F.collect_list("parts"))).alias("parts"))
-    )
+def _seats(items: DataFrame, meetings: DataFrame) -> DataFrame:
+    """A row for each item and each `tile` in which its part meets another."""
     own, other = F.col("part"), F.col("other")
-    return (
-        partners.join(items.select("item", "n_copies", "signature"), "item")
-        .withColumn("other", F.explode("parts"))
-        .select(
-            tile_of(own, other).alias("tile"),
-            (own <= other).alias("is_left"),
-            "item",
-            "n_copies",
-            "signature",
-        )
+    return meetings.join(items.select("item", "n_copies", "signature"), "item").select(
+        tile_of(own, other).alias("tile"),
+        (own <= other).alias("is_left"),
+        "item",
+        "n_copies",
+        "signature",
     )
 
 

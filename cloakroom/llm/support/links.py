@@ -68,6 +68,13 @@ class LinkTally:
         return pa.table(columns).filter(self._n_links > 0)
 
 
+def components_of(tallies: DataFrame) -> DataFrame:
+    """Each linked `item` with its `component`, which is named after one of its items."""
+    forest = tallies.where(F.col("item") != F.col("root"))
+    labels = connected_components(forest.selectExpr("string(item)", "string(root)"), keep=stored)
+    return labels.selectExpr("bigint(node) AS item", "bigint(component) AS component")
+
+
 def classify(items: DataFrame, tallies: DataFrame) -> DataFrame:
     """Per `fingerprint`: `first_id`, each copy's `n_links`, `class_id` and `leads`.
 
@@ -75,12 +82,9 @@ def classify(items: DataFrame, tallies: DataFrame) -> DataFrame:
     each class, and it holds that ID.
     """
     tallies = stored(tallies)
-    forest = tallies.where(F.col("item") != F.col("root"))
-    labels = connected_components(forest.selectExpr("string(item)", "string(root)"), keep=stored)
-    components = labels.selectExpr("bigint(node) AS item", "bigint(component) AS component")
     to_others = tallies.groupBy("item").agg(F.sum("n_links").alias("to_others"))
     members = stored(
-        items.join(components, "item", "left")
+        items.join(components_of(tallies), "item", "left")
         .join(to_others, "item", "left")
         .select(
             "fingerprint",

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cloakroom.llm.banding import meetings_across, meetings_by_band
 from cloakroom.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
 from cloakroom.llm.minhash import Shingles, chance_of_reaching, prune, pruning_schedule
 from cloakroom.llm.queries import near_duplicate_classes
@@ -64,6 +65,11 @@ def brute_force(rows):
     return list(zip(ids, *link_classes(ids, is_link)))
 
 
+def leaders_of(rows):
+    classes = [class_id for *_, class_id in brute_force(rows)]
+    return Counter({row for row, class_id in zip(rows, classes) if row[0] == class_id})
+
+
 def classes_in(records):
     return Counter((row["doc_id"], row["n_links"], row["class_id"]) for row in records)
 
@@ -99,9 +105,31 @@ def test_links_and_classes_equal_brute_force_across_many_tiles(spark, no_broadca
 
 
 def test_one_row_of_each_class_stays(spark):
-    kept = rows_of(drop_near_duplicates(documents(spark, ROWS)))
-    leaders = {row for row, (*_, class_id) in zip(ROWS, brute_force(ROWS)) if row[0] == class_id}
-    assert kept == Counter(leaders)
+    assert rows_of(drop_near_duplicates(documents(spark, ROWS))) == leaders_of(ROWS)
+
+
+def test_connecting_a_crowd_first_loses_no_text_that_hangs_on_a_single_member(spark):
+    common = numbers(5_000, 5_200)
+    members = [f"{common} {prose(1_000 + n, 20)}" for n in range(100)]
+    hangers = [f"{text} {prose(2_000 + n, 45)}" for n, text in enumerate(members[:12])]
+    strangers = [f"{common} {prose(3_000 + n, 65)}" for n in range(12)]
+    crowd = [(400 + n, text, "en") for n, text in enumerate(members + hangers + strangers)]
+    n_links = [count for _, count, _ in brute_force(crowd)]
+    assert n_links[len(members) :] == [1] * len(hangers) + [0] * len(strangers)
+
+    kept = drop_near_duplicates(documents(spark, crowd + ROWS), Similarity(part_size=8))
+    assert rows_of(kept) == leaders_of(crowd + ROWS)
+
+
+def test_a_connected_crowd_meets_only_those_outside_it(spark, no_broadcasts):
+    n_members, part_size = 1_000, 10
+    candidates = spark.range(n_members + 1).selectExpr(
+        "id AS item", f"xxhash64(id DIV {part_size}) AS part", "1 AS bulk", "array(7L) AS bands"
+    )
+    connected = spark.range(n_members).selectExpr("id AS item", "0L AS component")
+    n_parts = n_members // part_size + 1
+    assert meetings_by_band(candidates).count() == (n_members + 1) * n_parts
+    assert meetings_across(candidates, connected, part_size).count() == n_members + n_parts
 
 
 def test_the_sample_corpus_equals_brute_force(spark, sample_dir):
