@@ -26,6 +26,15 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+
+# The start of a number that a double may not hold: many digits, or an exponent of three.
+_WIDE = r"-?(?:[.0-9]{17}|[.0-9]++[eE][-+]?[0-9]{3})"
+_UP_TO_WIDE_NUMBER = (
+    rf'\G((?:{_STRING}|[^-"0-9]++|(?!{_WIDE})[-+.0-9eE]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
+)
+
 
 def payload_text(payload: Column) -> Column:
     """Message bytes as text, or null if they are not valid UTF-8."""
@@ -49,6 +58,31 @@ def parse_object(text: Column, keys: Sequence[str]) -> Column:
     return F.from_json(text, schema, _STRICT_JSON)
 
 
+def with_exact_numbers(parsed: Column, text: Column, keys: Sequence[str]) -> Column:
+    """Mend what `parse_object` made of a text with numbers that a double cannot hold.
+
+    Spark's parser rounds these, or refuses the text if they are very long. The few texts where that
+    may have happened are parsed again with such numbers in quotes, and so keep them as written.
+    """
+    values = F.concat_ws(" ", *[parsed[key] for key in keys])
+    is_suspect = is_malformed(parsed) | values.contains(".") | values.contains("Infinity")
+    # No text holds its own digest, so this tells the added quotes from the sender's.
+    mark = F.sha2(text, 256)
+
+    def parsed_again(mark: Column) -> Column:
+        in_quotes = F.concat(F.lit('$1"<'), mark, F.lit(">$2<"), mark, F.lit('>"'))
+        quoted = parse_object(F.regexp_replace(text, F.lit(_UP_TO_WIDE_NUMBER), in_quotes), keys)
+        added = F.concat(F.lit('"?<'), mark, F.lit('>"?'))
+
+        def unquoted(fields: Column) -> Column:
+            bare = [F.regexp_replace(fields[key], added, F.lit("")).alias(key) for key in keys]
+            return F.struct(*bare, F.when(is_malformed(fields), "").alias(_UNPARSED))
+
+        return F.transform(F.array(quoted), unquoted)[0]
+
+    return F.when(is_suspect, F.transform(F.array(mark), parsed_again)[0]).otherwise(parsed)
+
+
 def is_malformed(parsed: Column) -> Column:
     """Whether the text given to `parse_object` was anything but a complete JSON object."""
     return parsed.isNull() | parsed[_UNPARSED].isNotNull()
@@ -62,7 +96,7 @@ def object_field(parsed: Column, key: str) -> Column:
 def salvage_field(payload: Column, key: str) -> Column:
     """The first string under a key in bytes that are not valid JSON, such as a cut-off message."""
     text = F.make_valid_utf8(payload.cast("string"))
-    member = F.regexp_extract(text, rf'"{re.escape(key)}"\s*:\s*"(?:[^"\\]++|\\.)*+"', 0)
+    member = F.regexp_extract(text, rf'"{re.escape(key)}"\s*:\s*{_STRING}', 0)
     return object_field(parse_object(F.concat(F.lit("{"), member, F.lit("}")), [key]), key)
 
 

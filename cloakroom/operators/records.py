@@ -14,6 +14,7 @@ from cloakroom.functions.payloads import (
     parse_date,
     parse_object,
     payload_text,
+    with_exact_numbers,
 )
 from cloakroom.schemas import IDENTITY
 
@@ -52,9 +53,10 @@ STORE_RULES = Rules()
 
 def extract_fields(messages: DataFrame) -> DataFrame:
     """Add `malformed`, `name`, `dob_text` and `favorite_color`. No payload makes this fail."""
-    parsed = parse_object(payload_text(F.col("payload")), WIRE_KEYS)
-    fields = F.col("_fields")
-    return messages.withColumn("_fields", evaluated_once(parsed)).select(
+    text, fields = payload_text(F.col("payload")), F.col("_fields")
+    parsed = messages.withColumn("_fields", evaluated_once(parse_object(text, WIRE_KEYS)))
+    exact = evaluated_once(with_exact_numbers(fields, text, WIRE_KEYS))
+    return parsed.withColumn("_fields", exact).select(
         *messages.columns,
         is_malformed(fields).alias("malformed"),
         object_field(fields, "name").alias("name"),
