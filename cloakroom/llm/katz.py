@@ -112,7 +112,8 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
 
     `score` is the model's. `base_score` is that of single tokens with half a count added to each
     and to one unknown token. `n_known` counts the tokens seen in training. A null text is an empty
-    one, null and repeated IDs pass through, other columns are ignored, and no rows give no rows.
+    one, a very long one is scored whole, and equal texts get equal scores. Null and repeated IDs
+    pass through, other columns are ignored, and no rows give no rows.
     """
     order, smoothing = len(model.tables), model.smoothing
 

@@ -40,8 +40,9 @@ def fit_rates(
     ignored, and if that leaves none, all rates are equal. `n_copies` is the rate rounded up or down
     by a draw on `doc_id` and `text`, so repeated rows fare alike.
 
-    A null or empty text has no tokens and gets the rate of the priors. Other columns stay unless a
-    result has the same name. No rows give no rows.
+    A null or empty text has no tokens and gets the rate of the priors, and a very long one counts
+    whole. A null ID is drawn like any other. Other columns stay unless a result has the same name.
+    No rows give no rows.
     """
     if min(size, max_rate, *weights.values()) < 0:
         raise ValueError("weights, size and the greatest rate cannot be negative")

@@ -42,8 +42,9 @@ def pack_documents(
     `offset`.
 
     A null or empty text is `end_id` alone. Repeated rows and rows without an ID are packed like any
-    others, other columns are ignored, and no documents give no sequences. The result depends on how
-    the input is partitioned but not on the order within a partition, so a retried task repeats it.
+    others, other columns are ignored, and no documents give no sequences. Ties in length go by a
+    hash of the ID, then by text. So the result depends on how the input is partitioned but not on
+    the order within a partition, and a retried task repeats it.
     """
     context = documents.sparkSession.sparkContext
     shared = context.broadcast({"definition": read_definition(tokenizer_path)})

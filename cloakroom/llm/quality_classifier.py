@@ -85,7 +85,8 @@ def fit_quality_model(
 def score_quality(documents: DataFrame, model: BoostedTrees) -> DataFrame:
     """Add `score`, the probability that the label is 1, in place of any column of that name.
 
-    A null text scores as an empty one. Each row is scored on its own; no rows give no rows.
+    A null text scores as an empty one, and a very long one is scored whole. Equal texts get equal
+    scores. Other columns, null or not, stay and play no part. No rows give no rows.
     """
 
     def score(texts: pa.Array) -> pa.Array:

@@ -110,8 +110,9 @@ def judge_documents(
     known. Where `lang` is null or has no profile, only the characters are compared, with those of
     the whole corpus.
 
-    A null text is an empty one and fails. Every row is judged on its own, repeated or not, and
-    keeps its other columns unless a result has the same name.
+    A null text is an empty one and fails, a very long one is judged whole, and a value right at
+    its limit passes. Every row is judged on its own, repeated or not, and keeps its other columns
+    unless a result has the same name. No rows give no rows.
     """
     rows = lookup_join(carrying(documents, "lang", "text"), profiles.by_language, ["lang"])
     rows = _with_repeated_words(_with_histograms(rows))

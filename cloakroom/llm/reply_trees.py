@@ -39,7 +39,8 @@ def format_best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
 
     A message whose parent is null or missing is a root, and one that hangs on a cycle is on no
     path. A null score is 0. A null `conv_id` or `message_id` is an ID like any other, and of rows
-    with the same two IDs the one with the best score counts. Other columns are ignored.
+    with the same two IDs the one with the best score counts. A null role or text is an empty one,
+    and a very long text stays whole. Other columns are ignored. No rows give no rows.
     """
     content = F.struct(F.zeroifnull("score").alias("score"), "parent_id", "role", "text")
     nodes = stored(

@@ -70,8 +70,9 @@ def remove_repeated_passages(
     `source_id` and `source_start` there, in words from 0.
 
     Texts that are null or shorter than a window stay as they are, and so do repeats within one
-    document. Rows with equal IDs take nothing from each other. A row without an ID neither loses
-    nor takes anything. Other columns stay unless a result has the same name. No rows give no rows.
+    document. A very long text is searched whole. Rows with equal IDs take nothing from each other.
+    A row without an ID neither loses nor takes anything. Other columns stay unless a result has the
+    same name. No rows give no rows.
     """
     if window < 1:
         raise ValueError(f"a window has at least one word: {window}")

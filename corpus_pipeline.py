@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before kept and the data folder. All but
-the last return the columns that they were given, extra ones included, and no rows give no rows.
+the last return the columns that they were given, extra ones included, whatever their names. Texts
+are processed whole however long they are, and no rows give no rows.
 """
 
 from functools import partial
@@ -24,19 +25,28 @@ MIX_SIZE = 0.8
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or unlike their language; null texts are short."""
+    """Drop documents that are short, repetitive or unlike their language.
+
+    Null and empty texts are short. With a null `lang`, characters are compared with those of the
+    whole corpus. Nulls in other columns play no part, and repeated rows stay or go together.
+    """
     return drop_rejected(laid_out(docs))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a Jaccard similarity of 0.8, keep one row with the least `doc_id`."""
+    """Of documents linked by a Jaccard similarity of 0.8, keep one row with the least `doc_id`.
+
+    A null ID ranks last, a tie goes to the text with the lesser SHA-256, and of repeated rows one
+    stays. Null and empty texts make up one class.
+    """
     return drop_near_duplicates(laid_out(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document has, and drop documents that lose all.
 
-    `n_chars` follows a text that has changed.
+    `n_chars` follows a text that has changed. Null and empty texts stay as they are, and so do rows
+    without an ID. Rows with equal IDs, repeated ones included, take nothing from each other.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("carried")
     cleaned = remove_repeated_passages(laid_out(docs).select(others, "doc_id", "text", "n_chars"))
@@ -47,14 +57,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that the languages meet their weights; a null `lang` is predicted too."""
+    """Sample documents so that the languages meet their weights.
+
+    A row with a null `lang` teaches nothing but is predicted like the others. Null and empty texts
+    are drawn at the rate of the priors, and repeated rows stay or go together.
+    """
     docs = laid_out(docs)
     classifier = fit_domain_classifier(docs, "lang")
     return mix_documents(docs, classifier, LANGUAGE_WEIGHTS, size=MIX_SIZE, max_rate=1.0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all rows into sequences of 4096 tokens: one row per piece, with its token `ids`."""
+    """Pack all rows into sequences of 4096 tokens: one row per piece, with its token `ids`.
+
+    A null or empty text is the end token alone, and a long one is cut into several pieces. Repeated
+    rows and rows without an ID are packed like any others. Other columns are ignored.
+    """
     return pieces_of(pack_documents(laid_out(docs)))
 
 
