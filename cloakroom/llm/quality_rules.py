@@ -19,6 +19,7 @@ from cloakroom.operators.skew import lookup_join
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+MIN_PROFILE_DOCUMENTS = 20
 
 # Capitals, digits, the punctuation of prose, and all other symbols. Two more classes make up the
 # rest: white space, and letters that are small or have no case.
@@ -35,17 +36,9 @@ _N_CLASSES = len(_CHARACTER_CLASSES) + 2
 _N_COMMON_WORDS = 16
 _MAX_COMMON_WORD_LENGTH = 4
 
-_RESULTS = (
-    "n_words",
-    "word_chars",
-    "n_symbols",
-    "n_dup_lines",
-    "n_repeat_words",
-    "base_failed",
-    "kept",
-    "character_distance",
-    "word_distance",
-)
+_HISTOGRAMS = ("lang", "n_characters", "n_words", "character_counts", "word_counts")
+_COUNTS = ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_RESULTS = ("n_words", *_COUNTS, "base_failed", "kept", "character_distance", "word_distance")
 
 
 @dataclass(frozen=True)
@@ -69,7 +62,9 @@ class LanguageProfiles:
     overall_characters: list[float] | None
 
 
-def learn_profiles(documents: DataFrame, min_documents: int = 20) -> LanguageProfiles:
+def learn_profiles(
+    documents: DataFrame, min_documents: int = MIN_PROFILE_DOCUMENTS
+) -> LanguageProfiles:
     """Learn from all of `lang`, `text` what is usual in each language with enough documents.
 
     A usual share is the median over distinct histograms, which neither junk nor a large group of
@@ -77,26 +72,8 @@ def learn_profiles(documents: DataFrame, min_documents: int = 20) -> LanguagePro
     """
     texts = documents.select("lang", "text")
     common_words = stored(_common_words(texts))
-    histograms = (
-        _with_histograms(lookup_join(texts, common_words, ["lang"]))
-        .where(F.col("n_words") >= MIN_WORDS)
-        .select("lang", "n_characters", "n_words", "character_counts", "word_counts")
-        .distinct()
-    )
-    usual_characters = _median_shares("character_counts", "n_characters", _N_CLASSES)
-    usual = stored(
-        histograms.rollup("lang")
-        .agg(
-            F.count("*").alias("n_documents"),
-            (F.grouping("lang") == 1).alias("is_overall"),
-            usual_characters.alias("usual_characters"),
-            _median_shares("word_counts", "n_words", _N_COMMON_WORDS + 1).alias("usual_words"),
-        )
-        .where(F.col("n_documents") >= min_documents)
-    )
-    overall = usual.where("is_overall").first()
-    by_language = usual.join(common_words, "lang").drop("is_overall", "n_documents")
-    return LanguageProfiles(stored(by_language), overall and overall.usual_characters)
+    counted = _with_histograms(lookup_join(texts, common_words, ["lang"]))
+    return _profiles_of(counted, common_words, min_documents)
 
 
 def judge_documents(
@@ -115,29 +92,20 @@ def judge_documents(
     unless a result has the same name. No rows give no rows.
     """
     rows = lookup_join(carrying(documents, "lang", "text"), profiles.by_language, ["lang"])
-    rows = _with_repeated_words(_with_histograms(rows))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN))
-    overall = F.lit(profiles.overall_characters).cast("array<double>")
-    n_characters, n_words = F.col("n_characters"), F.col("n_words")
-    rows = computed_once(
-        rows.withColumn("lines", lines),
-        n_symbols=_count_of("[#*$%&|<>]", F.col("unusual")).cast("long"),
-        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        character_distance=F.when(
-            n_characters >= limits.min_characters,
-            jensen_shannon(F.col("character_counts"), F.coalesce("usual_characters", overall)),
-        ),
-        word_distance=F.when(
-            n_words >= limits.min_words, jensen_shannon(F.col("word_counts"), F.col("usual_words"))
-        ),
-    )
-    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
-    base_failed = (n_words < MIN_WORDS) | is_repetitive
-    diverges = _is_beyond(
-        "character_distance", limits.character_distance, _N_CLASSES, n_characters
-    ) | _is_beyond("word_distance", limits.word_distance, _N_COMMON_WORDS + 1, n_words)
-    verdicts = rows.withColumns({"base_failed": base_failed, "kept": ~base_failed & ~diverges})
-    return restored(verdicts, *_RESULTS)
+    return _judged(_with_counts(rows), profiles, limits)
+
+
+def judge_corpus(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """What `judge_documents` gives under the corpus's own profiles, without the column `text`.
+
+    Each text is counted only once: the profiles and the verdicts both come from the stored counts.
+    """
+    common_words = stored(_common_words(documents.select("lang", "text")))
+    rows = documents.select(F.struct("*").dropFields("text").alias("carried"), "lang", "text")
+    counted = _with_counts(lookup_join(rows, common_words, ["lang"]))
+    counted = stored(counted.select("carried", *_HISTOGRAMS, *_COUNTS))
+    profiles = _profiles_of(counted, common_words, MIN_PROFILE_DOCUMENTS)
+    return _judged(lookup_join(counted, profiles.by_language, ["lang"]), profiles, limits)
 
 
 def drop_rejected(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -163,6 +131,45 @@ def jensen_shannon(first: Column, second: Column) -> Column:
     return F.sqrt(F.abs(F.transform(totals, divergence)[0]))
 
 
+def _profiles_of(rows: DataFrame, common_words: DataFrame, min_documents: int) -> LanguageProfiles:
+    histograms = rows.where(F.col("n_words") >= MIN_WORDS).select(*_HISTOGRAMS).distinct()
+    usual_characters = _median_shares("character_counts", "n_characters", _N_CLASSES)
+    usual = stored(
+        histograms.rollup("lang")
+        .agg(
+            F.count("*").alias("n_documents"),
+            (F.grouping("lang") == 1).alias("is_overall"),
+            usual_characters.alias("usual_characters"),
+            _median_shares("word_counts", "n_words", _N_COMMON_WORDS + 1).alias("usual_words"),
+        )
+        .where(F.col("n_documents") >= min_documents)
+    )
+    overall = usual.where("is_overall").first()
+    by_language = usual.join(common_words, "lang").drop("is_overall", "n_documents")
+    return LanguageProfiles(stored(by_language), overall and overall.usual_characters)
+
+
+def _judged(rows: DataFrame, profiles: LanguageProfiles, limits: Limits) -> DataFrame:
+    """The carried columns and the results, for rows with their counts and their usual shares."""
+    overall = F.lit(profiles.overall_characters).cast("array<double>")
+    n_characters, n_words = F.col("n_characters"), F.col("n_words")
+    by_class = jensen_shannon(F.col("character_counts"), F.coalesce("usual_characters", overall))
+    by_word = jensen_shannon(F.col("word_counts"), F.col("usual_words"))
+    rows = rows.withColumns(
+        {
+            "character_distance": F.when(n_characters >= limits.min_characters, by_class),
+            "word_distance": F.when(n_words >= limits.min_words, by_word),
+        }
+    )
+    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
+    base_failed = (n_words < MIN_WORDS) | is_repetitive
+    diverges = _is_beyond(
+        "character_distance", limits.character_distance, _N_CLASSES, n_characters
+    ) | _is_beyond("word_distance", limits.word_distance, _N_COMMON_WORDS + 1, n_words)
+    verdicts = rows.withColumns({"base_failed": base_failed, "kept": ~base_failed & ~diverges})
+    return restored(verdicts, *_RESULTS)
+
+
 def _is_beyond(distance: str, limit: float, n_bins: int, sample_size: Column) -> Column:
     """Allow twice the divergence that a sample has from its own distribution on average."""
     noise = F.try_divide(F.lit((n_bins - 1) / (8 * math.log(2))), sample_size)
@@ -187,6 +194,21 @@ def _short_words(words: Column) -> Column:
     return F.transform(short, lambda word: F.lower(word))
 
 
+def _with_counts(rows: DataFrame) -> DataFrame:
+    """Add the histograms and all that the basic rules count."""
+
+    def newly_covered(start: Column, place: Column) -> Column:
+        return F.least(F.lit(3), start - F.get("starts", place - 1))
+
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN))
+    return computed_once(
+        _with_repeated_windows(_with_histograms(rows)).withColumn("lines", lines),
+        n_repeat_words=_sum(F.transform("starts", newly_covered)).cast("long"),
+        n_symbols=_count_of("[#*$%&|<>]", F.col("unusual")).cast("long"),
+        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+    )
+
+
 def _with_histograms(rows: DataFrame) -> DataFrame:
     """Add `words`, their sizes, `character_counts`, and `word_counts` with the uncommon first."""
     rows = computed_once(
@@ -216,13 +238,13 @@ def _with_histograms(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_repeated_words(rows: DataFrame) -> DataFrame:
-    """Add `n_repeat_words`: the words in three-word windows that the text holds twice or more.
+def _with_repeated_windows(rows: DataFrame) -> DataFrame:
+    """Add the sorted `starts` of the three-word windows that the text holds twice or more.
 
     Sorting numbers is much faster than sorting text. So windows are first sorted by hash, with
     their start in the low bits, and only those that share a hash are spelled out and compared.
     """
-    words, starts = F.col("words"), F.col("starts")
+    words = F.col("words")
 
     def hashed(word: Column, start: Column) -> Column:
         window_hash = F.hash(word, words[start + 1], words[start + 2])
@@ -233,17 +255,13 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
         spelling = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
         return F.struct(spelling.alias("spelling"), start.alias("start"))
 
-    def newly_covered(start: Column, place: Column) -> Column:
-        return F.least(F.lit(3), start - F.get(starts, place - 1))
-
     first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
     rows = computed_once(rows, hashed=F.transform(first_words, hashed))
     rows = rows.withColumn("hashed", F.sort_array("hashed"))
     suspects = _with_equal_neighbour(F.col("hashed"), lambda window: F.shiftright(window, 32))
     rows = rows.withColumn("windows", F.sort_array(F.transform(suspects, spelled)))
     repeated = _with_equal_neighbour(F.col("windows"), lambda window: window["spelling"])
-    rows = rows.withColumn("starts", F.sort_array(repeated["start"]))
-    return computed_once(rows, n_repeat_words=_sum(F.transform(starts, newly_covered)).cast("long"))
+    return rows.withColumn("starts", F.sort_array(repeated["start"]))
 
 
 def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:

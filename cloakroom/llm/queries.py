@@ -14,7 +14,7 @@ from cloakroom.llm.katz import fit_katz, score_documents
 from cloakroom.llm.mixing import fit_rates
 from cloakroom.llm.packing import ID_BYTES, pack_documents
 from cloakroom.llm.quality_classifier import fit_quality_model, score_quality
-from cloakroom.llm.quality_rules import judge_documents, learn_profiles
+from cloakroom.llm.quality_rules import judge_corpus
 from cloakroom.llm.reply_trees import as_reply_chains, format_best_branches
 from cloakroom.llm.sharding import shard_documents
 from cloakroom.llm.substring_dedup import remove_repeated_passages
@@ -48,8 +48,7 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge all documents by the basic rules and by their distance from their language."""
-    documents = read_documents(spark, data_dir, "lang")
-    return judge_documents(documents, learn_profiles(documents)).drop("text", "lang")
+    return judge_corpus(read_documents(spark, data_dir, "lang")).drop("lang")
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

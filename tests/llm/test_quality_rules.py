@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cloakroom.llm.quality_rules import (
     drop_rejected,
     jensen_shannon,
+    judge_corpus,
     judge_documents,
     learn_profiles,
 )
@@ -76,6 +77,13 @@ def test_the_basic_counts_equal_brute_force(judged):
     assert_carried(judged)
 
 
+def test_counting_each_text_once_gives_the_same_verdicts(spark, judged):
+    rows = with_clashing_columns(documents(spark, ROWS), "KEPT", "n_words")
+    expected = [{name: row[name] for name in row if name != "text"} for row in judged]
+    assert Counter(map(repr, records_of(judge_corpus(rows)))) == Counter(map(repr, expected))
+    assert records_of(judge_corpus(documents(spark, []))) == []
+
+
 def test_divergence_rejects_junk_that_the_basic_rules_pass(judged):
     kept = {record["doc_id"] for record in judged if record["kept"]}
     assert kept == {row[0] for row in CLEAN} | {9006, 9007, None}
