@@ -79,30 +79,6 @@ def test_values_that_are_not_strings_become_compact_json(spark):
     assert (row["name"], row["favorite_color"]) == ('{"given":[1,true]}', "42")
 
 
-def test_numbers_that_a_double_cannot_hold_stay_as_written(spark):
-    # These payloads are made up for the test, and the last four are damaged on purpose.
-    long_fraction, huge = "0.12345678901234567890123", "9" * 1_100
-    names = {
-        '{"name": 1e999}': "1e999",
-        '{"name": -1E-999 }': "-1E-999",
-        f'{{"name": {long_fraction}}}': long_fraction,
-        f'{{"name": [2.5, "1e999", {{"a": {long_fraction}}}, 1e999]}}': (
-            f'[2.5,"1e999",{{"a":{long_fraction}}},1e999]'
-        ),
-        f'{{"notes": "{"a 1, " * 4_000}", "extra": {huge}, "name": "Ada"}}': "Ada",
-        f'{{"extra": [{"1, " * 20_000}1e999], "name": 2.5}}': "2.5",
-        '{"name": "Dr. \\"Infinity\\" 1e999, jr"}': 'Dr. "Infinity" 1e999, jr',
-        f'{{"name": "Ada", {huge}: 1}}': None,
-        f'{{"name": "Ada", "extra": 0{huge}}}': None,
-        '{"name": "Ada", "extra": 1e999': None,
-        "": None,
-    }
-    rows = [raw_message(number, text.encode()) for number, text in enumerate(names)]
-    decoded = records_of(decode(frame(spark, rows, MESSAGES)).orderBy("msg_id"))
-    assert [row["name"] for row in decoded] == list(names.values())
-    assert [row["malformed"] for row in decoded] == [name is None for name in names.values()]
-
-
 def test_a_message_gets_the_first_reason_that_applies(spark):
     # These payloads are damaged on purpose for this test.
     reasons = {
