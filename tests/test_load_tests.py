@@ -68,7 +68,8 @@ def test_the_timed_load_stores_everything_and_adds_up(spark, odd_dir, min_record
     assert (result["n_sent"], result["n_stored"]) == (n_passes * len(SENT), n_passes * len(VALID))
     seconds = result["send_seconds"] + result["settle_seconds"]
     assert result["records_per_minute"] == pytest.approx(60 * result["n_sent"] / seconds)
-    assert 0 < result["p50_delay_seconds"] <= result["max_delay_seconds"] <= seconds
+    # Times are whole microseconds, which a sum of floats can miss in its last digit.
+    assert 0 < result["p50_delay_seconds"] <= result["max_delay_seconds"] <= round(seconds, 6)
 
     registered = {(name, dob) for name, dob, _ in TABLES["identity_registry"]}
     n_varied = result["n_new_people"] - len({person for _, _, person, _ in VALID} - registered)
