@@ -1,22 +1,17 @@
 """Following the audit store as it grows: current colours and visits."""
 
-from collections.abc import Iterator
-from datetime import datetime
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cloakroom.functions.times import instant, micros_between
+from cloakroom.operators.latest import latest_per
 from cloakroom.operators.sessions import (
     SESSION_COLUMNS,
     SESSION_EXISTS,
     session_changes,
     within_reach,
 )
-from cloakroom.runtime.workspace import new_folder
-from cloakroom.schemas import RECORD_ORDER
+from cloakroom.runtime.workspace import cached, materialize, new_folder
+from cloakroom.schemas import PUBLIC, RECORD_ORDER
 from cloakroom.sources.inputs import stream_table
 from cloakroom.sources.tables import KeyedTable
 from cloakroom.streaming.repeats import SeenMessages
@@ -24,60 +19,51 @@ from cloakroom.streaming.runner import LiveTable, StreamJob, batch_note
 
 
 def live_color_counts(records: DataFrame, folder: str) -> LiveTable:
-    """Patients per current colour. A batch looks up and moves only its own patients.
+    """Patients per current colour. A batch moves only its own patients.
 
-    Each patient's latest record is kept in Spark's state store.
+    Each patient's latest record is kept in a second table. That is written after the counts, so
+    a batch that is replayed before they are in place finds the same moves again.
     """
+    spark = records.sparkSession
+    narrow = records.select("uuid", *RECORD_ORDER, "favorite_color")
     schema = "favorite_color string, n_patients bigint"
-    counts = KeyedTable(records.sparkSession, f"{folder}/table", schema, ["favorite_color"])
+    counts = KeyedTable(spark, f"{folder}/table", schema, ["favorite_color"])
+    record_schema = f"{PUBLIC}, ingest_ts timestamp_ntz, msg_id bigint"
+    latest = KeyedTable(spark, f"{folder}/latest", record_schema, ["uuid"])
 
-    def handle(moves: DataFrame, batch_id: int) -> None:
-        if counts.last_note() == batch_note(batch_id):
-            # The counts are in place, but the state store moves on only if the batch is read.
-            moves.write.format("noop").mode("append").save()
-        else:
-            counts.upsert(_counts_after(moves, counts.read()), batch_note(batch_id))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(latest_per(batch, ["uuid"]))
+        with cached(_newer_records(arrived, latest.versions())) as newer:
+            if counts.last_note() != batch_note(batch_id):
+                moves = _color_moves(newer)
+                counts.upsert(_counts_after(moves, counts.read()), batch_note(batch_id))
+            latest.upsert(newer)
 
-    job = StreamJob(_color_moves(records), handle, f"{folder}/progress", "update")
-    return LiveTable(counts, job, exists_if="n_patients > 0")
+    job = StreamJob(narrow, handle, f"{folder}/progress")
+    return LiveTable(counts, job, "n_patients > 0", [latest])
 
 
-def _color_moves(records: DataFrame) -> DataFrame:
-    """A `change` of -1 for the colour that a patient leaves and of 1 for the one they take."""
-
-    # Only a patient's latest record in each slice of the input is shuffled, so no ID can be hot.
-    def thin_out(slices: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in slices:
-            yield rows.sort_values(["micros", "msg_id"]).drop_duplicates("uuid", keep="last")
-
-    def move(_: tuple, slices: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        earlier = [state.get] if state.exists else []
-        arrived = [
-            (micros, msg_id, color if isinstance(color, str) else None)
-            for rows in slices
-            for _, micros, msg_id, color in rows.to_numpy(object)
-        ]
-        latest = max([*earlier, *arrived], key=lambda record: record[:2])
-        state.update(tuple(latest))
-        if not earlier or earlier[0][2] != latest[2]:
-            changes = [(latest[2], 1), *[(color, -1) for _, _, color in earlier]]
-            yield pd.DataFrame(changes, columns=["favorite_color", "change"])
-
-    micros = micros_between(instant(datetime.min), F.col("ingest_ts")).alias("micros")
-    narrow = records.select("uuid", micros, "msg_id", "favorite_color")
+def _newer_records(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrived records that are later than their patient's `earlier` one, if there is any."""
+    same_patient = F.col("uuid").eqNullSafe(F.col("holder"))
+    rivals = stored.withColumnRenamed("uuid", "holder").join(arrived, same_patient, "left_semi")
+    record = F.struct(*RECORD_ORDER, "favorite_color")
+    earlier = latest_per(rivals, ["holder"]).select("holder", record.alias("earlier"))
     return (
-        narrow.mapInPandas(thin_out, narrow.schema)
-        .groupBy("uuid")
-        .applyInPandasWithState(
-            move,
-            "favorite_color string, change bigint",
-            "micros bigint, msg_id bigint, favorite_color string",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
+        arrived.join(earlier, same_patient, "left")
+        .where(F.col("earlier").isNull() | (record > F.col("earlier")))
+        .drop("holder")
     )
 
 
+def _color_moves(newer: DataFrame) -> DataFrame:
+    """A `change` of -1 for the colour that a patient leaves and of 1 for the one they take."""
+    taken = F.struct("favorite_color", F.lit(1).alias("change"))
+    left = F.struct("earlier.favorite_color", F.lit(-1).alias("change"))
+    moves = F.when(F.col("earlier").isNull(), F.array(taken)).otherwise(F.array(taken, left))
+    return newer.select(F.inline(moves))
+
+
 def _counts_after(moves: DataFrame, counts: DataFrame) -> DataFrame:
     """The new counts of the colours that gain or lose patients."""
     return (

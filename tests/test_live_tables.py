@@ -1,6 +1,7 @@
 """Live tables stay right through late rows, redeliveries, restarts and replayed batches."""
 
 import itertools
+import re
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -16,7 +17,11 @@ from cloakroom.schemas import MESSAGES
 from cloakroom.sources.inputs import stream_table
 from cloakroom.sources.tables import PendingWrite
 from cloakroom.streaming.live.delivery import stream_delivery_check
-from cloakroom.streaming.live.patients import stream_live_color_counts, stream_patient_sessions
+from cloakroom.streaming.live.patients import (
+    live_color_counts,
+    stream_live_color_counts,
+    stream_patient_sessions,
+)
 from cloakroom.streaming.live.retries import drop_retries, stream_drop_retries
 from cloakroom.streaming.live.traffic import stream_minute_throughput
 from tests.odd_tables import TABLES
@@ -79,6 +84,26 @@ def test_bounded_memory_still_counts_late_rows(spark, tmp_path):
     assert_matches_statement(result, stream_minute_throughput, data_dir)
 
 
+def test_patients_change_colours_without_a_python_call_each(spark, tmp_path, capsys, no_broadcasts):
+    data_dir = write_tables(tmp_path / "data")
+    stream = stream_table(spark, data_dir, "master_records")
+    live = live_color_counts(stream, str(tmp_path / "output"))
+    live.job.stream.explain()
+    assert not re.search("InPandas|InArrow|EvalPython", capsys.readouterr().out)
+
+    def counts_after(*records):
+        write_tables(data_dir, master_records=records)
+        return mapping_of(live.refresh())
+
+    def without_id(msg_id, color):
+        return (msg_id, at(0), at(0), 0, None, *ADA, color)
+
+    assert counts_after(stored(2, 5), stored(2, 5), without_id(7, "Red")) == {"Red": 2}
+    assert counts_after(stored(3, 5, None), without_id(8, "Teal")) == {None: 1, "Teal": 1}
+    live.compact()
+    assert counts_after(stored(1, 5, "Tied"), stored(4, 0, "Late")) == {None: 1, "Teal": 1}
+
+
 def test_a_late_record_joins_two_sessions(spark, tmp_path):
     def sessions_after(*records):
         data_dir = write_tables(tmp_path / "data", master_records=records)
