@@ -197,20 +197,33 @@ class _Attempt:
         if self.is_timed or (is_small and not fits_broadcast(entries)):
             people = batch.select(*IDENTITY)
             people = F.broadcast(people) if is_small else people.distinct()
-            entries = self._stage("lookup", entries.join(people, IDENTITY, "left_semi"))
+            # A semi join would shuffle the people once for each part of the registry.
+            how = "left_semi" if is_small else "inner"
+            entries = self._stage("lookup", entries.join(people, IDENTITY, how))
+
+        start = self._start
+        if overlaps := start.master_marks.overlaps(spans) + start.quarantine_marks.overlaps(spans):
+            batch = without_receipt(batch, find_receipts(batch, self.stores, overlaps, is_small))
         if is_small:
             matched = self._stage("join", batch.join(F.broadcast(entries), IDENTITY, "left"))
         else:
             matched = self._stage("join", attach_ids(batch, entries))
 
-        start = self._start
-        if overlaps := start.master_marks.overlaps(spans) + start.quarantine_marks.overlaps(spans):
-            receipts = find_receipts(batch, self.stores, overlaps, is_small)
-            matched = without_receipt(matched, receipts)
-        is_new = F.expr("reason IS NULL AND uuid IS NULL")
-        fresh = self._stage("filter", matched.withColumn("is_new", is_new))
-        identified = self._stage("assign", fresh.withColumn("uuid", F.coalesce("uuid", new_id)))
-        return identified if self.is_timed else self.held.enter_context(cached(identified))
+        fresh = matched.withColumn("is_new", F.expr("reason IS NULL AND uuid IS NULL"))
+        if self.is_timed:
+            return self._assign_in_stages(fresh, new_id)
+        return self.held.enter_context(cached(fresh.withColumn("uuid", F.coalesce("uuid", new_id))))
+
+    def _assign_in_stages(self, fresh: DataFrame, new_id: Column) -> DataFrame:
+        """Only new people's messages change after the join, so only those are kept again."""
+        unknown = fresh.where("is_new")
+        n_unknown = unknown.count()
+        self.report.end("filter")
+        if not n_unknown:
+            self.report.end("assign")
+            return fresh
+        assigned = self._stage("assign", unknown.withColumn("uuid", new_id))
+        return fresh.where("NOT is_new").unionByName(assigned)
 
     def _store(self, identified: DataFrame) -> None:
         stores, report, extent, start = self.stores, self.report, self._extent, self._start

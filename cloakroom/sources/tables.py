@@ -74,6 +74,8 @@ class Table:
     passes that as `number`. Its write then fails if another has come in between.
     """
 
+    write_options = _WRITE_OPTIONS
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.schema = spark, StructType.fromDDL(schema)
         self._root = Folder(spark, path)
@@ -137,7 +139,7 @@ class Table:
         folder = OwnFolder(self.spark, f"{self.path}/_pending", "")
         try:
             writer = rows.select(*self.schema.names, *partition_by).write.partitionBy(*partition_by)
-            writer.options(**_WRITE_OPTIONS).mode("append").parquet(folder.path)
+            writer.options(**self.write_options).mode("append").parquet(folder.path)
             if replaces:
                 folder.write_text(_REPLACES, str(number))
         except BaseException:

@@ -1,8 +1,9 @@
 """Message topics: Kafka, or a folder of Parquet files that stands in for it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from cloakroom.functions.draws import draw_below
 from cloakroom.functions.payloads import encode_payload
 from cloakroom.functions.times import instant
 from cloakroom.runtime.sizes import core_count
+from cloakroom.runtime.workspace import side_by_side
 from cloakroom.schemas import MESSAGES
 from cloakroom.sources.inputs import stream_files
+from cloakroom.sources.tables import PendingWrite, Table
 
 TOPIC_PARTITIONS = 12
 
@@ -25,6 +28,9 @@ _OPAQUE_PAYLOADS = {
     "parquet.column.statistics.enabled#payload": "false",
 }
 
+# One task decodes a whole row group, and one of the usual size holds millions of short messages.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2**20)}
+
 
 def as_messages(records: DataFrame, msg_id: Column, ingest_ts: Column) -> DataFrame:
     """Encode typed records as they are, unchecked, and deal them out over the partitions."""
@@ -75,6 +81,29 @@ class FolderTopic:
         return stream_files(self.spark, self.path, MESSAGES, self.files_per_batch)
 
 
+class TableTopic(Table):
+    """Messages as a table. A stream finds each delivery whole, and all cores can decode it."""
+
+    write_options = Table.write_options | _OPAQUE_PAYLOADS | _SMALL_ROW_GROUPS
+
+    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
+        super().__init__(spark, path, MESSAGES)
+        self.files_per_batch = files_per_batch
+
+    def publish(self, messages: DataFrame) -> None:
+        self.append(messages)
+
+    def prepare_deliveries(self, parts: Sequence[DataFrame]) -> list[PendingWrite]:
+        """Write several deliveries side by side. Commit them in this order to publish them."""
+        numbered = enumerate(parts, start=self.next_number())
+        return side_by_side(self.spark, *[partial(self.prepare, part, n) for n, part in numbered])
+
+    def stream(self) -> DataFrame:
+        return stream_files(
+            self.spark, self.path, MESSAGES, self.files_per_batch, recursiveFileLookup="true"
+        )
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. The session needs the `spark-sql-kafka-0-10` package.
@@ -113,4 +142,4 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
-Topic = FolderTopic | KafkaTopic
+Topic = FolderTopic | TableTopic | KafkaTopic

@@ -24,7 +24,7 @@ from cloakroom.sources.stores import (
     Stores,
     working_stores,
 )
-from cloakroom.sources.topics import FolderTopic, Topic, deliveries
+from cloakroom.sources.topics import FolderTopic, TableTopic, Topic, deliveries
 from cloakroom.streaming.ingest.job import ingest_job
 from cloakroom.streaming.runner import StreamJob
 
@@ -171,7 +171,7 @@ def stream_attempt_log(spark: SparkSession, data_dir: str) -> DataFrame:
     has no counts, no previews and no times from that write on.
     """
     stores = working_stores(spark, data_dir, "identity_registry", "public_records")
-    topic = FolderTopic(spark, new_folder(spark, "topic"), files_per_batch=_ALL_FILES)
+    topic = TableTopic(spark, new_folder(spark, "topic"), files_per_batch=_ALL_FILES)
     outage = _Outage(stores.registry)
     job = ingest_job(topic.stream(), replace(stores, registry=outage), keep_log=True)
 
@@ -179,8 +179,9 @@ def stream_attempt_log(spark: SparkSession, data_dir: str) -> DataFrame:
         return (F.hour(ts) / _HOURS_PER_BATCH).cast("int").alias("batch_no")
 
     messages = read_table(spark, data_dir, "patient_messages")
-    for number in range(24 // _HOURS_PER_BATCH):
-        topic.publish(messages.where(batch_no("ingest_ts") == number))
+    batches = [messages.where(batch_no("ingest_ts") == n) for n in range(24 // _HOURS_PER_BATCH)]
+    for delivery in topic.prepare_deliveries(batches):
+        delivery.commit()
         if outage.stops(job):
             job.catch_up()
 

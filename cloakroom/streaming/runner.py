@@ -19,6 +19,10 @@ _STREAM_DEFAULTS = {
     # A small cached batch should run as a task per few thousand rows, not per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A batch is cached only while it is handled, too briefly for compression to pay off.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A plan is described anew after each stage, with every cached plan that it builds on.
+    "spark.sql.ui.explainMode": "simple",
     # State that never expires belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -10,17 +10,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cloakroom.operators.records import accepted_records
+from cloakroom.operators.records import accepted_records, triage
 from cloakroom.plans.consistency.partial_writes import failed_write_impact
 from cloakroom.plans.history.compaction import compact_by_day
-from cloakroom.plans.intake.ingest import ingest_batch
+from cloakroom.plans.intake.ingest import ingest_batch, ingest_triaged
 from cloakroom.plans.operations.batches import batch_metrics
 from cloakroom.plans.registry.loading import insert_if_absent
 from cloakroom.runtime.workspace import cached
 from cloakroom.schemas import BATCH_STAGES, MESSAGES, REGISTRY
 from cloakroom.sources.database import POSTGRESQL
 from cloakroom.sources.tables import PendingWrite
-from cloakroom.sources.topics import FolderTopic
+from cloakroom.sources.topics import FolderTopic, TableTopic
 from cloakroom.streaming.ingest.drill import preregister_during_ingest, stream_attempt_log
 from cloakroom.streaming.ingest.job import (
     ingest_job,
@@ -345,6 +345,36 @@ def test_the_ingests_own_log_shows_a_failed_write_and_names_nobody(
     assert "1990-01-02" not in logged
 
 
+def test_timing_the_stages_keeps_no_further_copy_of_the_batch(spark, ingest, stores, monkeypatch):
+    def n_whole_copies(first_id, keep_log):
+        sizes = []
+
+        def count_and_cache(rows):
+            sizes.append(rows.count())
+            return cached(rows)
+
+        monkeypatch.setattr("cloakroom.plans.intake.ingest.cached", count_and_cache)
+        names = [f"Newcomer {first_id}", *["Ada"] * 9]
+        sent = [message(n, name, "Teal") for n, name in enumerate(names, start=first_id)]
+        report = ingest_triaged(triage(frame(spark, sent, MESSAGES)), stores, 1, keep_log=keep_log)
+        assert (report.n_accepted, report.n_new) == (10, 1)
+        return sizes.count(len(sent))
+
+    ingest(message(1, "Ada", "Red"))
+    assert n_whole_copies(10, keep_log=True) == n_whole_copies(20, keep_log=False) == 2
+
+
+def test_a_delivery_written_by_one_task_is_read_by_several(spark, tmp_path):
+    topic = TableTopic(spark, str(tmp_path))
+    places = ["id AS msg_id", "0 AS topic_partition", "id AS topic_offset"]
+    content = ["localtimestamp() AS ingest_ts", "unhex(sha2(string(id), 512)) AS payload"]
+    topic.publish(spark.range(0, 100_000, 1, 1).selectExpr(*places, *content))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        per_task = rows_of(topic.read().selectExpr("spark_partition_id()"))
+    assert per_task.total() == 100_000
+    assert max(per_task.values()) < 40_000
+
+
 def test_the_attempt_log_of_four_batches(spark, tmp_path):
     hours, born = 3_600, date(1990, 1, 2)
     crowd = [message(10 + n, f"Person {n % 7}", None, 0) for n in range(9)]
