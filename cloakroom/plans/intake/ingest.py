@@ -30,7 +30,7 @@ from cloakroom.operators.latest import latest_per
 from cloakroom.operators.records import accepted, rejected, triage
 from cloakroom.plans.intake.report import BatchReport
 from cloakroom.runtime.sizes import broadcast_limit, fits_broadcast
-from cloakroom.runtime.workspace import cached, side_by_side
+from cloakroom.runtime.workspace import cached, short_lived_folders, side_by_side
 from cloakroom.schemas import IDENTITY, RECORD_ORDER
 from cloakroom.sources.receipts import Marks, Spans, find_receipts, without_receipt
 from cloakroom.sources.stores import Pending, Stores, as_master_rows, with_ingest_second
@@ -72,7 +72,7 @@ def ingest_triaged(
         for n_conflicts in range(_MAX_CONFLICTS + 1):
             report = BatchReport(batch_id)
             try:
-                with ExitStack() as held:
+                with short_lived_folders(), ExitStack() as held:
                     _Attempt(batch, stores, report, held, keep_log).run(secret_key)
                 break
             except ConflictingWrite:
@@ -188,6 +188,16 @@ class _Attempt:
             self.report.end(name)
         return rows
 
+    def _share(self, rows: DataFrame) -> DataFrame:
+        """Cache rows for readers that run side by side.
+
+        Each would compute what it finds missing, so a large batch fills the cache first.
+        """
+        self.held.enter_context(cached(rows))
+        if not self._extent.fits_broadcast:
+            rows.count()
+        return rows
+
     def _identify(self, entries: DataFrame, new_id: Column) -> DataFrame:
         """The messages without a receipt, with `uuid` and `is_new`.
 
@@ -212,7 +222,7 @@ class _Attempt:
         fresh = matched.withColumn("is_new", F.expr("reason IS NULL AND uuid IS NULL"))
         if self.is_timed:
             return self._assign_in_stages(fresh, new_id)
-        return self.held.enter_context(cached(fresh.withColumn("uuid", F.coalesce("uuid", new_id))))
+        return self._share(fresh.withColumn("uuid", F.coalesce("uuid", new_id)))
 
     def _assign_in_stages(self, fresh: DataFrame, new_id: Column) -> DataFrame:
         """Only new people's messages change after the join, so only those are kept again."""
@@ -228,7 +238,7 @@ class _Attempt:
     def _store(self, identified: DataFrame) -> None:
         stores, report, extent, start = self.stores, self.report, self._extent, self._start
         records = identified.where("reason IS NULL")
-        latest = self.held.enter_context(cached(self._latest_records(records)))
+        latest = self._share(self._latest_records(records))
         changes = extent.in_few_files(latest)
 
         def count() -> None:

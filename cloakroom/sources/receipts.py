@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cloakroom.runtime.sizes import measured
 from cloakroom.sources.stores import Stores
 from cloakroom.sources.tables import Table
 
@@ -60,7 +61,11 @@ class Marks:
 def find_receipts(
     batch: DataFrame, stores: Stores, overlaps: list[tuple[int, int]], is_small: bool
 ) -> DataFrame:
-    """The receipts within `overlaps`. For a small batch, no store is shuffled."""
+    """The batch's receipts within `overlaps`. For a small batch, no store is shuffled.
+
+    A large batch is matched by its message numbers alone. Its whole rows then need a shuffle only
+    if too many of them have a receipt for a broadcast.
+    """
     firsts, lasts = zip(*overlaps)
     receipts = (
         stores.quarantine.read()
@@ -72,7 +77,7 @@ def find_receipts(
     if is_small:
         in_batch = receipts.join(F.broadcast(batch.select("msg_id")), "msg_id")
         return F.broadcast(in_batch.distinct())
-    return receipts.distinct()
+    return measured(receipts.join(batch.select("msg_id"), "msg_id").distinct())
 
 
 def without_receipt(batch: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -131,12 +131,11 @@ def trace_messages(stores: Stores) -> DataFrame:
     )
     public = stores.public.read().withColumnRenamed("favorite_color", "public_color")
     records = stores.master.read().select("msg_id", "uuid", *IDENTITY)
-    with_entry = lookup_join(records, only_ids, IDENTITY)
+    with_entry = lookup_join(records, only_ids, IDENTITY).select(
+        "msg_id", "uuid", F.col("uuid").eqNullSafe(F.col("only_uuid")).alias("id_agrees")
+    )
     in_master = lookup_join(with_entry, public, ["uuid"], costly_rows=True).select(
-        "msg_id",
-        F.lit("master").alias("store"),
-        F.col("uuid").eqNullSafe(F.col("only_uuid")).alias("id_agrees"),
-        "public_color",
+        "msg_id", F.lit("master").alias("store"), "id_agrees", "public_color"
     )
     in_quarantine = stores.quarantine.read().select("msg_id", F.lit("quarantine").alias("store"))
     return (
@@ -158,7 +157,7 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted one.
     """
     stores = working_stores(spark, data_dir, "identity_registry")
-    topic = FolderTopic(spark, new_folder(spark, "topic"))
+    topic = TableTopic(spark, new_folder(spark, "topic"))
     run_recovery_drill(read_table(spark, data_dir, "patient_messages"), topic, stores)
     return trace_messages(stores)
 

@@ -19,6 +19,7 @@ from cloakroom.plans.registry.loading import insert_if_absent
 from cloakroom.runtime.workspace import cached
 from cloakroom.schemas import BATCH_STAGES, MESSAGES, REGISTRY
 from cloakroom.sources.database import POSTGRESQL
+from cloakroom.sources.receipts import find_receipts
 from cloakroom.sources.tables import PendingWrite
 from cloakroom.sources.topics import FolderTopic, TableTopic
 from cloakroom.streaming.ingest.drill import preregister_during_ingest, stream_attempt_log
@@ -290,6 +291,17 @@ def test_a_batch_reads_no_old_receipts_despite_late_rows_and_far_apart_offsets(i
     assert public_colors_by_name(stores)["Bo"] == "On time"
 
 
+def test_a_large_batch_is_joined_with_its_own_receipts_only(spark, ingest, stores):
+    ingest(*[message(n, "Ada", "Red") for n in range(0, 40, 2)], raw_message(40, None))
+    between = [message(n, "Bo", "Teal") for n in range(1, 40, 2)]
+    batch = frame(spark, [*between, message(6, "Ada", "Red"), raw_message(40, None)], MESSAGES)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        receipts = find_receipts(batch, stores, [(1, 40)], is_small=False)
+        assert mapping_of(receipts) == {6: True, 40: False}
+        report = ingest_batch(batch, stores)
+    assert (report.n_accepted, report.n_rejected, report.n_stored_before) == (20, 0, 2)
+
+
 def test_a_record_counts_as_stored_once_the_public_store_shows_it(ingest, stores):
     report = ingest(message(1, "Ada", "Red"))
     assert stores.master.read().first().stored_ts == report.stage_ends["known_write"]
