@@ -70,19 +70,23 @@ def with_running(
 
     `order` must tell a key's distinct rows apart and hold no nulls; keys may be null. The input is
     counted, sampled, and read once more if a key is hot, so pass a table scan or materialized rows.
-    It is shuffled once, and once more to drop repeated rows unless `has_copies` is false.
+    It is shuffled once, and repeated rows are dropped where they meet unless `has_copies` is false.
+    Only if the copies of one row would overfill a slice are they dropped in a shuffle before that.
     """
-    distinct_rows = rows.distinct() if has_copies else rows
     n_rows = rows.count()
     n_tasks = shuffle_partitions(rows.sparkSession)
     n_slices = min(math.ceil(n_rows / min_slice_rows), _SLICES_PER_TASK * n_tasks, _MAX_SLICES)
     cuts = _cut_points(rows, keys, order, math.ceil(n_rows / n_slices)) if n_slices > 1 else None
     if cuts is None:
+        distinct_rows = rows.repartition(*keys).distinct() if has_copies else rows
         return distinct_rows.withColumns(
             {name: total.along(total.value, keys, order) for name, total in totals.items()}
         )
 
-    sliced = _with_slice(distinct_rows, cuts, keys, order, n_slices)
+    is_flooded = has_copies and _repeats_a_cut(cuts)
+    sliced = _with_slice(rows.distinct() if is_flooded else rows, cuts, keys, order, n_slices)
+    if has_copies and not is_flooded:
+        sliced = sliced.repartition(*keys, "_slice").distinct()
     others = _totals_of_other_slices(sliced, totals)
     whole_key = [
         total.combine(total.along(total.value, [*keys, "_slice"], order), F.col(name)).alias(name)
@@ -97,15 +101,12 @@ def _cut_points(
 ) -> DataFrame | None:
     """For each hot key, the sorted positions at which a new slice starts; None if no key is hot.
 
-    They are fetched once, so that the plans which use them do not sample the input again.
+    They are fetched once, so that the plans which use them do not sample the input again. Copies
+    count like other rows, so a position that fills more than a slice is cut at repeatedly.
     """
     stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
-    is_sampled = F.pmod(F.xxhash64(*keys, *order), F.lit(math.ceil(slice_rows / stride))) == 0
-    sample = (
-        rows.where(is_sampled)
-        .select(F.struct(*keys).alias("_key"), F.struct(*order).alias("position"))
-        .distinct()
-    )
+    positions = rows.select(F.struct(*keys).alias("_key"), F.struct(*order).alias("position"))
+    sample = positions.sample(stride / slice_rows, seed=0)
     rank = F.row_number().over(Window.partitionBy("_key").orderBy("position"))
     cuts = (
         sample.withColumn("rank", rank)
@@ -117,6 +118,11 @@ def _cut_points(
     return rows.sparkSession.createDataFrame(found, cuts.schema) if len(found) else None
 
 
+def _repeats_a_cut(cuts: DataFrame) -> bool:
+    repeated = F.filter("_cuts", lambda cut, number: cut == F.get("_cuts", number + 1))
+    return not cuts.where(F.size(repeated) > 0).isEmpty()
+
+
 def _with_slice(
     rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], n_slices: int
 ) -> DataFrame:

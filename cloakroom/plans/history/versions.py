@@ -43,7 +43,7 @@ def merge_versions(history: KeyedTable, records: DataFrame) -> int:
     Only the versions from each patient's earliest offered record on are sorted again, and only
     those with a new end or number are rewritten.
     """
-    tails = _tails(history.read(), materialize(_unnumbered(records).distinct()))
+    tails = _tails(history.read(), materialize(_unnumbered(records)))
     old_number = F.col("old.version_no")
     totals = _neighbours() | {
         "least_before": Running("min", old_number, "before"),
@@ -51,7 +51,7 @@ def merge_versions(history: KeyedTable, records: DataFrame) -> int:
     }
     first_number = F.coalesce(F.least("least_before", old_number, "least_after"), F.lit(1))
     return history.append_any(
-        with_running(tails, ["uuid"], _VERSION_ORDER, totals, has_copies=False)
+        with_running(tails, ["uuid"], _VERSION_ORDER, totals)
         .withColumn("version_no", first_number + F.col("n_earlier"))
         .where(~F.struct("version_no", "valid_to").eqNullSafe(F.col("old")))
     )
@@ -60,7 +60,8 @@ def merge_versions(history: KeyedTable, records: DataFrame) -> int:
 def _tails(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """The new versions, and the stored ones that they can affect with their `old` number and end.
 
-    The ranges of the offered numbers and times keep most of the history out of the joins.
+    The ranges of the offered numbers and times keep most of the history out of the joins. A record
+    that is offered several times may come several times.
     """
 
     def lasts_until(moment: Column) -> Column:
@@ -70,7 +71,8 @@ def _tails(stored: DataFrame, offered: DataFrame) -> DataFrame:
         F.min("msg_id"), F.max("msg_id"), F.min("valid_from")
     ).collect()
     same_numbers = stored.where(F.col("msg_id").between(first_id, last_id))
-    new = offered.join(same_numbers, "msg_id", "left_anti")
+    maybe_stored, surely_new = _split_by_numbers(offered, same_numbers)
+    new = maybe_stored.distinct().join(same_numbers, "msg_id", "left_anti")
 
     recent = stored.where(lasts_until(instant(first_ts or datetime.max)))
     starts = offered.groupBy("uuid").agg(F.min("valid_from").alias("tail_start"))
@@ -79,7 +81,15 @@ def _tails(stored: DataFrame, offered: DataFrame) -> DataFrame:
         .where(lasts_until(F.col("tail_start")))
         .select(*new.columns, F.struct("version_no", "valid_to").alias("old"))
     )
-    return materialize(affected.unionByName(new, allowMissingColumns=True))
+    joined = materialize(affected.unionByName(new, allowMissingColumns=True))
+    return joined.unionByName(surely_new, allowMissingColumns=True)
+
+
+def _split_by_numbers(rows: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows within the range of the others' `msg_id`, and the rest, which can match none."""
+    [(first, last)] = others.agg(F.min("msg_id"), F.max("msg_id")).collect()
+    is_within = F.col("msg_id").between(first, last)
+    return rows.where(is_within), rows.where(~F.coalesce(is_within, F.lit(False)))
 
 
 def _unnumbered(records: DataFrame) -> DataFrame:
@@ -117,18 +127,28 @@ def history_incremental_merge(
         "inner",
         costly_rows=True,
     )
-    before = history.read().select("msg_id", F.struct("valid_to").alias("before"))
+    number, before = history.next_number(), history.read()
     merge_versions(history, records)
+    return _with_change_type(before, history.written_since(number))
+
+
+def _with_change_type(before: DataFrame, written: DataFrame) -> DataFrame:
+    """The history after a merge. One join both replaces the rewritten versions and marks them."""
+    version = F.struct("uuid", "favorite_color", "valid_from", "valid_to")
+    maybe_stored, surely_new = _split_by_numbers(
+        written.select("msg_id", version.alias("after")), before
+    )
     change_type = (
         F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("valid_to").eqNullSafe(F.col("before.valid_to")), "unchanged")
+        .when(F.col("version.valid_to").eqNullSafe(F.col("before.valid_to")), "unchanged")
         .otherwise("shortened")
     )
     return (
-        history.read()
-        .join(before, "msg_id", "left")
-        .withColumn("change_type", change_type)
-        .select("msg_id", "uuid", "favorite_color", "valid_from", "valid_to", "change_type")
+        before.select("msg_id", version.alias("before"))
+        .join(maybe_stored, "msg_id", "full")
+        .unionByName(surely_new, allowMissingColumns=True)
+        .withColumn("version", F.coalesce("after", "before"))
+        .select("msg_id", "version.*", change_type.alias("change_type"))
     )
 
 

@@ -225,6 +225,13 @@ class KeyedTable(Table):
         newest = self._newest(_with_origin(changes)) if folders[2:] else changes
         return rows.join(changes, same_key, "left_anti").unionByName(newest)
 
+    def written_since(self, number: int) -> DataFrame:
+        """The newest row of each key that the upserts from this `number` on have set."""
+        numbers = range(number, self.next_number())
+        folders = [self.folder_of(n) for n in numbers if not self._replaces(n)]
+        rows = self.scan(folders)
+        return self._newest(_with_origin(rows)) if folders[1:] else rows
+
     def rows_for(self, keys: DataFrame, condition: Column) -> DataFrame:
         """The rows that match `keys` in some of the key columns, without merging the whole table.
 

@@ -65,6 +65,14 @@ def test_running_totals_spread_a_hot_key(spark, sixteen_tasks):
     assert largest_task_share(numbered) < 0.15
 
 
+def test_running_totals_drop_a_flood_of_copies_before_they_meet(spark, capsys):
+    rows = spark.range(20_000).selectExpr("greatest(id, 19990) AS id", "0 AS key")
+    numbered = with_running(rows, ["key"], ["id"], {"n": rows_before()})
+    assert mapping_of(numbered.drop("key")) == {19_990 + n: n for n in range(10)}
+    numbered.explain()
+    assert "REPARTITION_BY_COL" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("direction", ["backward", "forward"])
 def test_as_of_join(spark, draw, direction):
     questions = [(skewed_key(draw), draw.randrange(60), i) for i in range(150)]

@@ -9,7 +9,7 @@ from cloakroom.loadtest.acceptance import load_test_acceptance
 from cloakroom.plans.consistency.keys import check_primary_keys
 from cloakroom.plans.history.compaction import compact_by_day
 from cloakroom.plans.history.snapshots import snapshot_as_of, snapshot_diff
-from cloakroom.plans.history.versions import build_versions
+from cloakroom.plans.history.versions import build_versions, history_incremental_merge
 from cloakroom.plans.linkage.duplicates import near_duplicate_identities
 from cloakroom.plans.operations.topic import topic_offset_audit
 from cloakroom.plans.privacy.releases import preview_public_json, public_color_counts
@@ -66,6 +66,17 @@ def test_the_history_scans_once_and_once_more_for_hot_ids(sample_dir, plan_of, u
     assert plan_of(versions, sample_dir).count("FileScan") == n_scans
 
 
+def test_the_history_drops_copies_in_the_shuffle_that_sorts_it(plan_of):
+    def versions(spark, data_dir):
+        return build_versions(read_table(spark, data_dir, "master_records"))
+
+    assert plan_of(versions).count("Exchange") == 1
+
+
+def test_the_merged_history_is_read_and_marked_in_one_join(plan_of, no_broadcasts):
+    assert plan_of(history_incremental_merge).count("Join") == 1
+
+
 def test_the_preview_does_not_sort_the_store(plan_of):
     assert "TakeOrderedAndProject" in plan_of(preview_public_json)
 

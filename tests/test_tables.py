@@ -116,6 +116,17 @@ def test_upserts_go_on_during_a_compaction(spark, tmp_path, rows):
     assert mapping_of(spark.read.parquet(folder)) == expected
 
 
+def test_the_rows_written_since_an_earlier_write(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(rows(("a", 1), ("b", 1)))
+    table.upsert(rows(("b", 2), ("c", 2)))
+    with table.prepare_rewrite(table.read(), table.next_number()) as compaction:
+        table.upsert(rows(("c", 3)))
+        compaction.commit()
+    since = [mapping_of(table.written_since(number)) for number in (1, 2, 3)]
+    assert since == [{"b": 2, "c": 3}, {"c": 3}, {}]
+
+
 def test_a_compaction_cannot_bring_back_deleted_rows(table, rows):
     table.append(rows(("a", 1), ("b", 2)))
     with table.prepare_rewrite(table.read(), table.next_number()) as compaction:
