@@ -13,10 +13,16 @@ from cloakroom.schemas import RECORD_ORDER
 
 
 def latest_per(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = RECORD_ORDER
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = RECORD_ORDER,
+    if_any: Column | None = None,
 ) -> DataFrame:
-    """Each key's last row, with all its columns, nulls included."""
-    return _pick(rows, keys, order, F.max)
+    """Each key's last row, with all its columns, nulls included.
+
+    With `if_any`, only the keys are kept of which some row meets that condition.
+    """
+    return _pick(rows, keys, order, F.max, if_any)
 
 
 def earliest_per(
@@ -33,8 +39,16 @@ def current_colors(records: DataFrame) -> DataFrame:
 
 
 def _pick(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    extreme: Callable[[Column], Column],
+    if_any: Column | None = None,
 ) -> DataFrame:
     others = [column for column in rows.columns if column not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("_row"))
+    row = extreme(F.struct(*order, *others)).alias("_row")
+    if if_any is None:
+        picked = rows.groupBy(*keys).agg(row)
+    else:
+        picked = rows.groupBy(*keys).agg(row, F.bool_or(if_any).alias("_kept")).where("_kept")
     return picked.select(*keys, "_row.*").select(*rows.columns)

@@ -294,12 +294,13 @@ class _Attempt:
     def _latest_records(self, records: DataFrame) -> DataFrame:
         """Each patient's latest record. `is_new` is null where an earlier batch has stored it."""
         oldest = second_number(instant(self._extent.oldest))
-        patients = records.where("NOT is_new").select("uuid")
-        patients = F.broadcast(patients) if self._extent.fits_broadcast else patients.distinct()
         rivals = self._start.latest_records.where(F.col("ingest_second") >= oldest)
-        rivals = rivals.join(patients, "uuid", "left_semi").drop("ingest_second")
+        if self._extent.fits_broadcast:
+            patients = records.where("NOT is_new").select("uuid")
+            rivals = rivals.join(F.broadcast(patients), "uuid", "left_semi")
         own = records.select("uuid", *RECORD_ORDER, "favorite_color", "is_new")
-        return latest_per(own.unionByName(rivals, allowMissingColumns=True), ["uuid"])
+        both = own.unionByName(rivals.drop("ingest_second"), allowMissingColumns=True)
+        return latest_per(both, ["uuid"], if_any=F.col("is_new").isNotNull())
 
     def _write(self, *writes: _Write, meanwhile: Callable[[], None] = lambda: None) -> None:
         """Prepare the writes side by side, and let those with rows take effect in turn."""

@@ -21,6 +21,9 @@ from cloakroom.runtime.files import Folder, OwnFolder
 _NOTE, _REPLACES = "_note", "_replaces"
 
 _WRITE_OPTIONS = {
+    # IDs are random hex digits, which Parquet's default codec leaves at their full size.
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     # Where a few late rows widen a file's range of times, a scan can still skip most of its pages.
     "parquet.page.row.count.limit": "4096",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",

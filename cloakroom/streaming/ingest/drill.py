@@ -24,7 +24,7 @@ from cloakroom.sources.stores import (
     Stores,
     working_stores,
 )
-from cloakroom.sources.topics import FolderTopic, TableTopic, Topic, deliveries
+from cloakroom.sources.topics import TableTopic, Topic, deliveries
 from cloakroom.streaming.ingest.job import ingest_job
 from cloakroom.streaming.runner import StreamJob
 
@@ -208,7 +208,7 @@ def preregister_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = read_table(spark, data_dir, "preregistrations")
     load = partial(preregister, stores.registry, entries)
     registry = _InterruptedRegistry(spark, stores.registry.path, load)
-    topic = FolderTopic(spark, new_folder(spark, "topic"))
+    topic = TableTopic(spark, new_folder(spark, "topic"))
     query = ingest_job(topic.stream(), replace(stores, registry=registry)).start("0 seconds")
     try:
         for delivery in deliveries(read_table(spark, data_dir, "patient_messages"), 3):
@@ -223,13 +223,13 @@ def preregister_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = read_table(spark, data_dir, "identity_registry").withColumn("old", F.lit("registry"))
     proposed = proposed_entries(entries).select(*entry, F.lit("preregistered").alias("loaded"))
     people = (
-        stores.registry.read()
+        lookup_join(stores.registry.read(), stores.public.read(), ["uuid"])
         .join(earlier, entry, "left")
         .join(proposed, entry, "left")
         .join(stores.master.read().groupBy(*entry).count(), entry, "left")
         .withColumn("origin", F.coalesce("old", "loaded", F.lit("ingest")))
     )
-    return lookup_join(people, stores.public.read(), ["uuid"], costly_rows=True).select(
+    return people.select(
         *IDENTITY,
         "origin",
         F.when(F.col("origin") != "ingest", F.col("uuid")).alias("known_uuid"),

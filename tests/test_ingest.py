@@ -221,6 +221,24 @@ def test_loading_preregistrations_in_mid_batch_against_one_by_one_processing(spa
     )
 
 
+def test_a_running_stream_takes_each_delivery_as_one_batch(spark, tmp_path):
+    (tmp_path / "topic").mkdir()
+    topic, sizes = TableTopic(spark, str(tmp_path / "topic")), []
+    sent = frame(spark, [message(n, "Ada", "Red") for n in range(60)], MESSAGES).repartition(30)
+
+    def measure(batch, batch_id):
+        sizes.append(batch.count())
+
+    query = StreamJob(topic.stream(), measure, str(tmp_path / "progress")).start("0 seconds")
+    try:
+        for _ in range(3):
+            topic.publish(sent)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sizes == [60] * 3
+
+
 def test_neither_the_public_files_nor_the_log_name_anyone(spark, ingest, stores, caplog):
     with caplog.at_level(logging.INFO, "cloakroom"):
         ingest(message(1, "Ada", "Red"), message(2, "Ada", "far too long a colour"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cloakroom.operators.asof import as_of_join
 from cloakroom.operators.components import connected_components
+from cloakroom.operators.latest import latest_per
 from cloakroom.operators.running import Running, rows_before, with_running
 from cloakroom.operators.similarity import edit_distance_join, nearest_by_trigrams
 from cloakroom.operators.skew import frequent_values, lookup_join
@@ -115,6 +116,13 @@ def test_a_salted_join_spreads_a_hot_key(spark, no_broadcasts, sixteen_tasks, co
     assert largest_task_share(lookup_join(rows, table, ["key"])) < 0.15
 
 
+def test_the_latest_rows_of_the_keys_that_have_a_marked_row(spark):
+    values = [("a", 1, True), ("a", 2, None), ("b", 1, None), ("c", 1, False), (None, 3, True)]
+    rows = frame(spark, values, "key string, time int, marked boolean")
+    latest = latest_per(rows, ["key"], ["time"], if_any=F.col("marked"))
+    assert rows_of(latest) == Counter([("a", 2, None), (None, 3, True)])
+
+
 def test_frequent_values_among_more_values_than_counters(spark):
     number = F.col("id")
     value = F.when(number % 10 == 0, -1).when(number % 100 == 1, -2).otherwise(number)

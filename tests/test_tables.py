@@ -30,6 +30,12 @@ def test_a_write_counts_only_once_it_is_committed(table, rows):
     assert mapping_of(table.read()) == {"a": 1}
 
 
+def test_random_ids_take_far_less_room_than_their_text(spark, table):
+    n_rows, n_digits = 20_000, 32
+    table.append(spark.range(n_rows).selectExpr("md5(string(id)) AS key", "0 AS value"))
+    assert sum(path.stat().st_size for path in files_under(table.path)) < 0.7 * n_rows * n_digits
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
     table.append(rows(("a", 1)))
     broken = table.read().withColumn("value", F.raise_error("disk full").cast("int"))
