@@ -169,6 +169,9 @@ class _Attempt:
                 look_up()
             return start
 
+        if not self.is_timed:
+            # Fills the cache before the lookup and the measuring read it side by side.
+            self.batch.count()
         self._extent, self._start, new_id = side_by_side(
             self.batch.sparkSession,
             partial(_Extent.of, self.batch),
@@ -191,11 +194,10 @@ class _Attempt:
     def _share(self, rows: DataFrame) -> DataFrame:
         """Cache rows for readers that run side by side.
 
-        Each would compute what it finds missing, so a large batch fills the cache first.
+        The cache is filled first. Otherwise each reader would compute what it finds missing, and
+        could plan with row counts that another has not reported yet.
         """
-        self.held.enter_context(cached(rows))
-        if not self._extent.fits_broadcast:
-            rows.count()
+        self.held.enter_context(cached(rows)).count()
         return rows
 
     def _identify(self, entries: DataFrame, new_id: Column) -> DataFrame:

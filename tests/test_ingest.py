@@ -16,7 +16,7 @@ from cloakroom.plans.history.compaction import compact_by_day
 from cloakroom.plans.intake.ingest import ingest_batch, ingest_triaged
 from cloakroom.plans.operations.batches import batch_metrics
 from cloakroom.plans.registry.loading import insert_if_absent
-from cloakroom.runtime.workspace import cached
+from cloakroom.runtime.workspace import cached, side_by_side
 from cloakroom.schemas import BATCH_STAGES, MESSAGES, REGISTRY
 from cloakroom.sources.database import POSTGRESQL
 from cloakroom.sources.receipts import find_receipts
@@ -320,6 +320,20 @@ def test_a_large_batch_is_joined_with_its_own_receipts_only(spark, ingest, store
     assert (report.n_accepted, report.n_rejected, report.n_stored_before) == (20, 0, 2)
 
 
+def test_caches_are_filled_before_they_are_read_side_by_side(spark, ingest, monkeypatch):
+    def caches():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def note_and_run(session, *actions):
+        n_filled.append(len(caches() - earlier))
+        return side_by_side(session, *actions)
+
+    earlier, n_filled = caches(), []
+    monkeypatch.setattr("cloakroom.plans.intake.ingest.side_by_side", note_and_run)
+    ingest(message(1, "Ada", "Red"))
+    assert n_filled == [1, 3, 3]
+
+
 def test_a_record_counts_as_stored_once_the_public_store_shows_it(ingest, stores):
     report = ingest(message(1, "Ada", "Red"))
     assert stores.master.read().first().stored_ts == report.stage_ends["known_write"]
